@@ -43,6 +43,15 @@ class OrderedGroups:
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return self._add_counted(name, F.sum(count).over(so_far), F.sum(count), "bigint")
 
+    def total(self, name: str, count: Column | str) -> "OrderedGroups":
+        """The sum of a whole number over all rows of the group."""
+
+        def over_all(values: Column | str, window: WindowSpec) -> Column:
+            return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+        self._added[name] = F.coalesce(self._carry(lambda: F.sum(count), over_all), over_all(count, self._window))
+        return self
+
     def previous(self, name: str, columns: Sequence[str]) -> "OrderedGroups":
         """A struct of the row before, or null. The order must be ascending and have no ties."""
         value = F.struct(*columns)

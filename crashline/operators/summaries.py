@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashline.functions.literals import text_array
 from crashline.operators.ordered import OrderedGroups
 
 
@@ -13,6 +14,22 @@ def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFr
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
 
 
+def count_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often each value occurs in each of several text columns, as (column_name, value, row_count).
+
+    It takes one scan and one shuffle, however many columns there are.
+    """
+    values = rows.selectExpr(*by, f"posexplode(array({', '.join(columns)})) AS (place, value)")
+    counts = count_by(values, [*by, "place", "value"], "row_count")
+    return counts.selectExpr(*by, f"{text_array(columns)}[place] AS column_name", "value", "row_count")
+
+
+def with_every_key(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Add a row of nulls for each expected value of `key` that a summary lacks."""
+    expected = rows.sparkSession.sql(f"SELECT explode({text_array(values)}) AS {key}")
+    return expected.join(rows, key, "left")
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], name: str, group: Sequence[str] = ()) -> DataFrame:
     """Number the distinct values of `keys` from 1, ascending with nulls last. Text sorts by code point.
 

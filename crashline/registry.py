@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "reports")
+PACKAGES = ("plans", "reports", "quality", "analysis", "spatial", "models", "streaming", "steps")
 
 
 def queries_of(package: str) -> dict[str, Query]:

@@ -6,6 +6,7 @@ import re
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from crashline.functions.literals import quoted
 from crashline.sinks.files import new_token
 from crashline.sinks.versioned import Version
 
@@ -23,7 +24,7 @@ def checked_name(name: str) -> str:
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database; one that exists already is fine."""
-    place = f"LOCATION {_quoted(location)}" if location else ""
+    place = f"LOCATION {quoted(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {checked_name(name)} {place}")
 
 
@@ -40,13 +41,13 @@ def publish_table(version: Version, name: str, schema: StructType) -> None:
     location = _location(version)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).description == _OWNED and spark.table(name).schema == schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
             return
         aside = f"{name}_before_{new_token()}"
         spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
         log.warning("the earlier table %s is now %s", name, aside)
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet COMMENT '{_OWNED}' LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet COMMENT '{_OWNED}' LOCATION {quoted(location)}")
 
 
 def _location(version: Version) -> str:
@@ -55,7 +56,3 @@ def _location(version: Version) -> str:
     if not folders:
         return version.root.make("empty")
     return version.root.path(folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,13 +8,14 @@ task that reads it, which needs no shuffle.
 
 from pyspark.sql import DataFrame
 
+from crashline.functions.literals import text_array
 from crashline.functions.parsing import form_date_sql
 from crashline.schemas import PERSON_FIELDS
 from crashline.sources.exports import FILE_KEY, OK
 
 LONG_ROW, BAD_DATE = "long_row", "bad_date"
 
-EXPECTED_HEADER = "array(" + ", ".join(f"'{name.upper()}'" for name in PERSON_FIELDS) + ")"
+EXPECTED_HEADER = text_array(name.upper() for name in PERSON_FIELDS)
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
