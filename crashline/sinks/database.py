@@ -120,7 +120,7 @@ class Database:
         by which columns are null, and each batch leaves those columns out.
         """
         texts = [name for name, kind in rows.dtypes if kind == "string"]
-        if not self._is_derby:
+        if not (self._is_derby and texts):
             return dict.fromkeys(texts, "VARCHAR"), [rows]
         nulls = F.expr("concat_ws(' ', " + ", ".join(f"nvl2({name}, NULL, '{name}')" for name in texts) + ")")
         longest = (F.expr(f"coalesce(max(octet_length({name})), 0) AS {name}") for name in texts)

@@ -16,9 +16,8 @@ def shared_folder(spark: SparkSession) -> str:
         return location
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    location = tempfile.mkdtemp(prefix="crashline-")
-    spark.conf.set(CHECKPOINT_DIR, location)
-    return location
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crashline-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
