@@ -38,11 +38,9 @@ def equipment_relative_risk(incidents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("cases"), F.count_if(is_severe()).alias("severe"))
         .withColumn("severe_rate", F.expr("severe / cases"))
     )
-    # A filter on the equipment would be pushed into the scan, and so read the incidents a second time.
-    unprotected = rates.groupBy("airbag_deployed").agg(
-        F.expr("max(if(safety_equipment = 'NONE', severe_rate, NULL)) AS base_rate")
-    )
-    compared = rates.join(unprotected, "airbag_deployed")
+    rates = materialize(rates, "rates")
+    unprotected = rates.where("safety_equipment = 'NONE'").selectExpr("airbag_deployed", "severe_rate AS base_rate")
+    compared = rates.join(unprotected, "airbag_deployed", "left")
     return compared.withColumn("relative_risk", F.try_divide("severe_rate", "base_rate")).drop("base_rate")
 
 
@@ -105,7 +103,7 @@ def factor_association(incidents: DataFrame) -> DataFrame:
 def frequent_combinations(incidents: DataFrame, min_percent: int = 1) -> DataFrame:
     """Combinations of factor values that at least `min_percent` in 100 injured people have, with their lift.
 
-    A null means that the combination leaves that factor open. Factors are opened one at a time and equal rows
+    A null means that the combination leaves that factor open. Factors are opened in two steps and equal rows
     merged in between, which handles far fewer rows than a cube's 128 copies of each.
     """
     known = (F.expr(f"nullif({name}, '{NO_DATA}') AS {name}") for name in COMBINED_FACTORS)
@@ -115,9 +113,10 @@ def frequent_combinations(incidents: DataFrame, min_percent: int = 1) -> DataFra
     cells = materialize(cells, "combinations")
     sums = [F.expr("sum(cases) AS cases"), F.expr("sum(injured) AS injured")]
     overall = cells.agg(F.struct(*sums)).scalar()
-    for name in COMBINED_FACTORS:
-        fixed_and_open = F.expr(f"explode(nvl2({name}, array({name}, NULL), array(NULL)))")
-        cells = cells.withColumn(name, fixed_and_open).groupBy(*COMBINED_FACTORS).agg(*sums)
+    for half in (COMBINED_FACTORS[:3], COMBINED_FACTORS[3:]):
+        for name in half:
+            cells = cells.withColumn(name, F.expr(f"explode(nvl2({name}, array({name}, NULL), array(NULL)))"))
+        cells = cells.groupBy(*COMBINED_FACTORS).agg(*sums)
     return (
         cells.withColumn("overall", overall)
         .withColumn("factors", F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in COMBINED_FACTORS)))

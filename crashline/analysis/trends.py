@@ -8,6 +8,7 @@ from crashline.functions.parsing import iso_date, month_start
 from crashline.operators.quantiles import distribution, percentile
 from crashline.operators.summaries import count_by
 from crashline.plans.cleaning import dated, with_parsed
+from crashline.sinks.scratch import reusable
 
 CAUSE, BEAT = "prim_contributory_cause", "beat_of_occurrence"
 
@@ -18,7 +19,7 @@ def daily_trend(crashes: DataFrame) -> DataFrame:
     A day is `unusual` if it lies more than three standard deviations above the 28 days before it. Each count
     is sent on to the days that look back at it, so the calendar is never sorted in one task.
     """
-    days = count_by(dated(crashes), [F.to_date("crash_date").alias("day")], "crashes")
+    days = reusable(count_by(dated(crashes), [F.to_date("crash_date").alias("day")], "crashes"), "days")
     span = days.agg(F.expr("struct(min(day) AS first, max(day) AS last)")).scalar()
     calendar = crashes.sparkSession.range(1).select(span.alias("span"))
     empty_days = calendar.selectExpr("explode(sequence(span.first, span.last)) AS day", "0L AS crashes", "0 AS ago")

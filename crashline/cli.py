@@ -52,12 +52,16 @@ def run(spark: SparkSession, options: Namespace):
 
 def seed(spark: SparkSession, options: Namespace):
     """start a landing table from Parquet rows that were landed elsewhere"""
-    return _landing(spark, options).seed(spark.read.parquet(options.source))
+    table = _landing(spark, options)
+    return table.adopt(options.source) if options.in_place else table.seed(spark.read.parquet(options.source))
 
 
 def land_files(spark: SparkSession, options: Namespace):
     """land JSON exports of crashes or CSV exports of people"""
-    return _landing(spark, options).land_files(read_exports(spark, options.source))
+    table = _landing(spark, options)
+    if options.large:
+        return table.land_large_file(options.source)
+    return table.land_files(read_exports(spark, options.source))
 
 
 def land_feed(spark: SparkSession, options: Namespace):
@@ -193,11 +197,13 @@ def _parser() -> argparse.ArgumentParser:
     full = argument("--full", action="store_true", help="rebuild everything")
     every = argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     from_tables = argument("--from-tables", nargs=2, metavar=("CRASHES", "PEOPLE"), help="read catalog tables instead")
+    large = argument("--large", action="store_true", help="split one large CSV or JSON Lines file among tasks")
+    in_place = argument("--in-place", action="store_true", help="use the files where they are")
     queries = all_queries()
 
     command(run, argument("settings", help="a TOML file"), argument("--stop-after", type=int, metavar="INSTALMENTS"))
-    command(seed, side, source, warehouse)
-    command(land_files, side, source, warehouse)
+    command(seed, side, source, warehouse, in_place)
+    command(land_files, side, source, warehouse, large)
     command(land_feed, side, source, warehouse)
     command(amend, source, warehouse)
     command(rejected, side, argument("kind", choices=("files", "rows")), warehouse, result)

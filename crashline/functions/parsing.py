@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
-_FORM_DATE = r"\A(\d\d?)/(\d\d?)/((?!0000)\d{4}) (0?[1-9]|1[0-2]):(\d\d?):(\d\d?) [AaPp][Mm]\z"
+_FORM_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4} (?:0?[1-9]|1[0-2]):\d\d?:\d\d? [AaPp][Mm]\z"
 
 
 def readable_number(text: str) -> Column:
@@ -39,8 +39,10 @@ def iso_date(text: str) -> Column:
 
 def form_date_sql(text: str) -> str:
     """`form_date` as SQL text, for use inside lambda expressions."""
-    reordered = f"regexp_replace({text}, r'{_FORM_DATE}', '$3-$1-$2 $4:$5:$6')"
-    morning = f"try_cast(replace({reordered}, ' 12:', ' 0:') AS timestamp_ntz)"
+    year = f"right(substring_index({text}, ' ', 1), 4)"
+    month_and_day = f"replace(substring_index({text}, '/', 2), '/', '-')"
+    time = f"replace(' ' || substring_index(substring_index({text}, ' ', 2), ' ', -1), ' 12:', ' 0:')"
+    morning = f"try_cast({year} || '-' || {month_and_day} || {time} AS timestamp_ntz)"
     half_day = f"if(substring({text}, -2, 1) IN ('P', 'p'), INTERVAL 12 HOURS, INTERVAL 0 HOURS)"
     return f"if({text} RLIKE r'{_FORM_DATE}', {morning} + {half_day}, NULL)"
 

@@ -15,19 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashline.operators.skew import join_lookup
-from crashline.session import rows_per_task
 from crashline.sinks.scratch import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, most_edges: int = 1_000_000) -> DataFrame:
     """For edges (a, b), give each linked `node` a `component`, which is one of the nodes it is connected to.
 
-    Nodes that sort close to their neighbours need the fewest passes.
+    A task holds about `most_edges` at a time. Nodes that sort close to their neighbours need the fewest passes.
     """
     moves = []
     edges, remaining = materialize_counted(edges.where("a != b"), "edges")
     while remaining:
-        moved, edges = _contract(edges, seed=len(moves))
+        moved, edges = _contract(edges, len(moves), most_edges)
         moves.append(moved)
         edges, remaining = materialize_counted(edges, "edges")
     if not moves:
@@ -39,17 +38,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, seed: int, most_edges: int) -> tuple[DataFrame, DataFrame]:
     """Where each node moves, as (node, component), and the edges that remain between the destinations."""
     kind = edges.dtypes[0][1]
     hashed = edges.repartitionByRange("a", "b").selectExpr(
         "a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash"
     )
-    found = hashed.mapInPandas(_root_finder(rows_per_task(edges.sparkSession)), f"node {kind}, root {kind}")
+    found = hashed.mapInPandas(_root_finder(most_edges), f"node {kind}, root {kind}")
     roots = materialize(found, "roots")
     moved = roots.groupBy("node").agg(F.expr(f"min_by(root, (xxhash64({seed}, root), root)) AS component"))
     half_moved = roots.join(moved, "node").selectExpr("root AS node", "component AS a").distinct()
-    links = half_moved.join(moved, "node").where("a != component")
+    links = join_lookup(half_moved, moved, ["node"]).where("a != component")
     return moved, links.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()
 
 

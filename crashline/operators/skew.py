@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashline.operators.sketches import frequent_values
-from crashline.session import is_small, rows_per_task, shuffle_partitions
+from crashline.session import is_small, rows_per_task, shuffle_partitions, will_be_broadcast
 
 _MOST_HOT_KEYS = 4096
 _LANES_PER_PARTITION = 4
@@ -24,7 +24,8 @@ def hot_key_test(rows: DataFrame, key: Column) -> Column | None:
     if is_small(rows):
         return None
     frequent = frequent_values(rows, key, _MOST_HOT_KEYS)
-    hot = frequent.where(F.col("occurrences") > rows_per_task(rows.sparkSession)).collect()
+    least = f"greatest({rows_per_task(rows.sparkSession)}, total_rows / {_MOST_HOT_KEYS})"
+    hot = frequent.where(f"occurrences > {least}").collect()
     return key.isin([row.value for row in hot]).eqNullSafe(True) if hot else None
 
 
@@ -37,7 +38,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Adaptive execution does not split a skewed join whose other side was just aggregated on the join key.
     """
-    is_hot = hot_key_test(rows, F.xxhash64(*keys))
+    is_hot = None if will_be_broadcast(lookup) else hot_key_test(rows, F.xxhash64(*keys))
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
     return _dealt(rows, is_hot).join(_copied(lookup, is_hot), [*keys, _LANE], how).drop(_LANE)

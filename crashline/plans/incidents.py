@@ -45,8 +45,8 @@ class Published:
 class IncidentsTable:
     """Incidents stored under `location` and published in the catalog as `name`.
 
-    Rows with a person are stored apart from those of crashes that still wait for one. New deliveries can
-    only add to the first kind, so a refresh rewrites nothing but the few rows of the second.
+    `refresh` stores the rows with a person apart from those of crashes that still wait for one. New deliveries
+    can only add to the first kind, so it rewrites nothing but the few rows of the second.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_TABLE):
@@ -72,9 +72,9 @@ class IncidentsTable:
     def rebuild(self, crashes: DataFrame, people: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Published:
         """Replace the table with the incidents of the given landed rows."""
         with self.folder.draft() as draft:
-            draft.datasets.clear()
+            draft.clear(*draft.datasets)
             draft.notes = {"cutoff": cutoff.isoformat()}
-            written = _store(draft, build_incidents(crashes, people, cutoff))
+            written = draft.append("incidents", _all_incidents(crashes, people, cutoff))
         return self._publish(written)
 
     def refresh(
@@ -92,8 +92,8 @@ class IncidentsTable:
             landed = [crash_version.number, people_version.number]
             all_crashes, all_people = crashes.rows(crash_version), people.rows(people_version)
             if full or not any(applied) or crash_version.notes.get("amended_in", 0) > applied[0]:
-                draft.datasets.clear()
-                written = _store(draft, build_incidents(all_crashes, all_people, cutoff))
+                draft.clear(*draft.datasets)
+                written = _store(draft, _all_incidents(all_crashes, all_people, cutoff))
             elif applied != landed:
                 changes = _changes(
                     waiting=draft.read(INCIDENTS, "waiting"),
@@ -103,7 +103,7 @@ class IncidentsTable:
                     new_people=people.rows(people_version, after=applied[1]),
                     cutoff=cutoff,
                 )
-                draft.datasets.pop("waiting", None)
+                draft.clear("waiting")
                 written = _store(draft, changes)
             else:
                 written = 0
@@ -116,6 +116,11 @@ class IncidentsTable:
         return Published(self.name, rows_written, succeeded=bool(version.datasets)).logged()
 
 
+def _all_incidents(crashes: DataFrame, people: DataFrame, cutoff: date) -> DataFrame:
+    """A merge join writes the files sorted by crash id, and never broadcasts people that compress too well."""
+    return build_incidents(crashes, people.hint("merge"), cutoff)
+
+
 def _store(draft: Draft, incidents: DataFrame) -> int:
     kind = F.when(has_person(), "matched").otherwise("waiting")
     return draft.append_split(incidents.withColumn("kind", kind), "kind")

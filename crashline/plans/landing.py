@@ -16,26 +16,28 @@ from pyspark.sql import types as T
 from crashline import schemas
 from crashline.functions.parsing import form_date
 from crashline.operators.keyed import first_per_key, last_per_key, not_stored
+from crashline.operators.skew import join_lookup
 from crashline.schemas import CRASH_ID, ROW_ID
 from crashline.session import in_parallel
+from crashline.sinks.files import Folder
 from crashline.sinks.versioned import Draft, Version, VersionedFolder
-from crashline.sources.crash_json import file_entries, parse_crash_files
+from crashline.sources.crash_json import file_entries, parse_crash_files, read_json_lines
 from crashline.sources.exports import FILE_KEY, OK
 from crashline.sources.feeds import amendment_fault, entry_fault, name_positions, revision, with_parsed_date
-from crashline.sources.people_csv import named_records, parse_people_files
+from crashline.sources.people_csv import named_records, parse_people_files, read_large_csv
 
 log = logging.getLogger(__name__)
 
 # A report that arrives more than this after its crash is late.
 IS_LATE = "received_at > crash_date + INTERVAL 168 HOURS"
 
-# Where a row came from, and the version of the table that added it.
+# The file or feed row that a row came from, and the version of the table that added it.
 _ORIGIN = [T.StructField(name, T.LongType()) for name in ("file_id", "seq_no", "landed_in")]
 _EXTRA_COLUMNS = T.StructField("extra_columns", T.MapType(T.StringType(), T.StringType()))
 
-_FILES = "file_id bigint, file_name string, status string, data_rows int"
+_FILES = "file_id bigint, file_name string, status string, data_rows bigint"
 _DELIVERIES = "seq_no bigint"
-_SKIPPED = "row_id string, file_id bigint, file_name string, position int, seq_no bigint"
+_SKIPPED = "row_id string, file_id bigint, file_name string, position bigint, seq_no bigint"
 _SUPERSEDED = "row_id string, landed_in bigint"
 _ACCOUNT = "received_day date, landed bigint, rejected bigint, late bigint, oldest_crash timestamp_ntz"
 
@@ -67,7 +69,11 @@ class LandingTable:
 
     def rows(self, version: Version | None = None, after: int = 0) -> DataFrame:
         """The rows of a version, by default the latest; or only those landed after an earlier version."""
-        stored = (version or self.folder.latest()).read(self.schema, "rows", after=after)
+        version = version or self.folder.latest()
+        stored = version.read(self.schema, "rows", after=after)
+        if "adopted" in version.notes:
+            adopted = self.spark.read.schema(self.schema).parquet(version.notes["adopted"])
+            stored = stored.union(adopted.withColumn("landed_in", F.expr("1L")))
         return stored.where(f"landed_in > {after}") if after else stored
 
     def find(self, *crash_ids: str) -> DataFrame:
@@ -88,19 +94,30 @@ class LandingTable:
         return files.join(seen, list(FILE_KEY), "left_anti")
 
     def seed(self, rows: DataFrame) -> int:
-        """Start the table from rows that were landed elsewhere."""
-        with self.folder.draft() as draft:
-            if draft.datasets:
-                raise ValueError(f"{self.folder.root.location} already holds a landing table")
-            return self._store(draft, rows)
+        """Start the table with a copy of rows that were landed elsewhere."""
+        with self._first_draft() as draft:
+            return self._store(draft, rows.drop("landed_in"))
+
+    def adopt(self, location: str) -> None:
+        """Start the table on existing Parquet files, which must then stay as they are until `compact` copies them."""
+        with self._first_draft() as draft:
+            draft.notes["adopted"] = Folder(self.spark, location).location
 
     def compact(self) -> int:
         """Rewrite the rows of many small deliveries as one well-clustered set of files."""
         with self.folder.draft() as draft:
             rows = self.rows(draft)
-            draft.datasets.update(rows=[], superseded=[])
+            draft.clear("rows", "superseded")
+            draft.notes.pop("adopted", None)
             return self._store(draft, rows)
 
+    @contextmanager
+    def _first_draft(self) -> Iterator[Draft]:
+        with self.folder.draft() as draft:
+            if draft.number > 1:
+                raise ValueError(f"{self.folder.root.location} already holds a landing table")
+            yield draft
+
     def _store(self, draft: Draft, rows: DataFrame) -> int:
         """Append rows clustered and sorted by crash id, with a Bloom filter on it.
 
@@ -114,10 +131,27 @@ class LandingTable:
         clustered = rows.selectExpr(*columns).hint("rebalance", CRASH_ID).sortWithinPartitions(CRASH_ID)
         return draft.append("rows", clustered, **_BLOOM_FILTER_ON_CRASH_ID)
 
+    def _record_files(self, draft: Draft, parsed: DataFrame, rows: str) -> int:
+        """Put parsed files on record, with the size of their array `rows`."""
+        return draft.append("files", parsed.selectExpr(*FILE_KEY, "status", f"bigint(size({rows})) AS data_rows"))
+
+    def _record_large_files(self, draft: Draft, lines: DataFrame) -> tuple[int, DataFrame]:
+        """Put the unseen files behind judged lines on record; return their number and the accepted ones' lines."""
+        verdicts = lines.groupBy(*FILE_KEY).agg(
+            F.expr(f"coalesce(max(nullif(status, '{OK}')), '{OK}') AS status"), F.count("*").alias("data_rows")
+        )
+        seen = draft.append("files", self.unseen_files(verdicts, draft))
+        accepted = draft.added(_FILES, "files").where(F.col("status") == OK)
+        return seen, join_lookup(lines, accepted, FILE_KEY, "left_semi")
+
     def _unseen_rows(self, draft: Draft, feed: DataFrame, record: str = "deliveries") -> DataFrame:
-        if not draft.folders(record):
+        """The feed rows that are not on record. Those of a feed that starts above all earlier ones cannot be."""
+        lowest, highest = feed.selectExpr("min(seq_no)", "max(seq_no)").first()
+        if lowest is None:
             return feed
-        return not_stored(feed, draft.read(_DELIVERIES, record), ["seq_no"])
+        highest_seen = draft.notes.get(f"highest_of_{record}", lowest - 1)
+        draft.notes[f"highest_of_{record}"] = max(highest, highest_seen)
+        return feed if lowest > highest_seen else not_stored(feed, draft.read(_DELIVERIES, record), ["seq_no"])
 
     def _report(self, landed: Landed) -> Landed:
         log.info("%s: %s", self.folder.root.location, landed)
@@ -145,8 +179,18 @@ class CrashLanding(LandingTable):
     def land_files(self, files: DataFrame) -> Landed:
         """Land the JSON exports not seen before. The first record of an id wins, by file and then by place."""
         with self.folder.draft() as draft, _cached(parse_crash_files(self.unseen_files(files, draft))) as parsed:
-            seen = draft.append("files", parsed.selectExpr(*FILE_KEY, "status", "size(entries) AS data_rows"))
-            inserted, skipped = self._insert_absent(draft, file_entries(parsed), [*FILE_KEY, "position"])
+            seen, (inserted, skipped) = in_parallel(
+                self.spark,
+                lambda: self._record_files(draft, parsed, "entries"),
+                lambda: self._insert_absent(draft, file_entries(parsed), [*FILE_KEY, "position"]),
+            )
+        return self._report(Landed(seen, inserted, skipped))
+
+    def land_large_file(self, path: str) -> Landed:
+        """Like `land_files`, for an export too large for one task, which must hold one row on each line."""
+        with self.folder.draft() as draft, _cached(read_json_lines(self.spark, path)) as lines:
+            seen, accepted = self._record_large_files(draft, lines)
+            inserted, skipped = self._insert_absent(draft, accepted, [*FILE_KEY, "position"])
         return self._report(Landed(seen, inserted, skipped))
 
     def land_feed(self, feed: DataFrame) -> Landed:
@@ -182,18 +226,17 @@ class CrashLanding(LandingTable):
         return self._report(Landed(seen, written, seen - quarantined - written, quarantined))
 
     def _insert_absent(self, draft: Draft, entries: DataFrame, origin: list[str]) -> tuple[int, int]:
-        """Store the first entry of each new id and log the others. `origin` names and orders the entries."""
-        entries = name_positions(entries.select(*origin, "entry"), [ROW_ID])
-        firsts = first_per_key(entries, [ROW_ID], origin)
-        if draft.folders("rows"):
+        """Store the first entry of each new id and log the others. `origin` names and orders the entries.
+
+        The choice is made on the ids alone. The wide entries meet only the log, which is usually short.
+        """
+        ids = name_positions(entries, [ROW_ID]).select(ROW_ID, *origin)
+        firsts = first_per_key(ids, [ROW_ID], origin)
+        if draft.number > 1:
             firsts = not_stored(firsts, self.rows(draft), [ROW_ID])
-        others = entries.drop("entry").join(firsts, origin, "left_anti")
-        inserted, skipped = in_parallel(
-            self.spark,
-            lambda: self._store(draft, name_positions(firsts)),
-            lambda: draft.append("skipped", others),
-        )
-        return inserted, skipped
+        skipped = draft.append("skipped", ids.join(firsts, origin, "left_anti"))
+        new = entries.join(draft.added(_SKIPPED, "skipped"), origin, "left_anti")
+        return self._store(draft, name_positions(new)), skipped
 
     def _newer_than_stored(self, draft: Draft, entries: DataFrame) -> DataFrame:
         """The latest entry of each id, unless the stored row is as recent. `stored` describes that row."""
@@ -219,11 +262,18 @@ class PeopleLanding(LandingTable):
             accepted = with_parsed_date(named_records(parsed.where(F.col("status") == OK)))
             seen, appended = in_parallel(
                 self.spark,
-                lambda: draft.append("files", parsed.selectExpr(*FILE_KEY, "status", "size(records) AS data_rows")),
+                lambda: self._record_files(draft, parsed, "records"),
                 lambda: self._store(draft, accepted),
             )
         return self._report(Landed(seen, appended))
 
+    def land_large_file(self, path: str) -> Landed:
+        """Like `land_files`, for one CSV export that is too large to hold in a task."""
+        with self.folder.draft() as draft, _cached(read_large_csv(self.spark, path)) as lines:
+            seen, accepted = self._record_large_files(draft, lines)
+            appended = self._store(draft, with_parsed_date(named_records(accepted)))
+        return self._report(Landed(seen, appended))
+
     def land_feed(self, feed: DataFrame) -> Landed:
         """Append the delivered rows not seen before. A bad date sends only its own row to quarantine."""
         with self.folder.draft() as draft:

@@ -27,7 +27,7 @@ class MonthlyIncidents:
     def publish(self, crashes: DataFrame, people: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> int:
         """Replace every month, and return the number of rows written."""
         with self.folder.draft() as draft:
-            draft.datasets.clear()
+            draft.clear(*draft.datasets)
             return _store(draft, crashes, people, cutoff)
 
     def backfill(self, crashes: DataFrame, people: DataFrame, cutoff: date) -> DataFrame:
@@ -42,7 +42,7 @@ class MonthlyIncidents:
         log.info("moving the cutoff to %s changes %d months", cutoff, len(months))
         if months:
             with self.folder.draft() as draft:
-                draft.datasets.update({month: [] for month in months})
+                draft.clear(*months)
                 _store(draft, crashes.where(_month_name(iso_date("crash_date")).isin(months)), people, cutoff)
         earlier, now = _month_sizes(before, "before"), _month_sizes(self.folder.latest(), "after")
         return now.join(earlier, F.expr("month_before <=> month_after"), "left").selectExpr(

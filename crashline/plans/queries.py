@@ -66,7 +66,9 @@ def crash_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_by_crash_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both landed tables by crash id, and look up every id that the people feed mentions."""
-    warehouse = _seeded_warehouse(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    crashes, people = read_landed(spark, data_dir)
+    in_parallel(spark, lambda: warehouse.crashes.seed(crashes), lambda: warehouse.people.seed(people))
     requests = read_table(spark, data_dir, "people_feed")
     return summarise_ids(requests, warehouse.crashes.rows(), warehouse.people.rows())
 
@@ -100,7 +102,9 @@ def publish_incidents_to_database(spark: SparkSession, data_dir: str) -> DataFra
 
 def refresh_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the incidents, land both feeds and add only what they change."""
-    warehouse = _seeded_warehouse(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    warehouse.crashes.adopt(table_path(data_dir, "crash_events"))
+    warehouse.people.adopt(table_path(data_dir, "crash_people"))
     warehouse.incidents.refresh(warehouse.crashes, warehouse.people)
     in_parallel(
         spark,
@@ -136,13 +140,6 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.incidents.read()
 
 
-def _seeded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    crashes, people = read_landed(spark, data_dir)
-    in_parallel(spark, lambda: warehouse.crashes.seed(crashes), lambda: warehouse.people.seed(people))
-    return warehouse
-
-
 def _published_incidents(spark: SparkSession, data_dir: str, cutoff: date) -> IncidentsTable:
     incidents = Warehouse.temporary(spark).incidents
     incidents.rebuild(*read_landed(spark, data_dir), cutoff)

@@ -71,7 +71,10 @@ def repeated_people(people: DataFrame) -> DataFrame:
 
 
 def _oldest_and_newest(rows: DataFrame, ties: Sequence[str]) -> DataFrame:
-    tie_order = [F.asc_nulls_last(name) for name in ties]
-    oldest = rows.orderBy(F.asc("crash_date"), *tie_order).limit(1).selectExpr("'oldest' AS extreme", "*")
-    newest = rows.orderBy(F.desc("crash_date"), *tie_order).limit(1).selectExpr("'newest' AS extreme", "*")
-    return oldest.unionByName(newest)
+    """The two dates are found first, from one column, so that the scans for whole rows can skip almost everything."""
+
+    def first_at(extreme: str, bound: Column) -> DataFrame:
+        tied = rows.where(F.col("crash_date") == rows.agg(bound).scalar())
+        return tied.orderBy(*map(F.asc_nulls_last, ties)).limit(1).selectExpr(f"'{extreme}' AS extreme", "*")
+
+    return first_at("oldest", F.min("crash_date")).unionByName(first_at("newest", F.max("crash_date")))

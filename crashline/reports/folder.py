@@ -101,5 +101,5 @@ def _write(draft: Draft, name: str, incidents: DataFrame) -> int:
     rows = REPORTS[name].compute(incidents)
     if not REPORTS[name].by_sex:
         return draft.replace(name, rows)
-    draft.datasets.update({output: [] for output in _outputs(name)})
+    draft.clear(*_outputs(name))
     return draft.append_split(rows.withColumn("output", F.expr(f"'{name}_' || sex")), "output")

@@ -13,7 +13,7 @@ from crashline.functions.blanks import NO_NUMBER, filled_number
 from crashline.functions.injuries import INJURY
 from crashline.operators.summaries import count_by, with_frequency_rank, with_position
 from crashline.plans.cleaning import has_person
-from crashline.sinks.scratch import materialize
+from crashline.sinks.scratch import reusable
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ def cause_frequency(incidents: DataFrame) -> DataFrame:
 def action_condition_matrix(incidents: DataFrame) -> DataFrame:
     """The heat map of action by physical condition, as one row per cell and with 0 in empty cells."""
     pairs = incidents.dropna(subset=[ACTION, CONDITION])
-    counts = materialize(count_by(pairs, [ACTION, CONDITION], "num_cases"), "matrix")
+    counts = reusable(count_by(pairs, [ACTION, CONDITION], "num_cases"), "matrix")
     lines = with_position(counts.select(ACTION).distinct(), [ACTION], "row_pos")
     columns = with_position(counts.select(CONDITION).distinct(), [CONDITION], "column_pos")
     width = columns.agg(F.max("column_pos")).scalar()

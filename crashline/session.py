@@ -8,22 +8,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.crashline.rowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 250_000
-_STORED_BYTES_PER_ROW = 16
 
+_SHUFFLED_BYTES_PER_ROW = 1024
+_STORED_BYTES_PER_ROW = 64
 
-def start_session(app_name: str = "crashline") -> SparkSession:
-    """The session of the command line. No result depends on the session's time zone or ANSI mode."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+# Generated code for 56 text columns is too long for the JVM to compile in good time; this has Spark split it.
+_SQL_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """A session tuned for these jobs. Any other will do: no result depends on its time zone or ANSI mode."""
+    builder = builder or SparkSession.builder.appName("crashline")
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one key a single task may get before the key is split."""
-    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    """How many rows of one key a task may get before the key is split.
+
+    Unless it is set, it follows the partition size that the session aims at, allowing for wide rows.
+    """
+    if rows := spark.conf.get(ROWS_PER_TASK, None):
+        return int(rows)
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return max(spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(size) // _SHUFFLED_BYTES_PER_ROW, 1)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -32,8 +42,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, which costs no job, shows that `rows` is no more than one task's work."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return _estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` passes Spark's own size check for the small side of a join."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -44,3 +58,7 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

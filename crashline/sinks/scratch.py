@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashline.session import is_small
 from crashline.sinks.files import Folder, new_token, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -37,3 +38,8 @@ def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return materialize_counted(rows, purpose)[0]
+
+
+def reusable(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows` for a plan that reads them more than once: materialized, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows, purpose)

@@ -54,9 +54,18 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame, **options: str) -> int:
         """Put rows in the place of a dataset and return their number. They may be computed from it."""
-        self.datasets.pop(name, None)
+        self.clear(name)
         return self.append(name, rows, **options)
 
+    def clear(self, *names: str) -> None:
+        """Leave datasets out of this version. Their files stay, for readers of earlier ones."""
+        for name in names:
+            self.datasets.pop(name, None)
+
+    def added(self, schema: StructType | str, name: str) -> DataFrame:
+        """What this draft has written to a dataset."""
+        return self.read(schema, name, after=self.number - 1)
+
     def append_split(self, rows: DataFrame, column: str) -> int:
         """Add each row, in one pass, to the dataset that its value in `column` names."""
         folder = self._new_folder("split")

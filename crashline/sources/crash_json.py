@@ -5,9 +5,9 @@ text close: it ignores whatever follows the first value, and it rewrites numbers
 (38.40 becomes 38.4), whereas landing keeps them as they were written.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from crashline.sources.exports import FILE_KEY, OK
+from crashline.sources.exports import FILE_KEY, KEY_OF_STORED_FILE, OK
 
 ENVELOPE = "data array<array<string>>"
 INVALID_JSON, NO_DATA_LIST, BAD_ROW = "invalid_json", "no_data", "bad_row"
@@ -17,7 +17,8 @@ MAX_NESTING = 64
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_DATA_KEY = '"' + "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "data") + '"'
 
 
 def _bracketed(depth: int) -> str:
@@ -26,11 +27,25 @@ def _bracketed(depth: int) -> str:
 
 
 _VALUE = rf'(?>{_STRING}|[^\s,:"\[\]{{}}]++|{_bracketed(MAX_NESTING)})'
-_DATA_KEY = '"' + "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "data") + '"'
-_MEMBER = rf"(?>{_DATA_KEY}{_SPACE}:{_SPACE}({_VALUE})|{_STRING}{_SPACE}:{_SPACE}{_VALUE})"
-_DATA_OF_OBJECT = rf"\A{_SPACE}\{{(?:{_SPACE}{_MEMBER}{_SPACE},?+)*+{_SPACE}\}}{_SPACE}\z"
 _SINGLE_VALUE = rf"\A{_SPACE}{_VALUE}{_SPACE}\z"
-_ROWS_KEPT_AS_WRITTEN = rf"\A\[(?:[\s,]*+\[(?:{_STRING}|[\s,\d]++|null|true|false|\{{\}})*+\])*+\s*+\]\z"
+_ELEMENT = rf"[\[,]{_SPACE}({_VALUE})"
+
+# SQL for a parsed `entry` in which everything but strings and nulls is taken from its source, `row_text`.
+_AS_WRITTEN = f"""zip_with(entry, regexp_extract_all(row_text, r'{_ELEMENT}'),
+    (parsed, text) -> if(parsed IS NULL OR startswith(text, '"'), parsed, text))"""
+
+
+def _object_with(data: str) -> str:
+    """A pattern for a text that is one object and nothing more, in which the value of any `data` key matches."""
+    member = rf"(?>{_DATA_KEY}{_SPACE}:{_SPACE}{data}|(?!{_DATA_KEY}){_STRING}{_SPACE}:{_SPACE}{_VALUE})"
+    return rf"\A{_SPACE}\{{(?:{_SPACE}{member}{_SPACE},?+)*+{_SPACE}\}}{_SPACE}\z"
+
+
+# Rows of strings, digits, null and {} come out of `from_json` as written. Most files hold nothing else.
+_BETWEEN_STRINGS = r"[0123456789nul, \t\r\n]*+"
+_PLAIN_ROW = rf"\[{_BETWEEN_STRINGS}(?:(?>{_STRING}|\{{\}}){_BETWEEN_STRINGS})*+\]"
+_PLAIN_FILE = _object_with(rf"\[(?:{_SPACE}{_PLAIN_ROW}{_SPACE},?+)*+{_SPACE}\]")
+_ANY_FILE = _object_with(f"({_VALUE})")
 
 
 def parse_crash_files(files: DataFrame) -> DataFrame:
@@ -43,30 +58,44 @@ def parse_crash_files(files: DataFrame) -> DataFrame:
         *FILE_KEY,
         "body",
         f"from_json(body, '{ENVELOPE}', {_STRICT}).data AS entries",
-        f"regexp_extract(body, r'{_DATA_OF_OBJECT}') AS data_text",
+        f"if(body RLIKE r'{_PLAIN_FILE}', NULL, regexp_extract(body, r'{_ANY_FILE}')) AS data_text",
     )
+    has_list = "coalesce(startswith(data_text, '['), entries IS NOT NULL)"
     is_valid = f"""body RLIKE r'{_SINGLE_VALUE}'
         AND from_json('[' || body || ']', 'array<string>', {_STRICT}) IS NOT NULL"""
     status = f"""CASE
-        WHEN startswith(data_text, '[') AND forall(entries, entry -> array_size(entry) > 0) THEN '{OK}'
+        WHEN {has_list} AND forall(entries, entry -> array_size(entry) > 0) THEN '{OK}'
         WHEN ({is_valid}) IS NOT TRUE THEN '{INVALID_JSON}'
-        WHEN NOT startswith(data_text, '[') THEN '{NO_DATA_LIST}'
+        WHEN NOT {has_list} THEN '{NO_DATA_LIST}'
         ELSE '{BAD_ROW}' END"""
-    as_written = f"""zip_with(entries, {_elements("data_text")}, (entry, row_text) ->
-        zip_with(entry, {_elements("row_text")}, (value, text) ->
-            if(value IS NULL OR startswith(text, '"'), value, text)))"""
-    entries = f"""CASE
-        WHEN status != '{OK}' THEN array()
-        WHEN data_text RLIKE r'{_ROWS_KEPT_AS_WRITTEN}' THEN entries
-        ELSE {as_written} END"""
+    row_texts = f"regexp_extract_all(data_text, r'{_ELEMENT}')"
+    as_written = f"zip_with(entries, {row_texts}, (entry, row_text) -> {_AS_WRITTEN})"
+    entries = f"CASE WHEN status != '{OK}' THEN array() WHEN data_text IS NULL THEN entries ELSE {as_written} END"
     return parsed.selectExpr("*", f"{status} AS status").selectExpr(*FILE_KEY, "status", f"{entries} AS entries")
 
 
 def file_entries(parsed: DataFrame) -> DataFrame:
     """The rows of the accepted files, as (file_id, file_name, position, entry)."""
-    return parsed.selectExpr(*FILE_KEY, "posexplode_outer(entries) AS (position, entry)").where("position >= 0")
+    entries = parsed.selectExpr(*FILE_KEY, "posexplode_outer(entries) AS (place, entry)").where("place >= 0")
+    return entries.selectExpr(*FILE_KEY, "bigint(place) AS position", "entry")
 
 
-def _elements(array_text: str) -> str:
-    """SQL for the source text of each element of a valid JSON array."""
-    return f"regexp_extract_all(substring({array_text}, 2), r'{_VALUE}', 0)"
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Exports of any size with one positional row on each line, which Spark can split among tasks.
+
+    Each line comes as (file_id, file_name, position, entry, status). Positions ascend within a file, with gaps.
+    """
+    lines = spark.read.text(path).selectExpr(
+        *KEY_OF_STORED_FILE, "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
+    )
+    entries = lines.where("trim(value) != ''").selectExpr(
+        *FILE_KEY,
+        "start + row_number() OVER (PARTITION BY file_id, file_name, start ORDER BY turn) - 1 AS position",
+        f"if(value RLIKE r'{_SINGLE_VALUE}', from_json(value, 'array<string>', {_STRICT}), NULL) AS entry",
+        "trim(value) AS row_text",
+    )
+    return entries.selectExpr(
+        "* EXCEPT (entry, row_text)",
+        f"if(row_text RLIKE r'^{_PLAIN_ROW}', entry, {_AS_WRITTEN}) AS entry",
+        f"if(array_size(entry) > 0, '{OK}', '{BAD_ROW}') AS status",
+    )

@@ -14,7 +14,13 @@ from crashline import schemas
 FILE_KEY = ("file_id", "file_name")
 OK = "ok"
 
-_STORED_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_NUMBER_IN_NAME = r"try_cast(regexp_extract(_metadata.file_name, r'(\d+)(\.[A-Za-z]\w*)+$') AS bigint)"
+KEY_OF_STORED_FILE = (
+    f"coalesce({_NUMBER_IN_NAME}, unix_micros(_metadata.file_modification_time)) AS file_id",
+    "_metadata.file_name",
+)
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
@@ -28,15 +34,10 @@ def watch_exports(spark: SparkSession, location: str) -> DataFrame:
 def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return reader.schema(schemas.EXPORT_FILES).parquet(location)
-    number_in_name = r"try_cast(regexp_extract(path, r'(\d+)\.[^./]+$') AS bigint)"
+    stored = reader.schema(_BINARY_FILE).load(location, format="binaryFile")
     without_byte_order_mark = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
-    return (
-        reader.schema(_STORED_FILE)
-        .load(location, format="binaryFile")
-        .selectExpr(
-            f"coalesce({number_in_name}, unix_micros(modificationTime)) AS file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "cast(modificationTime AS timestamp_ntz) AS received_at",
-            f"cast({without_byte_order_mark} AS string) AS body",
-        )
+    return stored.selectExpr(
+        *KEY_OF_STORED_FILE,
+        "cast(modificationTime AS timestamp_ntz) AS received_at",
+        f"cast({without_byte_order_mark} AS string) AS body",
     )

@@ -6,12 +6,13 @@ doubled quotes and line breaks; lines end in LF or CRLF; empty lines are skipped
 task that reads it, which needs no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashline.functions.literals import text_array
 from crashline.functions.parsing import form_date_sql
-from crashline.schemas import PERSON_FIELDS
-from crashline.sources.exports import FILE_KEY, OK
+from crashline.schemas import PERSON_FIELDS, schema_of
+from crashline.sources.exports import FILE_KEY, KEY_OF_STORED_FILE, OK
 
 LONG_ROW, BAD_DATE = "long_row", "bad_date"
 
@@ -19,7 +20,9 @@ EXPECTED_HEADER = text_array(name.upper() for name in PERSON_FIELDS)
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_END = r"\r?\n|\z"
+_LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
 
 
 def parse_people_files(files: DataFrame) -> DataFrame:
@@ -28,32 +31,13 @@ def parse_people_files(files: DataFrame) -> DataFrame:
     One row longer than the header, or one blank, missing or invalid CRASH_DATE, rejects a file. A header
     without that column needs no dates. Columns of `files` other than the body are kept.
     """
-    unquoted = rf"""replace(regexp_replace(field, r'\A"({_INSIDE_QUOTES})"?', '$1'), '""', '"')"""
-    fields = f"""if(
-        contains(line, '"'),
-        transform(regexp_extract_all(',' || line, r',({_FIELD})'),
-                  field -> if(startswith(field, '"'), {unquoted}, field)),
-        split(line, ','))"""
-    lines = f"transform(regexp_extract_all(body, r'{_RECORD}', 0), line -> {fields})"
-    date = form_date_sql("get(record, date_at)")
-    return (
-        files.selectExpr("* EXCEPT (body)", f"{lines} AS lines")
-        .selectExpr(
+    lines = f"transform(regexp_extract_all(body, r'{_RECORD}', 0), line -> {_fields('line')})"
+    return _judged(
+        files.selectExpr("* EXCEPT (body)", f"{lines} AS lines").selectExpr(
             "* EXCEPT (lines)",
             "coalesce(get(lines, 0), array()) AS header",
             "slice(lines, 2, array_size(lines)) AS records",
         )
-        .selectExpr("*", f"""{_position("'CRASH_DATE'")} AS date_at""")
-        .selectExpr(
-            "* EXCEPT (date_at)",
-            f"{_count_records('array_size(record) > array_size(header)')} AS long_rows",
-            f"if(date_at IS NULL, 0, {_count_records(f'{date} IS NULL')}) AS bad_dates",
-        )
-        .selectExpr(
-            "*",
-            f"""CASE WHEN long_rows > 0 THEN '{LONG_ROW}' WHEN bad_dates > 0 THEN '{BAD_DATE}'
-                ELSE '{OK}' END AS status""",
-        )
     )
 
 
@@ -74,6 +58,45 @@ def named_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One export of any size, in the form of `parse_people_files` but with a row and a status for each record.
+
+    Spark's own reader streams the file, and splits it among tasks unless a quoted field spans lines.
+    """
+    spans_lines = not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+    options = {"escape": '"', "multiLine": spans_lines}
+    header = [name or "" for name in spark.read.options(**options).csv(path).first() or [""]]
+    columns = [f"field_{place}" for place in range(len(header))]
+    reader = spark.read.options(header=True, columnNameOfCorruptRecord="ragged", **options)
+    stored = reader.schema(schema_of([*columns, "ragged"])).csv(path)
+    # The reader gives null for an empty field, and the raw text of a record that is too short or too long.
+    complete = f"transform(array({', '.join(columns)}), field -> coalesce(field, ''))"
+    ragged = _fields(f"regexp_extract(ragged, r'{_RECORD}', 0)")
+    records = f"array(nvl2(ragged, {ragged}, {complete})) AS records"
+    return _judged(stored.selectExpr(*KEY_OF_STORED_FILE, f"{text_array(header)} AS header", records))
+
+
+def _judged(files: DataFrame) -> DataFrame:
+    date = form_date_sql("get(record, date_at)")
+    faults = files.withColumn("date_at", F.expr(_position("'CRASH_DATE'"))).selectExpr(
+        "* EXCEPT (date_at)",
+        f"{_count_records('array_size(record) > array_size(header)')} AS long_rows",
+        f"if(date_at IS NULL, 0, {_count_records(f'{date} IS NULL')}) AS bad_dates",
+    )
+    status = f"CASE WHEN long_rows > 0 THEN '{LONG_ROW}' WHEN bad_dates > 0 THEN '{BAD_DATE}' ELSE '{OK}' END"
+    return faults.withColumn("status", F.expr(status))
+
+
+def _fields(record: str) -> str:
+    """SQL for the fields in the text of a record."""
+    unquoted = rf"""replace(regexp_replace(field, r'\A"({_INSIDE_QUOTES})"?', '$1'), '""', '"')"""
+    return f"""if(
+        contains({record}, '"'),
+        transform(regexp_extract_all(',' || {record}, r',({_FIELD})'),
+                  field -> if(startswith(field, '"'), {unquoted}, field)),
+        split({record}, ','))"""
+
+
 def _position(name: str) -> str:
     """SQL for the place of a name in the header, from 0. Of a repeated name the last one counts."""
     return f"int(array_size(header) - nullif(array_position(reverse(header), {name}), 0))"

@@ -1,5 +1,5 @@
 -- The positional rows of the accepted JSON exports.
-SELECT file_id, file_name, CAST(position AS INTEGER) AS position, json_extract_string(item, '$[*]') AS entry
+SELECT file_id, file_name, position, json_extract_string(item, '$[*]') AS entry
 FROM (
     SELECT file_id, file_name, unnest(data_rows) AS item, unnest(range(len(data_rows))) AS position
     FROM ${crash_file_status}

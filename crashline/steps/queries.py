@@ -9,7 +9,6 @@ from crashline.functions.parsing import form_date, iso_date, readable_number
 from crashline.operators.keyed import first_per_key
 from crashline.operators.summaries import count_by, pivot_sum, with_frequency_rank
 from crashline.plans.cleaning import cleaned_column, read_incidents
-from crashline.plans.incidents import TABLE_NAME
 from crashline.plans.run import Warehouse, publish_to_database
 from crashline.reports.standard import ACTION, CAUSE, cause_counts
 from crashline.schemas import CRASH_FIELDS, CRASH_ID, ROW_ID
@@ -17,7 +16,7 @@ from crashline.sinks.database import Database
 from crashline.sources.crash_json import file_entries, parse_crash_files
 from crashline.sources.feeds import entry_fault, name_positions
 from crashline.sources.people_csv import named_records, parse_people_files
-from crashline.sources.tables import read_crashes, read_landed, read_table
+from crashline.sources.tables import read_crashes, read_landed, read_table, table_path
 
 
 def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def agg_dedupe_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each entry of the crash feed, according to the landing table and its logs."""
     crashes = Warehouse.temporary(spark).crashes
-    crashes.seed(read_crashes(spark, data_dir))
+    crashes.adopt(table_path(data_dir, "crash_events"))
     crashes.land_feed(read_table(spark, data_dir, "crash_feed"))
     return _outcomes(landed=crashes.rows(), skipped=crashes.skipped(), quarantined=crashes.quarantine())
 
@@ -74,10 +73,10 @@ def scan_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     The lengths are grouped by too, because Derby ignores trailing spaces when it compares text.
     """
     database = Database.from_session(spark)
-    publish_to_database(read_incidents(spark, data_dir), database)
+    table = publish_to_database(read_incidents(spark, data_dir), database, "trial_incidents").table
     return database.query(
         f"""SELECT weather_condition, lighting_condition, CAST(COUNT(*) AS BIGINT) AS num_crashes
-            FROM {TABLE_NAME}
+            FROM {table}
             GROUP BY weather_condition, lighting_condition, LENGTH(weather_condition), LENGTH(lighting_condition)"""
     )
 

@@ -94,7 +94,7 @@ class CurrentSeverity(LiveTable):
         arrivals = entries.select(ROW_ID, revision().alias("revision"), "seq_no", filled_text(CAUSE), filled_text(SEVERITY))
         known = draft.read(self._VERSIONS, "versions")
         draft.append("versions", last_per_key(arrivals, [ROW_ID], self._ORDER))
-        arrivals = draft.read(self._VERSIONS, "versions", after=draft.number - 1)
+        arrivals = draft.added(self._VERSIONS, "versions")
 
         before = last_per_key(known.join(arrivals, ROW_ID, "left_semi"), [ROW_ID], self._ORDER)
         after = last_per_key(before.unionByName(arrivals), [ROW_ID], self._ORDER)

@@ -24,4 +24,4 @@ def take_first_reports(batch: DataFrame, draft: Draft, fields: Sequence[str]) ->
     if draft.folders("reports"):
         firsts = not_stored(firsts, draft.read(firsts.schema, "reports"), [ROW_ID])
     draft.append("reports", firsts)
-    return draft.read(firsts.schema, "reports", after=draft.number - 1)
+    return draft.added(firsts.schema, "reports")

@@ -4,8 +4,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from crashline.plans.landing import Landed
-from tests.comparing import physical_plan
-from tests.samples import crash, crash_delivery, export, json_body, person, person_delivery, positional, table, values
+from crashline.plans.run import Warehouse
+from crashline.sources.exports import read_exports
+from crashline.sources.tables import read_crashes, table_path
+from tests.comparing import assert_same_rows, physical_plan
+from tests.samples import (
+    crash,
+    crash_delivery,
+    csv_body,
+    export,
+    json_body,
+    person,
+    person_delivery,
+    positional,
+    table,
+    values,
+)
 
 
 def test_crash_files_land_the_first_record_of_each_id_once(spark, warehouse):
@@ -36,6 +50,33 @@ def test_people_files_land_whole_or_not_at_all(spark, warehouse):
     assert values(people.files(), "file_id", "status") == [(1, "ok"), (2, "ok"), (3, "bad_date")]
 
 
+def test_a_large_json_lines_file_keeps_its_order_across_tasks(spark, warehouse, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", 1000)
+    lines = [f' ["r{number % 70}", {number}.50]' for number in range(300)]
+    (tmp_path / "crashes_2.jsonl").write_text("\n\n".join(lines))
+    for number, fault in enumerate(["[]", '["cut off"', '["a"] trailing', "{}"], start=3):
+        (tmp_path / f"crashes_{number}.jsonl").write_text(f'["new"]\n{fault}')
+    crashes = warehouse.crashes
+    assert crashes.land_large_file(str(tmp_path)) == Landed(deliveries=5, rows=70, skipped=230)
+    assert crashes.land_large_file(str(tmp_path)) == Landed(deliveries=0, rows=0)
+    assert set(values(crashes.rows(), "row_id", "guid")) == {(f"r{number}", f"{number}.50") for number in range(70)}
+
+
+@pytest.mark.parametrize("remark", ['said "no", twice', "two\nlines"])
+def test_a_large_csv_file_lands_like_a_small_one(spark, tmp_path, set_option, remark):
+    set_option("spark.sql.files.maxPartitionBytes", 1000)
+    date = "1/2/2024 3:04:05 PM"
+    lines = [[date, "", " a\\", remark], [date, remark], [], [date, "4", "", ""]]
+    (tmp_path / "people_1.csv").write_text(csv_body([["CRASH_DATE", "SEAT_NO", "AGE", "REMARKS"], *lines * 30]))
+    (tmp_path / "people_2.csv").write_text(csv_body([["CRASH_DATE", "AGE"], [date, "1"], [date, "2", ""]]))
+    large, small = (Warehouse.temporary(spark).people for _ in range(2))
+    small.land_files(read_exports(spark, tmp_path))
+    for path in sorted(tmp_path.iterdir()):
+        large.land_large_file(str(path))
+    assert_same_rows(large.rows().collect(), small.rows().collect())
+    assert values(large.files(), "*") == [(1, "people_1.csv", "ok", 90), (2, "people_2.csv", "long_row", 2)]
+
+
 def test_a_stopped_crash_feed_lands_once_when_run_again(spark, warehouse, failing_commit):
     crashes = warehouse.crashes
     crashes.seed(table(spark, "crash_events", crash("old", "stored")))
@@ -103,6 +144,18 @@ def test_rows_are_stored_for_access_by_crash_id(spark, warehouse, set_option):
     assert "PushedFilters: [In(crash_record_id" in physical_plan(found)
 
 
+def test_adopted_files_stay_in_place_until_compaction(spark, warehouse, awkward_dir):
+    crashes = warehouse.crashes
+    crashes.adopt(table_path(awkward_dir, "crash_events"))
+    feed = table(spark, "crash_feed", crash_delivery(1, crash("r0")), crash_delivery(2, crash("new")))
+    assert crashes.land_feed(feed) == Landed(deliveries=2, rows=1, skipped=1)
+    assert any(awkward_dir in path for path in crashes.rows().inputFiles())
+
+    assert crashes.compact() == crashes.rows().count() == read_crashes(spark, awkward_dir).count() + 1
+    assert not any(awkward_dir in path for path in crashes.rows().inputFiles())
+    assert values(crashes.rows(after=1), "row_id") == ["new"]
+
+
 def test_a_table_is_seeded_only_once(spark, warehouse):
     rows = table(spark, "crash_events", crash("a"))
     warehouse.crashes.seed(rows)

@@ -1,6 +1,6 @@
 import math
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from random import Random
 
 import pytest
@@ -101,14 +101,13 @@ def test_pivot_drops_null_keys_and_fills_empty_cells(spark):
 
 
 def test_components_of_a_graph_that_no_task_sees_whole(spark, set_option):
-    set_option("spark.crashline.rowsPerTask", 150)
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", 150)
     names = Random(0).sample(range(10_000), 1000)
     chain, star, pairs = names[:600], names[600:900], names[900:]
     edges = [*zip(chain, chain[1:], strict=False), *((star[0], leaf) for leaf in star)]
     edges += [*zip(pairs[::2], pairs[1::2], strict=True)] * 2
     members = defaultdict(list)
-    for node, component in connected_components(frame(spark, edges, "a bigint, b bigint")).collect():
+    for node, component in connected_components(frame(spark, edges, "a bigint, b bigint"), most_edges=150).collect():
         members[component].append(node)
     expected = [chain, star, *zip(pairs[::2], pairs[1::2], strict=True)]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
