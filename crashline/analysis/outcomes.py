@@ -1,6 +1,6 @@
 """Outcomes counted by crash rather than by person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashline.functions.injuries import INJURY, grade_name, grade_number, is_fatal, is_injured
@@ -51,9 +51,10 @@ def environment_subtotals(incidents: DataFrame) -> DataFrame:
     injury of crashes without people.
     """
     flags = {"weather_condition": 4, "lighting_condition": 2, INJURY: 1}
-    subsets = (
-        ", ".join([f"{level} AS rolled_up", *(f"if({level & flag} = 0, {key}, NULL) AS {key}" for key, flag in flags.items())])
-        for level in range(8)
-    )
-    levels = F.array(*(F.expr(f"struct({subset})") for subset in subsets))
+
+    def subset(rolled_up: int) -> Column:
+        keys = (f"{'string(NULL)' if rolled_up & flag else key} AS {key}" for key, flag in flags.items())
+        return F.expr(f"struct({rolled_up} AS rolled_up, {', '.join(keys)})")
+
+    levels = F.array(*map(subset, range(8)))
     return count_at_levels(count_by(incidents, [CRASH_ID, *flags], "cases"), levels, CRASH_ID)

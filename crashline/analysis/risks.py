@@ -121,7 +121,6 @@ def frequent_combinations(incidents: DataFrame, min_percent: int = 1) -> DataFra
         cells.withColumn("overall", overall)
         .withColumn("factors", F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in COMBINED_FACTORS)))
         .where(f"factors > 0 AND injured > 0 AND injured * 100 >= overall.injured * {min_percent}")
-        .selectExpr(
-            *COMBINED_FACTORS, "factors", "cases", "injured", "injured / cases / (overall.injured / overall.cases) AS lift"
-        )
+        .withColumn("lift", F.expr("injured / cases / (overall.injured / overall.cases)"))
+        .select(*COMBINED_FACTORS, "factors", "cases", "injured", "lift")
     )

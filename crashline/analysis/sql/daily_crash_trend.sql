@@ -5,7 +5,10 @@ WITH days AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT crash_day, coalesce(total, 0) AS crashes
-    FROM (SELECT CAST(unnest(generate_series(min(crash_day), max(crash_day), INTERVAL 1 DAY)) AS DATE) AS crash_day FROM days)
+    FROM (
+        SELECT CAST(unnest(generate_series(min(crash_day), max(crash_day), INTERVAL 1 DAY)) AS DATE) AS crash_day
+        FROM days
+    )
     LEFT JOIN days USING (crash_day)
 )
 SELECT crash_day, crashes,

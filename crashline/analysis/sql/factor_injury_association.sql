@@ -7,7 +7,8 @@ WITH cells AS (
     WHERE category <> 'No Data'
     GROUP BY ALL
 ), expected AS (
-    SELECT *, sum(seen) OVER (PARTITION BY factor, category) * sum(seen) OVER (PARTITION BY factor, injury_classification)
+    SELECT *, sum(seen) OVER (PARTITION BY factor, category)
+              * sum(seen) OVER (PARTITION BY factor, injury_classification)
               / sum(seen) OVER (PARTITION BY factor) AS expected
     FROM cells
 ), tables AS (

@@ -6,5 +6,6 @@ WITH counts AS (
 )
 SELECT *, severe / cases AS severe_rate,
        severe / cases / nullif(
-           max(severe / cases) FILTER (safety_equipment = 'NONE') OVER (PARTITION BY airbag_deployed), 0) AS relative_risk
+           max(severe / cases) FILTER (safety_equipment = 'NONE') OVER (PARTITION BY airbag_deployed), 0
+       ) AS relative_risk
 FROM counts

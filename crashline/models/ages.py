@@ -24,7 +24,9 @@ def impute_ages(people: DataFrame, location: str, split: date = DEFAULT_SPLIT) -
     people = with_parsed(people, age=readable_number("age"))
     people = people.withColumn("recorded_age", F.expr(f"if(age BETWEEN 0 AND {OLDEST}, age, NULL)"))
     is_training = F.col("recorded_age").isNotNull() & (F.col("crash_date") < clock_time(split)).eqNullSafe(True)
-    means = people.where(is_training).groupBy(*FEATURES).agg(F.avg("recorded_age").alias("label"), F.count("*").alias(WEIGHT))
+    means = people.where(is_training).groupBy(*FEATURES).agg(
+        F.avg("recorded_age").alias("label"), F.count("*").alias(WEIGHT)
+    )
     examples, count = materialize_counted(means, "examples")
     learner = LinearRegression(weightCol=WEIGHT, regParam=0.005, standardization=False, solver="normal")
     model = fit_and_save(examples, FEATURES, _SLOTS, [learner], location) if count else None

@@ -49,16 +49,18 @@ def with_suggestion(crashes: DataFrame, model: PipelineModel | None) -> DataFram
     if model is None:
         return crashes.selectExpr("*", "string(NULL) AS suggested_cause", "double(NULL) AS confidence")
     confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), SCORE_DECIMALS)
-    return model.transform(_with_features(crashes)).select(*crashes.columns, "suggested_cause", confidence.alias("confidence"))
+    scored = model.transform(_with_features(crashes))
+    return scored.select(*crashes.columns, "suggested_cause", confidence.alias("confidence"))
 
 
 def _learn(training: DataFrame, location: str) -> PipelineModel | None:
     examples = materialize(count_by(_with_features(training), [*FEATURES, "recorded_cause"], WEIGHT), "examples")
-    by_frequency = examples.groupBy("recorded_cause").agg(F.sum(WEIGHT).alias("crashes")).orderBy(F.desc("crashes"), "recorded_cause")
-    causes = [row.recorded_cause for row in by_frequency.take(MOST_CAUSES)]
+    totals = examples.groupBy("recorded_cause").agg(F.sum(WEIGHT).alias("crashes"))
+    causes = [row.recorded_cause for row in totals.orderBy(F.desc("crashes"), "recorded_cause").take(MOST_CAUSES)]
     if not causes:
         return None
-    labelled = examples.withColumn("label", F.array_position(F.lit(causes), F.col("recorded_cause")) - 1).where("label >= 0")
+    label = F.array_position(F.lit(causes), F.col("recorded_cause")) - 1
+    labelled = examples.withColumn("label", label).where("label >= 0")
     stages = [
         NaiveBayes(weightCol=WEIGHT, smoothing=0.05),
         IndexToString(inputCol="prediction", outputCol="suggested_cause", labels=causes),

@@ -26,8 +26,8 @@ _PRIOR_CRASHES = 100
 
 def forecast_beats(crashes: DataFrame, start: date = date(2025, 12, 1), days: int = 28) -> DataFrame:
     """Expected and `actual` crashes for `days` days from `start`, in every beat with a crash before that day."""
-    daily = count_by(dated(crashes.where(is_present(BEAT))), [BEAT, F.to_date("crash_date").alias("crash_day")], "actual")
-    daily = materialize(daily, "beat-days")
+    usable = dated(crashes.where(is_present(BEAT))).withColumn("crash_day", F.to_date("crash_date"))
+    daily = materialize(count_by(usable, [BEAT, "crash_day"], "actual"), "beat-days")
     past = daily.withColumn("ago", F.datediff(F.lit(start), "crash_day")).where("ago > 0")
 
     # Everything older than the history falls into one row, which only shows that the history is complete.
@@ -40,8 +40,8 @@ def forecast_beats(crashes: DataFrame, start: date = date(2025, 12, 1), days: in
     }
 
     levels = past.groupBy(BEAT).agg(F.expr(f"sum(if(ago <= {len(history)}, actual, 0)) / {len(history)} AS level"))
-    horizon = ", ".join(f"(DATE '{day}' AS crash_day, level * {factor}D AS forecast)" for day, factor in factors.items())
-    forecasts = levels.selectExpr(BEAT, f"inline(array({horizon}))")
+    horizon = ", ".join(f"(DATE '{day}', level * {factor}D)" for day, factor in factors.items())
+    forecasts = levels.selectExpr(BEAT, f"inline(array({horizon})) AS (crash_day, forecast)")
     return forecasts.join(daily, [BEAT, "crash_day"], "left").selectExpr(
         BEAT, "crash_day", "coalesce(actual, 0) AS actual", "forecast"
     )

@@ -1,10 +1,16 @@
-"""Typical crash scenarios, found by k-means over the circumstances of incidents."""
+"""Typical crash scenarios, found by k-means over the circumstances of incidents.
+
+Circumstances are treated like the words of a short text: unknown ones are left out, and rare ones weigh more.
+Otherwise the clusters would mostly mirror which fields are blank, and that most days are clear.
+"""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashline.functions.blanks import NO_DATA
+from crashline.functions.literals import text_array
 from crashline.models.training import WEIGHT, fit
 from crashline.operators.summaries import count_by
 from crashline.schemas import CRASH_CATEGORIES, CRASH_ID
@@ -12,8 +18,13 @@ from crashline.sinks.scratch import materialize_counted
 
 FEATURES = ("time_of_day", *CRASH_CATEGORIES, "driver_action", "physical_condition")
 
+_UNKNOWN = text_array([NO_DATA, "UNKNOWN", "UNDETERMINED"])
 _SLOTS = 2048
 
+# A trait of a scenario is a value that this share of it has, and that is this much rarer elsewhere.
+_TRAIT_SHARE = 0.35
+_TRAIT_LIFT = 1.5
+
 _TIME_OF_DAY = f"""CASE
     WHEN crash_hour NOT BETWEEN 0 AND 23 THEN '{NO_DATA}'
     WHEN crash_hour BETWEEN 6 AND 9 THEN 'MORNING'
@@ -23,39 +34,48 @@ _TIME_OF_DAY = f"""CASE
     ELSE 'NIGHT' END"""
 
 
-def assign_scenarios(incidents: DataFrame, scenarios: int = 8, seed: int = 0) -> DataFrame:
+def assign_scenarios(incidents: DataFrame, scenarios: int = 12, seed: int = 0) -> DataFrame:
     """Every incident with its circumstances and the nearest of at most `scenarios` scenarios.
 
-    `scenario_no` counts from the largest scenario, `scenario` lists its commonest value of each circumstance,
-    `scenario_cases` is its size, and `typicality` is the share of those values that the incident has itself.
+    `scenario_no` counts from the largest scenario, `scenario` lists the traits that set it apart,
+    `scenario_cases` is its size, and `typicality` is the share of those traits that the incident has.
     """
-    described = incidents.withColumn("time_of_day", F.expr(_TIME_OF_DAY)).select(CRASH_ID, "crash_date", *FEATURES)
+    incidents = incidents.withColumn("time_of_day", F.expr(_TIME_OF_DAY))
+    known = incidents.selectExpr(
+        f"struct({CRASH_ID}, crash_date, {', '.join(FEATURES)}) AS incident",
+        *(f"if(array_contains({_UNKNOWN}, {name}), NULL, '{name}: ' || {name}) AS {name}" for name in FEATURES),
+    )
     # The starting points are drawn by position, so the order within the partitions is fixed.
-    distinct = count_by(described, FEATURES, WEIGHT).sortWithinPartitions(*FEATURES)
+    distinct = count_by(known, FEATURES, WEIGHT).sortWithinPartitions(*FEATURES)
     profiles, count = materialize_counted(distinct, "profiles")
-    learner = KMeans(k=scenarios, seed=seed, weightCol=WEIGHT, maxIter=15, tol=0.01)
-    model = fit(profiles, FEATURES, _SLOTS, [learner]) if count else None
+    stages = [
+        IDF(inputCol="features", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="direction"),
+        KMeans(featuresCol="direction", weightCol=WEIGHT, k=scenarios, seed=seed, maxIter=15, tol=0.02),
+    ]
+    model = fit(profiles, FEATURES, _SLOTS, stages) if count else None
 
     def clustered(rows: DataFrame) -> DataFrame:
         return model.transform(rows) if model else rows.withColumn("prediction", F.lit(0))
 
-    matches = " + ".join(f"int({name} <=> typical['{name}'])" for name in FEATURES)
     # There is one description for each scenario.
-    return clustered(described).join(F.broadcast(_describe(clustered(profiles))), "prediction").selectExpr(
-        *described.columns, "scenario_no", "scenario", "scenario_cases", f"({matches}) / {len(FEATURES)} AS typicality"
-    )
+    assigned = clustered(known).join(F.broadcast(_describe(clustered(profiles))), "prediction")
+    typicality = f"try_divide(size(array_intersect(traits, array({', '.join(FEATURES)}))), size(traits))"
+    return assigned.selectExpr("incident.*", "scenario_no", "scenario", "scenario_cases", f"{typicality} AS typicality")
 
 
 def _describe(profiles: DataFrame) -> DataFrame:
-    values = profiles.unpivot(["prediction", WEIGHT], list(FEATURES), "feature", "value")
-    counts = values.groupBy("prediction", "feature", "value").agg(F.sum(WEIGHT).alias("cases"))
-    commonest = counts.groupBy("prediction", "feature").agg(
-        F.expr("min_by(value, (-cases, value)) AS value"), F.sum("cases").alias("scenario_cases")
-    )
-    typical = commonest.groupBy("prediction", "scenario_cases").agg(
-        F.expr("map_from_entries(collect_list((feature, value))) AS typical")
+    sizes = profiles.groupBy("prediction").agg(F.sum(WEIGHT).alias("scenario_cases"))
+    sizes = sizes.withColumn("other_cases", F.expr("sum(scenario_cases) OVER () - scenario_cases"))
+    counts = profiles.withColumn("trait", F.explode(F.array(*FEATURES))).groupBy("prediction", "trait").agg(
+        F.sum(WEIGHT).alias("cases")
     )
-    label = F.concat_ws(" / ", *(F.expr(f"coalesce(typical['{name}'], 'no person')") for name in FEATURES))
-    return typical.withColumn("scenario", label).selectExpr(
-        "*", "row_number() OVER (ORDER BY scenario_cases DESC, scenario, prediction) AS scenario_no"
+    counts = counts.withColumn("elsewhere", F.expr("sum(cases) OVER (PARTITION BY trait) - cases"))
+    least_share = f"greatest({_TRAIT_SHARE}, {_TRAIT_LIFT} * try_divide(elsewhere, other_cases))"
+    return (
+        counts.join(F.broadcast(sizes), "prediction")
+        .groupBy("prediction", "scenario_cases")
+        .agg(F.expr(f"sort_array(collect_list(if(cases / scenario_cases >= {least_share}, trait, NULL))) AS traits"))
+        .withColumn("scenario", F.expr("if(size(traits) > 0, array_join(traits, '; '), 'nothing in particular')"))
+        .withColumn("scenario_no", F.expr("row_number() OVER (ORDER BY scenario_cases DESC, scenario, prediction)"))
     )

@@ -43,10 +43,6 @@ def with_frequency_rank(counts: DataFrame, count: str, name: str) -> DataFrame:
     return OrderedGroups(counts, [F.desc(count)]).rank(name).rows()
 
 
-def split_by_value(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, DataFrame]:
-    return {value: rows.where(F.col(column) == value) for value in values}
-
-
 def pivot_sum(rows: DataFrame, line: str, column: str, measure: str, values: Sequence[str] | None = None) -> DataFrame:
     """A wide table with the sum of `measure` in each cell and 0 in empty ones. Null keys are left out.
 

@@ -11,7 +11,8 @@ WITH forms AS ${people_file_records}, faults AS (
 )
 SELECT file_id, coalesce(long_rows + bad_dates, 0) = 0 AS accepted, coalesce(data_rows, 0) AS data_rows,
        coalesce(long_rows, 0) AS long_rows, coalesce(bad_dates, 0) AS bad_dates,
-       coalesce(array_to_string(list_sort(list_filter(expected, lambda name: NOT list_contains(header, name))), ','), '')
+       coalesce(array_to_string(
+           list_sort(list_filter(expected, lambda name: NOT list_contains(header, name))), ','), '')
            AS missing_columns,
        coalesce(array_to_string(
            list_sort(list_distinct(list_filter(header, lambda name: NOT list_contains(expected, name)))), ','), '')

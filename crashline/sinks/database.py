@@ -99,7 +99,10 @@ class Database:
     def read_table(self, table: str, schema: StructType, split: tuple[str, int, int] | None = None) -> DataFrame:
         """A table that `replace_table` wrote, with its original types."""
         kinds = {column.name: column.dataType.simpleString() for column in schema}
-        columns = (f"CAST({name} AS VARCHAR(29)) AS {name}" if kinds[name] == "timestamp_ntz" else name for name in kinds)
+        columns = (
+            f"CAST({name} AS VARCHAR(29)) AS {name}" if kind == "timestamp_ntz" else name
+            for name, kind in kinds.items()
+        )
         stored = self.query(f"SELECT {', '.join(columns)} FROM {checked_name(table)}", split)
         return stored.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in kinds.items()))
 

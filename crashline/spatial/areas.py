@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crashline.operators.summaries import count_by
@@ -32,15 +32,16 @@ def crash_areas(crashes: DataFrame, areas: int = 20, seed: int = 0) -> DataFrame
     points = located(crashes).select(ROW_ID, *_POINT)
     sites, site_count = materialize_counted(count_by(points, _POINT, "crashes"), "sites")
     if site_count <= areas:
-        centres = [(site.latitude, site.longitude) for site in sites.collect()]
+        centres = [(site.latitude, site.longitude) for site in sites.collect()] or [(0.0, 0.0)]
     else:
         centres = _settle(sites, _fit(sites, site_count, areas, seed), areas)
-    return _with_nearest(points, centres or [(0.0, 0.0)]).select(ROW_ID, "area_no", "centre_latitude", "centre_longitude")
+    return _with_nearest(points, centres).drop(*_POINT)
 
 
 def _fit(sites: DataFrame, site_count: int, areas: int, seed: int) -> list[Point]:
     """MLlib draws its starting points partition by partition, so the layout is fixed first."""
-    laid_out = sites.repartition(max(site_count // _SITES_PER_TASK, _FEWEST_TASKS), *_POINT).sortWithinPartitions(*_POINT)
+    tasks = max(site_count // _SITES_PER_TASK, _FEWEST_TASKS)
+    laid_out = sites.repartition(tasks, *_POINT).sortWithinPartitions(*_POINT)
     kmeans = KMeans(k=areas, seed=seed, weightCol="crashes", initSteps=3, maxIter=15)
     model = kmeans.fit(laid_out.select(array_to_vector(F.array(*_POINT)).alias("features"), "crashes"))
     return [_rounded(*centre) for centre in model.clusterCenters()]
@@ -49,30 +50,37 @@ def _fit(sites: DataFrame, site_count: int, areas: int, seed: int) -> list[Point
 def _settle(sites: DataFrame, centres: list[Point], areas: int) -> list[Point]:
     """Go on with Lloyd's method until no area is empty and moving the centres is no longer worth it."""
     while True:
-        sums = (
-            _with_nearest(sites, centres)
-            .selectExpr("*", "latitude - centre_latitude AS dy", "longitude - centre_longitude AS dx")
-            .groupBy(F.struct("centre_latitude", "centre_longitude").alias("centre"))
-            .agg(
-                F.expr("sum(crashes) AS crashes"),
-                F.expr("sum(crashes * dy) / sum(crashes) AS dy"),
-                F.expr("sum(crashes * dx) / sum(crashes) AS dx"),
-                F.expr("sum(crashes * (dy * dy + dx * dx)) AS cost"),
-                F.expr("max((dy * dy + dx * dx AS distance, latitude, longitude)) AS farthest"),
-            )
-            .collect()
-        )
-        moved = [_rounded(area.centre[0] + area.dy, area.centre[1] + area.dx) for area in sums]
-        if len(sums) < areas:
-            strays = sorted((area.farthest for area in sums if area.farthest.distance > 0), reverse=True)
-            moved = [tuple(area.centre) for area in sums] + [stray[1:] for stray in strays[: areas - len(sums)]]
-        elif sum(area.crashes * (area.dy**2 + area.dx**2) for area in sums) <= _SETTLED * sum(area.cost for area in sums):
-            return centres
+        filled = _measure(sites, centres)
+        if len(filled) < areas:
+            strays = sorted((area.farthest for area in filled if area.farthest.distance > 0), reverse=True)
+            moved = [tuple(area.centre) for area in filled] + [stray[1:] for stray in strays[: areas - len(filled)]]
+        elif sum(area.saving for area in filled) > _SETTLED * sum(area.cost for area in filled):
+            moved = [_rounded(area.centre[0] + area.dy, area.centre[1] + area.dx) for area in filled]
+        else:
+            moved = centres
         if set(moved) == set(centres):
             return centres
         centres = moved
 
 
+def _measure(sites: DataFrame, centres: list[Point]) -> list[Row]:
+    """For each area with crashes: its cost, the way to its mean, what going there saves, and its farthest site."""
+    return (
+        _with_nearest(sites, centres)
+        .selectExpr("*", "latitude - centre_latitude AS dy", "longitude - centre_longitude AS dx")
+        .groupBy(F.struct("centre_latitude", "centre_longitude").alias("centre"))
+        .agg(
+            F.expr("sum(crashes) AS crashes"),
+            F.expr("sum(crashes * dy) / sum(crashes) AS dy"),
+            F.expr("sum(crashes * dx) / sum(crashes) AS dx"),
+            F.expr("sum(crashes * (dy * dy + dx * dx)) AS cost"),
+            F.expr("max((dy * dy + dx * dx AS distance, latitude, longitude)) AS farthest"),
+        )
+        .withColumn("saving", F.expr("crashes * (dy * dy + dx * dx)"))
+        .collect()
+    )
+
+
 def _with_nearest(points: DataFrame, centres: list[Point]) -> DataFrame:
     centres = sorted(set(centres))
     squares = (f"(latitude - {y}D) * (latitude - {y}D) + (longitude - {x}D) * (longitude - {x}D)" for y, x in centres)

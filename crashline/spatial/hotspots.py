@@ -58,7 +58,8 @@ def hotspot_zones(crashes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE)
     """
     cells = materialize(occupied_cells(crashes, cells_per_degree), "cells")
     mean_rounded_down = cells.selectExpr("sum(crashes) DIV greatest(count(*), 1)").scalar()
-    dense = cells.where(F.col("crashes") > mean_rounded_down).selectExpr("*", f"cell_y * {_ROW_LENGTH} + cell_x AS node")
+    numbered = cells.selectExpr("*", f"cell_y * {_ROW_LENGTH} + cell_x AS node")
+    dense = numbered.where(F.col("crashes") > mean_rounded_down)
     later = ", ".join(f"node + {dy * _ROW_LENGTH + dx}" for dy, dx in _AROUND if (dy, dx) > (0, 0))
     candidates = dense.selectExpr("node AS a", f"explode(array({later})) AS b")
     touching = candidates.join(dense.selectExpr("node AS b"), "b", "left_semi").select("a", "b")

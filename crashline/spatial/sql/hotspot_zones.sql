@@ -1,5 +1,7 @@
 WITH RECURSIVE dense AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY cell_y, cell_x) AS cell FROM ${occupied_cells} QUALIFY crashes > avg(crashes) OVER ()
+    SELECT *, row_number() OVER (ORDER BY cell_y, cell_x) AS cell
+    FROM ${occupied_cells}
+    QUALIFY crashes > avg(crashes) OVER ()
 ), touching AS MATERIALIZED (
     SELECT own.cell, near.cell AS other
     FROM dense AS own

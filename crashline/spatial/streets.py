@@ -56,7 +56,8 @@ def worst_stretches(crashes: DataFrame, length: int = 500) -> DataFrame:
 def fill_coordinates(crashes: DataFrame) -> DataFrame:
     """A point for each crash without one: the median latitude and longitude of the `donors` on its street block."""
     block = ["street_name", "block_no"]
-    on_blocks = _with_address(with_coordinates(crashes)).withColumn("block_no", F.expr(f"street_no DIV {_NUMBERS_PER_BLOCK}"))
+    block_no = F.expr(f"street_no DIV {_NUMBERS_PER_BLOCK}")
+    on_blocks = _with_address(with_coordinates(crashes)).withColumn("block_no", block_no)
     donors = on_blocks.where(is_located()).dropna(subset=block)
     coordinates = donors.unpivot(block, ["latitude", "longitude"], "axis", "degrees")
     medians = distribution(coordinates, [*block, "axis"], "degrees").groupBy(*block, "axis").agg(

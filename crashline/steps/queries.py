@@ -95,7 +95,8 @@ def agg_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def agg_pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases by cause as a wide table, with one column for each injury grade and 0 in empty cells."""
     counts = count_by(read_incidents(spark, data_dir), [CAUSE, INJURY], "cases")
-    return pivot_sum(counts, CAUSE, INJURY, "cases", GRADES).toDF(CAUSE, *(f"{grade.lower()}_cases" for grade in GRADES))
+    wide = pivot_sum(counts, CAUSE, INJURY, "cases", GRADES)
+    return wide.toDF(CAUSE, *(f"{grade.lower()}_cases" for grade in GRADES))
 
 
 def fn_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:

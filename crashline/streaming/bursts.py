@@ -1,6 +1,6 @@
 """Bursts of crashes that follow each other closely on one street."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashline.functions.blanks import is_present
@@ -29,15 +29,14 @@ class StreetBursts(LiveTable):
         reports = reports.where(is_present("street_name")).where("crash_date IS NOT NULL")
         # Crashes within one hour of the clock are one run already. That leaves even the busiest street with
         # no more rows than there are hours.
-        hours = reports.groupBy("street_name", F.to_date("crash_date"), F.hour("crash_date")).agg(
-            F.min("crash_date").alias("first_crash"), F.max("crash_date").alias("last_crash"), F.count("*").alias("crashes")
-        )
+        singles = reports.selectExpr("*", "crash_date AS first_crash", "crash_date AS last_crash", "1L AS crashes")
+        hours = _combine(singles, F.to_date("crash_date"), F.hour("crash_date"))
         reach = reports.groupBy(F.col("street_name").alias("street")).agg(
             F.expr(f"min(crash_date) - {_GAP} AS since"), F.expr(f"max(crash_date) + {_GAP} AS until")
         )
         in_reach = F.expr("street_name = street AND last_crash > since AND first_crash < until")
         before = net_totals([draft.read(_LOG, "runs").join(reach, in_reach, "left_semi")], "change").drop("change")
-        after = _merge_runs(before.unionByName(hours.select(*before.columns)))
+        after = _merge_runs(before.unionByName(hours))
         changes = [before.selectExpr("*", "-1L AS change"), after.selectExpr("*", "1L AS change")]
         draft.append("runs", net_totals(changes, "change"))
 
@@ -47,8 +46,11 @@ def _merge_runs(runs: DataFrame) -> DataFrame:
     reached = F.max("last_crash").over(along.rowsBetween(Window.unboundedPreceding, -1))
     continues = (F.col("first_crash") < reached + F.expr(_GAP)).eqNullSafe(True)
     numbered = runs.withColumn("starts", ~continues).withColumn("run_no", F.count_if("starts").over(along))
-    return (
-        numbered.groupBy("street_name", "run_no")
-        .agg(F.min("first_crash").alias("first_crash"), F.max("last_crash").alias("last_crash"), F.sum("crashes").alias("crashes"))
-        .drop("run_no")
-    )
+    return _combine(numbered, F.col("run_no"))
+
+
+def _combine(runs: DataFrame, *keys: Column) -> DataFrame:
+    """One run out of those on a street that agree in `keys`."""
+    parts = {"first_crash": F.min, "last_crash": F.max, "crashes": F.sum}
+    combined = runs.groupBy("street_name", *keys).agg(*(total(name).alias(name) for name, total in parts.items()))
+    return combined.select("street_name", *parts)

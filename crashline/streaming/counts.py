@@ -91,7 +91,7 @@ class CurrentSeverity(LiveTable):
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         """Take the crashes that the batch mentions out of their groups, and put their latest versions in."""
         entries = name_positions(batch.where(amendment_fault().isNull()), [ROW_ID, "updated_at", CAUSE, SEVERITY])
-        arrivals = entries.select(ROW_ID, revision().alias("revision"), "seq_no", filled_text(CAUSE), filled_text(SEVERITY))
+        arrivals = entries.select(ROW_ID, revision().alias("revision"), "seq_no", *map(filled_text, (CAUSE, SEVERITY)))
         known = draft.read(self._VERSIONS, "versions")
         draft.append("versions", last_per_key(arrivals, [ROW_ID], self._ORDER))
         arrivals = draft.added(self._VERSIONS, "versions")

@@ -7,6 +7,7 @@ A batch that is repeated after a stop is recognised and skipped.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,6 @@ class LiveTable(ABC):
 
 def net_totals(changes: Sequence[DataFrame], amount: str) -> DataFrame:
     """Add up signed amounts by all other columns, leaving out what cancels."""
-    combined = changes[0]
-    for more in changes[1:]:
-        combined = combined.unionByName(more)
+    combined = reduce(DataFrame.unionByName, changes)
     keys = [name for name in combined.columns if name != amount]
     return combined.groupBy(*keys).agg(F.sum(amount).alias(amount)).where(F.col(amount) != 0)

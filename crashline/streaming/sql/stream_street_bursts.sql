@@ -1,6 +1,7 @@
 WITH crash_events AS ${first_feed_crashes}, gaps AS (
     SELECT street_name, crashed_at,
-           crashed_at >= lag(crashed_at) OVER (PARTITION BY street_name ORDER BY crashed_at) + INTERVAL 60 MINUTE AS is_start
+           crashed_at >= lag(crashed_at) OVER (PARTITION BY street_name ORDER BY crashed_at) + INTERVAL 60 MINUTE
+               AS is_start
     FROM ${typed_crashes}
     WHERE crashed_at IS NOT NULL AND street_name <> ''
 ), runs AS (

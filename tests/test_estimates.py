@@ -14,7 +14,7 @@ from crashline.sources.tables import read_crashes
 from crashline.spatial import areas
 from crashline.spatial import queries as spatial
 from crashline.spatial.maps import sample_points
-from tests.samples import crash, frame, table, values
+from tests.samples import crash, table, values
 
 
 @pytest.mark.parametrize(
@@ -56,7 +56,9 @@ def test_monthly_sketches_merge_and_ignore_repeats(spark, tmp_path):
 
 
 def test_age_quantiles_keep_their_rank_error(spark, awkward_dir):
-    many = spark.range(50_000).selectExpr("pow(id % 997, 2) / 9000 AS age", "'M' AS sex", "'many' AS injury_classification")
+    many = spark.range(50_000).selectExpr(
+        "pow(id % 997, 2) / 9000 AS age", "'M' AS sex", "'many' AS injury_classification"
+    )
     incidents = read_incidents(spark, awkward_dir).select(*many.columns).union(many)
     ages = defaultdict(list)
     for age, sex, injury in incidents.where("sex IN ('M', 'F') AND age != -1").collect():
@@ -117,7 +119,8 @@ def test_areas_are_settled_and_repeatable(spark, sample_dir):
 def test_fewer_points_than_areas(spark):
     latitudes = ["38.5", "38.50", "38.123456789012", "0", "north"]
     crashes = table(spark, "crash_events", *(crash(text, latitude=text, longitude="7") for text in latitudes))
-    assert values(areas.crash_areas(crashes), "area_no", "centre_latitude") == [(1, 38.123456789012), (2, 38.5), (2, 38.5)]
+    centres = values(areas.crash_areas(crashes), "area_no", "centre_latitude")
+    assert centres == [(1, 38.123456789012), (2, 38.5), (2, 38.5)]
 
 
 def test_a_poor_start_still_fills_every_area(spark, awkward_dir, monkeypatch):

@@ -59,7 +59,8 @@ def test_a_refresh_writes_only_what_changes(spark, warehouse, failing_commit):
     assert incidents.refresh(crashes, people).rows_written == 52
 
     crashes.land_feed(table(spark, "crash_feed", crash_delivery(1, crash("4", "early"))))
-    people.land_feed(table(spark, "people_feed", *(person_delivery(*row) for row in enumerate(["busy", "waits", "early"]))))
+    arrivals = [person_delivery(1, "busy"), person_delivery(2, "waits"), person_delivery(3, "early")]
+    people.land_feed(table(spark, "people_feed", *arrivals))
     people.compact()
     with failing_commit("incidents"):
         incidents.refresh(crashes, people)

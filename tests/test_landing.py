@@ -90,7 +90,8 @@ def test_a_stopped_crash_feed_lands_once_when_run_again(spark, warehouse, failin
     assert crashes.land_feed(feed) == Landed(deliveries=0, rows=0)
     assert values(crashes.rows(), "crash_record_id", "seq_no") == [("first", 1), ("stored", None)]
     assert values(crashes.skipped(), "row_id", "seq_no") == [("new", 2), ("old", 0)]
-    assert values(crashes.quarantine(), "seq_no", "entry", "reason") == [(3, [], "empty_entry"), (4, None, "empty_entry")]
+    rejected = values(crashes.quarantine(), "seq_no", "entry", "reason")
+    assert rejected == [(3, [], "empty_entry"), (4, None, "empty_entry")]
 
 
 def test_people_feed_keeps_repeats_but_lands_a_delivery_once(spark, warehouse):

@@ -140,23 +140,24 @@ def test_the_forecast_holds_its_own_against_the_yearly_mean(spark, sample_dir):
 
 def test_the_forecast_learns_weekdays_from_a_short_history(spark, empty_dir):
     mondays = [date(2025, 12, 1) - timedelta(weeks=back) for back in range(1, 11) for _ in range(700)]
-    crashes = table(spark, "crash_events", *(crash("r", crash_date=str(day), beat_of_occurrence="1") for day in mondays))
+    rows = (crash(f"r{number}", crash_date=str(day), beat_of_occurrence="1") for number, day in enumerate(mondays))
+    crashes = table(spark, "crash_events", *rows)
     week = [forecast for _, forecast in values(forecast_beats(crashes, days=7), "crash_day", "forecast")]
     assert week[0] > 600 and sum(week) == pytest.approx(700)
     assert queries.forecast_beat_crashes(spark, empty_dir).isEmpty()
 
 
 def test_scenarios_recover_planted_patterns(spark):
-    names = ("crash_hour", "weather_condition", "lighting_condition", "prim_contributory_cause", "driver_action")
-    night, rush = (1, "CLEAR", "DARKNESS", "SPEEDING", "SPEEDING"), (17, "RAIN", "DAYLIGHT", "TAILGATING", None)
+    names = ("crash_hour", "weather_condition", "prim_contributory_cause", "lighting_condition", "driver_action")
+    night, rush = (1, "CLEAR", "SPEEDING", "DUSK", "No Data"), (17, "RAIN", "TAILGATING", "DUSK", None)
     rows = [*[night] * 30, (1, "FOG", *night[2:]), *[rush] * 50, (99, *rush[1:])]
     incidents = frame(spark, [dict(zip(names, row, strict=True)) for row in rows], INCIDENTS)
     assigned = assign_scenarios(incidents, scenarios=2)
     assert Counter(values(assigned, "scenario_no", "scenario", "scenario_cases")) == {
-        (1, "AFTERNOON / RAIN / DAYLIGHT / TAILGATING / no person / no person", 51): 51,
-        (2, "NIGHT / CLEAR / DARKNESS / SPEEDING / SPEEDING / no person", 31): 31,
+        (1, "prim_contributory_cause: TAILGATING; time_of_day: AFTERNOON; weather_condition: RAIN", 51): 51,
+        (2, "prim_contributory_cause: SPEEDING; time_of_day: NIGHT; weather_condition: CLEAR", 31): 31,
     }
-    assert Counter(values(assigned, "typicality")) == {1: 80, 5 / 6: 2}
+    assert Counter(values(assigned, "typicality")) == {1: 80, 2 / 3: 2}
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])

@@ -55,8 +55,8 @@ def test_sliced_groups_give_what_a_plain_window_gives(spark, as_if_large, group)
         "nullif(id, 30) AS step",
         "id % 5 AS amount",
     )
-    ordered = OrderedGroups(rows, ["step"], group).rank("place").running_sum("so_far", "amount").total("total", "amount")
-    sliced = ordered.previous("before", ["amount"]).following("after", ["amount"]).rows()
+    ordered = OrderedGroups(rows, ["step"], group).rank("place").running_sum("so_far", "amount")
+    sliced = ordered.total("total", "amount").previous("before", ["amount"]).following("after", ["amount"]).rows()
     window = Window.partitionBy(*group).orderBy("step")
     plain = rows.select(
         "*",
@@ -73,7 +73,8 @@ def test_sliced_groups_give_what_a_plain_window_gives(spark, as_if_large, group)
 
 def test_positions_share_ties_and_put_nulls_last(spark, as_if_large):
     rows = spark.range(200).selectExpr("nullif(id % 20, 0) AS key")
-    assert values(with_position(rows, ["key"], "place").distinct(), "*") == [*((n, n) for n in range(1, 20)), (None, 20)]
+    placed = with_position(rows, ["key"], "place").distinct()
+    assert values(placed, "*") == [*((n, n) for n in range(1, 20)), (None, 20)]
 
 
 def test_exact_quantiles(spark, as_if_large):
@@ -81,8 +82,9 @@ def test_exact_quantiles(spark, as_if_large):
     groups = {size: sorted(random.randint(0, 60) for _ in range(size)) for size in (1, 2, 10, 101, 200)}
     rows = frame(spark, [(size, value) for size, sample in groups.items() for value in sample], "size int, delay int")
     found = distribution(rows, ["size"], "delay").groupBy("size").agg(percentile(90), median())
-    expected = [(size, sample[math.ceil(size * 9 / 10) - 1], statistics.median(sample)) for size, sample in groups.items()]
-    assert values(found, "*") == expected
+    assert values(found, "*") == [
+        (size, sample[math.ceil(size * 9 / 10) - 1], statistics.median(sample)) for size, sample in groups.items()
+    ]
 
 
 def test_consecutive_ranges_cover_every_number_once(spark):

@@ -33,7 +33,11 @@ PEOPLE = [
 EXPECTED = {
     "time_of_day": [(-1, 1, 1), (0, 3, 2), (9, 1, 3), (17, 1, 4)],
     "age_sex_injury": [(-5.0, "-5.0", "F", "No Data", 1, 1), (34.0, "34.0", "M", "NONE", 2, 2)],
-    "safety_measures": [("BELT", "NO", "NONE", 3, 1), ("BELT", "YES", "No Data", 1, 2), ("No Data", "YES", "FATAL", 1, 3)],
+    "safety_measures": [
+        ("BELT", "NO", "NONE", 3, 1),
+        ("BELT", "YES", "No Data", 1, 2),
+        ("No Data", "YES", "FATAL", 1, 3),
+    ],
     "environment": [
         ("CLEAR", "DARKNESS", 3, 1),
         ("CLEAR", "DAYLIGHT", 1, 2),

@@ -2,7 +2,6 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from crashline import schemas
 from crashline.sources.exports import watch_exports
 from crashline.sources.tables import read_crashes, read_table
 from crashline.streaming.bursts import StreetBursts
