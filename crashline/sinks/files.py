@@ -53,6 +53,9 @@ class Folder:
         found = self._storage.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self, name: str) -> int:
+        return self._storage.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._child(name))
         try:

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from crashline.sinks.files import Folder, new_token, write_parquet
 
+MOST_FOLDERS = 32
+
 
 @dataclass
 class Version:
@@ -32,7 +34,7 @@ class Version:
     notes: dict
 
     def folders(self, *names: str, after: int = 0) -> list[str]:
-        """The subfolders that hold the named datasets, or only those written after a given version."""
+        """The subfolders of the named datasets, or only those written, or merged, after a given version."""
         first = _prefix(after + 1)
         return [folder for name in names for folder in self.datasets.get(name, []) if folder >= first]
 
@@ -75,6 +77,13 @@ class Draft(Version):
             self.datasets[name] = [*self.folders(name), f"{folder}/{part}"]
         return count
 
+    def merge_small_folders(self) -> None:
+        """Rewrite the smaller half of a dataset's folders as one when they get too many, as under a stream."""
+        for name in [name for name, folders in self.datasets.items() if len(folders) > MOST_FOLDERS]:
+            by_size = sorted(self.datasets[name], key=self.root.size, reverse=True)
+            self.datasets[name], small = by_size[: MOST_FOLDERS // 2], by_size[MOST_FOLDERS // 2 :]
+            self.append(name, self.spark.read.parquet(*map(self.root.path, small), mergeSchema=True))
+
     def _new_folder(self, name: str) -> str:
         return f"{_prefix(self.number)}-{name}-{new_token()}"
 
@@ -97,6 +106,7 @@ class VersionedFolder:
         base = self.latest()
         draft = Draft(self.spark, self.root, base.number + 1, dict(base.datasets), copy.deepcopy(base.notes))
         yield draft
+        draft.merge_small_folders()
         datasets = {name: folders for name, folders in draft.datasets.items() if folders}
         if (datasets, draft.notes) != (base.datasets, base.notes):
             manifest = json.dumps({"datasets": datasets, "notes": draft.notes}, indent=1, sort_keys=True)

@@ -7,7 +7,7 @@ text close: it ignores whatever follows the first value, and it rewrites numbers
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashline.sources.exports import FILE_KEY, KEY_OF_STORED_FILE, OK
+from crashline.sources.exports import FILE_KEY, OK, file_key
 
 ENVELOPE = "data array<array<string>>"
 INVALID_JSON, NO_DATA_LIST, BAD_ROW = "invalid_json", "no_data", "bad_row"
@@ -86,7 +86,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     Each line comes as (file_id, file_name, position, entry, status). Positions ascend within a file, with gaps.
     """
     lines = spark.read.text(path).selectExpr(
-        *KEY_OF_STORED_FILE, "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
+        *file_key(path), "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
     )
     entries = lines.where("trim(value) != ''").selectExpr(
         *FILE_KEY,

@@ -3,8 +3,11 @@
 A location whose name ends in `.parquet` is an archive that already has those columns. Any other location
 is a file, folder or glob of the exports themselves, in UTF-8. Their `file_id`, the order of delivery, is
 the number that ends the name, as in `crashes_0042.json`, or else the modification time in microseconds.
+A file that comes again with the same id and name counts as the same delivery.
 """
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,11 +18,6 @@ FILE_KEY = ("file_id", "file_name")
 OK = "ok"
 
 _NUMBER_IN_NAME = r"try_cast(regexp_extract(_metadata.file_name, r'(\d+)(\.[A-Za-z]\w*)+$') AS bigint)"
-KEY_OF_STORED_FILE = (
-    f"coalesce({_NUMBER_IN_NAME}, unix_micros(_metadata.file_modification_time)) AS file_id",
-    "_metadata.file_name",
-)
-
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -31,13 +29,23 @@ def watch_exports(spark: SparkSession, location: str) -> DataFrame:
     return _load(spark.readStream, str(location))
 
 
+def file_key(location: str) -> list[str]:
+    """SQL for the key of the files read from `location`. Folders that a glob matches are part of the name."""
+    globbed = re.search(r"[*?\[{].*", location)
+    depth = 1 + (globbed[0].count("/") if globbed else 0)
+    return [
+        f"coalesce({_NUMBER_IN_NAME}, unix_micros(_metadata.file_modification_time)) AS file_id",
+        f"substring_index(_metadata.file_path, '/', -{depth}) AS file_name",
+    ]
+
+
 def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return reader.schema(schemas.EXPORT_FILES).parquet(location)
     stored = reader.schema(_BINARY_FILE).load(location, format="binaryFile")
     without_byte_order_mark = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
     return stored.selectExpr(
-        *KEY_OF_STORED_FILE,
+        *file_key(location),
         "cast(modificationTime AS timestamp_ntz) AS received_at",
         f"cast({without_byte_order_mark} AS string) AS body",
     )

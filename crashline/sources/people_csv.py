@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashline.functions.literals import text_array
 from crashline.functions.parsing import form_date_sql
 from crashline.schemas import PERSON_FIELDS, schema_of
-from crashline.sources.exports import FILE_KEY, KEY_OF_STORED_FILE, OK
+from crashline.sources.exports import FILE_KEY, OK, file_key
 
 LONG_ROW, BAD_DATE = "long_row", "bad_date"
 
@@ -73,7 +73,7 @@ def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
     complete = f"transform(array({', '.join(columns)}), field -> coalesce(field, ''))"
     ragged = _fields(f"regexp_extract(ragged, r'{_RECORD}', 0)")
     records = f"array(nvl2(ragged, {ragged}, {complete})) AS records"
-    return _judged(stored.selectExpr(*KEY_OF_STORED_FILE, f"{text_array(header)} AS header", records))
+    return _judged(stored.selectExpr(*file_key(path), f"{text_array(header)} AS header", records))
 
 
 def _judged(files: DataFrame) -> DataFrame:

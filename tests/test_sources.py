@@ -151,3 +151,11 @@ def test_a_folder_of_exports_is_ordered_by_number_or_else_by_time(spark, tmp_pat
         (10, "2024_people_10.csv", "AGE\r\né"),
         (5_000_000, "people.csv", "SEX"),
     ]
+
+
+def test_exports_of_one_name_in_different_folders_are_different_deliveries(spark, tmp_path):
+    for district in ("north", "south"):
+        (tmp_path / district).mkdir()
+        (tmp_path / district / "people_1.csv").write_text("AGE")
+    exports = read_exports(spark, f"{tmp_path}/*/*.csv")
+    assert values(exports, "file_name") == ["north/people_1.csv", "south/people_1.csv"]
