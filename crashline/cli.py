@@ -60,7 +60,7 @@ def land_files(spark: SparkSession, options: Namespace):
     """land JSON exports of crashes or CSV exports of people"""
     table = _landing(spark, options)
     if options.large:
-        return table.land_large_file(options.source)
+        return table.land_large_files(options.source)
     return table.land_files(read_exports(spark, options.source))
 
 
@@ -197,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     full = argument("--full", action="store_true", help="rebuild everything")
     every = argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     from_tables = argument("--from-tables", nargs=2, metavar=("CRASHES", "PEOPLE"), help="read catalog tables instead")
-    large = argument("--large", action="store_true", help="split one large CSV or JSON Lines file among tasks")
+    large = argument("--large", action="store_true", help="split large CSV or JSON Lines files among tasks")
     in_place = argument("--in-place", action="store_true", help="use the files where they are")
     queries = all_queries()
 

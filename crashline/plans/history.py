@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crashline.operators.ordered import OrderedGroups
 from crashline.schemas import ROW_ID
+from crashline.sinks.scratch import materialize
 from crashline.sinks.versioned import VersionedFolder
 from crashline.sources.feeds import amendment_fault, name_positions, revision
 
@@ -17,16 +18,16 @@ def version_history(crashes: DataFrame, feed: DataFrame) -> DataFrame:
     Versions are ordered by `updated_at` and then by delivery, with the stored row first, so an old amendment
     that arrives late takes its proper place. A return to earlier values is a change too.
     """
-    fields = [ROW_ID, "updated_at", *TRACKED]
-    amendments = name_positions(feed.where(amendment_fault().isNull()), fields).select(*fields, "seq_no")
-    versions = crashes.select(*fields).unionByName(amendments, allowMissingColumns=True)
-    versions = versions.withColumn("valid_from", revision()).drop("updated_at")
-    order = ["valid_from", "seq_no"]
-
-    compared = OrderedGroups(versions, order, [ROW_ID]).previous("earlier", TRACKED).rows()
-    changes = compared.where(~F.struct(*TRACKED).eqNullSafe(F.col("earlier"))).drop("earlier")
-    numbered = OrderedGroups(changes, order, [ROW_ID]).rank("version_no").following("later", ["valid_from"])
-    return numbered.rows().selectExpr(
+    entries = name_positions(feed.where(amendment_fault().isNull()), [ROW_ID, "updated_at", *TRACKED])
+    columns = [ROW_ID, *TRACKED, revision().alias("valid_from")]
+    amendments = materialize(entries.select(*columns, "seq_no"), "amendments")
+    stored, amended_ids = crashes.select(*columns), amendments.select(ROW_ID).distinct()
+
+    # Most records are never amended, and need no sorting.
+    untouched = stored.join(amended_ids, ROW_ID, "left_anti").withColumn("version_no", F.lit(1))
+    versions = stored.join(amended_ids, ROW_ID, "left_semi").unionByName(amendments, allowMissingColumns=True)
+    history = _numbered_changes(versions).unionByName(untouched, allowMissingColumns=True)
+    return history.selectExpr(
         ROW_ID, "version_no", *TRACKED, "valid_from", "later.valid_from AS valid_to", "later IS NULL AS is_current"
     )
 
@@ -37,3 +38,10 @@ def write_version_history(spark: SparkSession, crashes: DataFrame, feed: DataFra
     with VersionedFolder(spark, location).draft() as draft:
         draft.replace("history", history)
     return draft.read(history.schema, "history")
+
+
+def _numbered_changes(versions: DataFrame) -> DataFrame:
+    order = ["valid_from", "seq_no"]
+    compared = OrderedGroups(versions, order, [ROW_ID]).previous("earlier", TRACKED).rows()
+    changes = compared.where(~F.struct(*TRACKED).eqNullSafe(F.col("earlier"))).drop("earlier")
+    return OrderedGroups(changes, order, [ROW_ID]).rank("version_no").following("later", ["valid_from"]).rows()

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from crashline.sinks.versioned import Draft, Version, VersionedFolder
 from crashline.sources.crash_json import file_entries, parse_crash_files, read_json_lines
 from crashline.sources.exports import FILE_KEY, OK
 from crashline.sources.feeds import amendment_fault, entry_fault, name_positions, revision, with_parsed_date
-from crashline.sources.people_csv import named_records, parse_people_files, read_large_csv
+from crashline.sources.people_csv import named_records, parse_people_files, split_large_exports
 
 log = logging.getLogger(__name__)
 
@@ -135,14 +135,14 @@ class LandingTable:
         """Put parsed files on record, with the size of their array `rows`."""
         return draft.append("files", parsed.selectExpr(*FILE_KEY, "status", f"bigint(size({rows})) AS data_rows"))
 
-    def _record_large_files(self, draft: Draft, lines: DataFrame) -> tuple[int, DataFrame]:
-        """Put the unseen files behind judged lines on record; return their number and the accepted ones' lines."""
-        verdicts = lines.groupBy(*FILE_KEY).agg(
-            F.expr(f"coalesce(max(nullif(status, '{OK}')), '{OK}') AS status"), F.count("*").alias("data_rows")
+    def _record_large_files(self, draft: Draft, parts: DataFrame, part_size: Column) -> tuple[int, DataFrame]:
+        """Put the unseen files behind judged parts on record; return their number and the accepted ones' parts."""
+        verdicts = parts.groupBy(*FILE_KEY).agg(
+            F.expr(f"coalesce(max(nullif(status, '{OK}')), '{OK}') AS status"), F.sum(part_size).alias("data_rows")
         )
         seen = draft.append("files", self.unseen_files(verdicts, draft))
         accepted = draft.added(_FILES, "files").where(F.col("status") == OK)
-        return seen, join_lookup(lines, accepted, FILE_KEY, "left_semi")
+        return seen, join_lookup(parts, accepted, FILE_KEY, "left_semi")
 
     def _unseen_rows(self, draft: Draft, feed: DataFrame, record: str = "deliveries") -> DataFrame:
         """The feed rows that are not on record. Those of a feed that starts above all earlier ones cannot be."""
@@ -186,10 +186,10 @@ class CrashLanding(LandingTable):
             )
         return self._report(Landed(seen, inserted, skipped))
 
-    def land_large_file(self, path: str) -> Landed:
-        """Like `land_files`, for an export too large for one task, which must hold one row on each line."""
-        with self.folder.draft() as draft, _cached(read_json_lines(self.spark, path)) as lines:
-            seen, accepted = self._record_large_files(draft, lines)
+    def land_large_files(self, location: str) -> Landed:
+        """Like `land_files`, for stored exports that are too large for one task and hold one row on each line."""
+        with self.folder.draft() as draft, _cached(read_json_lines(self.spark, location)) as lines:
+            seen, accepted = self._record_large_files(draft, lines, F.lit(1))
             inserted, skipped = self._insert_absent(draft, accepted, [*FILE_KEY, "position"])
         return self._report(Landed(seen, inserted, skipped))
 
@@ -267,10 +267,11 @@ class PeopleLanding(LandingTable):
             )
         return self._report(Landed(seen, appended))
 
-    def land_large_file(self, path: str) -> Landed:
-        """Like `land_files`, for one CSV export that is too large to hold in a task."""
-        with self.folder.draft() as draft, _cached(read_large_csv(self.spark, path)) as lines:
-            seen, accepted = self._record_large_files(draft, lines)
+    def land_large_files(self, location: str) -> Landed:
+        """Like `land_files`, for stored exports that are too large for one task."""
+        small_exports = split_large_exports(self.spark, location)
+        with self.folder.draft() as draft, _cached(parse_people_files(small_exports)) as pieces:
+            seen, accepted = self._record_large_files(draft, pieces, F.size("records"))
             appended = self._store(draft, with_parsed_date(named_records(accepted)))
         return self._report(Landed(seen, appended))
 

@@ -12,17 +12,11 @@ ROWS_PER_TASK = "spark.crashline.rowsPerTask"
 _SHUFFLED_BYTES_PER_ROW = 1024
 _STORED_BYTES_PER_ROW = 64
 
-# Generated code for 56 text columns is too long for the JVM to compile in good time; this has Spark split it.
-_SQL_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
-    """A session tuned for these jobs. Any other will do: no result depends on its time zone or ANSI mode."""
+    """A session that builds plans quickly. Any other will do: no result depends on its zone or ANSI mode."""
     builder = builder or SparkSession.builder.appName("crashline")
-    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
-    for name, value in _SQL_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
-    return spark
+    return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -47,12 +47,17 @@ def publish_table(version: Version, name: str, schema: StructType) -> None:
         spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
         log.warning("the earlier table %s is now %s", name, aside)
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet COMMENT '{_OWNED}' LOCATION {quoted(location)}")
+    spark.sql(
+        f"""CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true)
+            COMMENT '{_OWNED}' LOCATION {quoted(location)}"""
+    )
 
 
 def _location(version: Version) -> str:
-    """One path for all folders of the version; Spark expands the braces when it reads."""
-    folders = version.folders(*version.datasets)
+    """A plain folder if one write made the whole version, and else a list in braces, which Spark expands."""
+    root, folders = version.root, version.folders(*version.datasets)
     if not folders:
-        return version.root.make("empty")
-    return version.root.path(folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
+        return root.make("empty")
+    written = folders[0].partition("/")[0]
+    its_parts = {f"{written}/{part}" for part in root.names(f"{written}/*=*")} or {written}
+    return root.path(written if its_parts == set(folders) else "{" + ",".join(folders) + "}")

@@ -80,13 +80,13 @@ def file_entries(parsed: DataFrame) -> DataFrame:
     return entries.selectExpr(*FILE_KEY, "bigint(place) AS position", "entry")
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     """Exports of any size with one positional row on each line, which Spark can split among tasks.
 
     Each line comes as (file_id, file_name, position, entry, status). Positions ascend within a file, with gaps.
     """
-    lines = spark.read.text(path).selectExpr(
-        *file_key(path), "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
+    lines = spark.read.text(location).selectExpr(
+        *file_key(location), "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
     )
     entries = lines.where("trim(value) != ''").selectExpr(
         *FILE_KEY,

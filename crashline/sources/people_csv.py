@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from crashline.functions.literals import text_array
 from crashline.functions.parsing import form_date_sql
-from crashline.schemas import PERSON_FIELDS, schema_of
+from crashline.operators.ordered import OrderedGroups
+from crashline.operators.skew import join_lookup
+from crashline.schemas import PERSON_FIELDS
+from crashline.sinks.scratch import materialize
 from crashline.sources.exports import FILE_KEY, OK, file_key
 
 LONG_ROW, BAD_DATE = "long_row", "bad_date"
 
 EXPECTED_HEADER = text_array(name.upper() for name in PERSON_FIELDS)
 
+_LINES_PER_RUN = 1024
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"\r?\n|\z"
@@ -32,13 +37,19 @@ def parse_people_files(files: DataFrame) -> DataFrame:
     without that column needs no dates. Columns of `files` other than the body are kept.
     """
     lines = f"transform(regexp_extract_all(body, r'{_RECORD}', 0), line -> {_fields('line')})"
-    return _judged(
-        files.selectExpr("* EXCEPT (body)", f"{lines} AS lines").selectExpr(
-            "* EXCEPT (lines)",
-            "coalesce(get(lines, 0), array()) AS header",
-            "slice(lines, 2, array_size(lines)) AS records",
-        )
+    records = files.selectExpr("* EXCEPT (body)", f"{lines} AS lines").selectExpr(
+        "* EXCEPT (lines)",
+        "coalesce(get(lines, 0), array()) AS header",
+        "slice(lines, 2, array_size(lines)) AS records",
     )
+    date = form_date_sql("get(record, date_at)")
+    faults = records.withColumn("date_at", F.expr(_position("'CRASH_DATE'"))).selectExpr(
+        "* EXCEPT (date_at)",
+        f"{_count_records('array_size(record) > array_size(header)')} AS long_rows",
+        f"if(date_at IS NULL, 0, {_count_records(f'{date} IS NULL')}) AS bad_dates",
+    )
+    status = f"CASE WHEN long_rows > 0 THEN '{LONG_ROW}' WHEN bad_dates > 0 THEN '{BAD_DATE}' ELSE '{OK}' END"
+    return faults.withColumn("status", F.expr(status))
 
 
 def named_records(parsed: DataFrame) -> DataFrame:
@@ -58,33 +69,30 @@ def named_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One export of any size, in the form of `parse_people_files` but with a row and a status for each record.
+def split_large_exports(spark: SparkSession, location: str) -> DataFrame:
+    """Exports of any size cut into small ones, as (file_id, file_name, body), each body with its file's header.
 
-    Spark's own reader streams the file, and splits it among tasks unless a quoted field spans lines.
+    Spark splits the files at line ends, which may lie inside quotes. A line end closes a record only after an
+    even number of quotes, so a run of lines that starts after an odd number is joined to the run before it.
     """
-    spans_lines = not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
-    options = {"escape": '"', "multiLine": spans_lines}
-    header = [name or "" for name in spark.read.options(**options).csv(path).first() or [""]]
-    columns = [f"field_{place}" for place in range(len(header))]
-    reader = spark.read.options(header=True, columnNameOfCorruptRecord="ragged", **options)
-    stored = reader.schema(schema_of([*columns, "ragged"])).csv(path)
-    # The reader gives null for an empty field, and the raw text of a record that is too short or too long.
-    complete = f"transform(array({', '.join(columns)}), field -> coalesce(field, ''))"
-    ragged = _fields(f"regexp_extract(ragged, r'{_RECORD}', 0)")
-    records = f"array(nvl2(ragged, {ragged}, {complete})) AS records"
-    return _judged(stored.selectExpr(*file_key(path), f"{text_array(header)} AS header", records))
-
-
-def _judged(files: DataFrame) -> DataFrame:
-    date = form_date_sql("get(record, date_at)")
-    faults = files.withColumn("date_at", F.expr(_position("'CRASH_DATE'"))).selectExpr(
-        "* EXCEPT (date_at)",
-        f"{_count_records('array_size(record) > array_size(header)')} AS long_rows",
-        f"if(date_at IS NULL, 0, {_count_records(f'{date} IS NULL')}) AS bad_dates",
+    lines = spark.read.text(location, lineSep="\n").selectExpr(
+        *file_key(location), "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
+    )
+    runs = lines.groupBy(*FILE_KEY, "start", F.expr(f"turn DIV {_LINES_PER_RUN} AS run")).agg(
+        F.expr(r"listagg(value, '\n') WITHIN GROUP (ORDER BY turn) AS text"),
+        F.expr("""sum(regexp_count(value, '"')) AS quotes"""),
+    )
+    runs, order = materialize(runs, "runs"), ["start", "run"]
+    counted = OrderedGroups(runs.drop("text"), order, FILE_KEY).running_sum("quotes_so_far", "quotes").rows()
+    starts_a_record = F.expr("int((quotes_so_far - quotes) % 2 = 0)")
+    numbered = OrderedGroups(counted, order, FILE_KEY).running_sum("piece", starts_a_record).rows()
+    pieces = runs.join(numbered, [*FILE_KEY, *order]).groupBy(*FILE_KEY, "piece").agg(
+        F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY start, run) || '\n' AS text")
+    )
+    headers = pieces.where("piece = 1").selectExpr(*FILE_KEY, f"regexp_extract(text, r'{_RECORD}', 0) AS header")
+    return join_lookup(pieces, materialize(headers, "headers"), FILE_KEY).selectExpr(
+        *FILE_KEY, r"if(piece = 1, text, header || '\n' || text) AS body"
     )
-    status = f"CASE WHEN long_rows > 0 THEN '{LONG_ROW}' WHEN bad_dates > 0 THEN '{BAD_DATE}' ELSE '{OK}' END"
-    return faults.withColumn("status", F.expr(status))
 
 
 def _fields(record: str) -> str:

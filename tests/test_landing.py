@@ -57,12 +57,12 @@ def test_a_large_json_lines_file_keeps_its_order_across_tasks(spark, warehouse,
     for number, fault in enumerate(["[]", '["cut off"', '["a"] trailing', "{}"], start=3):
         (tmp_path / f"crashes_{number}.jsonl").write_text(f'["new"]\n{fault}')
     crashes = warehouse.crashes
-    assert crashes.land_large_file(str(tmp_path)) == Landed(deliveries=5, rows=70, skipped=230)
-    assert crashes.land_large_file(str(tmp_path)) == Landed(deliveries=0, rows=0)
+    assert crashes.land_large_files(str(tmp_path)) == Landed(deliveries=5, rows=70, skipped=230)
+    assert crashes.land_large_files(str(tmp_path)) == Landed(deliveries=0, rows=0)
     assert set(values(crashes.rows(), "row_id", "guid")) == {(f"r{number}", f"{number}.50") for number in range(70)}
 
 
-@pytest.mark.parametrize("remark", ['said "no", twice', "two\nlines"])
+@pytest.mark.parametrize("remark", ['said "no", twice', 'many "lines"\r\n\n' * 12], ids=["one line", "many lines"])
 def test_a_large_csv_file_lands_like_a_small_one(spark, tmp_path, set_option, remark):
     set_option("spark.sql.files.maxPartitionBytes", 1000)
     date = "1/2/2024 3:04:05 PM"
@@ -71,8 +71,7 @@ def test_a_large_csv_file_lands_like_a_small_one(spark, tmp_path, set_option, re
     (tmp_path / "people_2.csv").write_text(csv_body([["CRASH_DATE", "AGE"], [date, "1"], [date, "2", ""]]))
     large, small = (Warehouse.temporary(spark).people for _ in range(2))
     small.land_files(read_exports(spark, tmp_path))
-    for path in sorted(tmp_path.iterdir()):
-        large.land_large_file(str(path))
+    large.land_large_files(str(tmp_path))
     assert_same_rows(large.rows().collect(), small.rows().collect())
     assert values(large.files(), "*") == [(1, "people_1.csv", "ok", 90), (2, "people_2.csv", "long_row", 2)]
 
