@@ -25,6 +25,21 @@ def great_circle_metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Colum
     return F.expr(f"{2 * EARTH_RADIUS_M} * asin(least(sqrt({haversine}), 1))")
 
 
+def position_in_space() -> list[Column]:
+    """`x`, `y` and `z` of the point, in metres from the centre of the earth."""
+    from_axis = f"{EARTH_RADIUS_M} * cos(radians(latitude))"
+    return [
+        F.expr(f"{from_axis} * cos(radians(longitude)) AS x"),
+        F.expr(f"{from_axis} * sin(radians(longitude)) AS y"),
+        F.expr(f"{EARTH_RADIUS_M} * sin(radians(latitude)) AS z"),
+    ]
+
+
+def chord_metres(great_circle: float) -> float:
+    """The straight distance in space between two points that are so far apart on the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(great_circle / (2 * EARTH_RADIUS_M))
+
+
 def grid_cell(cells_per_degree: int) -> list[Column]:
     """`cell_y` and `cell_x` of the point on a grid of equal angles."""
     return [

@@ -45,10 +45,11 @@ def injury_odds(incidents: DataFrame) -> DataFrame:
         F.count("*").alias("cases"), F.count_if(is_injured()).alias("injured")
     )
     cells = materialize(cells, "odds")
-    cases, injured = cells.selectExpr("coalesce(sum(cases), 0)", "coalesce(sum(injured), 0)").first()
+    totals = cells.selectExpr("coalesce(sum(cases), 0) AS cases", "coalesce(sum(injured), 0) AS injured")
+    cases, injured = totals.first()
     ratios = np.exp(_fit(cells, injured / cases)) if 0 < injured < cases else ["NULL"] * len(TERMS)
-    rows = ", ".join(f"('{term}', double({ratio}), {cases}L)" for term, ratio in zip(TERMS, ratios, strict=True))
-    return incidents.sparkSession.sql(f"VALUES {rows} AS odds (term, odds_ratio, cases)")
+    pairs = ", ".join(f"'{term}', double({ratio})" for term, ratio in zip(TERMS, ratios, strict=True))
+    return totals.selectExpr(f"stack({len(TERMS)}, {pairs}) AS (term, odds_ratio)", "cases")
 
 
 def _fit(cells: DataFrame, injured_share: float) -> np.ndarray:

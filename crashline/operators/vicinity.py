@@ -1,139 +1,205 @@
-"""Counting exactly the events that happened near and shortly before each event, without listing the pairs.
+"""Finding exactly which events happened near and shortly before others, without listing all pairs.
 
 Events are gathered into blocks of space and time, each summarised by its extent, its count and its latest
-event. An event meets only the few blocks around it. A block that lies wholly within reach counts as a whole
+event. An event meets only the few top blocks around it. A block that lies wholly within reach counts as a whole
 and one that lies wholly outside is dropped; only a block on the boundary is opened, into smaller blocks while
 it is crowded and into single events at last. A crowded spot thus costs far less than the square of its size.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashline.functions.geo import METRES_PER_DEGREE, great_circle_metres
+from crashline.functions.geo import METRES_PER_DEGREE, chord_metres, position_in_space
+from crashline.operators.components import connected_components
 from crashline.operators.skew import join_lookup
 from crashline.sinks.scratch import materialize
 
 # Where and when an event happened: degrees, and microseconds by the clock.
 MOMENT = ("latitude", "longitude", "micros")
 
+# The same with the place as metres in space, where a distance takes no trigonometry.
+_AXES = ("x", "y", "z", "micros")
+
 # Opening a block quarters each of its three sides; a top block can be opened twelve times.
 _BITS_PER_LEVEL = 2
 _DEPTH_BITS = 24
-_CROWDED = 32
+_CROWDED = 256
 
-_SEARCH_CELL = ("cell_y", "cell_x", "cell_t")
+_SEARCH_CELL = ["cell_row", "cell_column", "cell_tick"]
+_OWN_BLOCK = ["own_row", "own_column", "own_tick"]
+_TOP_BLOCK = ["top_row", "top_column", "top_tick"]
 
 
-@dataclass(frozen=True)
 class Vicinity:
-    """At most `metres` away by great circle and at most `minutes` earlier. Latitudes are below 85 degrees."""
+    """At most `metres` away by great circle and at most `minutes` apart. Latitudes must be below 85 degrees."""
 
-    metres: float
-    minutes: int
-    includes_same_time: bool
+    def __init__(self, metres: float, minutes: int):
+        self._metres, self._micros = metres, minutes * 60_000_000
 
-    def neighbours(self, events: DataFrame) -> DataFrame:
-        """For events with an `id` and a moment, what lies in the vicinity of each distinct moment.
+    def earlier_events(self, events: DataFrame) -> DataFrame:
+        """For each moment of events with a unique `id`, the strictly earlier events in its vicinity, if any.
 
-        A moment gets several rows, each about other events and all of those from one top block. `found`
-        counts the events; `latest` describes the latest of them, the least id first among equals, and sorts so.
+        `found` counts them, and `latest` has the id and moment of the latest, the least id among equals.
         """
-        moments = events.groupBy(*MOMENT).agg(F.count("*").alias("found"), F.min("id").alias("id"))
-        moments = materialize(moments, "moments").selectExpr(
-            *MOMENT, "found", "struct(-micros AS recency, id, latitude, longitude, micros) AS latest"
-        )
-        top_blocks = self._blocks(moments, 0).selectExpr(
-            "*", "block.y >> 2 AS cell_y", "block.x >> 2 AS cell_x", "block.t >> 1 AS cell_t"
+        # Numbering the moments from the latest keeps the search on whole numbers, which Spark adds up by hashing.
+        distinct = events.groupBy(*MOMENT).agg(F.count("*").alias("events"), F.min("id").alias("id"))
+        numbered = distinct.orderBy(F.desc("micros"), "id").withColumn("number", F.monotonically_increasing_id())
+        moments = materialize(numbered.select("*", *position_in_space()), "moments")
+
+        found = self._search(moments, self._meet_top_blocks(moments), ["number"], either_way=False)
+        found = materialize(found, "found")
+        described = moments.select(F.col("number").alias("latest"), F.struct("id", *MOMENT).alias("described"))
+        return (
+            join_lookup(found, described, ["latest"])
+            .join(moments, "number")
+            .selectExpr(*MOMENT, "found", "described AS latest")
         )
-        pairs = self._search_cells(moments).join(top_blocks, list(_SEARCH_CELL))
+
+    def block_name(self) -> Column:
+        """The name of a moment's top block. Any two events in one block are in each other's vicinity."""
+        return _name(self._block(0))
+
+    def block_links(self, events: DataFrame) -> DataFrame:
+        """Pairs (a, b) of block names that connect the blocks just as all pairs of close events would."""
+        own_block = dict(zip(_OWN_BLOCK, map(F.expr, self._block(0)), strict=True))
+        moments = materialize(events.select(*MOMENT).distinct().select("*", *position_in_space()), "moments")
+        moments = moments.selectExpr("*", "1L AS events", "0L AS number").withColumns(own_block)
+        elsewhere = " OR ".join(f"{own} != {top}" for own, top in zip(_OWN_BLOCK, _TOP_BLOCK, strict=True))
+        pairs = self._meet_top_blocks(moments).where(elsewhere)
+        found = self._search(moments, pairs, _OWN_BLOCK + _TOP_BLOCK, either_way=True, thin=_not_yet_connected)
+        return found.select(*_link_ends())
+
+    def _search(
+        self,
+        moments: DataFrame,
+        pairs: DataFrame,
+        keys: list[str],
+        either_way: bool,
+        thin: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Total by `keys` what is within reach, given pairs of a moment and a top block.
+
+        Where it is crowded, `thin` may use the settled pairs to drop undecided ones that no longer matter.
+        """
+        touches, is_within = self._reach_tests(either_way)
+        seeker, totals = [*_AXES, *keys], [F.sum("found").alias("found"), F.min("latest").alias("latest")]
         settled = []
         for depth in range(0, _DEPTH_BITS + 1, _BITS_PER_LEVEL):
-            judged = materialize(self._judge(pairs), "vicinity")
+            by_verdict = pairs.where(touches).groupBy(*seeker, F.when(~is_within, F.col("block")).alias("parent"))
+            judged = materialize(by_verdict.agg(*totals, F.max("moments").alias("moments")), "vicinity")
             settled.append(judged.where("parent IS NULL"))
             undecided = judged.where("parent IS NOT NULL")
-            is_last = depth == _DEPTH_BITS or undecided.where(f"moments > {_CROWDED}").isEmpty()
-            parts = _single_blocks(moments) if is_last else self._blocks(moments, depth + _BITS_PER_LEVEL)
-            parts = parts.withColumn("parent", self.block_of("latest.", depth))
-            pairs = join_lookup(undecided.select(*MOMENT, "parent"), parts, ["parent"])
-            if is_last:
+            is_crowded = depth < _DEPTH_BITS and _has_crowded_block(undecided)
+            if is_crowded and thin:
+                undecided = materialize(thin(reduce(DataFrame.union, settled), undecided), "vicinity")
+                is_crowded = _has_crowded_block(undecided)
+            parts = self._blocks(moments, depth + _BITS_PER_LEVEL) if is_crowded else self._singles(moments, depth)
+            pairs = join_lookup(undecided.select(*seeker, "parent"), parts, ["parent"])
+            if not is_crowded:
                 break
-        return reduce(DataFrame.unionByName, [*settled, self._judge(pairs)]).select(*MOMENT, "found", "latest")
+        singles = pairs.where(is_within).groupBy(*keys).agg(*totals)
+        found = reduce(DataFrame.union, (rows.select(*singles.columns) for rows in settled), singles)
+        return found.groupBy(*keys).agg(*totals)
 
-    def block_of(self, prefix: str = "", depth: int = 0) -> Column:
-        """The block of a moment, by default its top block. Of two events in one, one is in reach of the other."""
-        y, x = (self._grid_line(prefix + name, depth) for name in ("latitude", "longitude"))
-        return F.expr(f"struct({y} AS y, {x} AS x, {self._tick(prefix + 'micros', depth)} AS t)")
+    def _reach_tests(self, either_way: bool) -> tuple[Column, Column]:
+        """Whether some of a block may be in a moment's reach, and whether all of it is.
 
-    @property
-    def _micros(self) -> int:
-        return self.minutes * 60_000_000
+        Even if later events count too, looking back is enough to find every pair from one of its ends.
+        """
 
-    def _grid_line(self, degrees: str, depth: int) -> str:
-        """SQL for a block's row or column. A top block's side is 0.7 of the radius, so its diagonal is shorter."""
-        return f"floor(({degrees}) * {METRES_PER_DEGREE / (0.7 * self.metres) * 2**depth}D)"
+        def is_close(gap: str) -> str:
+            squares = (f"{gap} * {gap}".format(axis) for axis in "xyz")
+            return f"{' + '.join(squares)} <= {chord_metres(self._metres) ** 2}D"
 
-    def _tick(self, micros: str, depth: int) -> str:
-        """SQL for a block's span of time. A top block lasts the largest power of two that fits the look-back."""
-        return f"shiftright({micros}, {max(self._micros.bit_length() - 1 - depth, 0)})"
-
-    def _blocks(self, moments: DataFrame, depth: int) -> DataFrame:
-        """Blocks with their centre and a `spread` in metres that no member exceeds, generously rounded."""
-        diagonal = "hypot(max(latitude) - min(latitude), max(longitude) - min(longitude))"
-        return moments.groupBy(self.block_of(depth=depth).alias("block")).agg(
-            F.expr("(min(latitude) + max(latitude)) / 2 AS centre_latitude"),
-            F.expr("(min(longitude) + max(longitude)) / 2 AS centre_longitude"),
-            F.expr(f"{diagonal} * {METRES_PER_DEGREE / 2}D + sign({diagonal}) * 1e-6 AS spread"),
-            F.expr("min(micros) AS first_micros"),
-            F.expr("min(latest) AS latest"),
-            F.expr("sum(found) AS found"),
-            F.expr("count(*) AS moments"),
+        start = f"micros - {self._micros}"
+        looks_to, counts_to = ("micros", f"micros + {self._micros}") if either_way else ("micros - 1", "micros - 1")
+        nearest, farthest = "greatest(min_{0} - {0}, {0} - max_{0}, 0)", "greatest({0} - min_{0}, max_{0} - {0})"
+        return (
+            F.expr(f"max_micros >= {start} AND min_micros <= {looks_to} AND {is_close(nearest)}"),
+            F.expr(f"min_micros >= {start} AND max_micros <= {counts_to} AND {is_close(farthest)}"),
         )
 
-    def _search_cells(self, moments: DataFrame) -> DataFrame:
-        """Each moment once for every cell, of 4 by 4 by 2 top blocks, that its vicinity touches."""
+    def _meet_top_blocks(self, moments: DataFrame) -> DataFrame:
+        """Pair each moment with the top blocks in every cell, of 4 by 4 by 2 blocks, that its vicinity touches."""
 
         def cells(centre: str, reach: str) -> str:
-            ends = (self._grid_line(f"{centre} {sign} {reach}", -2) for sign in "-+")
-            return f"explode(sequence({', '.join(ends)}))"
+            return f"explode(sequence({', '.join(self._grid_line(centre + sign + reach, -2) for sign in '-+')}))"
 
-        reach = f"{1.001 * self.metres / METRES_PER_DEGREE}D"
+        reach = f"{1.001 * self._metres / METRES_PER_DEGREE}D"
         first_tick, last_tick = self._tick(f"micros - {self._micros}", -1), self._tick("micros", -1)
         also_across_the_date_line = """if(abs(longitude) + east_west < 180,
             array(longitude), array(longitude, longitude - sign(longitude) * 360))"""
-        return (
-            moments.selectExpr(*MOMENT, f"{reach} / cos(radians(abs(latitude) + {reach})) AS east_west")
+        seekers = (
+            moments.selectExpr("*", f"{reach} / cos(radians(abs(latitude) + {reach})) AS east_west")
             .selectExpr("*", f"explode({also_across_the_date_line}) AS meridian")
-            .selectExpr(*MOMENT, f"{cells('meridian', 'east_west')} AS cell_x")
-            .selectExpr("*", f"{cells('latitude', reach)} AS cell_y")
-            .selectExpr("*", f"explode(sequence({first_tick}, {last_tick})) AS cell_t")
+            .selectExpr("*", f"{cells('meridian', 'east_west')} AS cell_column")
+            .selectExpr("*", f"{cells('latitude', reach)} AS cell_row")
+            .selectExpr("*", f"explode(sequence({first_tick}, {last_tick})) AS cell_tick")
+        )
+        top_blocks = self._blocks(moments, 0).selectExpr(
+            "*",
+            "block_row AS top_row",
+            "block_column AS top_column",
+            "block_tick AS top_tick",
+            "block_row >> 2 AS cell_row",
+            "block_column >> 2 AS cell_column",
+            "block_tick >> 1 AS cell_tick",
         )
+        return join_lookup(seekers, top_blocks, _SEARCH_CELL)
 
-    def _judge(self, pairs: DataFrame) -> DataFrame:
-        """Drop the blocks out of a moment's reach, add up those within it, and name the others as `parent`."""
-        start, end = f"micros - {self._micros}", "micros" if self.includes_same_time else "micros - 1"
-        within = f"first_micros >= {start} AND latest.micros <= {end} AND distance + spread <= {self.metres}"
-        return (
-            pairs.where(f"latest.micros >= {start} AND first_micros <= {end}")
-            .withColumn("distance", great_circle_metres("latitude", "longitude", "centre_latitude", "centre_longitude"))
-            .where(f"distance - spread <= {self.metres}")
-            .groupBy(*MOMENT, self.block_of("latest.").alias("top"), F.expr(f"if({within}, NULL, block) AS parent"))
-            .agg(F.sum("found").alias("found"), F.min("latest").alias("latest"), F.max("moments").alias("moments"))
-            .drop("top")
+    def _blocks(self, moments: DataFrame, depth: int) -> DataFrame:
+        """The blocks of one depth. `block` and `parent` are hashes, which need only tell neighbours apart."""
+        names = ("block_row", "block_column", "block_tick")
+        place = (F.expr(f"{line} AS {name}") for line, name in zip(self._block(depth), names, strict=True))
+        blocks = moments.groupBy(*place, F.expr(self._parent(depth - _BITS_PER_LEVEL))).agg(
+            *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
+            F.expr("sum(events) AS found"),
+            F.expr("min(number) AS latest"),
+            F.expr("count(*) AS moments"),
         )
+        return blocks.withColumn("block", F.xxhash64(*names))
+
+    def _singles(self, moments: DataFrame, parent_depth: int) -> DataFrame:
+        """Each moment as a block of its own, which is always wholly within reach or wholly out of it."""
+        extent = (f"{axis} AS {end}_{axis}" for axis in _AXES for end in ("min", "max"))
+        return moments.selectExpr(self._parent(parent_depth), *extent, "events AS found", "number AS latest")
+
+    def _parent(self, depth: int) -> str:
+        return f"xxhash64({', '.join(self._block(depth))}) AS parent"
+
+    def _block(self, depth: int) -> list[str]:
+        """SQL for the row, column and tick of a moment's block, after its top block is halved `depth` times."""
+        return [self._grid_line("latitude", depth), self._grid_line("longitude", depth), self._tick("micros", depth)]
+
+    def _grid_line(self, degrees: str, depth: int) -> str:
+        """A top block's side is 0.7 of the radius, so that its diagonal is shorter than the radius."""
+        return f"floor(({degrees}) * {METRES_PER_DEGREE / (0.7 * self._metres) * 2**depth}D)"
+
+    def _tick(self, micros: str, depth: int) -> str:
+        """A top block lasts the largest power of two that does not exceed the time in reach."""
+        return f"shiftright({micros}, {max(self._micros.bit_length() - 1 - depth, 0)})"
+
+
+def _has_crowded_block(undecided: DataFrame) -> bool:
+    return not undecided.where(f"moments > {_CROWDED}").isEmpty()
+
+
+def _name(block: list[str]) -> Column:
+    """The tick comes first, so that blocks sort close to their neighbours."""
+    return F.expr(f"concat_ws(' ', 'block', {', '.join(reversed(block))})")
+
+
+def _link_ends() -> list[Column]:
+    return [_name(_OWN_BLOCK).alias("a"), _name(_TOP_BLOCK).alias("b")]
 
 
-def _single_blocks(moments: DataFrame) -> DataFrame:
-    """Each moment as a block of its own, which is always wholly within reach or wholly out of it."""
-    return moments.selectExpr(
-        "cast(NULL AS struct<y: bigint, x: bigint, t: bigint>) AS block",
-        "latitude AS centre_latitude",
-        "longitude AS centre_longitude",
-        "0D AS spread",
-        "micros AS first_micros",
-        "latest",
-        "found",
-        "1L AS moments",
-    )
+def _not_yet_connected(settled: DataFrame, undecided: DataFrame) -> DataFrame:
+    """In a crowd, the settled links already connect nearly all blocks, and further links would add nothing."""
+    components = connected_components(settled.select(*_link_ends()).distinct())
+    ends = undecided.select("*", *_link_ends())
+    for end in "ab":
+        ends = join_lookup(ends, components.toDF(end, f"{end}_component"), [end], "left")
+    return ends.where("coalesce(a_component, a) != coalesce(b_component, b)").select(*undecided.columns)

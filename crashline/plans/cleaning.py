@@ -62,6 +62,11 @@ def build_incidents(crashes: DataFrame, people: DataFrame, cutoff: date = DEFAUL
     return left_join_children(clean_crashes(crashes, cutoff), clean_people(people, cutoff), CRASH_ID)
 
 
+def incidents_to_store(crashes: DataFrame, people: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """`build_incidents` as a merge join, which sorts the rows by crash id and shares the writing among tasks."""
+    return build_incidents(crashes, people.hint("merge"), cutoff)
+
+
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents of a data folder, unpublished, so that a query scans only the columns it needs."""
     return build_incidents(*read_landed(spark, data_dir))

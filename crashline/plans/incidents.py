@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashline.operators.skew import join_lookup, with_partner, without_partner
-from crashline.plans.cleaning import DEFAULT_CUTOFF, build_incidents, clean_crashes, clean_people, has_person
+from crashline.plans.cleaning import (
+    DEFAULT_CUTOFF,
+    build_incidents,
+    clean_crashes,
+    clean_people,
+    has_person,
+    incidents_to_store,
+)
 from crashline.plans.landing import CrashLanding, PeopleLanding
 from crashline.schemas import CRASH_ID, INCIDENTS
 from crashline.sinks.catalog import checked_name, publish_table
@@ -74,7 +81,7 @@ class IncidentsTable:
         with self.folder.draft() as draft:
             draft.clear(*draft.datasets)
             draft.notes = {"cutoff": cutoff.isoformat()}
-            written = draft.append("incidents", _all_incidents(crashes, people, cutoff))
+            written = draft.append("incidents", incidents_to_store(crashes, people, cutoff))
         return self._publish(written)
 
     def refresh(
@@ -93,7 +100,7 @@ class IncidentsTable:
             all_crashes, all_people = crashes.rows(crash_version), people.rows(people_version)
             if full or not any(applied) or crash_version.notes.get("amended_in", 0) > applied[0]:
                 draft.clear(*draft.datasets)
-                written = _store(draft, _all_incidents(all_crashes, all_people, cutoff))
+                written = _store(draft, incidents_to_store(all_crashes, all_people, cutoff))
             elif applied != landed:
                 changes = _changes(
                     waiting=draft.read(INCIDENTS, "waiting"),
@@ -116,11 +123,6 @@ class IncidentsTable:
         return Published(self.name, rows_written, succeeded=bool(version.datasets)).logged()
 
 
-def _all_incidents(crashes: DataFrame, people: DataFrame, cutoff: date) -> DataFrame:
-    """A merge join writes the files sorted by crash id, and never broadcasts people that compress too well."""
-    return build_incidents(crashes, people.hint("merge"), cutoff)
-
-
 def _store(draft: Draft, incidents: DataFrame) -> int:
     kind = F.when(has_person(), "matched").otherwise("waiting")
     return draft.append_split(incidents.withColumn("kind", kind), "kind")

@@ -18,7 +18,7 @@ from crashline.functions.parsing import form_date
 from crashline.operators.keyed import first_per_key, last_per_key, not_stored
 from crashline.operators.skew import join_lookup
 from crashline.schemas import CRASH_ID, ROW_ID
-from crashline.session import in_parallel
+from crashline.session import in_parallel, will_be_broadcast
 from crashline.sinks.files import Folder
 from crashline.sinks.versioned import Draft, Version, VersionedFolder
 from crashline.sources.crash_json import file_entries, parse_crash_files, read_json_lines
@@ -299,8 +299,11 @@ def summarise_ids(requests: DataFrame, crashes: DataFrame, people: DataFrame) ->
     """What both landing tables hold for each distinct, non-blank crash id in `requests`, found or not.
 
     The tables are clustered by id, so the scan tasks shrink them to about one row per id before any shuffle.
+    If the requests are few enough to broadcast, the other ids are dropped before that.
     """
     ids = requests.select(CRASH_ID).where(f"{CRASH_ID} != ''").distinct()
+    if will_be_broadcast(ids):
+        crashes, people = (rows.join(ids, CRASH_ID, "left_semi") for rows in (crashes, people))
     per_crash = crashes.groupBy(CRASH_ID).agg(
         F.count("*").alias("crash_rows"), F.min(ROW_ID).alias("first_row_id")
     )

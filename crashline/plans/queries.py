@@ -96,7 +96,7 @@ def sql_over_incidents(spark: SparkSession, data_dir: str, statement: str = INJU
 def publish_incidents_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the incidents table in the session's relational database and read it back by SQL."""
     database = Database.from_session(spark)
-    run.publish_to_database(cleaning.read_incidents(spark, data_dir), database)
+    run.publish_to_database(cleaning.incidents_to_store(*read_landed(spark, data_dir)), database)
     return run.read_from_database(database)
 
 

@@ -26,7 +26,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Inputs, outputs and cutoff of a run. Each of its `instalments` of files is committed on its own."""
+    """Inputs, outputs and cutoff of a run.
+
+    Each of its `instalments` of files is committed on its own. With `to_database`, the incidents are also
+    copied to the relational database of the session's settings.
+    """
 
     crash_exports: str
     people_exports: str
@@ -34,6 +38,7 @@ class RunSettings:
     table: str = DEFAULT_TABLE
     cutoff: date = DEFAULT_CUTOFF
     instalments: int = 1
+    to_database: bool = False
 
     @classmethod
     def from_toml(cls, path: str) -> "RunSettings":
@@ -86,7 +91,10 @@ def run_all(spark: SparkSession, settings: RunSettings, stop_after: int | None =
     published = load_incidents(spark, settings, stop_after)
     if published.succeeded:
         warehouse = Warehouse(spark, settings.warehouse, settings.table)
-        warehouse.reports.write(warehouse.incidents.read())
+        incidents = warehouse.incidents.read()
+        warehouse.reports.write(incidents)
+        if settings.to_database:
+            publish_to_database(incidents, Database.from_session(spark))
     return published
 
 

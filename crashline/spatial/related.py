@@ -1,6 +1,6 @@
 """Crashes that belong together by place and time. These take landed crashes, with no cutoff."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashline.functions.blanks import is_present
@@ -11,17 +11,17 @@ from crashline.operators.skew import join_lookup
 from crashline.operators.vicinity import MOMENT, Vicinity
 from crashline.plans.cleaning import dated, located, with_coordinates
 from crashline.schemas import CRASH_ID, ROW_ID
-from crashline.sinks.scratch import materialize
+from crashline.sinks.scratch import materialize, reusable
 
 
 def secondary_crashes(crashes: DataFrame, metres: float = 250, minutes: int = 60) -> DataFrame:
     """Crashes with `candidates`, crashes nearby that are strictly earlier, and the latest of those as the primary."""
-    events = dated(located(crashes)).withColumn("micros", clock_micros(F.col("crash_date"))).select(ROW_ID, *MOMENT)
-    found = Vicinity(metres, minutes, includes_same_time=False).neighbours(events.withColumnRenamed(ROW_ID, "id"))
-    per_moment = found.groupBy(*MOMENT).agg(F.sum("found").alias("candidates"), F.min("latest").alias("latest"))
-    return join_lookup(events, per_moment, MOMENT).select(
+    events = dated(located(crashes)).withColumn("micros", clock_micros(F.col("crash_date")))
+    events = reusable(events.select(ROW_ID, *MOMENT), "events")
+    earlier = Vicinity(metres, minutes).earlier_events(events.withColumnRenamed(ROW_ID, "id"))
+    return join_lookup(events, earlier, MOMENT).select(
         ROW_ID,
-        "candidates",
+        F.col("found").alias("candidates"),
         F.expr("latest.id AS primary_row_id"),
         F.expr("(micros - latest.micros) DIV 1000000 AS gap_seconds"),
         great_circle_metres("latitude", "longitude", "latest.latitude", "latest.longitude").alias("distance_m"),
@@ -34,18 +34,12 @@ def linked_groups(crashes: DataFrame, metres: float = 100, minutes: int = 30) ->
     The graph is kept small: all records of one block of place and time form a single node, and the nodes that
     share a crash id are linked to one of them rather than to each other.
     """
-    vicinity = Vicinity(metres, minutes, includes_same_time=True)
-
-    def block_node(prefix: str = "") -> Column:
-        block = vicinity.block_of(prefix)
-        return F.concat_ws(" ", F.lit("block"), block["t"], block["y"], block["x"])
-
+    vicinity = Vicinity(metres, minutes)
     timed = with_coordinates(crashes).withColumn("micros", F.when(is_located(), clock_micros(iso_date("crash_date"))))
-    node = F.when(F.col("micros").isNotNull(), block_node()).otherwise(F.expr(f"'row ' || {ROW_ID}"))
+    node = F.when(F.col("micros").isNotNull(), vicinity.block_name()).otherwise(F.expr(f"'row ' || {ROW_ID}"))
     records = materialize(timed.select(ROW_ID, CRASH_ID, *MOMENT, node.alias("node")), "records")
 
-    nearby = vicinity.neighbours(records.where("micros IS NOT NULL").withColumnRenamed(ROW_ID, "id"))
-    close = nearby.select(block_node().alias("a"), block_node("latest.").alias("b"))
+    close = vicinity.block_links(records.where("micros IS NOT NULL"))
     with_id = records.where(is_present(CRASH_ID)).selectExpr(CRASH_ID, "node AS a")
     hubs = with_id.groupBy(CRASH_ID).agg(F.min("a").alias("b"), F.count("*").alias("records")).where("records > 1")
     same_id = join_lookup(with_id, hubs, [CRASH_ID]).select("a", "b")

@@ -8,7 +8,7 @@ from crashline.functions.injuries import GRADES, INJURY
 from crashline.functions.parsing import form_date, iso_date, readable_number
 from crashline.operators.keyed import first_per_key
 from crashline.operators.summaries import count_by, pivot_sum, with_frequency_rank
-from crashline.plans.cleaning import cleaned_column, read_incidents
+from crashline.plans.cleaning import cleaned_column, incidents_to_store, read_incidents
 from crashline.plans.run import Warehouse, publish_to_database
 from crashline.reports.standard import ACTION, CAUSE, cause_counts
 from crashline.schemas import CRASH_FIELDS, CRASH_ID, ROW_ID
@@ -73,7 +73,8 @@ def scan_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     The lengths are grouped by too, because Derby ignores trailing spaces when it compares text.
     """
     database = Database.from_session(spark)
-    table = publish_to_database(read_incidents(spark, data_dir), database, "trial_incidents").table
+    incidents = incidents_to_store(*read_landed(spark, data_dir))
+    table = publish_to_database(incidents, database, "trial_incidents").table
     return database.query(
         f"""SELECT weather_condition, lighting_condition, CAST(COUNT(*) AS BIGINT) AS num_crashes
             FROM {table}

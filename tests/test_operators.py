@@ -1,12 +1,14 @@
 import math
 import statistics
 from collections import defaultdict
+from itertools import combinations_with_replacement
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crashline.operators import vicinity
 from crashline.operators.components import connected_components
 from crashline.operators.ordered import OrderedGroups
 from crashline.operators.quantiles import distribution, median, percentile
@@ -17,6 +19,8 @@ from crashline.operators.vicinity import Vicinity
 from tests.comparing import assert_same_rows, physical_plan
 from tests.samples import frame, values
 
+HOUR = 3_600_000_000
+
 
 @pytest.fixture
 def skewed(spark, as_if_large, set_option):
@@ -122,9 +126,11 @@ def metres_between(a, b) -> float:
     return 2 * 6_371_000 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + along))
 
 
-@pytest.mark.parametrize("includes_same_time", [False, True])
-def test_vicinity_of_crowded_spots_matches_all_pairs(spark, includes_same_time):
-    random, hour = Random(0), 3_600_000_000
+@pytest.fixture
+def crowd(spark, monkeypatch):
+    """Events at a junction, in a pile-up, around them, on the date line, in the far north and an hour apart."""
+    monkeypatch.setattr(vicinity, "_CROWDED", 8)
+    random = Random(0)
 
     def around(latitude, longitude, degrees, micros, count):
         for _ in range(count):
@@ -132,26 +138,45 @@ def test_vicinity_of_crowded_spots_matches_all_pairs(spark, includes_same_time):
             yield latitude + random.uniform(-degrees, degrees), east, random.randint(-micros, micros)
 
     moments = [
-        *around(38.4, -46.7, 0, hour, 300),
-        *around(38.4, -46.7, 0.0001, 60_000_000, 200),
-        *around(38.4, -46.7, 0.003, hour, 300),
-        *around(-16.5, 180, 0.002, hour, 60),
-        *around(84.9, 0, 0.01, hour, 60),
-        *[(0.0, 0.0, step * hour) for step in (0, 0, 1, 1, 2)],
+        *around(38.4, -46.7, 0, HOUR, 300),
+        *around(38.4, -46.7, 0.0001, HOUR // 60, 200),
+        *around(38.4, -46.7, 0.005, 2 * HOUR, 300),
+        *(moment for gap in (0, 0.00108, 0.00222) for moment in around(10 + gap, 0, 0.0001, HOUR // 60, 40)),
+        *around(-16.5, 180, 0.002, HOUR, 60),
+        *around(84.9, 0, 0.01, HOUR, 60),
+        *[(0.0, 0.0, halves * HOUR // 2) for halves in (0, 0, 2, 2, 3, 5)],
     ]
-    events = [(f"e{number}", *moment) for number, moment in enumerate(moments)]
+    events = {f"e{number}": moment for number, moment in enumerate(moments)}
+    rows = [(name, *moment) for name, moment in events.items()]
+    return events, frame(spark, rows, "id string, latitude double, longitude double, micros bigint")
+
+
+def test_earlier_events_in_a_crowd_match_all_pairs(crowd):
+    events, rows = crowd
     expected = {}
-    for moment in set(moments):
-        gaps = ((moment[2] - event[3], event[0], event[1:]) for event in events)
-        near = [
-            (gap, name)
-            for gap, name, other in gaps
-            if int(not includes_same_time) <= gap <= hour and metres_between(moment, other) <= 250
-        ]
-        if near:
+    for moment in set(events.values()):
+        gaps = ((moment[2] - other[2], name) for name, other in events.items() if metres_between(moment, other) <= 250)
+        if near := [(gap, name) for gap, name in gaps if 0 < gap <= HOUR]:
             expected[moment] = (len(near), min(near)[1])
-
-    rows = frame(spark, events, "id string, latitude double, longitude double, micros bigint")
-    found = Vicinity(250, 60, includes_same_time).neighbours(rows)
-    totals = found.groupBy("latitude", "longitude", "micros").agg(F.sum("found"), F.min("latest")["id"])
-    assert {row[:3]: row[3:] for row in totals.collect()} == expected
+    found = Vicinity(250, 60).earlier_events(rows)
+    assert {row[:3]: (row.found, row.latest.id) for row in found.collect()} == expected
+
+
+def test_block_links_in_a_crowd_connect_what_all_pairs_do(crowd):
+    def groups(links) -> set:
+        group_of = {}
+        for ends in links:
+            first, second = (group_of.setdefault(end, {end}) for end in ends)
+            if first is not second:
+                first |= second
+                group_of.update(dict.fromkeys(second, first))
+        return {frozenset(group & set(events)) for group in group_of.values()}
+
+    events, rows = crowd
+    near = Vicinity(100, 30)
+    found = [*rows.select("id", near.block_name()).collect(), *near.block_links(rows).collect()]
+    assert groups(found) == groups(
+        (a, b)
+        for a, b in combinations_with_replacement(events, 2)
+        if abs(events[a][2] - events[b][2]) <= HOUR // 2 and metres_between(events[a], events[b]) <= 100
+    )

@@ -5,9 +5,10 @@ from dataclasses import replace
 import pytest
 
 from crashline.cli import main
-from crashline.plans.run import RunSettings, RunStopped, Warehouse, load_incidents, run_all
+from crashline.plans.run import RunSettings, RunStopped, Warehouse, load_incidents, read_from_database, run_all
 from crashline.reports.folder import REPORTS
 from crashline.schemas import PERSON_FIELDS
+from crashline.sinks.database import Database
 from crashline.sinks.files import new_token
 from tests.samples import csv_body, json_body, values
 
@@ -79,6 +80,7 @@ def settings_file(tmp_path):
             warehouse = "{tmp_path}/warehouse"
             table = "db_{new_token()}.traffic_incidents_table"
             cutoff = 2024-01-01
+            to_database = true
         """,
     }
     for name, text in files.items():
@@ -96,13 +98,14 @@ def warehouse(spark, settings):
     return Warehouse(spark, settings.warehouse, settings.table)
 
 
-def test_one_command_writes_every_report_and_can_be_repeated(settings_file, warehouse, capsys):
+def test_one_command_writes_every_report_and_can_be_repeated(spark, settings_file, warehouse, capsys):
     assert main(["run", settings_file]) == 0
     assert main(["run", settings_file]) == 0
     assert capsys.readouterr().out.count("rows_written=6") == 2
     assert {name: values(warehouse.reports.read(name), "*") for name in REPORTS} == EXPECTED
     assert values(warehouse.reports.read("age_sex_injury", ["F"]), "age") == [-5]
     assert values(warehouse.crashes.files().where("status != 'ok'"), "file_name") == ["crashes_11.json"]
+    assert values(read_from_database(Database(spark)), "*") == values(warehouse.incidents.read(), "*")
 
 
 def test_a_run_resumes_wherever_it_stopped(spark, settings, warehouse, failing_commit):
