@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashline.operators.sketches import frequent_values
-from crashline.session import is_small, rows_per_task, shuffle_partitions, will_be_broadcast
+from crashline.session import in_parallel, is_small, rows_per_task, shuffle_partitions, will_be_broadcast
 
 _MOST_HOT_KEYS = 4096
 _LANES_PER_PARTITION = 4
@@ -41,7 +41,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     is_hot = None if will_be_broadcast(lookup) else hot_key_test(rows, F.xxhash64(*keys))
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    return _dealt(rows, is_hot).join(_copied(lookup, is_hot), [*keys, _LANE], how).drop(_LANE)
+    return _in_lanes(rows, dealt=is_hot).join(_in_lanes(lookup, copied=is_hot), [*keys, _LANE], how).drop(_LANE)
 
 
 def with_partner(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -55,23 +55,32 @@ def without_partner(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 
 def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """`parents` left-joined to `children`, where a single parent may have much of the children.
+    """`parents` left-joined to `children`, where one key may hold much of either table.
 
-    Adaptive execution splits the left side of a left join by itself, but never the right side.
+    Adaptive execution cannot help a parent that has very many children: it never splits a left join's right side.
     """
-    is_hot = hot_key_test(children, F.col(key))
-    if is_hot is None:
+    many_children, many_parents = in_parallel(
+        parents.sparkSession,
+        lambda: hot_key_test(children, F.col(key)),
+        lambda: hot_key_test(parents, F.xxhash64(key)),
+    )
+    if many_children is None and many_parents is None:
         return parents.join(children, key, "left")
-    dealt = _dealt(children, is_hot).withColumn(_MATCHED, F.lit(True))
-    joined = _copied(parents, is_hot).join(dealt, [key, _LANE], "left")
-    # A hot key is known to have children, so a copy that found its lane empty is not a childless parent.
-    return joined.where(F.col(_MATCHED).isNotNull() | ~is_hot).drop(_LANE, _MATCHED)
-
-
-def _dealt(rows: DataFrame, is_hot: Column) -> DataFrame:
-    return rows.withColumn(_LANE, F.when(is_hot, F.spark_partition_id() % lane_count(rows)).otherwise(0))
-
-
-def _copied(rows: DataFrame, is_hot: Column) -> DataFrame:
-    last_lane = F.when(is_hot, lane_count(rows) - 1).otherwise(0)
-    return rows.withColumn(_LANE, F.explode(F.sequence(F.lit(0), last_lane)))
+    few_children = F.lit(True) if many_children is None else ~many_children
+    only_many_parents = None if many_parents is None else many_parents & few_children
+    left = _in_lanes(parents, dealt=only_many_parents, copied=many_children)
+    right = _in_lanes(children, dealt=many_children, copied=only_many_parents).withColumn(_MATCHED, F.lit(True))
+    # A copied parent is known to have children, so a copy that found its lane empty is not a childless parent.
+    joined = left.join(right, [key, _LANE], "left").where(F.col(_MATCHED).isNotNull() | few_children)
+    return joined.drop(_LANE, _MATCHED)
+
+
+def _in_lanes(rows: DataFrame, dealt: Column | None = None, copied: Column | None = None) -> DataFrame:
+    """Put the rows that meet `dealt` into one lane each, those that meet `copied` into all, and others into lane 0."""
+    lanes = lane_count(rows)
+    own_lane = F.lit(0) if dealt is None else F.when(dealt, F.spark_partition_id() % lanes).otherwise(0)
+    rows = rows.withColumn(_LANE, own_lane)
+    if copied is None:
+        return rows
+    last_lane = F.when(copied, lanes - 1).otherwise(F.col(_LANE))
+    return rows.withColumn(_LANE, F.explode(F.sequence(_LANE, last_lane)))

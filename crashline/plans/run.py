@@ -16,8 +16,8 @@ from crashline.plans.landing import CrashLanding, PeopleLanding
 from crashline.reports.folder import ReportFolder
 from crashline.schemas import INCIDENTS
 from crashline.session import in_parallel
+from crashline.sinks.catalog import temporary_database_name
 from crashline.sinks.database import Database
-from crashline.sinks.files import new_token
 from crashline.sinks.scratch import scratch_folder
 from crashline.sources.exports import read_exports
 
@@ -63,7 +63,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse, with a database of its own, that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"traffic_{new_token()}.{TABLE_NAME}")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"{temporary_database_name(spark)}.{TABLE_NAME}")
 
 
 def load_incidents(spark: SparkSession, settings: RunSettings, stop_after: int | None = None) -> Published:

@@ -1,8 +1,12 @@
 """Publishing Parquet folders under a table name in the Spark catalog."""
 
+import atexit
 import logging
 import re
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,6 +32,19 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {checked_name(name)} {place}")
 
 
+def temporary_database_name(spark: SparkSession) -> str:
+    """A new name. From a catalog that outlasts the session, that database is dropped again when Python exits."""
+    name = f"traffic_{new_token()}"
+
+    def drop_unless_stopped() -> None:
+        with suppress(Py4JError, PySparkException):
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(drop_unless_stopped)
+    return name
+
+
 def publish_table(version: Version, name: str, schema: StructType) -> None:
     """Make `name` an external table over all datasets of `version`, creating its database if needed.
 

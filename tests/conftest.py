@@ -12,10 +12,14 @@ from tests.samples import AS_IF_LARGE, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The zone has daylight-saving time, so any accidental conversion of a clock time shows."""
+    """The zone has daylight-saving time, so any accidental conversion of a clock time shows.
+
+    The JVM uses only its quick compiler, since no test runs long enough to repay the thorough one.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -44,6 +44,14 @@ def test_a_parent_with_half_of_all_children_is_spread(spark, skewed):
     assert largest_partition(joined) < 1000
 
 
+def test_parents_that_share_one_key_or_have_none_are_spread(spark, skewed):
+    parents = skewed.union(skewed.selectExpr("nullif(key, 'hot')", "detail"))
+    children = frame(spark, [("hot", 1), ("3", 2), ("3", 3), (None, 4)], "key string, child int")
+    joined = left_join_children(parents, children, "key")
+    assert_same_rows(joined.collect(), parents.join(children, "key", "left").collect())
+    assert largest_partition(joined) < 1200
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookups_of_a_hot_key_are_spread(spark, skewed, how):
     lookup = frame(spark, [("hot", 1), ("3", 2), (None, 3)], "key string, found int")
