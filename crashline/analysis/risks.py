@@ -103,24 +103,28 @@ def factor_association(incidents: DataFrame) -> DataFrame:
 def frequent_combinations(incidents: DataFrame, min_percent: int = 1) -> DataFrame:
     """Combinations of factor values that at least `min_percent` in 100 injured people have, with their lift.
 
-    A null means that the combination leaves that factor open. Factors are opened in two steps and equal rows
-    merged in between, which handles far fewer rows than a cube's 128 copies of each.
+    A null means that the combination leaves that factor open. Values too rare to qualify alone are opened at
+    once. The rest are opened in two steps, with equal rows merged in between, rather than as a cube's 128 copies.
     """
-    known = (F.expr(f"nullif({name}, '{NO_DATA}') AS {name}") for name in COMBINED_FACTORS)
-    cells = incidents.where(is_graded()).groupBy(*known).agg(
+    cells = incidents.where(is_graded()).groupBy(*COMBINED_FACTORS).agg(
         F.count("*").alias("cases"), F.count_if(is_injured()).alias("injured")
     )
     cells = materialize(cells, "combinations")
-    sums = [F.expr("sum(cases) AS cases"), F.expr("sum(injured) AS injured")]
-    overall = cells.agg(F.struct(*sums)).scalar()
+    sums = [F.expr("coalesce(sum(cases), 0) AS cases"), F.expr("coalesce(sum(injured), 0) AS injured")]
+    overall = cells.agg(*sums).first()
+    is_frequent = F.col("injured") * 100 >= max(overall.injured * min_percent, 1)
+
+    # At most 100 / min_percent values of a factor can be frequent.
+    alone = cells.unpivot(["cases", "injured"], list(COMBINED_FACTORS), "factor", "value").groupBy("factor", "value")
+    frequent = alone.agg(*sums).where(is_frequent & (F.col("value") != NO_DATA)).collect()
+    kept = {name: [row.value for row in frequent if row.factor == name] for name in COMBINED_FACTORS}
+    cells = cells.groupBy(*(F.when(F.col(name).isin(kept[name]), F.col(name)).alias(name) for name in kept)).agg(*sums)
+
     for half in (COMBINED_FACTORS[:3], COMBINED_FACTORS[3:]):
         for name in half:
             cells = cells.withColumn(name, F.expr(f"explode(nvl2({name}, array({name}, NULL), array(NULL)))"))
         cells = cells.groupBy(*COMBINED_FACTORS).agg(*sums)
-    return (
-        cells.withColumn("overall", overall)
-        .withColumn("factors", F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in COMBINED_FACTORS)))
-        .where(f"factors > 0 AND injured > 0 AND injured * 100 >= overall.injured * {min_percent}")
-        .withColumn("lift", F.expr("injured / cases / (overall.injured / overall.cases)"))
-        .select(*COMBINED_FACTORS, "factors", "cases", "injured", "lift")
-    )
+    factors = " + ".join(f"int({name} IS NOT NULL)" for name in COMBINED_FACTORS)
+    lift = f"try_divide(injured / cases * {overall.cases}, {overall.injured})"
+    qualified = cells.where(is_frequent).where(f"{factors} > 0")
+    return qualified.selectExpr(*COMBINED_FACTORS, f"{factors} AS factors", "cases", "injured", f"{lift} AS lift")

@@ -1,12 +1,13 @@
 """Joins that spread a hot key over many tasks.
 
 The rows of a hot key are dealt into lanes, and its partners are copied into every lane. The lane comes from
-the input partition, so identical rows are spread too and a retried task repeats its choice. Finding the hot
-keys only steers the work: the result is that of a plain join whichever keys are found.
+a row's place in the input, so identical rows are spread too and a retried task repeats its choice. Finding the
+hot keys only steers the work: the result is that of a plain join whichever keys are found.
 """
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,9 +79,19 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
 def _in_lanes(rows: DataFrame, dealt: Column | None = None, copied: Column | None = None) -> DataFrame:
     """Put the rows that meet `dealt` into one lane each, those that meet `copied` into all, and others into lane 0."""
     lanes = lane_count(rows)
-    own_lane = F.lit(0) if dealt is None else F.when(dealt, F.spark_partition_id() % lanes).otherwise(0)
+    own_lane = F.lit(0) if dealt is None else F.when(dealt, F.pmod(_place(rows), F.lit(lanes))).otherwise(0)
     rows = rows.withColumn(_LANE, own_lane)
     if copied is None:
         return rows
     last_lane = F.when(copied, lanes - 1).otherwise(F.col(_LANE))
     return rows.withColumn(_LANE, F.explode(F.sequence(_LANE, last_lane)))
+
+
+def _place(rows: DataFrame) -> Column:
+    """A row's partition, hashed with its number in the file if it comes from Parquet, where copies lie densely."""
+    try:
+        row_index = rows.metadataColumn("_metadata")["row_index"]
+        rows.select(row_index)
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.hash(F.spark_partition_id(), row_index)

@@ -30,10 +30,6 @@ _VALUE = rf'(?>{_STRING}|[^\s,:"\[\]{{}}]++|{_bracketed(MAX_NESTING)})'
 _SINGLE_VALUE = rf"\A{_SPACE}{_VALUE}{_SPACE}\z"
 _ELEMENT = rf"[\[,]{_SPACE}({_VALUE})"
 
-# SQL for a parsed `entry` in which everything but strings and nulls is taken from its source, `row_text`.
-_AS_WRITTEN = f"""zip_with(entry, regexp_extract_all(row_text, r'{_ELEMENT}'),
-    (parsed, text) -> if(parsed IS NULL OR startswith(text, '"'), parsed, text))"""
-
 
 def _object_with(data: str) -> str:
     """A pattern for a text that is one object and nothing more, in which the value of any `data` key matches."""
@@ -47,6 +43,13 @@ _PLAIN_ROW = rf"\[{_BETWEEN_STRINGS}(?:(?>{_STRING}|\{{\}}){_BETWEEN_STRINGS})*+
 _PLAIN_FILE = _object_with(rf"\[(?:{_SPACE}{_PLAIN_ROW}{_SPACE},?+)*+{_SPACE}\]")
 _ANY_FILE = _object_with(f"({_VALUE})")
 
+# SQL for a parsed `entry` in which everything but strings and nulls is taken from its source, `row_text`.
+_AS_WRITTEN = f"""if(
+    row_text RLIKE r'^{_PLAIN_ROW}',
+    entry,
+    zip_with(entry, regexp_extract_all(row_text, r'{_ELEMENT}'),
+             (parsed, text) -> if(parsed IS NULL OR startswith(text, '"'), parsed, text)))"""
+
 
 def parse_crash_files(files: DataFrame) -> DataFrame:
     """One row per file with its `status` and `entries`, the rows of an accepted file and otherwise none.
@@ -96,6 +99,6 @@ def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     return entries.selectExpr(
         "* EXCEPT (entry, row_text)",
-        f"if(row_text RLIKE r'^{_PLAIN_ROW}', entry, {_AS_WRITTEN}) AS entry",
+        f"{_AS_WRITTEN} AS entry",
         f"if(array_size(entry) > 0, '{OK}', '{BAD_ROW}') AS status",
     )

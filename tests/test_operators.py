@@ -44,6 +44,16 @@ def test_a_parent_with_half_of_all_children_is_spread(spark, skewed):
     assert largest_partition(joined) < 1000
 
 
+def test_copies_that_fit_into_one_small_file_are_spread(spark, skewed, tmp_path):
+    path = str(tmp_path / "children")
+    skewed.coalesce(1).write.parquet(path)
+    children = spark.read.parquet(path).where("detail >= 0").selectExpr("key", "-detail AS detail")
+    joined = left_join_children(frame(spark, [("hot",)], "key string"), children.hint("merge"), "key")
+    assert joined.columns == ["key", "detail"]
+    assert joined.count() == 1500
+    assert largest_partition(joined) < 500
+
+
 def test_parents_that_share_one_key_or_have_none_are_spread(spark, skewed):
     parents = skewed.union(skewed.selectExpr("nullif(key, 'hot')", "detail"))
     children = frame(spark, [("hot", 1), ("3", 2), ("3", 3), (None, 4)], "key string, child int")
