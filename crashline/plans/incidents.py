@@ -80,7 +80,7 @@ class IncidentsTable:
         """Replace the table with the incidents of the given landed rows."""
         with self.folder.draft() as draft:
             draft.clear(*draft.datasets)
-            draft.notes = {"cutoff": cutoff.isoformat()}
+            draft.notes = {"basis": [cutoff.isoformat()]}
             written = draft.append("incidents", incidents_to_store(crashes, people, cutoff))
         return self._publish(written)
 
@@ -93,28 +93,27 @@ class IncidentsTable:
         crashes have been replaced by amendments.
         """
         crash_version, people_version = crashes.folder.latest(), people.folder.latest()
-        basis = {"cutoff": cutoff.isoformat(), "from": [crash_version.root.location, people_version.root.location]}
+        basis = [cutoff.isoformat(), crash_version.root.location, people_version.root.location]
+        landed = {"crashes": crash_version.number, "people": people_version.number}
+        all_crashes, all_people = crashes.rows(crash_version), people.rows(people_version)
+        written = 0
         with self.folder.draft() as draft:
-            applied = draft.notes.get("applied", [0, 0]) if basis.items() <= draft.notes.items() else [0, 0]
-            landed = [crash_version.number, people_version.number]
-            all_crashes, all_people = crashes.rows(crash_version), people.rows(people_version)
-            if full or not any(applied) or crash_version.notes.get("amended_in", 0) > applied[0]:
+            applied = draft.notes["applied"] if draft.notes.get("basis") == basis else None
+            if full or applied is None or crash_version.notes.get("amended_in", 0) > applied["crashes"]:
                 draft.clear(*draft.datasets)
                 written = _store(draft, incidents_to_store(all_crashes, all_people, cutoff))
             elif applied != landed:
                 changes = _changes(
                     waiting=draft.read(INCIDENTS, "waiting"),
-                    old_crashes=all_crashes.where(f"landed_in <= {applied[0]}"),
-                    new_crashes=crashes.rows(crash_version, after=applied[0]),
+                    old_crashes=all_crashes.where(F.col("landed_in") <= applied["crashes"]),
+                    new_crashes=crashes.rows(crash_version, after=applied["crashes"]),
                     all_people=all_people,
-                    new_people=people.rows(people_version, after=applied[1]),
+                    new_people=people.rows(people_version, after=applied["people"]),
                     cutoff=cutoff,
                 )
                 draft.clear("waiting")
                 written = _store(draft, changes)
-            else:
-                written = 0
-            draft.notes = basis | {"applied": landed}
+            draft.notes = {"basis": basis, "applied": landed}
         return self._publish(written)
 
     def _publish(self, rows_written: int) -> Published:

@@ -9,12 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashline import schemas
-from crashline.functions.parsing import form_date
 from crashline.operators.keyed import first_per_key, last_per_key, not_stored
 from crashline.operators.skew import join_lookup
 from crashline.schemas import CRASH_ID, ROW_ID
@@ -23,7 +22,14 @@ from crashline.sinks.files import Folder
 from crashline.sinks.versioned import Draft, Version, VersionedFolder
 from crashline.sources.crash_json import file_entries, parse_crash_files, read_json_lines
 from crashline.sources.exports import FILE_KEY, OK
-from crashline.sources.feeds import amendment_fault, entry_fault, name_positions, revision, with_parsed_date
+from crashline.sources.feeds import (
+    amendment_fault,
+    entry_fault,
+    name_positions,
+    person_fault,
+    revision,
+    with_parsed_date,
+)
 from crashline.sources.people_csv import named_records, parse_people_files, split_large_exports
 
 log = logging.getLogger(__name__)
@@ -49,12 +55,12 @@ _BLOOM_FILTER_ON_CRASH_ID = {
 
 @dataclass(frozen=True)
 class Landed:
-    """What one call did. `deliveries` counts the files or feed rows that had not been seen before."""
+    """What one call did. `deliveries` counts the files or feed rows not seen before, `rejected` the bad ones."""
 
     deliveries: int
     rows: int
     skipped: int = 0
-    quarantined: int = 0
+    rejected: int = 0
 
 
 class LandingTable:
@@ -131,18 +137,21 @@ class LandingTable:
         clustered = rows.selectExpr(*columns).hint("rebalance", CRASH_ID).sortWithinPartitions(CRASH_ID)
         return draft.append("rows", clustered, **_BLOOM_FILTER_ON_CRASH_ID)
 
-    def _record_files(self, draft: Draft, parsed: DataFrame, rows: str) -> int:
-        """Put parsed files on record, with the size of their array `rows`."""
-        return draft.append("files", parsed.selectExpr(*FILE_KEY, "status", f"bigint(size({rows})) AS data_rows"))
+    def _record_files(self, draft: Draft, judged: DataFrame, data_rows: str) -> tuple[int, int]:
+        """Put files with a `status` on record; return how many there are, and how many of them are rejected."""
+        tally = Observation()
+        files = judged.selectExpr(*FILE_KEY, "status", f"bigint({data_rows}) AS data_rows")
+        seen = draft.append("files", files.observe(tally, F.expr(f"count_if(status != '{OK}') AS rejected")))
+        return seen, tally.get["rejected"]
 
-    def _record_large_files(self, draft: Draft, parts: DataFrame, part_size: Column) -> tuple[int, DataFrame]:
-        """Put the unseen files behind judged parts on record; return their number and the accepted ones' parts."""
+    def _record_large_files(self, draft: Draft, parts: DataFrame, part_size: Column) -> tuple[int, int, DataFrame]:
+        """Like `_record_files`, for the unseen files behind judged parts; also return the accepted files' parts."""
         verdicts = parts.groupBy(*FILE_KEY).agg(
             F.expr(f"coalesce(max(nullif(status, '{OK}')), '{OK}') AS status"), F.sum(part_size).alias("data_rows")
         )
-        seen = draft.append("files", self.unseen_files(verdicts, draft))
+        seen, rejected = self._record_files(draft, self.unseen_files(verdicts, draft), "data_rows")
         accepted = draft.added(_FILES, "files").where(F.col("status") == OK)
-        return seen, join_lookup(parts, accepted, FILE_KEY, "left_semi")
+        return seen, rejected, join_lookup(parts, accepted, FILE_KEY, "left_semi")
 
     def _unseen_rows(self, draft: Draft, feed: DataFrame, record: str = "deliveries") -> DataFrame:
         """The feed rows that are not on record. Those of a feed that starts above all earlier ones cannot be."""
@@ -153,8 +162,12 @@ class LandingTable:
         draft.notes[f"highest_of_{record}"] = max(highest, highest_seen)
         return feed if lowest > highest_seen else not_stored(feed, draft.read(_DELIVERIES, record), ["seq_no"])
 
+    def _quarantine(self, draft: Draft, feed: DataFrame) -> int:
+        """Keep the rows that have a `reason`, gathered so that not every scan task leaves a tiny file."""
+        return draft.append("quarantine", feed.where("reason IS NOT NULL").hint("rebalance", "seq_no"))
+
     def _report(self, landed: Landed) -> Landed:
-        log.info("%s: %s", self.folder.root.location, landed)
+        log.log(logging.WARNING if landed.rejected else logging.INFO, "%s: %s", self.folder.root.location, landed)
         return landed
 
 
@@ -179,31 +192,31 @@ class CrashLanding(LandingTable):
     def land_files(self, files: DataFrame) -> Landed:
         """Land the JSON exports not seen before. The first record of an id wins, by file and then by place."""
         with self.folder.draft() as draft, _cached(parse_crash_files(self.unseen_files(files, draft))) as parsed:
-            seen, (inserted, skipped) = in_parallel(
+            (seen, rejected), (inserted, skipped) = in_parallel(
                 self.spark,
-                lambda: self._record_files(draft, parsed, "entries"),
+                lambda: self._record_files(draft, parsed, "size(entries)"),
                 lambda: self._insert_absent(draft, file_entries(parsed), [*FILE_KEY, "position"]),
             )
-        return self._report(Landed(seen, inserted, skipped))
+        return self._report(Landed(seen, inserted, skipped, rejected))
 
     def land_large_files(self, location: str) -> Landed:
         """Like `land_files`, for stored exports that are too large for one task and hold one row on each line."""
         with self.folder.draft() as draft, _cached(read_json_lines(self.spark, location)) as lines:
-            seen, accepted = self._record_large_files(draft, lines, F.lit(1))
+            seen, rejected, accepted = self._record_large_files(draft, lines, F.lit(1))
             inserted, skipped = self._insert_absent(draft, accepted, [*FILE_KEY, "position"])
-        return self._report(Landed(seen, inserted, skipped))
+        return self._report(Landed(seen, inserted, skipped, rejected))
 
     def land_feed(self, feed: DataFrame) -> Landed:
         """Insert the delivered entries whose id is new. The lowest `seq_no` wins; stored rows never change."""
         with self.folder.draft() as draft:
             feed = self._unseen_rows(draft, feed).withColumn("reason", entry_fault())
-            seen, quarantined, (inserted, skipped) = in_parallel(
+            seen, rejected, (inserted, skipped) = in_parallel(
                 self.spark,
                 lambda: draft.append("deliveries", feed.select("seq_no")),
-                lambda: draft.append("quarantine", feed.where("reason IS NOT NULL")),
+                lambda: self._quarantine(draft, feed),
                 lambda: self._insert_absent(draft, feed.where("reason IS NULL"), ["seq_no"]),
             )
-        return self._report(Landed(seen, inserted, skipped, quarantined))
+        return self._report(Landed(seen, inserted, skipped, rejected))
 
     def merge_amendments(self, feed: DataFrame) -> Landed:
         """Insert or replace rows so that the latest `updated_at` of each id wins, then the highest `seq_no`.
@@ -214,16 +227,16 @@ class CrashLanding(LandingTable):
             feed = self._unseen_rows(draft, feed, "amendments").withColumn("reason", amendment_fault())
             with _cached(self._newer_than_stored(draft, feed.where("reason IS NULL"))) as winners:
                 replaced = winners.where("stored IS NOT NULL").select(ROW_ID, "stored.landed_in")
-                seen, quarantined, written, superseded = in_parallel(
+                seen, rejected, written, superseded = in_parallel(
                     self.spark,
                     lambda: draft.append("amendments", feed.select("seq_no")),
-                    lambda: draft.append("quarantine", feed.where("reason IS NOT NULL")),
+                    lambda: self._quarantine(draft, feed),
                     lambda: self._store(draft, name_positions(winners)),
                     lambda: draft.append("superseded", replaced),
                 )
             if superseded:
                 draft.notes["amended_in"] = draft.number
-        return self._report(Landed(seen, written, seen - quarantined - written, quarantined))
+        return self._report(Landed(seen, written, seen - rejected - written, rejected))
 
     def _insert_absent(self, draft: Draft, entries: DataFrame, origin: list[str]) -> tuple[int, int]:
         """Store the first entry of each new id and log the others. `origin` names and orders the entries.
@@ -260,35 +273,34 @@ class PeopleLanding(LandingTable):
         """Append the CSV exports not seen before. A file with one bad row lands nothing."""
         with self.folder.draft() as draft, _cached(parse_people_files(self.unseen_files(files, draft))) as parsed:
             accepted = with_parsed_date(named_records(parsed.where(F.col("status") == OK)))
-            seen, appended = in_parallel(
+            (seen, rejected), appended = in_parallel(
                 self.spark,
-                lambda: self._record_files(draft, parsed, "records"),
+                lambda: self._record_files(draft, parsed, "size(records)"),
                 lambda: self._store(draft, accepted),
             )
-        return self._report(Landed(seen, appended))
+        return self._report(Landed(seen, appended, rejected=rejected))
 
     def land_large_files(self, location: str) -> Landed:
         """Like `land_files`, for stored exports that are too large for one task."""
         small_exports = split_large_exports(self.spark, location)
         with self.folder.draft() as draft, _cached(parse_people_files(small_exports)) as pieces:
-            seen, accepted = self._record_large_files(draft, pieces, F.size("records"))
+            seen, rejected, accepted = self._record_large_files(draft, pieces, F.size("records"))
             appended = self._store(draft, with_parsed_date(named_records(accepted)))
-        return self._report(Landed(seen, appended))
+        return self._report(Landed(seen, appended, rejected=rejected))
 
     def land_feed(self, feed: DataFrame) -> Landed:
         """Append the delivered rows not seen before. A bad date sends only its own row to quarantine."""
         with self.folder.draft() as draft:
-            feed = self._unseen_rows(draft, feed)
+            feed = self._unseen_rows(draft, feed).withColumn("reason", person_fault())
             parsed = with_parsed_date(feed)
-            rejected = feed.where(form_date("crash_date").isNull()).withColumn("reason", F.lit("bad_date"))
-            seen, quarantined, appended, _ = in_parallel(
+            seen, rejected, appended, _ = in_parallel(
                 self.spark,
                 lambda: draft.append("deliveries", feed.select("seq_no")),
-                lambda: draft.append("quarantine", rejected),
+                lambda: self._quarantine(draft, feed),
                 lambda: self._store(draft, parsed.where("crash_date IS NOT NULL")),
                 lambda: draft.replace("account", _add_to_account(draft.read(_ACCOUNT, "account"), parsed)),
             )
-        return self._report(Landed(seen, appended, quarantined=quarantined))
+        return self._report(Landed(seen, appended, rejected=rejected))
 
     def daily_account(self) -> DataFrame:
         """For each day of delivery: feed rows landed, rejected and landed late, and the oldest crash landed."""

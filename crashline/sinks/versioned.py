@@ -40,8 +40,10 @@ class Version:
 
     def read(self, schema: StructType | str, *names: str, after: int = 0) -> DataFrame:
         paths = [self.root.path(folder) for folder in self.folders(*names, after=after)]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if paths else rows.where("false")
+        if not paths:
+            # The condition lets Spark see that there is nothing to read or join.
+            return self.spark.createDataFrame([], schema).where("false")
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Draft(Version):

@@ -16,12 +16,15 @@ INVALID_JSON, NO_DATA_LIST, BAD_ROW = "invalid_json", "no_data", "bad_row"
 MAX_NESTING = 64
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# The patterns only find where values begin and end; whether the text is valid is for `from_json` to say.
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _DATA_KEY = '"' + "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "data") + '"'
 
 
 def _bracketed(depth: int) -> str:
+    """A pattern for a list or object. Java's patterns cannot recurse, so the nesting is written out."""
     inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
     return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
 

@@ -30,6 +30,11 @@ def amendment_fault() -> Column:
     )
 
 
+def person_fault() -> Column:
+    """Why a person row cannot be landed, or null if it can."""
+    return F.when(form_date("crash_date").isNull(), "bad_date")
+
+
 def revision() -> Column:
     """`updated_at` as a number. Anything but 1 to 18 digits gives null, which is older than any number."""
     return plain_digits("updated_at", 18)

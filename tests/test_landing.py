@@ -32,7 +32,7 @@ def test_crash_files_land_the_first_record_of_each_id_once(spark, warehouse):
         export(40, "{"),
     )
     crashes = warehouse.crashes
-    assert crashes.land_files(files) == Landed(deliveries=4, rows=3, skipped=3)
+    assert crashes.land_files(files) == Landed(deliveries=4, rows=3, skipped=3, rejected=2)
     assert crashes.land_files(files) == Landed(deliveries=0, rows=0)
     assert values(crashes.rows(), "row_id", "crash_record_id") == [("a", "kept"), ("short", None), (None, "first null")]
     assert values(crashes.skipped(), "row_id", "file_id", "position") == [("a", 20, 1), ("a", 30, 0), (None, 30, 1)]
@@ -44,7 +44,7 @@ def test_people_files_land_whole_or_not_at_all(spark, warehouse):
     good = "CRASH_RECORD_ID,SEAT_NO,CRASH_DATE\nA,4,1/2/2024 12:00:00 AM\nA,4,1/2/2024 12:00:00 AM\n"
     files = table(spark, "people_files", export(1, good), export(2, good), export(3, good + "B,5,\n"))
     people = warehouse.people
-    assert people.land_files(files) == Landed(deliveries=3, rows=4)
+    assert people.land_files(files) == Landed(deliveries=3, rows=4, rejected=1)
     assert people.land_files(files) == Landed(deliveries=0, rows=0)
     assert values(people.rows(), "crash_date", "extra_columns.SEAT_NO") == [(datetime(2024, 1, 2), "4")] * 4
     assert values(people.files(), "file_id", "status") == [(1, "ok"), (2, "ok"), (3, "bad_date")]
@@ -57,7 +57,7 @@ def test_a_large_json_lines_file_keeps_its_order_across_tasks(spark, warehouse,
     for number, fault in enumerate(["[]", '["cut off"', '["a"] trailing', "{}"], start=3):
         (tmp_path / f"crashes_{number}.jsonl").write_text(f'["new"]\n{fault}')
     crashes = warehouse.crashes
-    assert crashes.land_large_files(str(tmp_path)) == Landed(deliveries=5, rows=70, skipped=230)
+    assert crashes.land_large_files(str(tmp_path)) == Landed(deliveries=5, rows=70, skipped=230, rejected=4)
     assert crashes.land_large_files(str(tmp_path)) == Landed(deliveries=0, rows=0)
     assert set(values(crashes.rows(), "row_id", "guid")) == {(f"r{number}", f"{number}.50") for number in range(70)}
 
@@ -85,7 +85,7 @@ def test_a_stopped_crash_feed_lands_once_when_run_again(spark, warehouse, failin
         crashes.land_feed(feed)
     assert values(crashes.rows(), "row_id") == ["old"]
 
-    assert crashes.land_feed(feed) == Landed(deliveries=5, rows=1, skipped=2, quarantined=2)
+    assert crashes.land_feed(feed) == Landed(deliveries=5, rows=1, skipped=2, rejected=2)
     assert crashes.land_feed(feed) == Landed(deliveries=0, rows=0)
     assert values(crashes.rows(), "crash_record_id", "seq_no") == [("first", 1), ("stored", None)]
     assert values(crashes.skipped(), "row_id", "seq_no") == [("new", 2), ("old", 0)]
@@ -97,7 +97,7 @@ def test_people_feed_keeps_repeats_but_lands_a_delivery_once(spark, warehouse):
     people = warehouse.people
     people.seed(table(spark, "crash_people", person("stored", None)))
     rows = [person_delivery(1, "A"), person_delivery(2, "A", "02/30/2024 01:00:00 AM"), person_delivery(3, "A")]
-    assert people.land_feed(table(spark, "people_feed", *rows[1:])) == Landed(2, 1, quarantined=1)
+    assert people.land_feed(table(spark, "people_feed", *rows[1:])) == Landed(2, 1, rejected=1)
     assert people.land_feed(table(spark, "people_feed", *rows)) == Landed(1, 1)
     assert values(people.rows(), "crash_record_id", "seq_no") == [("A", 1), ("A", 3), ("stored", None)]
     assert values(people.quarantine(), "crash_date", "reason") == [("02/30/2024 01:00:00 AM", "bad_date")]
@@ -119,7 +119,7 @@ def test_amendments_win_by_update_time_in_any_order_of_arrival(spark, warehouse,
         merge(*first)
     assert values(crashes.rows(), "crash_record_id") == ["stored"] * 3
 
-    assert merge(*first) == Landed(deliveries=5, rows=2, skipped=1, quarantined=2)
+    assert merge(*first) == Landed(deliveries=5, rows=2, skipped=1, rejected=2)
     assert merge(*first, version(1, "a", "early tie", "10"), version(2, "d", "dated", "1")) == Landed(2, 1, skipped=1)
     expected = [("a", "tie"), ("b", "stored"), ("c", "stored"), ("d", "dated")]
     assert values(crashes.rows(), "row_id", "crash_record_id") == expected
