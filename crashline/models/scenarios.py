@@ -51,7 +51,8 @@ def assign_scenarios(incidents: DataFrame, scenarios: int = 12, seed: int = 0) -
     stages = [
         IDF(inputCol="features", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="direction"),
-        KMeans(featuresCol="direction", weightCol=WEIGHT, k=scenarios, seed=seed, maxIter=15, tol=0.02),
+        # Only the row solver copes with fewer distinct profiles than scenarios.
+        KMeans(featuresCol="direction", weightCol=WEIGHT, k=scenarios, seed=seed, maxIter=15, tol=0.02, solver="row"),
     ]
     model = fit(profiles, FEATURES, _SLOTS, stages) if count else None
 

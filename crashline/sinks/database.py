@@ -27,6 +27,7 @@ SETTINGS_PREFIX = "spark.crashline.database."
 # Seventeen decimals give back every double from 0.1 up; 31 digits are the most that Derby allows.
 _DECIMAL = "DECIMAL(31,17)"
 _COLUMN_TYPES = {"timestamp_ntz": "TIMESTAMP", "int": "INTEGER", "bigint": "BIGINT", "double": _DECIMAL}
+_CLOCK_TEXT = "VARCHAR(29)"
 _DERBY_LONGEST_VARCHAR = 32_672
 _DUPLICATE_DATABASE = "42P04"
 _LOAD_ATTEMPTS = 3
@@ -74,15 +75,14 @@ class Database:
         """
         sendable, expected = materialize_counted(rows.selectExpr(*map(_sendable, rows.dtypes)), "database")
         text_types, batches = self._plan_text(sendable)
-        columns = ", ".join(
-            f"{name} {text_types[name] if kind == 'string' else _COLUMN_TYPES[kind]}" for name, kind in rows.dtypes
-        )
+        types = {name: text_types[name] if kind == "string" else _COLUMN_TYPES[kind] for name, kind in rows.dtypes}
+        as_text = [name for name in types if types[name] == "TIMESTAMP" and self._moves_inserted_times()]
         for _ in range(_LOAD_ATTEMPTS):
-            with self._staging_table(table, columns) as staging:
+            with self._staging_table(table, types | dict.fromkeys(as_text, _CLOCK_TEXT)) as staging:
                 in_parallel(self.spark, *(partial(self._append, staging, batch) for batch in batches))
                 loaded = self._count(staging)
                 if loaded == expected:
-                    self._swap(staging, table)
+                    self._execute(*self._drop_if_present(table), *self._take_over(staging, table, types, as_text))
                     return loaded
                 log.warning("loaded %d rows into %s instead of %d", loaded, staging, expected)
         raise RuntimeError(f"could not load exactly {expected} rows for {table}")
@@ -99,10 +99,7 @@ class Database:
     def read_table(self, table: str, schema: StructType, split: tuple[str, int, int] | None = None) -> DataFrame:
         """A table that `replace_table` wrote, with its original types."""
         kinds = {column.name: column.dataType.simpleString() for column in schema}
-        columns = (
-            f"CAST({name} AS VARCHAR(29)) AS {name}" if kind == "timestamp_ntz" else name
-            for name, kind in kinds.items()
-        )
+        columns = (self._clock_text(name) if kind == "timestamp_ntz" else name for name, kind in kinds.items())
         stored = self.query(f"SELECT {', '.join(columns)} FROM {checked_name(table)}", split)
         return stored.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in kinds.items()))
 
@@ -116,6 +113,19 @@ class Database:
         properties = {"user": self.user, "password": self.password, "stringtype": "unspecified"}
         return {name: value for name, value in properties.items() if value is not None}
 
+    def _moves_inserted_times(self) -> bool:
+        """Derby moves a time out of the machine's daylight-saving gap, unless its TIMESTAMP function reads it."""
+        return self._is_derby and not self.spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset()
+
+    def _clock_text(self, name: str) -> str:
+        """SQL for a timestamp as text. Derby's own cast moves a time in the machine's daylight-saving gap."""
+        text = f"CAST({name} AS {_CLOCK_TEXT})"
+        if self._is_derby:
+            endings = {"MONTH": "-", "DAY": " ", "HOUR": ":", "MINUTE": ":"}
+            middle = (f"TRIM(CHAR({part}({name}))) || '{ending}'" for part, ending in endings.items())
+            text = " || ".join([f"SUBSTR({text}, 1, 5)", *middle, f"SUBSTR({text}, 18)"])
+        return f"{text} AS {name}"
+
     def _plan_text(self, rows: DataFrame) -> tuple[dict[str, str], list[DataFrame]]:
         """The type of each text column, and the batches in which to insert the rows.
 
@@ -137,17 +147,20 @@ class Database:
         writer.jdbc(self.url, table, mode="append", properties=self._properties)
 
     @contextmanager
-    def _staging_table(self, table: str, columns: str) -> Iterator[str]:
+    def _staging_table(self, table: str, types: dict[str, str]) -> Iterator[str]:
         staging = f"{checked_name(table)}_{new_token()}"
-        self._execute(f"CREATE TABLE {staging} ({columns})")
+        self._execute(_create_table(staging, types))
         try:
             yield staging
         finally:
             self._execute(*self._drop_if_present(staging))
 
-    def _swap(self, staging: str, table: str) -> None:
-        rename = f"RENAME TABLE {staging} TO" if self._is_derby else f"ALTER TABLE {staging} RENAME TO"
-        self._execute(*self._drop_if_present(table), f"{rename} {table}")
+    def _take_over(self, staging: str, table: str, types: dict[str, str], as_text: list[str]) -> list[str]:
+        """The statements that make `table` out of the staging table, converting timestamps that came as text."""
+        if as_text:
+            columns = ", ".join(f"TIMESTAMP({name})" if name in as_text else name for name in types)
+            return [_create_table(table, types), f"INSERT INTO {table} SELECT {columns} FROM {staging}"]
+        return [f"RENAME TABLE {staging} TO {table}" if self._is_derby else f"ALTER TABLE {staging} RENAME TO {table}"]
 
     def _drop_if_present(self, table: str) -> list[str]:
         with self._connection() as connection:
@@ -189,6 +202,11 @@ class Database:
             connection.close()
 
 
+def _create_table(table: str, types: dict[str, str]) -> str:
+    columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return f"CREATE TABLE {table} ({columns})"
+
+
 def _sendable(column: tuple[str, str]) -> str:
     """SQL for a column as it is sent. Clock times go as text, because JDBC would apply the machine's zone."""
     name, kind = column

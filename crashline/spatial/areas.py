@@ -42,7 +42,7 @@ def _fit(sites: DataFrame, site_count: int, areas: int, seed: int) -> list[Point
     """MLlib draws its starting points partition by partition, so the layout is fixed first."""
     tasks = max(site_count // _SITES_PER_TASK, _FEWEST_TASKS)
     laid_out = sites.repartition(tasks, *_POINT).sortWithinPartitions(*_POINT)
-    kmeans = KMeans(k=areas, seed=seed, weightCol="crashes", initSteps=3, maxIter=15)
+    kmeans = KMeans(k=areas, seed=seed, weightCol="crashes", initSteps=3, maxIter=15, solver="row")
     model = kmeans.fit(laid_out.select(array_to_vector(F.array(*_POINT)).alias("features"), "crashes"))
     return [_rounded(*centre) for centre in model.clusterCenters()]
 

@@ -9,19 +9,21 @@ from crashline.sinks.files import Folder
 from tests.awkward import awkward_tables
 from tests.samples import AS_IF_LARGE, write_tables
 
+# This zone has daylight-saving time, so any accidental conversion of a clock time shows.
+ZONE = "America/Chicago"
+
+# No test runs long enough to repay the JVM's thorough compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The zone has daylight-saving time, so any accidental conversion of a clock time shows.
-
-    The JVM uses only its quick compiler, since no test runs long enough to repay the thorough one.
-    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", f"-Duser.timezone={ZONE} {QUICK_COMPILER}")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Chicago")
+        .config("spark.sql.session.timeZone", ZONE)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -166,3 +166,8 @@ def test_every_incident_gets_a_scenario(spark, request, folder):
     sizes = Counter(values(queries.crash_scenario_clusters(spark, data_dir), "scenario_no", "scenario_cases"))
     assert sizes.total() == read_incidents(spark, data_dir).count()
     assert all(cases == count for (_, cases), count in sizes.items())
+
+
+def test_a_single_incident_is_a_single_scenario(spark):
+    incident = frame(spark, [{"crash_hour": 7, "weather_condition": "UNKNOWN"}], INCIDENTS)
+    assert values(assign_scenarios(incident), "scenario_no", "scenario") == [(1, "time_of_day: MORNING")]

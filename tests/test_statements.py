@@ -6,6 +6,7 @@ import pytest
 
 from crashline.registry import all_queries
 from crashline.sinks.database import SETTINGS_PREFIX
+from crashline.sinks.files import new_token
 from crashline.statements import has_statement
 from tests.comparing import assert_matches_statement, physical_plan
 from tests.samples import AS_IF_LARGE
@@ -22,7 +23,7 @@ INPUTS = {
 
 def compare(spark, name: str, data_dir: str, settings: dict) -> None:
     session = spark.newSession()
-    for option, value in {**settings, f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:{name}"}.items():
+    for option, value in {**settings, f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:db{new_token()}"}.items():
         session.conf.set(option, value)
     result = QUERIES[name](session, data_dir)
     assert_matches_statement(result, name, data_dir)
