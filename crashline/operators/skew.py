@@ -55,25 +55,29 @@ def without_partner(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return join_lookup(rows, other.select(key).distinct(), [key], "left_anti")
 
 
-def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def left_join_children(parents: DataFrame, children: DataFrame, key: str, merge: bool = False) -> DataFrame:
     """`parents` left-joined to `children`, where one key may hold much of either table.
 
     Adaptive execution cannot help a parent that has very many children: it never splits a left join's right side.
+    With `merge` the join is a merge join even where Spark would broadcast.
     """
+
+    def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return left.join(right.hint("merge") if merge else right, list(keys), "left")
+
     many_children, many_parents = in_parallel(
         parents.sparkSession,
         lambda: hot_key_test(children, F.col(key)),
         lambda: hot_key_test(parents, F.xxhash64(key)),
     )
     if many_children is None and many_parents is None:
-        return parents.join(children, key, "left")
+        return join(parents, children, key)
     few_children = F.lit(True) if many_children is None else ~many_children
     only_many_parents = None if many_parents is None else many_parents & few_children
     left = _in_lanes(parents, dealt=only_many_parents, copied=many_children)
     right = _in_lanes(children, dealt=many_children, copied=only_many_parents).withColumn(_MATCHED, F.lit(True))
     # A copied parent is known to have children, so a copy that found its lane empty is not a childless parent.
-    joined = left.join(right, [key, _LANE], "left").where(F.col(_MATCHED).isNotNull() | few_children)
-    return joined.drop(_LANE, _MATCHED)
+    return join(left, right, key, _LANE).where(F.col(_MATCHED).isNotNull() | few_children).drop(_LANE, _MATCHED)
 
 
 def _in_lanes(rows: DataFrame, dealt: Column | None = None, copied: Column | None = None) -> DataFrame:

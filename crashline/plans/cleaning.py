@@ -64,7 +64,7 @@ def build_incidents(crashes: DataFrame, people: DataFrame, cutoff: date = DEFAUL
 
 def incidents_to_store(crashes: DataFrame, people: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """`build_incidents` as a merge join, which sorts the rows by crash id and shares the writing among tasks."""
-    return build_incidents(crashes, people.hint("merge"), cutoff)
+    return left_join_children(clean_crashes(crashes, cutoff), clean_people(people, cutoff), CRASH_ID, merge=True)
 
 
 def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

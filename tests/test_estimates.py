@@ -14,6 +14,7 @@ from crashline.sources.tables import read_crashes
 from crashline.spatial import areas
 from crashline.spatial import queries as spatial
 from crashline.spatial.maps import sample_points
+from tests.comparing import physical_plan
 from tests.samples import crash, table, values
 
 
@@ -97,6 +98,10 @@ def test_the_map_sample_adds_up_and_is_repeatable(spark, awkward_dir):
     assert values(sample_points(crashes, seed=1), "*") != drawn
 
 
+def test_a_crowded_cell_is_thinned_before_the_shuffle(spark, sample_dir):
+    assert "row_number(), 10, Partial" in physical_plan(sample_points(read_crashes(spark, sample_dir)))
+
+
 def assert_settled(rows, count: int) -> None:
     points = np.array([(row.latitude, row.longitude) for row in rows])
     area = np.array([row.area_no for row in rows]) - 1

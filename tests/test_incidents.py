@@ -2,12 +2,13 @@ from datetime import date, datetime
 
 import pytest
 
-from crashline.plans.cleaning import build_incidents, read_incidents
+from crashline.plans.cleaning import build_incidents, incidents_to_store, read_incidents
 from crashline.plans.incidents import IncidentsTable
 from crashline.plans.monthly import MonthlyIncidents
 from crashline.quality.cleaning_audits import validate
 from crashline.reports import standard
 from crashline.schemas import CLEAN_PEOPLE, INCIDENTS
+from crashline.sources.tables import read_landed
 from tests.comparing import assert_same_rows, physical_plan
 from tests.samples import crash, crash_delivery, frame, person, person_delivery, table, values
 
@@ -20,6 +21,10 @@ def test_a_report_reads_only_its_columns_and_rows(spark, sample_dir, set_option)
     assert "struct<crash_record_id:string,crash_date:timestamp_ntz>" in plan
 
 
+def test_incidents_are_stored_through_a_merge_join(spark, sample_dir):
+    assert "SortMergeJoin" in physical_plan(incidents_to_store(*read_landed(spark, sample_dir)))
+
+
 def test_rebuilding_replaces_the_table_and_an_empty_load_is_no_success(spark, warehouse, caplog):
     crashes = table(spark, "crash_events", crash("1", "A"), crash("2", "A"), crash("3", None))
     people = table(spark, "crash_people", person("A", age="5"), person("A", age="5"), person(None), person("a"))

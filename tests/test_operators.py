@@ -48,7 +48,7 @@ def test_copies_that_fit_into_one_small_file_are_spread(spark, skewed, tmp_path)
     path = str(tmp_path / "children")
     skewed.coalesce(1).write.parquet(path)
     children = spark.read.parquet(path).where("detail >= 0").selectExpr("key", "-detail AS detail")
-    joined = left_join_children(frame(spark, [("hot",)], "key string"), children.hint("merge"), "key")
+    joined = left_join_children(frame(spark, [("hot",)], "key string"), children, "key", merge=True)
     assert joined.columns == ["key", "detail"]
     assert joined.count() == 1500
     assert largest_partition(joined) < 500
