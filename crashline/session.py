@@ -1,7 +1,8 @@
 """Starting a Spark session, and sizing and overlapping the work that runs in one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,22 @@ def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     return builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block, and leave them afterwards as they were."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a task may get before the key is split.
 

@@ -1,10 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashline.session import is_small
+from crashline.session import is_small, settings
 from crashline.sinks.files import Folder, new_token, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -43,3 +44,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     """`rows` for a plan that reads them more than once: materialized, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows, purpose)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark frees each step's shuffle files when its result is written, not at some later time."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
