@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashline.llm.rows import spare_name
-from crashline.llm.workers import in_batches, utf8, window_hashes, word_hashes
+from crashline.llm.workers import in_batches, merged_ranges, utf8, window_hashes, word_hashes
 from crashline.sinks.scratch import materialize
 
 EDIT_RATE = 0.2
@@ -84,8 +84,9 @@ class PieceIndex:
         found = []
         for item, starts in self._likely_starts(words).items():
             pattern, budget = self._words[self._bounds[item] : self._bounds[item + 1]].tolist(), self._budgets[item]
+            reaches = ((max(start - budget, 0), start + len(pattern) + budget, start) for start in starts)
             occurrences = []
-            for first, last in _regions(starts, before=budget, after=len(pattern) + budget):
+            for first, last, _ in merged_ranges(reaches):
                 edits, end = best_occurrence(pattern, words[first:last].tolist())
                 occurrences.append((edits, first + end))
             edits, end = min(occurrences)
@@ -155,14 +156,3 @@ def _item_blocks(benchmark: DataFrame, min_item_words: int, block_words: int) ->
             block, size = [], 0
     if block:
         yield block
-
-
-def _regions(starts: set[int], before: int, after: int) -> list[list[int]]:
-    """The stretches around the starts, merged where they overlap so that no word is verified twice."""
-    regions = []
-    for start in sorted(starts):
-        if regions and start - before <= regions[-1][1]:
-            regions[-1][1] = start + after
-        else:
-            regions.append([max(start - before, 0), start + after])
-    return regions

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashline.llm.decontamination import find_leaks
+from crashline.llm.html_extraction import extract_main_text
+from crashline.llm.licenses import scan_licenses, train_license_model
 from crashline.llm.line_dedup import dedup_lines
 from crashline.llm.mixing import mix_sources
 from crashline.llm.near_dedup import MinHash, near_duplicate_components
+from crashline.llm.quality_model import score_quality, train_quality_model
 from crashline.llm.quality_rules import RATIOS, apply_rules
+from crashline.llm.substring_dedup import dedup_passages
 from crashline.llm.tables import read_documents, read_table
+from crashline.llm.token_counts import Tokenizer, TokenRollup, count_tokens, inserts
+from crashline.sinks.scratch import scratch_folder
+
+TOKENIZER_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +24,28 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_documents(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learnt quality score. The labels of a third of the ids are held out from training."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence, and the paragraphs that state it."""
+    docs = read_documents(spark, data_dir)
+    return scan_licenses(docs, train_license_model(docs)).select("doc_id", "license", "licenses", "notices")
+
+
+def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, from a rollup that is started with them."""
+    vocabularies = [Tokenizer(name, tokenizer_dir) for name in TOKENIZER_FILES]
+    rollup = TokenRollup(spark, scratch_folder(spark, "token-totals"))
+    rollup.commit("load", inserts(count_tokens(read_documents(spark, data_dir), vocabularies)))
+    return rollup.totals()
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and ratios, and the quality rules that it breaks."""
     judged = apply_rules(read_documents(spark, data_dir))
@@ -29,6 +59,19 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "content_path")
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one holds, and where they came from."""
+    return dedup_passages(read_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id", "removed_words", "array_distinct(passages.source_doc_id) AS source_doc_ids", "passages", "text"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which ones with how many edits."""
     searched = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

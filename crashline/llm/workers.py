@@ -1,6 +1,6 @@
 """Small helpers for the steps that run in Python workers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -43,3 +43,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         windows *= _ODD_MULTIPLIER
         windows += hashes[offset : offset + count]
     return windows
+
+
+def merged_ranges(ranges: Iterable[tuple]) -> list[list]:
+    """Merge the (start, end, item) that overlap into [start, end, items], in order."""
+    merged = []
+    for start, end, item in sorted(ranges, key=lambda entry: entry[0]):
+        if not merged or start > merged[-1][1]:
+            merged.append([start, end, []])
+        merged[-1][1] = max(merged[-1][1], end)
+        merged[-1][2].append(item)
+    return merged
