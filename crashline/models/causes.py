@@ -25,23 +25,24 @@ FEATURES = (
     "road_defect",
 )
 
-# The model chooses among this many of the commonest causes, which bounds its size.
-MOST_CAUSES = 1000
-
 _SLOTS = 4096
 
 
-def suggest_causes(crashes: DataFrame, location: str, split: date = DEFAULT_SPLIT) -> Scored:
-    """Learn from the known causes before `split`, save the model in `location` and score all other crashes."""
+def suggest_causes(crashes: DataFrame, location: str, split: date = DEFAULT_SPLIT, most_causes: int = 1000) -> Scored:
+    """Learn from the known causes before `split`, save the model in `location` and score all other crashes.
+
+    The model takes 32 kB for each cause, so it learns the `most_causes` commonest. Its quality tells how many
+    `training_rows` there were, and how many were `left_out` for having a rarer one.
+    """
     known = f"if(prim_contributory_cause IN ('', '{NO_DATA}', 'UNDETERMINED'), NULL, prim_contributory_cause)"
     crashes = crashes.select(ROW_ID, "crash_date", F.expr(known).alias("recorded_cause"), *FEATURES)
     is_training = F.col("recorded_cause").isNotNull() & (iso_date("crash_date") < clock_time(split)).eqNullSafe(True)
-    model = _learn(crashes.where(is_training), location)
+    model, training = _learn(crashes.where(is_training), location, most_causes)
 
     rows = with_suggestion(crashes.where(~is_training), model)
     rows = materialize(rows.select(ROW_ID, "recorded_cause", "suggested_cause", "confidence"), "scores")
     quality = rows.selectExpr("count(recorded_cause) AS rows", "avg(int(suggested_cause = recorded_cause)) AS accuracy")
-    return with_quality(rows, quality.first().asDict(), location)
+    return with_quality(rows, quality.first().asDict() | training, location)
 
 
 def with_suggestion(crashes: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -53,19 +54,21 @@ def with_suggestion(crashes: DataFrame, model: PipelineModel | None) -> DataFram
     return scored.select(*crashes.columns, "suggested_cause", confidence.alias("confidence"))
 
 
-def _learn(training: DataFrame, location: str) -> PipelineModel | None:
+def _learn(training: DataFrame, location: str, most_causes: int) -> tuple[PipelineModel | None, dict]:
     examples = materialize(count_by(_with_features(training), [*FEATURES, "recorded_cause"], WEIGHT), "examples")
     totals = examples.groupBy("recorded_cause").agg(F.sum(WEIGHT).alias("crashes"))
-    causes = [row.recorded_cause for row in totals.orderBy(F.desc("crashes"), "recorded_cause").take(MOST_CAUSES)]
+    learnt = dict(totals.orderBy(F.desc("crashes"), "recorded_cause").take(most_causes))
+    rows = sum(learnt.values()) if len(learnt) < most_causes else examples.agg(F.sum(WEIGHT)).first()[0]
+    causes, account = list(learnt), {"training_rows": rows, "left_out": rows - sum(learnt.values())}
     if not causes:
-        return None
+        return None, account
     label = F.array_position(F.lit(causes), F.col("recorded_cause")) - 1
     labelled = examples.withColumn("label", label).where("label >= 0")
     stages = [
         NaiveBayes(weightCol=WEIGHT, smoothing=0.05),
         IndexToString(inputCol="prediction", outputCol="suggested_cause", labels=causes),
     ]
-    return fit_and_save(labelled, FEATURES, _SLOTS, stages, location)
+    return fit_and_save(labelled, FEATURES, _SLOTS, stages, location), account
 
 
 def _with_features(crashes: DataFrame) -> DataFrame:

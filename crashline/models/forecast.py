@@ -1,11 +1,12 @@
 """Forecasting each patrol area's daily crashes.
 
 A single beat has too few crashes to show its own weekly or yearly pattern. So a forecast is the beat's daily
-mean over the last 52 weeks, times the whole town's factors for the weekday and for the time of year. The
-factors are drawn towards 1 when few crashes stand behind them.
+mean, times the whole town's factors for the weekday and for the time of year. The factors are drawn towards 1 when
+few crashes stand behind them. All three are learnt from the whole history, in which older years weigh less.
 """
 
 from collections import Counter
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,36 +19,46 @@ from crashline.sinks.scratch import materialize
 
 BEAT = "beat_of_occurrence"
 
-_HISTORY_DAYS = 364
+# Weights fall in steps of 52 weeks, so that they favour no weekday and no season.
+_STEP_DAYS = 364
+_YEAR_DAYS = 365.25
 
 # A factor that rests on this many expected crashes is believed by half.
 _PRIOR_CRASHES = 100
 
 
-def forecast_beats(crashes: DataFrame, start: date = date(2025, 12, 1), days: int = 28) -> DataFrame:
-    """Expected and `actual` crashes for `days` days from `start`, in every beat with a crash before that day."""
+def forecast_beats(
+    crashes: DataFrame, start: date = date(2025, 12, 1), days: int = 28, yearly_decay: float = 0.5
+) -> DataFrame:
+    """Expected and `actual` crashes for `days` days from `start`, in every beat with a crash before that day.
+
+    Each year weighs `yearly_decay` times as much as the next. One in which the town has no crash was not recorded.
+    """
     usable = dated(crashes.where(is_present(BEAT))).withColumn("crash_day", F.to_date("crash_date"))
     daily = materialize(count_by(usable, [BEAT, "crash_day"], "actual"), "beat-days")
     past = daily.withColumn("ago", F.datediff(F.lit(start), "crash_day")).where("ago > 0")
 
-    # Everything older than the history falls into one row, which only shows that the history is complete.
-    town = Counter(dict(past.groupBy(F.least("ago", F.lit(_HISTORY_DAYS + 1))).agg(F.sum("actual")).collect()))
-    history = range(1, min(max(town, default=1), _HISTORY_DAYS) + 1)
-    season = _factor(town, history, [ago for ago in history if ago > _HISTORY_DAYS - days])
-    factors = {
-        start + timedelta(ahead): season * _factor(town, history, [ago for ago in history if (ago + ahead) % 7 == 0])
-        for ahead in range(days)
-    }
-
-    levels = past.groupBy(BEAT).agg(F.expr(f"sum(if(ago <= {len(history)}, actual, 0)) / {len(history)} AS level"))
-    horizon = ", ".join(f"(DATE '{day}', level * {factor}D)" for day, factor in factors.items())
-    forecasts = levels.selectExpr(BEAT, f"inline(array({horizon})) AS (crash_day, forecast)")
+    # The town has one row for each day of the calendar at most.
+    town = Counter(dict(past.groupBy("ago").agg(F.sum("actual")).collect()))
+    steps = {ago: (ago - 1) // _STEP_DAYS for ago in range(1, max(town, default=0) + 1)}
+    recorded = {steps[ago] for ago in town}
+    latest = min(recorded, default=0)
+    weights = {ago: yearly_decay ** (step - latest) for ago, step in steps.items() if step in recorded}
+    weighted_days = sum(weights.values()) or 1
+    daily_mean = sum(weight * town[ago] for ago, weight in weights.items()) / weighted_days
+
+    def factor(is_chosen: Callable[[int], bool]) -> float:
+        """How much busier the chosen days of the history were than its average day."""
+        chosen = {ago: weight for ago, weight in weights.items() if is_chosen(ago)}
+        seen = sum(weight * town[ago] for ago, weight in chosen.items())
+        return (seen + _PRIOR_CRASHES) / (daily_mean * sum(chosen.values()) + _PRIOR_CRASHES)
+
+    season = factor(lambda ago: -ago % _YEAR_DAYS < days)
+    weekdays = [factor(lambda ago, ahead=ahead: (ago + ahead) % 7 == 0) for ahead in range(7)]
+    horizon = (f"(DATE '{start + timedelta(ahead)}', level * {season * weekdays[ahead % 7]}D)" for ahead in range(days))
+    weight = f"pow({yearly_decay}D, (ago - 1) DIV {_STEP_DAYS} - {latest})"
+    levels = past.groupBy(BEAT).agg(F.expr(f"sum(actual * {weight}) / {weighted_days}D AS level"))
+    forecasts = levels.selectExpr(BEAT, f"inline(array({', '.join(horizon)})) AS (crash_day, forecast)")
     return forecasts.join(daily, [BEAT, "crash_day"], "left").selectExpr(
         BEAT, "crash_day", "coalesce(actual, 0) AS actual", "forecast"
     )
-
-
-def _factor(town: Counter, history: range, chosen: list[int]) -> float:
-    """How much busier the chosen days of the history were than its average day."""
-    expected = sum(town[ago] for ago in history) * len(chosen) / len(history)
-    return (sum(town[ago] for ago in chosen) + _PRIOR_CRASHES) / (expected + _PRIOR_CRASHES)

@@ -4,8 +4,11 @@ Circumstances are treated like the words of a short text: unknown ones are left
 Otherwise the clusters would mostly mirror which fields are blank, and that most days are clear.
 """
 
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,13 +51,7 @@ def assign_scenarios(incidents: DataFrame, scenarios: int = 12, seed: int = 0) -
     # The starting points are drawn by position, so the order within the partitions is fixed.
     distinct = count_by(known, FEATURES, WEIGHT).sortWithinPartitions(*FEATURES)
     profiles, count = materialize_counted(distinct, "profiles")
-    stages = [
-        IDF(inputCol="features", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="direction"),
-        # Only the row solver copes with fewer distinct profiles than scenarios.
-        KMeans(featuresCol="direction", weightCol=WEIGHT, k=scenarios, seed=seed, maxIter=15, tol=0.02, solver="row"),
-    ]
-    model = fit(profiles, FEATURES, _SLOTS, stages) if count else None
+    model = _fit(profiles, scenarios, seed) if count else None
 
     def clustered(rows: DataFrame) -> DataFrame:
         return model.transform(rows) if model else rows.withColumn("prediction", F.lit(0))
@@ -65,6 +62,20 @@ def assign_scenarios(incidents: DataFrame, scenarios: int = 12, seed: int = 0) -
     return assigned.selectExpr("incident.*", "scenario_no", "scenario", "scenario_cases", f"{typicality} AS typicality")
 
 
+def _fit(profiles: DataFrame, scenarios: int, seed: int) -> PipelineModel:
+    """A circumstance weighs by its rarity among incidents. Among profiles, all are common once most profiles occur."""
+    hashed = fit(profiles, FEATURES, _SLOTS, []).transform(profiles)
+    shares = hashed.select(Summarizer.mean(F.col("features"), F.col(WEIGHT).cast("double"))).first()[0].toArray()
+    rarity = -np.log(shares, out=np.zeros_like(shares), where=shares > 0)
+    stages = [
+        ElementwiseProduct(scalingVec=rarity, inputCol="features", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="direction"),
+        # Only the row solver copes with fewer distinct profiles than scenarios.
+        KMeans(featuresCol="direction", weightCol=WEIGHT, k=scenarios, seed=seed, maxIter=15, tol=0.02, solver="row"),
+    ]
+    return fit(profiles, FEATURES, _SLOTS, stages)
+
+
 def _describe(profiles: DataFrame) -> DataFrame:
     sizes = profiles.groupBy("prediction").agg(F.sum(WEIGHT).alias("scenario_cases"))
     sizes = sizes.withColumn("other_cases", F.expr("sum(scenario_cases) OVER () - scenario_cases"))

@@ -1,6 +1,7 @@
 import json
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -62,7 +63,8 @@ def test_suggested_causes_beat_the_commonest_one(spark, sample_dir, tmp_path):
     recorded = rows.dropna(subset="recorded_cause")
     accuracy = (recorded.suggested_cause == recorded.recorded_cause).mean()
     assert accuracy >= (recorded.recorded_cause == causes.most_common(1)[0][0]).mean() + 0.2
-    assert scored.quality == {"rows": len(recorded), "accuracy": pytest.approx(accuracy)}
+    learnt_from = {"training_rows": causes.total(), "left_out": 0}
+    assert scored.quality == {"rows": len(recorded), "accuracy": pytest.approx(accuracy), **learnt_from}
 
     unseen = table(spark, "crash_events", crash("blank"), crash("new", first_crash_type="NEVER SEEN"))
     assert set(values(with_suggestion(unseen, load_model(tmp_path)), "suggested_cause")) <= set(causes)
@@ -147,6 +149,45 @@ def test_the_forecast_learns_weekdays_from_a_short_history(spark, empty_dir):
     assert queries.forecast_beat_crashes(spark, empty_dir).isEmpty()
 
 
+def test_the_forecast_learns_from_all_years_and_less_from_older_ones(spark):
+    def forecasts(*days_ago):
+        days = [(beat, date(2025, 12, 1) - timedelta(ago)) for beat, ago in enumerate(days_ago)]
+        rows = (crash(f"r{beat}", crash_date=str(day), beat_of_occurrence=str(beat)) for beat, day in days)
+        result = forecast_beats(table(spark, "crash_events", *rows), days=1)
+        return [forecast for _, forecast in values(result, "beat_of_occurrence", "forecast")]
+
+    recent, older, oldest = forecasts(100, 500, 900)
+    assert recent == 2 * older == 4 * oldest > 0
+    # Two years before the start is the same season; a week less is the same weekday, but not that season.
+    assert forecasts(100, 730, 900)[0] > forecasts(100, 737, 900)[0]
+
+
+def test_the_rows_of_causes_beyond_the_bound_are_reported(spark, tmp_path):
+    rows = (crash(str(no), None, "2024-01-01", prim_contributory_cause=cause) for no, cause in enumerate("AAABBC"))
+    crashes = table(spark, "crash_events", *rows)
+    for most_causes, left_out in {2: 1, 5: 0}.items():
+        suggest_causes(crashes, tmp_path / str(most_causes), most_causes=most_causes)
+        quality = json.loads((tmp_path / str(most_causes) / "quality.json").read_text())
+        assert (quality["training_rows"], quality["left_out"]) == (6, left_out)
+
+
+def test_a_scenario_with_behaviour_is_found_where_every_combination_occurs(spark):
+    choices = {
+        "crash_hour": (12, 7, 1),
+        "weather_condition": ("CLEAR", "RAIN", "FOG"),
+        "lighting_condition": ("DAYLIGHT", "DUSK", "DARKNESS"),
+        "driver_action": ("NONE", "TEXTING", "SPEEDING"),
+        "physical_condition": ("NORMAL", "ILL", "IMPAIRED"),
+    }
+    # The first value of each is four times as common as the others.
+    usual = {options[0] for options in choices.values()}
+    rows = [row for row in product(*choices.values()) for _ in range(4 ** len(usual.intersection(row)))]
+    rows += [(1, "CLEAR", "DARKNESS", "SPEEDING", "IMPAIRED")] * 800
+    incidents = frame(spark, [dict(zip(choices, row, strict=True)) for row in rows], INCIDENTS)
+    planted = "driver_action: SPEEDING; lighting_condition: DARKNESS; physical_condition: IMPAIRED; time_of_day: NIGHT"
+    assert planted in values(assign_scenarios(incidents, scenarios=6).select("scenario").distinct(), "scenario")
+
+
 def test_scenarios_recover_planted_patterns(spark):
     names = ("crash_hour", "weather_condition", "prim_contributory_cause", "lighting_condition", "driver_action")
     night, rush = (1, "CLEAR", "SPEEDING", "DUSK", "No Data"), (17, "RAIN", "TAILGATING", "DUSK", None)
