@@ -5,28 +5,41 @@ a row's place in the input, so identical rows are spread too and a retried task
 hot keys only steers the work: the result is that of a plain join whichever keys are found.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashline.operators.sketches import frequent_values
-from crashline.session import in_parallel, is_small, rows_per_task, shuffle_partitions, will_be_broadcast
+from crashline.session import ROWS_PER_TASK, in_parallel, is_small, rows_per_task, shuffle_partitions, will_be_broadcast
 
-_MOST_HOT_KEYS = 4096
+log = logging.getLogger(__name__)
+
+_MOST_HOT_KEYS = 100_000
+
+# A key that just fills a task is sampled this often on average, and next to never less often than the second number.
+_SAMPLED_PER_TASK, _SAMPLED_AT_LEAST = 128, 80
 _LANES_PER_PARTITION = 4
 _LANE = "_lane"
 _MATCHED = "_matched"
 
 
 def hot_key_test(rows: DataFrame, key: Column) -> Column | None:
-    """A condition that holds for the values of `key` too frequent for one task, or None if there are none."""
+    """A condition that holds for the values of `key` too frequent for one task, or None if there are none.
+
+    The keys are counted in a sample that holds about a hundred rows of one that just fills a task, so a key is found
+    however small its share of the table is.
+    """
     if is_small(rows):
         return None
-    frequent = frequent_values(rows, key, _MOST_HOT_KEYS)
-    least = f"greatest({rows_per_task(rows.sparkSession)}, total_rows / {_MOST_HOT_KEYS})"
-    hot = frequent.where(f"occurrences > {least}").collect()
+    per_task = rows_per_task(rows.sparkSession)
+    keys, least = rows.select(key.alias("value")).where("value IS NOT NULL"), per_task
+    if per_task > _SAMPLED_PER_TASK:
+        keys, least = keys.sample(_SAMPLED_PER_TASK / per_task, seed=0), _SAMPLED_AT_LEAST
+    hot = keys.groupBy("value").count().where(F.col("count") > least).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if len(hot) == _MOST_HOT_KEYS:
+        log.warning("only the %d largest keys are split; raise %s", _MOST_HOT_KEYS, ROWS_PER_TASK)
     return key.isin([row.value for row in hot]).eqNullSafe(True) if hot else None
 
 
@@ -34,6 +47,11 @@ def lane_count(rows: DataFrame) -> int:
     return _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
+def own_lane(rows: DataFrame) -> Column:
+    """The lane that a row of a hot key is dealt into."""
+    return F.pmod(_place(rows), F.lit(lane_count(rows)))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of `rows`, whose keys may be hot, to a table with few rows per key.
 
@@ -82,12 +100,10 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str, merge:
 
 def _in_lanes(rows: DataFrame, dealt: Column | None = None, copied: Column | None = None) -> DataFrame:
     """Put the rows that meet `dealt` into one lane each, those that meet `copied` into all, and others into lane 0."""
-    lanes = lane_count(rows)
-    own_lane = F.lit(0) if dealt is None else F.when(dealt, F.pmod(_place(rows), F.lit(lanes))).otherwise(0)
-    rows = rows.withColumn(_LANE, own_lane)
+    rows = rows.withColumn(_LANE, F.lit(0) if dealt is None else F.when(dealt, own_lane(rows)).otherwise(0))
     if copied is None:
         return rows
-    last_lane = F.when(copied, lanes - 1).otherwise(F.col(_LANE))
+    last_lane = F.when(copied, lane_count(rows) - 1).otherwise(F.col(_LANE))
     return rows.withColumn(_LANE, F.explode(F.sequence(_LANE, last_lane)))
 
 
