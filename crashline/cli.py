@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,11 +58,11 @@ def seed(spark: SparkSession, options: Namespace):
 
 
 def land_files(spark: SparkSession, options: Namespace):
-    """land JSON exports of crashes or CSV exports of people"""
-    table = _landing(spark, options)
-    if options.large:
-        return table.land_large_files(options.source)
-    return table.land_files(read_exports(spark, options.source))
+    """land JSON or JSON Lines exports of crashes, or CSV exports of people, of any size"""
+    exports = read_exports(spark, options.source, options.order)
+    if options.side == "people":
+        return _landing(spark, options).land_files(exports, replace=not options.append)
+    return _landing(spark, options).land_files(exports)
 
 
 def land_feed(spark: SparkSession, options: Namespace):
@@ -133,9 +134,15 @@ def sql(spark: SparkSession, options: Namespace):
     return _warehouse(spark, options).incidents.query(options.statement)
 
 
+def sql_script(spark: SparkSession, options: Namespace):
+    """run a file of SQL queries on the published incidents and store every result"""
+    _warehouse(spark, options).incidents.run_script(Path(options.script).read_text(encoding="utf-8"), options.results)
+
+
 def stream_files(spark: SparkSession, options: Namespace):
     """land the export files that appear in a folder"""
-    follow_exports(watch_exports(spark, options.source), _landing(spark, options), options.every).awaitTermination()
+    exports = watch_exports(spark, options.source, options.order)
+    follow_exports(exports, _landing(spark, options), options.every).awaitTermination()
 
 
 def stream_feed(spark: SparkSession, options: Namespace):
@@ -197,13 +204,14 @@ def _parser() -> argparse.ArgumentParser:
     full = argument("--full", action="store_true", help="rebuild everything")
     every = argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     from_tables = argument("--from-tables", nargs=2, metavar=("CRASHES", "PEOPLE"), help="read catalog tables instead")
-    large = argument("--large", action="store_true", help="split large CSV or JSON Lines files among tasks")
+    order = argument("--order", choices=("name", "time"), default="name", help="which of two files counts as earlier")
+    append = argument("--append", action="store_true", help="keep the people of earlier files with the same name")
     in_place = argument("--in-place", action="store_true", help="use the files where they are")
     queries = all_queries()
 
     command(run, argument("settings", help="a TOML file"), argument("--stop-after", type=int, metavar="INSTALMENTS"))
     command(seed, side, source, warehouse, in_place)
-    command(land_files, side, source, warehouse, large)
+    command(land_files, side, source, warehouse, order, append)
     command(land_feed, side, source, warehouse)
     command(amend, source, warehouse)
     command(rejected, side, argument("kind", choices=("files", "rows")), warehouse, result)
@@ -215,7 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     command(write_reports, warehouse)
     command(report, argument("name", choices=REPORTS), warehouse, result)
     command(sql, argument("statement", nargs="?", default=INJURY_SUMMARY), warehouse, result)
-    command(stream_files, side, source, warehouse, every)
+    command(sql_script, argument("script", help="a SQL file"), argument("results", help="a folder"), warehouse)
+    command(stream_files, side, source, warehouse, order, every)
     command(stream_feed, side, source, warehouse, every)
     command(stream_incidents, argument("crash_feed"), argument("people_feed"), warehouse, cutoff, every)
     command(stream_report, argument("name", choices=("causes", *_CRASH_FEED_JOBS)), source, warehouse, every, result)

@@ -1,6 +1,7 @@
 """Python values as SQL text."""
 
 from collections.abc import Iterable
+from itertools import chain, count
 
 
 def quoted(text: str) -> str:
@@ -9,3 +10,13 @@ def quoted(text: str) -> str:
 
 def text_array(texts: Iterable[str]) -> str:
     return f"array({', '.join(map(quoted, texts))})"
+
+
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Column names that Spark can tell apart: one that repeats another in any case gets `_1`, `_2` and so on."""
+    chosen = {}
+    for name in names:
+        candidates = chain([name], (f"{name}_{number}" for number in count(1)))
+        free = next(candidate for candidate in candidates if candidate.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashline.functions.literals import text_array
+from crashline.functions.literals import distinct_names, text_array
 from crashline.operators.ordered import OrderedGroups
+from crashline.sinks.scratch import materialize
 
 
 def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
@@ -43,13 +44,17 @@ def with_frequency_rank(counts: DataFrame, count: str, name: str) -> DataFrame:
     return OrderedGroups(counts, [F.desc(count)]).rank(name).rows()
 
 
-def pivot_sum(rows: DataFrame, line: str, column: str, measure: str, values: Sequence[str] | None = None) -> DataFrame:
+def pivot_sum(rows: DataFrame, line: str, column: str, measure: str) -> DataFrame:
     """A wide table with the sum of `measure` in each cell and 0 in empty ones. Null keys are left out.
 
-    Without `values` the columns come from the data, up to Spark's limit `spark.sql.pivotMaxValues`.
+    Every value of `column` becomes a column, in ascending order; of spellings that differ only in case, the later
+    ones get a number. With more values than `spark.sql.pivotMaxValues`, Spark raises an error.
     """
     keyed = rows.dropna(subset=[line, column])
-    return keyed.groupBy(line).pivot(column, values and list(values)).sum(measure).fillna(0)
+    cells = materialize(keyed.groupBy(line, column).agg(F.sum(measure).alias(measure)), "cells")
+    wide = cells.groupBy(line).pivot(column).sum(measure)
+    numbered = wide.toDF(*(f"column_{place}" for place in range(len(wide.columns))))
+    return numbered.fillna(0).toDF(*distinct_names(wide.columns))
 
 
 def count_at_levels(cells: DataFrame, levels: Column, distinct: str, within: Sequence[str] = ()) -> DataFrame:

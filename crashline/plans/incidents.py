@@ -4,22 +4,28 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashline.operators.skew import join_lookup, with_partner, without_partner
+from crashline.operators.skew import join_lookup, left_join_children, with_partner, without_partner
 from crashline.plans.cleaning import (
     DEFAULT_CUTOFF,
-    build_incidents,
     clean_crashes,
     clean_people,
+    cleaned_column,
+    crash_passes,
     has_person,
     incidents_to_store,
+    person_passes,
 )
 from crashline.plans.landing import CrashLanding, PeopleLanding
+from crashline.plans.layout import ByCrashId
+from crashline.plans.scripts import StoredResults, split_statements
 from crashline.schemas import CRASH_ID, INCIDENTS
+from crashline.session import in_parallel
 from crashline.sinks.catalog import checked_name, publish_table
-from crashline.sinks.versioned import Draft, VersionedFolder
+from crashline.sinks.scratch import materialize, reusable
+from crashline.sinks.versioned import Draft, Version, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -43,17 +49,19 @@ class Published:
     table: str
     rows_written: int
     succeeded: bool
+    values_rounded: int = 0
 
     def logged(self) -> "Published":
-        log.log(logging.INFO if self.succeeded else logging.WARNING, "%s", self)
+        log.log(logging.INFO if self.succeeded and not self.values_rounded else logging.WARNING, "%s", self)
         return self
 
 
 class IncidentsTable:
     """Incidents stored under `location` and published in the catalog as `name`.
 
-    `refresh` stores the rows with a person apart from those of crashes that still wait for one. New deliveries
-    can only add to the first kind, so it rewrites nothing but the few rows of the second.
+    `refresh` stores them by month, and the rows with a person apart from those of crashes that still wait for one.
+    New deliveries only add to the first kind. So a refresh rewrites just the waiting rows of the months that got
+    new people, and the months of amended crashes.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_TABLE):
@@ -70,78 +78,150 @@ class IncidentsTable:
         return self.spark.table(self.name)
 
     def query(self, statement: str = INJURY_SUMMARY) -> DataFrame:
-        """Run one SQL query, in which the table goes by its name without the database."""
-        self.read()
-        query = statement.strip().removesuffix(";")
-        alias = self.name.rpartition(".")[2]
-        return self.spark.sql(f"WITH {alias} AS (SELECT * FROM {self.name})\n({query}\n)")
+        """Run one SQL query. The table goes by its name without the database, and double quotes enclose names."""
+        results = self._results(statement)
+        if len(results) != 1:
+            raise ValueError(f"expected one query, not {len(results)}")
+        return results[0]
+
+    def run_script(self, script: str, output: str) -> StoredResults:
+        """Run queries like those of `query`, separated by semicolons, and store every result under `output`."""
+        stored = StoredResults(self.spark, output)
+        log.info("rows by statement in %s: %s", output, stored.write(self._results(script)))
+        return stored
 
     def rebuild(self, crashes: DataFrame, people: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Published:
         """Replace the table with the incidents of the given landed rows."""
+        return self.replace(incidents_to_store(crashes, people, cutoff))
+
+    def replace(self, incidents: DataFrame) -> Published:
         with self.folder.draft() as draft:
             draft.clear(*draft.datasets)
-            draft.notes = {"basis": [cutoff.isoformat()]}
-            written = draft.append("incidents", incidents_to_store(crashes, people, cutoff))
+            draft.notes = {"basis": None}
+            written = draft.append("incidents", incidents)
         return self._publish(written)
 
     def refresh(
         self, crashes: CrashLanding, people: PeopleLanding, cutoff: date = DEFAULT_CUTOFF, full: bool = False
     ) -> Published:
-        """Apply what the landing tables gained since the last refresh, and record how far that went.
+        """Apply what was landed and amended since the last refresh, and record how far that went.
 
-        Everything is rebuilt if `full` is set, the first time, when the cutoff has moved, and when stored
-        crashes have been replaced by amendments.
+        Everything is rebuilt if `full` is set, the first time, when the cutoff has moved, and when fresh exports
+        have replaced people.
         """
         crash_version, people_version = crashes.folder.latest(), people.folder.latest()
-        basis = [cutoff.isoformat(), crash_version.root.location, people_version.root.location]
+        basis = [cutoff.isoformat(), crash_version.root.location, people_version.root.location, "by month"]
         landed = {"crashes": crash_version.number, "people": people_version.number}
-        all_crashes, all_people = crashes.rows(crash_version), people.rows(people_version)
         written = 0
         with self.folder.draft() as draft:
             applied = draft.notes["applied"] if draft.notes.get("basis") == basis else None
-            if full or applied is None or crash_version.notes.get("amended_in", 0) > applied["crashes"]:
+            if full or applied is None or people_version.folders("superseded", after=applied["people"]):
                 draft.clear(*draft.datasets)
-                written = _store(draft, incidents_to_store(all_crashes, all_people, cutoff))
+                written = _store(draft, landed_incidents(crashes, people, cutoff, (crash_version, people_version)))
             elif applied != landed:
-                changes = _changes(
-                    waiting=draft.read(INCIDENTS, "waiting"),
-                    old_crashes=all_crashes.where(F.col("landed_in") <= applied["crashes"]),
-                    new_crashes=crashes.rows(crash_version, after=applied["crashes"]),
-                    all_people=all_people,
-                    new_people=people.rows(people_version, after=applied["people"]),
+                written = _apply_changes(
+                    draft,
+                    old_crashes=crashes.rows(crash_version).where(F.col("landed_in") <= applied["crashes"]),
+                    new_crashes=crashes.rows(crash_version, after=applied["crashes"]).where(crash_passes(cutoff)),
+                    amended=crashes.amended(crash_version, after=applied["crashes"]).where(crash_passes(cutoff)),
+                    old_people=people.rows(people_version).where(F.col("landed_in") <= applied["people"]),
+                    new_people=people.rows(people_version, after=applied["people"]).where(person_passes(cutoff)),
                     cutoff=cutoff,
                 )
-                draft.clear("waiting")
-                written = _store(draft, changes)
             draft.notes = {"basis": basis, "applied": landed}
         return self._publish(written)
 
+    def _results(self, script: str) -> list[DataFrame]:
+        self.read()
+        preamble = f"WITH {self.name.rpartition('.')[2]} AS (SELECT * FROM {self.name})"
+        return [self.spark.sql(f"{preamble}\n({statement})") for statement in split_statements(script)]
+
     def _publish(self, rows_written: int) -> Published:
         version = self.folder.latest()
         publish_table(version, self.name, INCIDENTS)
         return Published(self.name, rows_written, succeeded=bool(version.datasets)).logged()
 
 
+def landed_incidents(
+    crashes: CrashLanding,
+    people: PeopleLanding,
+    cutoff: date = DEFAULT_CUTOFF,
+    versions: tuple[Version, Version] | None = None,
+) -> DataFrame:
+    """The incidents of two landing tables, joined bucket by bucket as far as both are settled."""
+    crash_version, people_version = versions or (crashes.folder.latest(), people.folder.latest())
+    if "buckets" in crash_version.notes and "buckets" in people_version.notes:
+        ordinary, others = join_settled(crashes.by_crash_id(crash_version), people.by_crash_id(people_version), cutoff)
+        return ordinary.union(others)
+    return incidents_to_store(crashes.rows(crash_version), people.rows(people_version), cutoff)
+
+
+def join_settled(crashes: ByCrashId, people: ByCrashId, cutoff: date = DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """The incidents of the ids that lie wholly in buckets, whose rows are not shuffled; and those of the others."""
+    loose = clean_crashes(crashes.loose, cutoff), clean_people(people.loose, cutoff)
+    settled = clean_crashes(crashes.settled, cutoff), clean_people(people.settled, cutoff)
+    loose_ids = materialize(loose[0].select(CRASH_ID).union(loose[1].select(CRASH_ID)).distinct(), "loose-ids")
+    of_loose_ids = (
+        reusable(own.unionByName(others.join(loose_ids, CRASH_ID, "left_semi")), "loose-rows")
+        for own, others in zip(loose, settled, strict=True)
+    )
+    return (
+        settled[0].join(loose_ids, CRASH_ID, "left_anti").join(settled[1].hint("merge"), CRASH_ID, "left"),
+        left_join_children(*of_loose_ids, CRASH_ID, merge=True),
+    )
+
+
+def _month() -> Column:
+    return F.expr("coalesce(left(string(crash_date), 7), 'undated')")
+
+
 def _store(draft: Draft, incidents: DataFrame) -> int:
-    kind = F.when(has_person(), "matched").otherwise("waiting")
-    return draft.append_split(incidents.withColumn("kind", kind), "kind")
+    parts = incidents.withColumn("part", F.concat(F.when(has_person(), "matched_").otherwise("waiting_"), _month()))
+    return draft.append_split(parts.hint("rebalance", "part").sortWithinPartitions("part", CRASH_ID), "part")
 
 
-def _changes(
+def _apply_changes(
+    draft: Draft,
     *,
-    waiting: DataFrame,
     old_crashes: DataFrame,
     new_crashes: DataFrame,
-    all_people: DataFrame,
+    amended: DataFrame,
+    old_people: DataFrame,
     new_people: DataFrame,
     cutoff: date,
-) -> DataFrame:
-    """The pairs that involve a new crash or a new person, and the crashes that are still without people.
+) -> int:
+    """Add the pairs that involve a new crash or person, and redo each amended crash id within its former month.
 
-    Only ids that new rows touch are joined. Pairs of two old rows are not made again, which matters because
-    nearly every delivery touches the id that has the most people.
+    Each landing table is scanned once, for the ids that the changes touch. Other pairs of two old rows are not made
+    again, which matters because nearly every delivery touches the id that has the most people.
     """
-    arrivals = clean_people(new_people, cutoff)
-    of_new_crashes = build_incidents(new_crashes, with_partner(all_people, new_crashes, CRASH_ID), cutoff)
-    of_new_people = join_lookup(arrivals, clean_crashes(old_crashes, cutoff), [CRASH_ID])
-    return of_new_crashes.unionByName(of_new_people).unionByName(without_partner(waiting, arrivals, CRASH_ID))
+    # Within a struct a null id equals another, so that an amended crash without an id is redone too.
+    any_id, id_and_month = F.struct(CRASH_ID).alias("id"), F.struct(CRASH_ID, _month().alias("month")).alias("redone")
+    amended = amended.select(CRASH_ID, cleaned_column("crash_date"))
+    new_crashes, new_people = clean_crashes(new_crashes, cutoff), clean_people(new_people, cutoff)
+
+    def touched(rows: DataFrame, by: DataFrame) -> DataFrame:
+        ids = by.select(any_id).union(amended.select(any_id))
+        return materialize(with_partner(rows.select("*", any_id), ids, "id").drop("id"), "touched")
+
+    def split_off_redone(rows: DataFrame) -> list[DataFrame]:
+        keyed, redone = rows.select("*", id_and_month), amended.select(id_and_month)
+        return [choose(keyed, redone, "redone").drop("redone") for choose in (without_partner, with_partner)]
+
+    old_crashes, old_people = in_parallel(
+        draft.spark,
+        lambda: touched(clean_crashes(old_crashes, cutoff), by=new_people),
+        lambda: touched(clean_people(old_people, cutoff), by=new_crashes),
+    )
+    standing, redone = split_off_redone(old_crashes)
+    in_full = left_join_children(new_crashes.union(redone), old_people.union(new_people), CRASH_ID)
+    of_new_people = join_lookup(new_people, standing, [CRASH_ID])
+
+    dated = amended.select(_month(), F.lit(True)).union(old_crashes.select(_month(), F.lit(False)))
+    months = dated.distinct().collect()
+    waiting = {f"waiting_{month}" for month, _ in months}
+    matched = {f"matched_{month}" for month, is_amended in months if is_amended}
+    still_waiting = without_partner(draft.read(INCIDENTS, *waiting), new_people, CRASH_ID)
+    unchanged, _ = split_off_redone(draft.read(INCIDENTS, *matched).union(still_waiting))
+    draft.clear(*waiting, *matched)
+    return _store(draft, in_full.unionByName(of_new_people).unionByName(unchanged))

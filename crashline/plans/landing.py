@@ -9,19 +9,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashline import schemas
 from crashline.operators.keyed import first_per_key, last_per_key, not_stored
-from crashline.operators.skew import join_lookup
+from crashline.plans.layout import StoredRows
 from crashline.schemas import CRASH_ID, ROW_ID
-from crashline.session import in_parallel, will_be_broadcast
-from crashline.sinks.files import Folder
-from crashline.sinks.versioned import Draft, Version, VersionedFolder
-from crashline.sources.crash_json import file_entries, parse_crash_files, read_json_lines
-from crashline.sources.exports import FILE_KEY, OK
+from crashline.session import in_parallel, rows_per_task
+from crashline.sinks.versioned import Draft, Version
+from crashline.sources import crash_json, people_csv
+from crashline.sources.exports import FILE_KEY, FILE_ORDER, OK, of_formats
 from crashline.sources.feeds import (
     amendment_fault,
     entry_fault,
@@ -30,7 +29,6 @@ from crashline.sources.feeds import (
     revision,
     with_parsed_date,
 )
-from crashline.sources.people_csv import named_records, parse_people_files, split_large_exports
 
 log = logging.getLogger(__name__)
 
@@ -39,19 +37,18 @@ IS_LATE = "received_at > crash_date + INTERVAL 168 HOURS"
 
 # The file or feed row that a row came from, and the version of the table that added it.
 _ORIGIN = [T.StructField(name, T.LongType()) for name in ("file_id", "seq_no", "landed_in")]
-_EXTRA_COLUMNS = T.StructField("extra_columns", T.MapType(T.StringType(), T.StringType()))
+_OF_PEOPLE_FILES = [
+    T.StructField("extra_columns", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("file_name", T.StringType()),
+]
 
-_FILES = "file_id bigint, file_name string, status string, data_rows bigint"
-_DELIVERIES = "seq_no bigint"
+_FILES = "file_id bigint, file_name string, file_size bigint, status string, data_rows bigint"
+_DELIVERIES = "seq_no bigint, row_id string, reason string"
 _SKIPPED = "row_id string, file_id bigint, file_name string, position bigint, seq_no bigint"
-_SUPERSEDED = "row_id string, landed_in bigint"
+_AMENDED = f"row_id string, landed_in bigint, {CRASH_ID} string, crash_date string, superseded_in bigint"
+_REPLACED = "replaced_name string, superseded_in bigint"
 _ACCOUNT = "received_day date, landed bigint, rejected bigint, late bigint, oldest_crash timestamp_ntz"
 
-_BLOOM_FILTER_ON_CRASH_ID = {
-    f"parquet.bloom.filter.enabled#{CRASH_ID}": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Landed:
@@ -63,28 +60,11 @@ class Landed:
     rejected: int = 0
 
 
-class LandingTable:
-    """What both landing tables share: layout, reading and the record of deliveries."""
+class LandingTable(StoredRows):
+    """What both landing tables share: the record of deliveries."""
 
-    schema: T.StructType
     feed_schema: T.StructType
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.folder = VersionedFolder(spark, location)
-
-    def rows(self, version: Version | None = None, after: int = 0) -> DataFrame:
-        """The rows of a version, by default the latest; or only those landed after an earlier version."""
-        version = version or self.folder.latest()
-        stored = version.read(self.schema, "rows", after=after)
-        if "adopted" in version.notes:
-            adopted = self.spark.read.schema(self.schema).parquet(version.notes["adopted"])
-            stored = stored.union(adopted.withColumn("landed_in", F.expr("1L")))
-        return stored.where(f"landed_in > {after}") if after else stored
-
-    def find(self, *crash_ids: str) -> DataFrame:
-        """The rows of a few crashes. The filter reaches the scan, which skips the data of other ids."""
-        return self.rows().where(F.col(CRASH_ID).isin(*crash_ids))
+    formats: tuple[str, ...]
 
     def files(self) -> DataFrame:
         """Every export file seen so far. A `status` other than 'ok' is the reason for rejecting it."""
@@ -95,72 +75,31 @@ class LandingTable:
         with_reason = T.StructType([*self.feed_schema, T.StructField("reason", T.StringType())])
         return self.folder.latest().read(with_reason, "quarantine")
 
-    def unseen_files(self, files: DataFrame, version: Version | None = None) -> DataFrame:
+    def unseen_files(self, exports: DataFrame, version: Version | None = None) -> DataFrame:
+        """The exports in this table's formats that are new, or that have changed since they were seen."""
         seen = (version or self.folder.latest()).read(_FILES, "files")
-        return files.join(seen, list(FILE_KEY), "left_anti")
-
-    def seed(self, rows: DataFrame) -> int:
-        """Start the table with a copy of rows that were landed elsewhere."""
-        with self._first_draft() as draft:
-            return self._store(draft, rows.drop("landed_in"))
-
-    def adopt(self, location: str) -> None:
-        """Start the table on existing Parquet files, which must then stay as they are until `compact` copies them."""
-        with self._first_draft() as draft:
-            draft.notes["adopted"] = Folder(self.spark, location).location
-
-    def compact(self) -> int:
-        """Rewrite the rows of many small deliveries as one well-clustered set of files."""
-        with self.folder.draft() as draft:
-            rows = self.rows(draft)
-            draft.clear("rows", "superseded")
-            draft.notes.pop("adopted", None)
-            return self._store(draft, rows)
+        return of_formats(exports, self.formats).join(seen, [*FILE_KEY, "file_size"], "left_anti")
 
-    @contextmanager
-    def _first_draft(self) -> Iterator[Draft]:
-        with self.folder.draft() as draft:
-            if draft.number > 1:
-                raise ValueError(f"{self.folder.root.location} already holds a landing table")
-            yield draft
+    def _record_files(self, draft: Draft, files: DataFrame) -> tuple[int, int, bool]:
+        """Put judged files on record. Return how many there are, how many are rejected, and if they are a bulk load."""
+        tally = Observation()
+        totals = F.expr(f"count_if(status != '{OK}') AS rejected"), F.expr("coalesce(sum(data_rows), 0) AS rows")
+        seen = draft.append("files", files.observe(tally, *totals))
+        return seen, tally.get["rejected"], tally.get["rows"] > rows_per_task(self.spark)
 
-    def _store(self, draft: Draft, rows: DataFrame) -> int:
-        """Append rows clustered and sorted by crash id, with a Bloom filter on it.
+    def _record_rows(self, draft: Draft, feed: DataFrame, record: str = "deliveries") -> tuple[DataFrame, int]:
+        """Put the feed rows on record that are not yet, and return them and their number.
 
-        Unlike a bucket, which one task has to read, a rebalanced partition is split when one id fills it.
+        Those of a feed that starts above all earlier ones need not be looked up.
         """
-        present = {"landed_in": draft.number} | {name: name for name in rows.columns}
-        columns = (
-            f"cast({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.schema
-        )
-        clustered = rows.selectExpr(*columns).hint("rebalance", CRASH_ID).sortWithinPartitions(CRASH_ID)
-        return draft.append("rows", clustered, **_BLOOM_FILTER_ON_CRASH_ID)
-
-    def _record_files(self, draft: Draft, judged: DataFrame, data_rows: str) -> tuple[int, int]:
-        """Put files with a `status` on record; return how many there are, and how many of them are rejected."""
+        highest_seen = draft.notes.get(f"highest_of_{record}")
+        if highest_seen is not None and not feed.where(F.col("seq_no") <= highest_seen).isEmpty():
+            feed = not_stored(feed, draft.read(_DELIVERIES, record), ["seq_no"])
         tally = Observation()
-        files = judged.selectExpr(*FILE_KEY, "status", f"bigint({data_rows}) AS data_rows")
-        seen = draft.append("files", files.observe(tally, F.expr(f"count_if(status != '{OK}') AS rejected")))
-        return seen, tally.get["rejected"]
-
-    def _record_large_files(self, draft: Draft, parts: DataFrame, part_size: Column) -> tuple[int, int, DataFrame]:
-        """Like `_record_files`, for the unseen files behind judged parts; also return the accepted files' parts."""
-        verdicts = parts.groupBy(*FILE_KEY).agg(
-            F.expr(f"coalesce(max(nullif(status, '{OK}')), '{OK}') AS status"), F.sum(part_size).alias("data_rows")
-        )
-        seen, rejected = self._record_files(draft, self.unseen_files(verdicts, draft), "data_rows")
-        accepted = draft.added(_FILES, "files").where(F.col("status") == OK)
-        return seen, rejected, join_lookup(parts, accepted, FILE_KEY, "left_semi")
-
-    def _unseen_rows(self, draft: Draft, feed: DataFrame, record: str = "deliveries") -> DataFrame:
-        """The feed rows that are not on record. Those of a feed that starts above all earlier ones cannot be."""
-        lowest, highest = feed.selectExpr("min(seq_no)", "max(seq_no)").first()
-        if lowest is None:
-            return feed
-        highest_seen = draft.notes.get(f"highest_of_{record}", lowest - 1)
-        draft.notes[f"highest_of_{record}"] = max(highest, highest_seen)
-        return feed if lowest > highest_seen else not_stored(feed, draft.read(_DELIVERIES, record), ["seq_no"])
+        logged = feed.select(*(name for name in ("seq_no", ROW_ID, "reason") if name in feed.columns))
+        if seen := draft.append(record, logged.observe(tally, F.greatest(F.max("seq_no"), F.lit(highest_seen)))):
+            (draft.notes[f"highest_of_{record}"],) = tally.get.values()
+        return feed, seen
 
     def _quarantine(self, draft: Draft, feed: DataFrame) -> int:
         """Keep the rows that have a `reason`, gathered so that not every scan task leaves a tiny file."""
@@ -176,46 +115,38 @@ class CrashLanding(LandingTable):
 
     schema = T.StructType([*schemas.CRASHES, *_ORIGIN])
     feed_schema = schemas.CRASH_FEED
-
-    def rows(self, version: Version | None = None, after: int = 0) -> DataFrame:
-        version = version or self.folder.latest()
-        stored = super().rows(version, after)
-        if not version.folders("superseded"):
-            return stored
-        current = stored.join(version.read(_SUPERSEDED, "superseded"), [ROW_ID, "landed_in"], "left_anti")
-        return current.to(self.schema)
+    formats = crash_json.FORMATS
 
     def skipped(self) -> DataFrame:
         """The `row_id` and origin of each entry that was skipped because the id had been landed before."""
         return self.folder.latest().read(_SKIPPED, "skipped")
 
-    def land_files(self, files: DataFrame) -> Landed:
-        """Land the JSON exports not seen before. The first record of an id wins, by file and then by place."""
-        with self.folder.draft() as draft, _cached(parse_crash_files(self.unseen_files(files, draft))) as parsed:
-            (seen, rejected), (inserted, skipped) = in_parallel(
-                self.spark,
-                lambda: self._record_files(draft, parsed, "size(entries)"),
-                lambda: self._insert_absent(draft, file_entries(parsed), [*FILE_KEY, "position"]),
-            )
-        return self._report(Landed(seen, inserted, skipped, rejected))
+    def amended(self, version: Version, after: int) -> DataFrame:
+        """The ids and date of the rows that amendments have replaced after an earlier version."""
+        return version.read(_AMENDED, "superseded", after=after).where(F.col("superseded_in") > after)
 
-    def land_large_files(self, location: str) -> Landed:
-        """Like `land_files`, for stored exports that are too large for one task and hold one row on each line."""
-        with self.folder.draft() as draft, _cached(read_json_lines(self.spark, location)) as lines:
-            seen, rejected, accepted = self._record_large_files(draft, lines, F.lit(1))
-            inserted, skipped = self._insert_absent(draft, accepted, [*FILE_KEY, "position"])
+    def land_files(self, exports: DataFrame) -> Landed:
+        """Land the JSON exports not seen before. The first record of an id wins, by file and then by place."""
+        with self.folder.draft() as draft:
+            with _cached(crash_json.parse_crash_files(self.unseen_files(exports, draft))) as parts:
+                files, entries = crash_json.judge_crash_files(parts)
+                (seen, rejected, is_bulk), skipped = in_parallel(
+                    self.spark,
+                    lambda: self._record_files(draft, files),
+                    lambda: self._skip_repeats(draft, name_positions(entries, [ROW_ID]), [*FILE_ORDER, "position"]),
+                )
+                inserted = self._store(draft, _not_skipped(draft, entries, [*FILE_KEY, "position"]), settle=is_bulk)
         return self._report(Landed(seen, inserted, skipped, rejected))
 
     def land_feed(self, feed: DataFrame) -> Landed:
         """Insert the delivered entries whose id is new. The lowest `seq_no` wins; stored rows never change."""
         with self.folder.draft() as draft:
-            feed = self._unseen_rows(draft, feed).withColumn("reason", entry_fault())
-            seen, rejected, (inserted, skipped) = in_parallel(
-                self.spark,
-                lambda: draft.append("deliveries", feed.select("seq_no")),
-                lambda: self._quarantine(draft, feed),
-                lambda: self._insert_absent(draft, feed.where("reason IS NULL"), ["seq_no"]),
+            feed, seen = self._record_rows(draft, name_positions(feed, [ROW_ID]).withColumn("reason", entry_fault()))
+            ids = draft.added(_DELIVERIES, "deliveries").where("reason IS NULL")
+            rejected, skipped = in_parallel(
+                self.spark, lambda: self._quarantine(draft, feed), lambda: self._skip_repeats(draft, ids, ["seq_no"])
             )
+            inserted = self._store(draft, _not_skipped(draft, feed.where("reason IS NULL"), ["seq_no"]))
         return self._report(Landed(seen, inserted, skipped, rejected))
 
     def merge_amendments(self, feed: DataFrame) -> Landed:
@@ -224,40 +155,34 @@ class CrashLanding(LandingTable):
         Only the winners are written, with a list of the rows they supersede; `compact` folds that list in.
         """
         with self.folder.draft() as draft:
-            feed = self._unseen_rows(draft, feed, "amendments").withColumn("reason", amendment_fault())
+            feed, seen = self._record_rows(draft, feed.withColumn("reason", amendment_fault()), "amendments")
             with _cached(self._newer_than_stored(draft, feed.where("reason IS NULL"))) as winners:
-                replaced = winners.where("stored IS NOT NULL").select(ROW_ID, "stored.landed_in")
-                seen, rejected, written, superseded = in_parallel(
+                replaced = winners.where("stored IS NOT NULL").selectExpr(ROW_ID, "stored.*", _superseded_in(draft))
+                rejected, written, _ = in_parallel(
                     self.spark,
-                    lambda: draft.append("amendments", feed.select("seq_no")),
                     lambda: self._quarantine(draft, feed),
                     lambda: self._store(draft, name_positions(winners)),
                     lambda: draft.append("superseded", replaced),
                 )
-            if superseded:
-                draft.notes["amended_in"] = draft.number
         return self._report(Landed(seen, written, seen - rejected - written, rejected))
 
-    def _insert_absent(self, draft: Draft, entries: DataFrame, origin: list[str]) -> tuple[int, int]:
-        """Store the first entry of each new id and log the others. `origin` names and orders the entries.
+    def _without_superseded(self, rows: DataFrame, version: Version, after: int) -> DataFrame:
+        return rows.join(self.amended(version, after), [ROW_ID, "landed_in"], "left_anti")
 
-        The choice is made on the ids alone. The wide entries meet only the log, which is usually short.
-        """
-        ids = name_positions(entries, [ROW_ID]).select(ROW_ID, *origin)
-        firsts = first_per_key(ids, [ROW_ID], origin)
+    def _skip_repeats(self, draft: Draft, entries: DataFrame, order: list[str]) -> int:
+        """Log all entries but the first of each new id. The wide entries later meet only that log, which is short."""
+        ids = entries.select(ROW_ID, *order)
+        firsts = first_per_key(ids, [ROW_ID], order)
         if draft.number > 1:
             firsts = not_stored(firsts, self.rows(draft), [ROW_ID])
-        skipped = draft.append("skipped", ids.join(firsts, origin, "left_anti"))
-        new = entries.join(draft.added(_SKIPPED, "skipped"), origin, "left_anti")
-        return self._store(draft, name_positions(new)), skipped
+        return draft.append("skipped", ids.join(firsts, order, "left_anti"))
 
     def _newer_than_stored(self, draft: Draft, entries: DataFrame) -> DataFrame:
         """The latest entry of each id, unless the stored row is as recent. `stored` describes that row."""
         versions = name_positions(entries, [ROW_ID, "updated_at"])
         versions = versions.select(ROW_ID, revision().alias("revision"), "seq_no", "entry")
-        stored = self.rows(draft).select(
-            ROW_ID, F.struct(revision().alias("revision"), "seq_no", "landed_in").alias("stored")
-        )
+        described = F.struct(revision().alias("revision"), "seq_no", "landed_in", CRASH_ID, "crash_date")
+        stored = self.rows(draft).select(ROW_ID, described.alias("stored"))
         amended = stored.join(versions.select(ROW_ID).distinct(), ROW_ID, "left_semi")
         latest = last_per_key(versions, [ROW_ID], ["revision", "seq_no"])
         return latest.join(amended, ROW_ID, "left").where("(revision, seq_no) > (stored.revision, stored.seq_no)")
@@ -266,37 +191,36 @@ class CrashLanding(LandingTable):
 class PeopleLanding(LandingTable):
     """Raw people with parsed dates. They have no key, so nothing is de-duplicated."""
 
-    schema = T.StructType([*schemas.PEOPLE, _EXTRA_COLUMNS, *_ORIGIN])
+    schema = T.StructType([*schemas.PEOPLE, *_OF_PEOPLE_FILES, *_ORIGIN])
     feed_schema = schemas.PEOPLE_FEED
+    formats = people_csv.FORMATS
 
-    def land_files(self, files: DataFrame) -> Landed:
-        """Append the CSV exports not seen before. A file with one bad row lands nothing."""
-        with self.folder.draft() as draft, _cached(parse_people_files(self.unseen_files(files, draft))) as parsed:
-            accepted = with_parsed_date(named_records(parsed.where(F.col("status") == OK)))
-            (seen, rejected), appended = in_parallel(
-                self.spark,
-                lambda: self._record_files(draft, parsed, "size(records)"),
-                lambda: self._store(draft, accepted),
-            )
-        return self._report(Landed(seen, appended, rejected=rejected))
+    def land_files(self, exports: DataFrame, replace: bool = False) -> Landed:
+        """Append the CSV exports not seen before. A file with one bad row lands nothing.
 
-    def land_large_files(self, location: str) -> Landed:
-        """Like `land_files`, for stored exports that are too large for one task."""
-        small_exports = split_large_exports(self.spark, location)
-        with self.folder.draft() as draft, _cached(parse_people_files(small_exports)) as pieces:
-            seen, rejected, accepted = self._record_large_files(draft, pieces, F.size("records"))
-            appended = self._store(draft, with_parsed_date(named_records(accepted)))
+        With `replace`, the last accepted file of a name that has rows takes the place of all earlier ones.
+        """
+        with self.folder.draft() as draft:
+            with _cached(people_csv.parse_people_files(self.unseen_files(exports, draft))) as pieces:
+                earlier = draft.read(_FILES, "files")
+                seen, rejected, is_bulk = self._record_files(draft, people_csv.judge_people_files(pieces))
+                accepted = draft.added(f"{_FILES}, pieces bigint", "files").where(f"status = '{OK}' AND data_rows > 0")
+                if replace:
+                    accepted = last_per_key(accepted, ["file_name"], ["file_id"])
+                    known = accepted.join(earlier, "file_name", "left_semi")
+                    draft.append("superseded", known.selectExpr("file_name AS replaced_name", _superseded_in(draft)))
+                records = people_csv.named_records(people_csv.pieces_of(pieces, accepted))
+                appended = self._store(draft, with_parsed_date(records), settle=is_bulk)
         return self._report(Landed(seen, appended, rejected=rejected))
 
     def land_feed(self, feed: DataFrame) -> Landed:
         """Append the delivered rows not seen before. A bad date sends only its own row to quarantine."""
         with self.folder.draft() as draft:
-            feed = self._unseen_rows(draft, feed).withColumn("reason", person_fault())
+            feed, seen = self._record_rows(draft, feed)
             parsed = with_parsed_date(feed)
-            seen, rejected, appended, _ = in_parallel(
+            rejected, appended, _ = in_parallel(
                 self.spark,
-                lambda: draft.append("deliveries", feed.select("seq_no")),
-                lambda: self._quarantine(draft, feed),
+                lambda: self._quarantine(draft, feed.withColumn("reason", person_fault())),
                 lambda: self._store(draft, parsed.where("crash_date IS NOT NULL")),
                 lambda: draft.replace("account", _add_to_account(draft.read(_ACCOUNT, "account"), parsed)),
             )
@@ -306,26 +230,17 @@ class PeopleLanding(LandingTable):
         """For each day of delivery: feed rows landed, rejected and landed late, and the oldest crash landed."""
         return self.folder.latest().read(_ACCOUNT, "account")
 
+    def _without_superseded(self, rows: DataFrame, version: Version, after: int) -> DataFrame:
+        replaced = version.read(_REPLACED, "superseded", after=after)
+        return rows.join(replaced, F.expr("file_name = replaced_name AND landed_in < superseded_in"), "left_anti")
 
-def summarise_ids(requests: DataFrame, crashes: DataFrame, people: DataFrame) -> DataFrame:
-    """What both landing tables hold for each distinct, non-blank crash id in `requests`, found or not.
 
-    The tables are clustered by id, so the scan tasks shrink them to about one row per id before any shuffle.
-    If the requests are few enough to broadcast, the other ids are dropped before that.
-    """
-    ids = requests.select(CRASH_ID).where(f"{CRASH_ID} != ''").distinct()
-    if will_be_broadcast(ids):
-        crashes, people = (rows.join(ids, CRASH_ID, "left_semi") for rows in (crashes, people))
-    per_crash = crashes.groupBy(CRASH_ID).agg(
-        F.count("*").alias("crash_rows"), F.min(ROW_ID).alias("first_row_id")
-    )
-    per_person = people.groupBy(CRASH_ID).agg(
-        F.count("*").alias("people_rows"),
-        F.min("crash_date").alias("first_person_date"),
-        F.max("crash_date").alias("last_person_date"),
-    )
-    found = ids.join(per_crash, CRASH_ID, "left").join(per_person, CRASH_ID, "left")
-    return found.fillna(0, ["crash_rows", "people_rows"])
+def _not_skipped(draft: Draft, entries: DataFrame, origin: list[str]) -> DataFrame:
+    return name_positions(entries.join(draft.added(_SKIPPED, "skipped"), origin, "left_anti"))
+
+
+def _superseded_in(draft: Draft) -> str:
+    return f"{draft.number}L AS superseded_in"
 
 
 def _add_to_account(account: DataFrame, parsed_feed: DataFrame) -> DataFrame:

@@ -1,19 +1,26 @@
 """The load's jobs, run on the tables of a data folder. Each writes to a temporary warehouse and reads it back."""
 
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crashline.operators.ranges import consecutive_ranges
+from crashline.operators.skew import join_lookup
+from crashline.operators.summaries import count_by
 from crashline.plans import cleaning, run
 from crashline.plans.cleaning import DEFAULT_CUTOFF
 from crashline.plans.history import write_version_history
 from crashline.plans.incidents import INJURY_SUMMARY, IncidentsTable
-from crashline.plans.landing import summarise_ids
+from crashline.plans.landing import LandingTable
+from crashline.plans.layout import summarise_ids
 from crashline.plans.monthly import MonthlyIncidents
 from crashline.plans.run import RunSettings, RunStopped, Warehouse
-from crashline.schemas import PERSON_FIELDS
+from crashline.schemas import CRASH_FIELDS, CRASH_ID, PERSON_FIELDS
 from crashline.session import in_parallel
 from crashline.sinks.database import Database
 from crashline.sinks.scratch import scratch_folder
@@ -34,6 +41,18 @@ def ingest_people_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.rows().select("file_id", *PERSON_FIELDS)
 
 
+def land_large_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land exports too large for one task, whole or not at all, and give each file's status and landed rows."""
+    warehouse, exports = Warehouse.temporary(spark), read_table(spark, data_dir, "export_blocks")
+
+    def account(table: LandingTable) -> DataFrame:
+        table.land_files(exports)
+        return table.files().join(count_by(table.rows(), ["file_id"], "landed_rows"), "file_id", "left")
+
+    crashes, people = in_parallel(spark, partial(account, warehouse.crashes), partial(account, warehouse.people))
+    return crashes.union(people).drop("file_size").fillna(0, ["landed_rows"])
+
+
 def land_new_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the crash feed into the landed crashes, skipping every row_id that is already there."""
     crashes = Warehouse.temporary(spark).crashes
@@ -58,6 +77,35 @@ def upsert_amended_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return crashes.rows().drop("file_id", "landed_in")
 
 
+def compact_landing(spark: SparkSession, data_dir: str, deliveries: int = 4) -> DataFrame:
+    """Land both feeds in parts, compact before the last, refresh, and give each crash with its people and incidents."""
+    warehouse = Warehouse.temporary(spark)
+    crashes, people, incidents = warehouse.crashes, warehouse.people, warehouse.incidents
+
+    def deliver(table: LandingTable, land: Callable[[DataFrame], object], feed: DataFrame) -> None:
+        *earlier, last = consecutive_ranges(feed, "seq_no", deliveries)
+        for part in earlier:
+            land(feed.where(part))
+        table.compact()
+        land(feed.where(last))
+
+    _seed(warehouse, *read_landed(spark, data_dir))
+    incidents.refresh(crashes, people)
+    in_parallel(
+        spark,
+        lambda: deliver(crashes, crashes.merge_amendments, read_table(spark, data_dir, "crash_feed")),
+        lambda: deliver(people, people.land_feed, read_table(spark, data_dir, "people_feed")),
+    )
+    incidents.refresh(crashes, people)
+
+    published = incidents.read().groupBy(CRASH_ID).agg(
+        F.count("*").alias("incident_rows"), F.min("prim_contributory_cause").alias("published_cause")
+    )
+    counts = count_by(people.rows(), [CRASH_ID], "people_rows").join(published, CRASH_ID, "full")
+    found = join_lookup(crashes.rows(), counts, [CRASH_ID], "left").fillna(0, ["people_rows", "incident_rows"])
+    return found.select(*CRASH_FIELDS, "seq_no", *counts.columns[1:])
+
+
 def crash_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of each crash record's cause, severity and weather."""
     crashes, feed = read_crashes(spark, data_dir), read_table(spark, data_dir, "crash_feed")
@@ -67,10 +115,9 @@ def crash_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_by_crash_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both landed tables by crash id, and look up every id that the people feed mentions."""
     warehouse = Warehouse.temporary(spark)
-    crashes, people = read_landed(spark, data_dir)
-    in_parallel(spark, lambda: warehouse.crashes.seed(crashes), lambda: warehouse.people.seed(people))
+    _seed(warehouse, *read_landed(spark, data_dir))
     requests = read_table(spark, data_dir, "people_feed")
-    return summarise_ids(requests, warehouse.crashes.rows(), warehouse.people.rows())
+    return summarise_ids(requests, warehouse.crashes.by_crash_id(), warehouse.people.by_crash_id())
 
 
 def clean_crashes(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -140,6 +187,20 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.incidents.read()
 
 
+def reload_fresh_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run everything twice while large exports come again under their old names, replacing their people."""
+    warehouse, exports = Warehouse.temporary(spark), read_table(spark, data_dir, "export_blocks")
+    inbox = f"{scratch_folder(spark, 'inbox')}/exports.parquet"
+    for arrived in consecutive_ranges(exports.select("file_id").distinct(), "file_id", 2):
+        exports.where(arrived).write.mode("append").parquet(inbox)
+        run.run_all(spark, RunSettings(inbox, inbox, warehouse.location, warehouse.incidents.name))
+    return warehouse.incidents.read()
+
+
+def _seed(warehouse: Warehouse, crashes: DataFrame, people: DataFrame) -> None:
+    in_parallel(crashes.sparkSession, lambda: warehouse.crashes.seed(crashes), lambda: warehouse.people.seed(people))
+
+
 def _published_incidents(spark: SparkSession, data_dir: str, cutoff: date) -> IncidentsTable:
     incidents = Warehouse.temporary(spark).incidents
     incidents.rebuild(*read_landed(spark, data_dir), cutoff)
@@ -152,4 +213,5 @@ def _run_settings(data_dir: str, warehouse: Warehouse) -> RunSettings:
         people_exports=table_path(data_dir, "people_files"),
         warehouse=warehouse.location,
         table=warehouse.incidents.name,
+        replace_people=False,
     )

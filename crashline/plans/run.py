@@ -5,21 +5,21 @@ import tomllib
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashline.operators.ranges import consecutive_ranges
+from crashline.operators.summaries import with_position
 from crashline.plans.cleaning import DEFAULT_CUTOFF
-from crashline.plans.incidents import DEFAULT_TABLE, TABLE_NAME, IncidentsTable, Published
+from crashline.plans.incidents import DEFAULT_TABLE, TABLE_NAME, IncidentsTable, Published, landed_incidents
 from crashline.plans.landing import CrashLanding, PeopleLanding
 from crashline.reports.folder import ReportFolder
 from crashline.schemas import INCIDENTS
 from crashline.session import in_parallel
 from crashline.sinks.catalog import temporary_database_name
 from crashline.sinks.database import Database
-from crashline.sinks.scratch import scratch_folder
-from crashline.sources.exports import read_exports
+from crashline.sinks.scratch import materialize_counted, scratch_folder
+from crashline.sources.exports import FILE_ORDER, read_exports
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +28,9 @@ log = logging.getLogger(__name__)
 class RunSettings:
     """Inputs, outputs and cutoff of a run.
 
-    Each of its `instalments` of files is committed on its own. With `to_database`, the incidents are also
-    copied to the relational database of the session's settings.
+    Files land in the `file_order` "name" or "time", and each of the `instalments` of them is committed on its own.
+    With `replace_people`, a fresh export takes the place of the people that came under its name; else it adds to
+    them. With `to_database`, the incidents are also copied to the relational database of the session's settings.
     """
 
     crash_exports: str
@@ -37,6 +38,8 @@ class RunSettings:
     warehouse: str
     table: str = DEFAULT_TABLE
     cutoff: date = DEFAULT_CUTOFF
+    file_order: str = "name"
+    replace_people: bool = True
     instalments: int = 1
     to_database: bool = False
 
@@ -73,17 +76,18 @@ def load_incidents(spark: SparkSession, settings: RunSettings, stop_after: int |
     landed that many instalments and more remain. Nothing is published from a landing that is incomplete.
     """
     warehouse = Warehouse(spark, settings.warehouse, settings.table)
-    pending = {
-        table: table.unseen_files(read_exports(spark, exports))
+    crashes, people = (
+        _in_instalments(table.unseen_files(read_exports(spark, exports, settings.file_order)), settings.instalments)
         for table, exports in ((warehouse.crashes, settings.crash_exports), (warehouse.people, settings.people_exports))
-    }
-    file_ids = pending[warehouse.crashes].unionByName(pending[warehouse.people]).select("file_id")
-    instalments = consecutive_ranges(file_ids, "file_id", settings.instalments)
-    for instalment in islice(instalments, stop_after):
-        in_parallel(spark, *(partial(table.land_files, files.where(instalment)) for table, files in pending.items()))
-    if stop_after is not None and stop_after < len(instalments):
-        raise RunStopped(f"landed {stop_after} of {len(instalments)} instalments")
-    return warehouse.incidents.refresh(warehouse.crashes, warehouse.people, settings.cutoff, full=True)
+    )
+    land_people = partial(warehouse.people.land_files, replace=settings.replace_people)
+    instalments = max(len(crashes), len(people))
+    for number in range(instalments):
+        if number == stop_after:
+            raise RunStopped(f"landed {stop_after} of {instalments} instalments")
+        due = [(warehouse.crashes.land_files, crashes[number:]), (land_people, people[number:])]
+        in_parallel(spark, *(partial(land, remaining[0]) for land, remaining in due if remaining))
+    return warehouse.incidents.replace(landed_incidents(warehouse.crashes, warehouse.people, settings.cutoff))
 
 
 def run_all(spark: SparkSession, settings: RunSettings, stop_after: int | None = None) -> Published:
@@ -101,9 +105,22 @@ def run_all(spark: SparkSession, settings: RunSettings, stop_after: int | None =
 def publish_to_database(incidents: DataFrame, database: Database, table: str = TABLE_NAME) -> Published:
     """Replace the incidents table of a relational database, which is created if it is absent."""
     database.create()
-    written = database.replace_table(table, incidents)
-    return Published(table, written, succeeded=written > 0).logged()
+    written, rounded = database.replace_table(table, incidents)
+    return Published(table, written, succeeded=written > 0, values_rounded=rounded).logged()
 
 
 def read_from_database(database: Database, table: str = TABLE_NAME) -> DataFrame:
     return database.read_table(table, INCIDENTS, split=("crash_hour", 0, 24))
+
+
+def _in_instalments(exports: DataFrame, instalments: int) -> list[DataFrame]:
+    """The exports in their order of landing, as up to so many groups with about as many files each."""
+    if instalments == 1:
+        return [exports]
+    numbered = with_position(exports.select(*FILE_ORDER).distinct(), FILE_ORDER, "turn")
+    turns, files = materialize_counted(numbered, "turns")
+    instalment = F.expr(f"(turn - 1L) * {min(instalments, files)} DIV {files}")
+    return [
+        exports.join(turns.where(instalment == number), list(FILE_ORDER), "left_semi")
+        for number in range(min(instalments, files))
+    ]

@@ -1,53 +1,94 @@
-"""Dry runs: what landing would accept, reject and skip, without writing anything."""
+"""Dry runs: what landing would accept, reject and skip, and what fresh exports change, without landing anything."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashline.functions.literals import text_array
 from crashline.operators.keyed import first_per_key
 from crashline.operators.skew import join_lookup
 from crashline.operators.summaries import count_by
-from crashline.schemas import CRASH_FIELDS, ROW_ID
-from crashline.sinks.scratch import materialize
-from crashline.sources.crash_json import parse_crash_files
-from crashline.sources.exports import FILE_KEY, OK
-from crashline.sources.feeds import entry_fault, name_positions
-from crashline.sources.people_csv import EXPECTED_HEADER, parse_people_files
+from crashline.schemas import CRASH_FIELDS, CRASH_ID, PERSON_FIELDS, ROW_ID
+from crashline.session import in_parallel
+from crashline.sinks.scratch import LARGE_VALUES, materialize
+from crashline.sources.crash_json import read_crash_files
+from crashline.sources.exports import FILE_KEY, FILE_ORDER, OK
+from crashline.sources.feeds import entry_fault, name_positions, with_parsed_date
+from crashline.sources.people_csv import EXPECTED_HEADER, judge_people_files, named_records, parse_people_files
 
 
-def crash_file_audit(files: DataFrame) -> DataFrame:
+def crash_file_audit(exports: DataFrame) -> DataFrame:
     """For each JSON export: its status, its rows, how many are too short or long, and how many would land."""
-    width = len(CRASH_FIELDS)
-    summaries = parse_crash_files(files).selectExpr(
-        *FILE_KEY,
-        "status",
-        "bigint(size(entries)) AS entries",
-        f"bigint(size(filter(entries, entry -> size(entry) < {width}))) AS short_entries",
-        f"bigint(size(filter(entries, entry -> size(entry) > {width}))) AS long_entries",
-        "array_distinct(transform(entries, entry -> entry[0])) AS row_ids",
+    files, entries = read_crash_files(exports)
+    odd = entries.groupBy(*FILE_KEY).agg(
+        F.count_if(F.size("entry") < len(CRASH_FIELDS)).alias("short_entries"),
+        F.count_if(F.size("entry") > len(CRASH_FIELDS)).alias("long_entries"),
     )
-    summaries = materialize(summaries, "audit")
-    ids = summaries.select(*FILE_KEY, F.explode("row_ids").alias(ROW_ID))
-    new = count_by(first_per_key(ids, [ROW_ID], FILE_KEY), FILE_KEY, "new_entries")
-    return summaries.drop("row_ids").join(new, list(FILE_KEY), "left").fillna(0, ["new_entries"])
+    ids = name_positions(entries, [ROW_ID]).select(ROW_ID, *FILE_ORDER)
+    new = count_by(first_per_key(ids, [ROW_ID], FILE_ORDER), FILE_KEY, "new_entries")
+    counted = files.selectExpr(*FILE_KEY, "status", "data_rows AS entries").join(odd, list(FILE_KEY), "left")
+    return counted.join(new, list(FILE_KEY), "left").fillna(0, ["short_entries", "long_entries", "new_entries"])
 
 
-def people_file_audit(files: DataFrame) -> DataFrame:
-    """For each CSV export: whether it would land, its faults, how its header differs, and which file it repeats."""
-    summaries = parse_people_files(files.withColumn("digest", F.sha2("body", 256))).selectExpr(
+def people_file_audit(archive: DataFrame) -> DataFrame:
+    """For each CSV `body`: whether it would land, its faults, how its header differs, and which file it repeats."""
+    summaries = judge_people_files(parse_people_files(archive)).selectExpr(
         *FILE_KEY,
         f"status = '{OK}' AS accepted",
-        "bigint(size(records)) AS data_rows",
+        "data_rows",
         "long_rows",
         "bad_dates",
         f"array_join(array_sort(array_except({EXPECTED_HEADER}, header)), ',') AS missing_columns",
         f"array_join(array_sort(array_except(header, {EXPECTED_HEADER})), ',') AS extra_columns",
-        "digest",
     )
-    summaries = materialize(summaries, "audit")
-    originals = summaries.groupBy("digest").agg(F.min("file_id").alias("original"))
-    compared = join_lookup(summaries, originals, ["digest"])
-    return compared.selectExpr("* EXCEPT (digest, original)", "nullif(original, file_id) AS repeat_of")
+    digests = materialize(archive.select(*FILE_KEY, F.sha2("body", 256).alias("digest")), "audit")
+    originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
+    repeats = join_lookup(digests, originals, ["digest"]).withColumn("repeat_of", F.nullif("original", "file_id"))
+    return summaries.join(repeats.drop("digest", "original"), list(FILE_KEY))
+
+
+def export_changes(exports: DataFrame) -> DataFrame:
+    """The records that each export has 'added', 'changed' or 'withdrawn' since the last one of its name and format.
+
+    Rejected files and those without rows are passed over. A record is the first row of a `row_id` in a crash file,
+    and all the rows of a crash id in a people file. Equal rows are paired off one to one, by a digest of their
+    fields, and `rows_removed` and `rows_added` count what is left on each side.
+    """
+    (crash_files, entries), people = in_parallel(
+        exports.sparkSession,
+        lambda: read_crash_files(exports),
+        lambda: materialize(parse_people_files(exports), "people-pieces", **LARGE_VALUES),
+    )
+
+    def digested(rows: DataFrame, record_id: str, fields: tuple[str, ...], *more: str) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in fields))), 256))
+        return rows.select(*FILE_KEY, F.col(record_id).alias("record_id"), digest.alias("digest"), *more)
+
+    crash_rows = digested(name_positions(entries), ROW_ID, CRASH_FIELDS, "position")
+    crash_rows = first_per_key(crash_rows, [*FILE_KEY, "record_id"], ["position"]).drop("position")
+    rows = crash_rows.union(digested(with_parsed_date(named_records(people)), CRASH_ID, PERSON_FIELDS))
+
+    files = crash_files.union(judge_people_files(people).select(*crash_files.columns))
+    previous = F.lag("file_id").over(Window.partitionBy("file_name", "format").orderBy("file_id"))
+    pairs = files.where(f"status = '{OK}' AND data_rows > 0").withColumn("previous_file_id", previous)
+    sides = pairs.where("previous_file_id IS NOT NULL").selectExpr(
+        "file_name",
+        "struct(file_id, previous_file_id, file_name) AS pair",
+        "stack(2, previous_file_id, false, file_id, true) AS (file_id, is_later)",
+    )
+    paired = join_lookup(rows, materialize(sides, "export-pairs"), FILE_KEY).groupBy("pair", "record_id", "digest")
+    records = (
+        paired.agg(F.expr("count_if(NOT is_later) AS earlier"), F.expr("count_if(is_later) AS later"))
+        .groupBy("pair", "record_id")
+        .agg(
+            F.expr("sum(earlier) AS rows_before"),
+            F.expr("sum(later) AS rows_after"),
+            F.expr("sum(greatest(earlier - later, 0)) AS rows_removed"),
+            F.expr("sum(greatest(later - earlier, 0)) AS rows_added"),
+        )
+    )
+    kind = "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'withdrawn' ELSE 'changed' END"
+    changed = records.where("rows_removed + rows_added > 0")
+    return changed.selectExpr("pair.*", "record_id", f"{kind} AS change_type", "* EXCEPT (pair, record_id)")
 
 
 def skipped_duplicates(crashes: DataFrame, feed: DataFrame) -> DataFrame:

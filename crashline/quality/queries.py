@@ -44,6 +44,11 @@ def audit_people_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.people_file_audit(read_table(spark, data_dir, "people_files")).drop("file_name")
 
 
+def compare_export_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crashes and people that each fresh export adds, changes or withdraws against the last one of its name."""
+    return deliveries.export_changes(read_table(spark, data_dir, "export_blocks")).drop("file_name")
+
+
 def skipped_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed entries that landing skips as duplicates, and the amendments lost that way."""
     return deliveries.skipped_duplicates(read_crashes(spark, data_dir), read_table(spark, data_dir, "crash_feed"))

@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 
 from crashline.reports import standard
 from crashline.session import in_parallel
+from crashline.sinks.scratch import materialize
 from crashline.sinks.versioned import Draft, VersionedFolder
 
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is computed and stored. With `by_sex` it is stored as one output for each sex."""
+    """How a report is computed and stored.
+
+    With `from_causes` it reads the cause counts instead of the incidents. With `by_sex` it is stored as one output
+    for each sex.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     schema: str
+    from_causes: bool = False
     by_sex: bool = False
 
 
@@ -40,14 +46,17 @@ REPORTS = {
         standard.crash_causes,
         "prim_contributory_cause string, driver_action string, physical_condition string, num_cases bigint, "
         "sort_pos int",
+        from_causes=True,
     ),
     "cause_frequency": Report(
         standard.cause_frequency,
         "prim_contributory_cause string, num_combinations bigint, num_cases bigint, sort_pos int",
+        from_causes=True,
     ),
     "action_condition_matrix": Report(
         standard.action_condition_matrix,
         "driver_action string, physical_condition string, num_cases bigint, row_pos int, column_pos int",
+        from_causes=True,
     ),
     "cell_phone": Report(
         standard.cell_phone, "cell_phone_use string, num_cases bigint, sort_pos int, has_person boolean"
@@ -56,13 +65,13 @@ REPORTS = {
 }
 
 # For each counting report: its numeric key, its text keys and its count.
-_STACKED = {
+COUNTING_REPORTS = {
     "time_of_day": ("crash_hour", [], "num_crashes"),
     "age_sex_injury": ("age", ["sex", "injury_classification"], "cases"),
     "safety_measures": ("NULL", ["safety_equipment", "airbag_deployed", "injury_classification"], "cases"),
     "environment": ("NULL", ["weather_condition", "lighting_condition"], "num_crashes"),
     "crash_causes": ("NULL", [standard.CAUSE, standard.ACTION, standard.CONDITION], "num_cases"),
-    "cell_phone": ("NULL", ["if(has_person, cell_phone_use, NULL)"], "num_cases"),
+    "cell_phone": ("NULL", ["cell_phone_use"], "num_cases"),
 }
 
 
@@ -73,9 +82,19 @@ class ReportFolder:
     def write(self, incidents: DataFrame, names: Iterable[str] = REPORTS) -> dict[str, int]:
         """Replace the named reports, by default all, and return their row counts."""
         names = list(names)
+        of_causes = [name for name in names if REPORTS[name].from_causes]
+
+        def write_each(chosen: list[str], source: DataFrame) -> dict[str, int]:
+            counts = in_parallel(draft.spark, *(partial(_write, draft, name, source) for name in chosen))
+            return dict(zip(chosen, counts, strict=True))
+
+        def write_causes() -> dict[str, int]:
+            return write_each(of_causes, materialize(standard.cause_counts(incidents), "causes")) if of_causes else {}
+
         with self.folder.draft() as draft:
-            counts = in_parallel(draft.spark, *(partial(_write, draft, name, incidents) for name in names))
-        return dict(zip(names, counts, strict=True))
+            others = partial(write_each, [name for name in names if name not in of_causes], incidents)
+            first, second = in_parallel(draft.spark, write_causes, others)
+        return first | second
 
     def read(self, name: str, sexes: Iterable[str] = standard.SEXES) -> DataFrame:
         """A stored report. `sexes` picks among the outputs of one that is stored by sex."""
@@ -83,22 +102,26 @@ class ReportFolder:
 
     def stacked(self) -> DataFrame:
         """The six counting reports as one long table, for dashboards that take a single source."""
-        return reduce(DataFrame.unionByName, map(self._long_form, _STACKED))
+        reports = {name: self.read(name) for name in COUNTING_REPORTS}
+        unlabelled = F.expr("if(has_person, cell_phone_use, NULL)")
+        reports["cell_phone"] = reports["cell_phone"].withColumn("cell_phone_use", unlabelled)
+        parts = (long_form(rows, f"'report_{name}' AS report", name) for name, rows in reports.items())
+        return reduce(DataFrame.union, parts)
+
 
-    def _long_form(self, name: str) -> DataFrame:
-        number, texts, count = _STACKED[name]
-        keys = (f"string({key}) AS key_{place}" for place, key in enumerate([*texts, *["NULL"] * 3][:3], start=1))
-        return self.read(name).selectExpr(
-            f"'report_{name}' AS report", f"double({number}) AS number_key", *keys, f"{count} AS cases"
-        )
+def long_form(rows: DataFrame, label: str, name: str) -> DataFrame:
+    """The rows of a counting report as a `label` in SQL, a numeric key, three text keys and `cases`."""
+    number, texts, count = COUNTING_REPORTS[name]
+    keys = (f"string({key}) AS key_{place}" for place, key in enumerate([*texts, *["NULL"] * 3][:3], start=1))
+    return rows.selectExpr(label, f"double({number}) AS number_key", *keys, f"{count} AS cases")
 
 
 def _outputs(name: str, sexes: Iterable[str] = standard.SEXES) -> list[str]:
     return [f"{name}_{sex}" for sex in sexes] if REPORTS[name].by_sex else [name]
 
 
-def _write(draft: Draft, name: str, incidents: DataFrame) -> int:
-    rows = REPORTS[name].compute(incidents)
+def _write(draft: Draft, name: str, source: DataFrame) -> int:
+    rows = REPORTS[name].compute(source)
     if not REPORTS[name].by_sex:
         return draft.replace(name, rows)
     draft.clear(*_outputs(name))

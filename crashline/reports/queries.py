@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashline.plans import queries as load
 from crashline.plans.cleaning import read_incidents
-from crashline.reports import standard
+from crashline.plans.run import Warehouse
+from crashline.reports import saved_sql, standard
 from crashline.reports.folder import ReportFolder
 from crashline.sinks.scratch import scratch_folder
+from crashline.sources.tables import read_landed
 
 
 def report_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +35,17 @@ def report_environment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_crash_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases by primary cause, action and physical condition."""
-    return standard.crash_causes(load.build_incidents(spark, data_dir))
+    return standard.crash_causes(standard.cause_counts(load.build_incidents(spark, data_dir)))
 
 
 def report_cause_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary causes by their number of action and condition pairs, beside their case counts."""
-    return standard.cause_frequency(load.build_incidents(spark, data_dir))
+    return standard.cause_frequency(standard.cause_counts(load.build_incidents(spark, data_dir)))
 
 
 def report_action_condition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of action by physical condition, one row per cell."""
-    return standard.action_condition_matrix(load.build_incidents(spark, data_dir))
+    return standard.action_condition_matrix(standard.cause_counts(load.build_incidents(spark, data_dir)))
 
 
 def report_cell_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +61,10 @@ def report_geo_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_axis_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct ages of each sex in ascending order."""
     return standard.age_axes(read_incidents(spark, data_dir))
+
+
+def sql_report_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the saved SQL reports, unchanged, on the published incidents; store every result and stack the counts."""
+    incidents = Warehouse.temporary(spark).incidents
+    incidents.rebuild(*read_landed(spark, data_dir))
+    return saved_sql.stacked(incidents.run_script(saved_sql.SAVED_REPORTS, scratch_folder(spark, "results")))

@@ -1,4 +1,4 @@
-"""The nine standard reports, each a function of the incidents table.
+"""The nine standard reports, each a function of the incidents table or of its `cause_counts`.
 
 They count incident rows, not crashes: a crash with three people counts three times, and one with none once.
 Text compares exactly, and `sort_pos` is the order in which a chart shows the rows.
@@ -59,26 +59,25 @@ def environment(incidents: DataFrame) -> DataFrame:
 
 
 def cause_counts(incidents: DataFrame) -> DataFrame:
+    """Cases by cause, action and physical condition, from which three of the reports are made."""
     return count_by(incidents, [CAUSE, ACTION, CONDITION], "num_cases")
 
 
-def crash_causes(incidents: DataFrame) -> DataFrame:
-    """Cases by cause, action and physical condition. Crashes without people have nulls in the last two."""
-    return with_position(cause_counts(incidents), [CAUSE, ACTION, CONDITION], "sort_pos")
+def crash_causes(causes: DataFrame) -> DataFrame:
+    """The `cause_counts` in their order. Crashes without people have a null action and physical condition."""
+    return with_position(causes, [CAUSE, ACTION, CONDITION], "sort_pos")
 
 
-def cause_frequency(incidents: DataFrame) -> DataFrame:
-    """Causes ranked by how many pairs of action and condition they occur with, beside their case counts."""
-    totals = cause_counts(incidents).groupBy(CAUSE).agg(
-        F.count("*").alias("num_combinations"), F.sum("num_cases").alias("num_cases")
-    )
+def cause_frequency(causes: DataFrame) -> DataFrame:
+    """From `cause_counts`, causes ranked by their number of action and condition pairs, beside their case counts."""
+    totals = causes.groupBy(CAUSE).agg(F.count("*").alias("num_combinations"), F.sum("num_cases").alias("num_cases"))
     return with_frequency_rank(totals, "num_combinations", "sort_pos")
 
 
-def action_condition_matrix(incidents: DataFrame) -> DataFrame:
-    """The heat map of action by physical condition, as one row per cell and with 0 in empty cells."""
-    pairs = incidents.dropna(subset=[ACTION, CONDITION])
-    counts = reusable(count_by(pairs, [ACTION, CONDITION], "num_cases"), "matrix")
+def action_condition_matrix(causes: DataFrame) -> DataFrame:
+    """From `cause_counts`, the heat map of action by physical condition: one row per cell, with 0 in empty ones."""
+    pairs = causes.dropna(subset=[ACTION, CONDITION]).groupBy(ACTION, CONDITION)
+    counts = reusable(pairs.agg(F.sum("num_cases").alias("num_cases")), "matrix")
     lines = with_position(counts.select(ACTION).distinct(), [ACTION], "row_pos")
     columns = with_position(counts.select(CONDITION).distinct(), [CONDITION], "column_pos")
     width = columns.agg(F.max("column_pos")).scalar()

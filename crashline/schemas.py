@@ -48,6 +48,12 @@ PEOPLE = schema_of(PERSON_FIELDS, crash_date=_CLOCK_TIME)
 EXPORT_FILES = schema_of(
     ("file_id", "file_name", "received_at", "body"), file_id=_LONG, received_at=_CLOCK_TIME
 )
+EXPORT_BLOCKS = schema_of(
+    ("block_id", "file_id", "file_name", "format", "received_at", "text"),
+    block_id=_LONG,
+    file_id=_LONG,
+    received_at=_CLOCK_TIME,
+)
 CRASH_FEED = schema_of(
     ("seq_no", "received_at", "entry"),
     seq_no=_LONG,

@@ -5,13 +5,14 @@ sessions; on a cluster, name a PostgreSQL server in the session's settings.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,11 @@ _DUPLICATE_DATABASE = "42P04"
 _LOAD_ATTEMPTS = 3
 
 
+class Loaded(NamedTuple):
+    rows: int
+    values_rounded: int
+
+
 @dataclass(frozen=True)
 class Database:
     """A connection. `admin_url` leads to another database on the server, from which `name` is created."""
@@ -67,13 +73,18 @@ class Database:
                 if error.java_exception.getSQLState() != _DUPLICATE_DATABASE:
                     raise
 
-    def replace_table(self, table: str, rows: DataFrame) -> int:
-        """Load `rows` beside the table, then swap the two in one transaction; return the number of rows.
+    def replace_table(self, table: str, rows: DataFrame) -> Loaded:
+        """Load `rows` beside the table, then swap the two in one transaction.
 
-        A task that is lost just after its commit inserts its rows again when retried. So the load is counted
-        before the swap, and repeated if it is off.
+        A number with too many decimals is rounded and counted; one that is too large fails the load. A task that is
+        lost just after its commit inserts its rows again when retried. So the load is counted before the swap, and
+        repeated if it is off.
         """
-        sendable, expected = materialize_counted(rows.selectExpr(*map(_sendable, rows.dtypes)), "database")
+        tally = Observation()
+        numbers = [name for name, kind in rows.dtypes if kind == "double"]
+        rounded = (F.expr(f"count_if({name} != try_cast({name} AS {_DECIMAL}))") for name in numbers)
+        watched = rows.observe(tally, sum(rounded, F.expr("count(NULL)")).alias("rounded"))
+        sendable, expected = materialize_counted(watched.selectExpr(*map(_sendable, rows.dtypes)), "database")
         text_types, batches = self._plan_text(sendable)
         types = {name: text_types[name] if kind == "string" else _COLUMN_TYPES[kind] for name, kind in rows.dtypes}
         as_text = [name for name in types if types[name] == "TIMESTAMP" and self._moves_inserted_times()]
@@ -83,7 +94,7 @@ class Database:
                 loaded = self._count(staging)
                 if loaded == expected:
                     self._execute(*self._drop_if_present(table), *self._take_over(staging, table, types, as_text))
-                    return loaded
+                    return Loaded(loaded, tally.get["rounded"])
                 log.warning("loaded %d rows into %s instead of %d", loaded, staging, expected)
         raise RuntimeError(f"could not load exactly {expected} rows for {table}")
 
@@ -96,6 +107,24 @@ class Database:
         answer = self.spark.read.format("jdbc").options(**options).load()
         return answer.toDF(*(name.lower() for name in answer.columns))
 
+    def count_by(self, table: str, texts: Sequence[str], name: str) -> DataFrame:
+        """The rows of a table for each combination of some text columns, as the database counts them.
+
+        Derby ignores trailing spaces when it compares text, so the lengths are grouped by too. It cannot group by
+        texts that outgrow its VARCHAR at all, so the rows that have one are fetched and counted here.
+        """
+        keys, fits = list(texts), "1 = 1"
+        if self._is_derby:
+            keys = [f"CAST({text} AS VARCHAR({_DERBY_LONGEST_VARCHAR}))" for text in texts]
+            fits = " AND ".join(f"COALESCE(LENGTH({text}), 0) <= {_DERBY_LONGEST_VARCHAR}" for text in texts)
+        grouped = self.query(
+            f"""SELECT {", ".join(f"{key} AS {text}" for key, text in zip(keys, texts, strict=True))},
+                CAST(COUNT(*) AS BIGINT) AS {name} FROM {checked_name(table)} WHERE {fits}
+                GROUP BY {", ".join([*keys, *(f"LENGTH({text})" for text in texts)])}"""
+        )
+        too_long = self.query(f"SELECT {', '.join(texts)} FROM {table} WHERE NOT ({fits})")
+        return grouped.union(too_long.groupBy(*texts).count())
+
     def read_table(self, table: str, schema: StructType, split: tuple[str, int, int] | None = None) -> DataFrame:
         """A table that `replace_table` wrote, with its original types."""
         kinds = {column.name: column.dataType.simpleString() for column in schema}

@@ -45,6 +45,9 @@ class Folder:
             self._storage.deleteOnExit(child)
         return self.path(name)
 
+    def exists(self, name: str) -> bool:
+        return self._storage.exists(self._child(name))
+
     def names(self, pattern: str) -> list[str]:
         return [found.getPath().getName() for found in self._storage.globStatus(self._child(pattern)) or []]
 

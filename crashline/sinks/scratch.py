@@ -10,6 +10,9 @@ from crashline.sinks.files import Folder, new_token, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Parquet options for rows of up to megabytes: small row groups, since a reader takes thousands of rows from one.
+LARGE_VALUES = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without one."""
@@ -27,18 +30,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_folder(spark)).make(f"crashline-{purpose}-{new_token()}", until_exit=True)
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, purpose: str, **options: str) -> tuple[DataFrame, int]:
     """Compute `rows` once; return them as a scratch table, and their number.
 
     Unlike a checkpoint, a Parquet table gives later steps its true size and lets them skip columns.
     """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    count = write_parquet(rows, path)
+    count = write_parquet(rows, path, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), count
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    return materialize_counted(rows, purpose)[0]
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    return materialize_counted(rows, purpose, **options)[0]
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:

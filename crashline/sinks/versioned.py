@@ -6,14 +6,16 @@ A job writes only into new subfolders and then creates one small manifest that l
     <root>/_versions/00000002.json         {"datasets": {"rows": [...]}, "notes": {...}}
 
 A job that stops earlier leaves the previous version in force. Nothing is overwritten or deleted, so a
-reader keeps the version that it opened. There is one writer at a time; of two, the slower one fails.
+reader keeps the version that it opened. A folder takes one writer at a time. A writer that finds its
+version taken fails, but that is a safeguard and no lock: not every store can create a file exclusively.
 """
 
 import copy
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,7 +45,7 @@ class Version:
         if not paths:
             # The condition lets Spark see that there is nothing to read or join.
             return self.spark.createDataFrame([], schema).where("false")
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 class Draft(Version):
@@ -70,10 +72,13 @@ class Draft(Version):
         """What this draft has written to a dataset."""
         return self.read(schema, name, after=self.number - 1)
 
-    def append_split(self, rows: DataFrame, column: str) -> int:
-        """Add each row, in one pass, to the dataset that its value in `column` names."""
+    def append_split(self, rows: DataFrame, column: str, write: Callable[[DataFrame, str], int] | None = None) -> int:
+        """Add each row, in one pass, to the dataset that its value in `column` names.
+
+        A `write` of the caller's own must partition by that column first.
+        """
         folder = self._new_folder("split")
-        count = write_parquet(rows, self.root.path(folder), partition_by=column)
+        count = (write or partial(write_parquet, partition_by=column))(rows, self.root.path(folder))
         for part in self.root.names(f"{folder}/{column}=*"):
             name = part.removeprefix(f"{column}=")
             self.datasets[name] = [*self.folders(name), f"{folder}/{part}"]
@@ -84,7 +89,8 @@ class Draft(Version):
         for name in [name for name, folders in self.datasets.items() if len(folders) > MOST_FOLDERS]:
             by_size = sorted(self.datasets[name], key=self.root.size, reverse=True)
             self.datasets[name], small = by_size[: MOST_FOLDERS // 2], by_size[MOST_FOLDERS // 2 :]
-            self.append(name, self.spark.read.parquet(*map(self.root.path, small), mergeSchema=True))
+            rows = self.spark.read.parquet(*map(self.root.path, small), mergeSchema=True, recursiveFileLookup=True)
+            self.append(name, rows)
 
     def _new_folder(self, name: str) -> str:
         return f"{_prefix(self.number)}-{name}-{new_token()}"
@@ -94,13 +100,18 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.root = Folder(spark, location)
+        self._newest = 0
 
     def latest(self) -> Version:
-        name = self.root.last_name("_versions/*.json")
-        if name is None:
-            return Version(self.spark, self.root, 0, {}, {})
-        manifest = json.loads(self.root.read_text(f"_versions/{name}"))
-        return Version(self.spark, self.root, int(name.removesuffix(".json")), **manifest)
+        """The manifests are listed once. After that, only those that may have followed are looked for."""
+        number = self._newest
+        if not (number and self.root.exists(_manifest(number))):
+            number = int((self.root.last_name("_versions/*.json") or "0").removesuffix(".json"))
+        while self.root.exists(_manifest(number + 1)):
+            number += 1
+        self._newest = number
+        manifest = json.loads(self.root.read_text(_manifest(number))) if number else {"datasets": {}, "notes": {}}
+        return Version(self.spark, self.root, number, **manifest)
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
@@ -112,8 +123,12 @@ class VersionedFolder:
         datasets = {name: folders for name, folders in draft.datasets.items() if folders}
         if (datasets, draft.notes) != (base.datasets, base.notes):
             manifest = json.dumps({"datasets": datasets, "notes": draft.notes}, indent=1, sort_keys=True)
-            self.root.create_text(f"_versions/{draft.number:08d}.json", manifest)
+            self.root.create_text(_manifest(draft.number), manifest)
 
 
 def _prefix(number: int) -> str:
     return f"v{number:08d}"
+
+
+def _manifest(number: int) -> str:
+    return f"_versions/{number:08d}.json"

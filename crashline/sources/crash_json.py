@@ -1,107 +1,149 @@
-"""Crash exports: one JSON object per file, whose top-level key `data` lists positional rows.
+"""Crash exports: a JSON object whose top-level key `data` lists positional rows, or JSON Lines of such rows.
 
-`from_json` parses each file against the declared envelope. It has two gaps, which patterns over the same
-text close: it ignores whatever follows the first value, and it rewrites numbers and nested values
-(38.40 becomes 38.4), whereas landing keeps them as they were written.
+Each piece of a file is judged by Python's strict JSON parser. Spark's own would ignore text after the first value
+and rewrite numbers and nested values (38.40 becomes 38.4), whereas landing keeps them as they were written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import re
+from collections.abc import Iterator
 
-from crashline.sources.exports import FILE_KEY, OK, file_key
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-ENVELOPE = "data array<array<string>>"
-INVALID_JSON, NO_DATA_LIST, BAD_ROW = "invalid_json", "no_data", "bad_row"
-
-# A file with brackets nested deeper than this is rejected as invalid.
-MAX_NESTING = 64
-
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
-# The patterns only find where values begin and end; whether the text is valid is for `from_json` to say.
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_DATA_KEY = '"' + "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "data") + '"'
-
-
-def _bracketed(depth: int) -> str:
-    """A pattern for a list or object. Java's patterns cannot recurse, so the nesting is written out."""
-    inner = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
+from crashline.functions.batches import in_batches
+from crashline.sinks.scratch import LARGE_VALUES, materialize
+from crashline.sources.exports import FILE_COLUMNS, FILE_KEY, FILE_ORDER, OK, of_formats
+from crashline.sources.pieces import cut_into_pieces
 
+FORMATS = ("json", "jsonl")
+INVALID_JSON, NO_DATA_LIST, BAD_ROW = "invalid_json", "no_data", "bad_row"
 
-_VALUE = rf'(?>{_STRING}|[^\s,:"\[\]{{}}]++|{_bracketed(MAX_NESTING)})'
-_SINGLE_VALUE = rf"\A{_SPACE}{_VALUE}{_SPACE}\z"
-_ELEMENT = rf"[\[,]{_SPACE}({_VALUE})"
+# A piece has up to three parts: more of the list that the piece before left open, its last `data`, and other keys.
+_MORE, _DATA, _OTHER_KEYS = range(3)
+_PARTS = "array<struct<kind: int, status: string, entries: array<array<string>>>>"
 
+_TO_BRACKET = re.compile(r'(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"?+)*+([\[\]{}]|\\?\Z)', re.DOTALL)
+_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
-def _object_with(data: str) -> str:
-    """A pattern for a text that is one object and nothing more, in which the value of any `data` key matches."""
-    member = rf"(?>{_DATA_KEY}{_SPACE}:{_SPACE}{data}|(?!{_DATA_KEY}){_STRING}{_SPACE}:{_SPACE}{_VALUE})"
-    return rf"\A{_SPACE}\{{(?:{_SPACE}{member}{_SPACE},?+)*+{_SPACE}\}}{_SPACE}\z"
 
+def read_crash_files(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `judge_crash_files` gives, from parts that are stored for as long as the application runs."""
+    return judge_crash_files(materialize(parse_crash_files(exports), "crash-parts", **LARGE_VALUES))
 
-# Rows of strings, digits, null and {} come out of `from_json` as written. Most files hold nothing else.
-_BETWEEN_STRINGS = r"[0123456789nul, \t\r\n]*+"
-_PLAIN_ROW = rf"\[{_BETWEEN_STRINGS}(?:(?>{_STRING}|\{{\}}){_BETWEEN_STRINGS})*+\]"
-_PLAIN_FILE = _object_with(rf"\[(?:{_SPACE}{_PLAIN_ROW}{_SPACE},?+)*+{_SPACE}\]")
-_ANY_FILE = _object_with(f"({_VALUE})")
 
-# SQL for a parsed `entry` in which everything but strings and nulls is taken from its source, `row_text`.
-_AS_WRITTEN = f"""if(
-    row_text RLIKE r'^{_PLAIN_ROW}',
-    entry,
-    zip_with(entry, regexp_extract_all(row_text, r'{_ELEMENT}'),
-             (parsed, text) -> if(parsed IS NULL OR startswith(text, '"'), parsed, text)))"""
+def parse_crash_files(exports: DataFrame) -> DataFrame:
+    """The exports in parts of bounded size, each with its rows. Cache or store them before `judge_crash_files`."""
+    body = F.col("body").cast("binary")
+    parts = in_batches(_parts, _PARTS, F.col("format"), F.col("piece") > 0, body)
+    pieces = cut_into_pieces(of_formats(exports, FORMATS)).select(*FILE_COLUMNS, "piece", F.inline(parts))
+    return pieces.withColumn("part", F.struct("piece", "kind")).withColumn("size", F.size("entries"))
 
 
-def parse_crash_files(files: DataFrame) -> DataFrame:
-    """One row per file with its `status` and `entries`, the rows of an accepted file and otherwise none.
+def judge_crash_files(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each file with its `status` and `data_rows`; and the rows of the accepted ones, as `position` and `entry`.
 
-    The status is the first that applies: 'invalid_json', 'no_data' if there is no data list, 'bad_row' if
-    that holds anything but non-empty lists, and else 'ok'.
-    """
-    parsed = files.selectExpr(
-        *FILE_KEY,
-        "body",
-        f"from_json(body, '{ENVELOPE}', {_STRICT}).data AS entries",
-        f"if(body RLIKE r'{_PLAIN_FILE}', NULL, regexp_extract(body, r'{_ANY_FILE}')) AS data_text",
-    )
-    has_list = "coalesce(startswith(data_text, '['), entries IS NOT NULL)"
-    is_valid = f"""body RLIKE r'{_SINGLE_VALUE}'
-        AND from_json('[' || body || ']', 'array<string>', {_STRICT}) IS NOT NULL"""
-    status = f"""CASE
-        WHEN {has_list} AND forall(entries, entry -> array_size(entry) > 0) THEN '{OK}'
-        WHEN ({is_valid}) IS NOT TRUE THEN '{INVALID_JSON}'
-        WHEN NOT {has_list} THEN '{NO_DATA_LIST}'
-        ELSE '{BAD_ROW}' END"""
-    row_texts = f"regexp_extract_all(data_text, r'{_ELEMENT}')"
-    as_written = f"zip_with(entries, {row_texts}, (entry, row_text) -> {_AS_WRITTEN})"
-    entries = f"CASE WHEN status != '{OK}' THEN array() WHEN data_text IS NULL THEN entries ELSE {as_written} END"
-    return parsed.selectExpr("*", f"{status} AS status").selectExpr(*FILE_KEY, "status", f"{entries} AS entries")
-
-
-def file_entries(parsed: DataFrame) -> DataFrame:
-    """The rows of the accepted files, as (file_id, file_name, position, entry)."""
-    entries = parsed.selectExpr(*FILE_KEY, "posexplode_outer(entries) AS (place, entry)").where("place >= 0")
-    return entries.selectExpr(*FILE_KEY, "bigint(place) AS position", "entry")
-
-
-def read_json_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Exports of any size with one positional row on each line, which Spark can split among tasks.
-
-    Each line comes as (file_id, file_name, position, entry, status). Positions ascend within a file, with gaps.
+    The status is the first that applies: 'invalid_json', 'no_data' if there is no data list, 'bad_row' if that, or
+    a line of JSON Lines, is anything but a non-empty list, and else 'ok'. Of several `data` keys the last counts.
     """
-    lines = spark.read.text(location).selectExpr(
-        *file_key(location), "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
+    in_file = f"PARTITION BY {', '.join(FILE_KEY)}"
+    began = f"max(if(kind = {_MORE}, NULL, part)) OVER ({in_file} ORDER BY part)"
+    status = f"""CASE WHEN any(status = '{INVALID_JSON}') OVER ({in_file}) THEN '{INVALID_JSON}'
+        WHEN any(is_data AND status = '{BAD_ROW}') OVER ({in_file}) THEN '{BAD_ROW}'
+        WHEN any(is_data AND status = '{OK}') OVER ({in_file}) THEN '{OK}' ELSE '{NO_DATA_LIST}' END"""
+    placed = parts.drop("entries").selectExpr(
+        "*", f"{began} = max(if(kind = {_DATA}, part, NULL)) OVER ({in_file}) AS is_data"
     )
-    entries = lines.where("trim(value) != ''").selectExpr(
-        *FILE_KEY,
-        "start + row_number() OVER (PARTITION BY file_id, file_name, start ORDER BY turn) - 1 AS position",
-        f"if(value RLIKE r'{_SINGLE_VALUE}', from_json(value, 'array<string>', {_STRICT}), NULL) AS entry",
-        "trim(value) AS row_text",
+    judged = placed.selectExpr(
+        *FILE_COLUMNS,
+        "part",
+        "is_data",
+        f"{status} AS status",
+        f"sum(if(is_data, size, 0)) OVER ({in_file} ORDER BY part) AS rows_so_far",
+        f"part = max(part) OVER ({in_file}) AS is_last",
     )
-    return entries.selectExpr(
-        "* EXCEPT (entry, row_text)",
-        f"{_AS_WRITTEN} AS entry",
-        f"if(array_size(entry) > 0, '{OK}', '{BAD_ROW}') AS status",
+    judged = materialize(judged, "verdicts")
+    data_rows = f"if(status = '{OK}', rows_so_far, 0) AS data_rows"
+    accepted = judged.where(f"is_data AND status = '{OK}'").select(*FILE_KEY, "part", "rows_so_far")
+    entries = parts.join(accepted, [*FILE_KEY, "part"]).selectExpr("*", "posexplode(entries) AS (place, entry)")
+    return (
+        judged.where("is_last").selectExpr(*FILE_COLUMNS, "status", data_rows),
+        entries.selectExpr(*FILE_ORDER, "rows_so_far - size + place AS position", "entry"),
     )
+
+
+def _parts(file_format: str, continues: bool, body: bytes) -> list[tuple]:
+    text = body.decode(errors="replace")
+    if file_format == "jsonl":
+        kind, nested = _MORE if continues else _DATA, []
+        try:
+            rows = [_parse(line, nested, row_depth=1) for line in text.split("\n") if line.strip(" \t\r")]
+        except ValueError:
+            return [(kind, BAD_ROW, [])]
+        return [(kind, *_judged(rows, nested, text))]
+    try:
+        return list(_envelope_parts(text, continues))
+    except ValueError:
+        return [(_OTHER_KEYS, INVALID_JSON, [])]
+
+
+def _envelope_parts(text: str, continues: bool) -> Iterator[tuple]:
+    nested = []
+    members = _parse(text, nested, row_depth=3)
+    members = members if isinstance(members, tuple) and members else [("", [])]
+    if continues:
+        (_, rows), *members = members
+        yield _MORE, *_judged(rows[1:], nested, text)
+    if "data" in dict(members):
+        yield _DATA, *_judged(dict(members)["data"], nested, text)
+    if members and members[-1][0] != "data":
+        yield _OTHER_KEYS, OK, []
+
+
+def _judged(rows, nested: list[str], text: str) -> tuple[str, list]:
+    """The status of parsed rows, and their values as text."""
+    if not isinstance(rows, list):
+        return NO_DATA_LIST, []
+    if not all(isinstance(row, list) and row for row in rows):
+        return BAD_ROW, []
+
+    def as_written(value) -> str:
+        return nested[int(value[0])] if isinstance(value, list) else json.dumps(value)
+
+    rows = [[value if value is None or type(value) is str else as_written(value) for value in row] for row in rows]
+    if _SURROGATE.search(text):
+        # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+        rows = [[value and value.encode(errors="replace").decode() for value in row] for row in rows]
+    return OK, rows
+
+
+def _parse(text: str, nested: list[str], row_depth: int):
+    """One JSON value, in which each list or object within a row is put into `nested` and replaced by [its place].
+
+    Deeper values are checked one level at a time from the inside, so there is no limit to the nesting.
+    """
+    levels, depth, copied_to, value_start = [[]], 0, 0, 0
+    for found in _TO_BRACKET.finditer(text):
+        place = found.start(1)
+        if found[1] in ("[", "{"):
+            depth += 1
+            if depth > row_depth:
+                levels[-1].append(text[copied_to:place])
+                levels.append([])
+                copied_to, value_start = place, place if depth == row_depth + 1 else value_start
+        elif found[1] in ("]", "}"):
+            if depth > row_depth:
+                _strictly("".join([*levels.pop(), text[copied_to : place + 1]]))
+                levels[-1].append(f"[{len(nested)}]")
+                copied_to = place + 1
+                if depth == row_depth + 1:
+                    nested.append(text[value_start:copied_to])
+            depth -= 1
+    if len(levels) > 1:
+        raise ValueError("a nested value is not closed")
+    return _strictly("".join([*levels[0], text[copied_to:]]))
+
+
+def _strictly(text: str):
+    """Numbers stay text, objects become tuples of their members, and `int` refuses NaN and Infinity."""
+    return json.loads(text, parse_int=str, parse_float=str, parse_constant=int, object_pairs_hook=tuple)

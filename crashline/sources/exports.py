@@ -1,51 +1,83 @@
-"""Export files as rows of (file_id, file_name, received_at, body), in batch or as a stream.
+"""Export files as rows, in batch or as a stream.
 
-A location whose name ends in `.parquet` is an archive that already has those columns. Any other location
-is a file, folder or glob of the exports themselves, in UTF-8. Their `file_id`, the order of delivery, is
-the number that ends the name, as in `crashes_0042.json`, or else the modification time in microseconds.
-A file that comes again with the same id and name counts as the same delivery.
+A location whose name ends in `.parquet` is an archive, in which `file_id` is the order of delivery. It holds each
+file as one `body`, or cut anywhere into blocks of `text` with a `format` and an ascending `block_id`.
+
+Any other location is a file, folder or glob of the exports themselves, in UTF-8. These are only listed, and read
+when they land. Their `file_id` is the modification time in microseconds, so a file that comes again under its name
+with another time or size is a new delivery. They land in the `order` of their whole "name", in which runs of digits
+compare as numbers, or of that "time".
 """
 
 import re
+from collections.abc import Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
-
-from crashline import schemas
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Together these tell one delivery from another, and give their order.
 FILE_KEY = ("file_id", "file_name")
+FILE_ORDER = ("sort_key", *FILE_KEY)
+FILE_COLUMNS = (*FILE_ORDER, "file_size", "format")
 OK = "ok"
 
-_NUMBER_IN_NAME = r"try_cast(regexp_extract(_metadata.file_name, r'(\d+)(\.[A-Za-z]\w*)+$') AS bigint)"
+_ARCHIVE = "file_id bigint, file_name string, body string, format string, block_id bigint, text string"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SORT_KEYS = {
+    "name": rf"regexp_replace(regexp_replace(file_name, r'\d+', '{'0' * 20}$0'), r'0*(\d{{20,}})', '$1')",
+    "time": "''",
+}
 
 
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
-    return _load(spark.read, str(location))
+def read_exports(spark: SparkSession, location: str, order: str = "name") -> DataFrame:
+    if _is_archive(location):
+        return spark.read.schema(_ARCHIVE).parquet(str(location))
+    stored = spark.read.load(str(location), format="binaryFile")
+    listing = _listed(stored).toArrow()
+    # Spark lists files of no bytes, but its scans skip them.
+    scanned = {urlsplit(path).path for path in listing["path"].to_pylist()}
+    unscanned = [path for path in stored.inputFiles() if urlsplit(path).path not in scanned]
+    empty = pa.Table.from_pylist([{"path": path, "file_id": 0, "file_size": 0} for path in unscanned], listing.schema)
+    return _named(spark.createDataFrame(pa.concat_tables([listing, empty]).combine_chunks()), location, order)
 
 
-def watch_exports(spark: SparkSession, location: str) -> DataFrame:
-    return _load(spark.readStream, str(location))
+def watch_exports(spark: SparkSession, location: str, order: str = "name") -> DataFrame:
+    """A stream sees each path only once. A file that is corrected in place is found by `read_exports`."""
+    if _is_archive(location):
+        return spark.readStream.schema(_ARCHIVE).parquet(str(location))
+    stored = spark.readStream.schema(_BINARY_FILE).load(str(location), format="binaryFile")
+    return _named(_listed(stored), location, order)
 
 
-def file_key(location: str) -> list[str]:
-    """SQL for the key of the files read from `location`. Folders that a glob matches are part of the name."""
-    globbed = re.search(r"[*?\[{].*", location)
-    depth = 1 + (globbed[0].count("/") if globbed else 0)
-    return [
-        f"coalesce({_NUMBER_IN_NAME}, unix_micros(_metadata.file_modification_time)) AS file_id",
-        f"substring_index(_metadata.file_path, '/', -{depth}) AS file_name",
-    ]
+def of_formats(exports: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """The exports in one of the formats, with all FILE_COLUMNS.
+
+    A file that does not state its format has the one that ends its name, or else the first.
+    """
+    defaults = {"sort_key": F.lit(""), "file_size": F.expr("-1L"), "format": F.expr("string(NULL)")}
+    exports = exports.withColumns({name: value for name, value in defaults.items() if name not in exports.columns})
+    ending = F.lower(F.substring_index("file_name", ".", -1))
+    known = F.coalesce("format", F.when(ending.isin(*formats), ending), F.lit(formats[0]))
+    return exports.withColumn("format", known).where(F.col("format").isin(*formats))
+
 
+def _is_archive(location: str) -> bool:
+    return str(location).rstrip("/").endswith(".parquet")
 
-def _load(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
-    if location.rstrip("/").endswith(".parquet"):
-        return reader.schema(schemas.EXPORT_FILES).parquet(location)
-    stored = reader.schema(_BINARY_FILE).load(location, format="binaryFile")
-    without_byte_order_mark = "if(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+
+def _listed(stored: DataFrame) -> DataFrame:
     return stored.selectExpr(
-        *file_key(location),
-        "cast(modificationTime AS timestamp_ntz) AS received_at",
-        f"cast({without_byte_order_mark} AS string) AS body",
+        "_metadata.file_path AS path", "unix_micros(modificationTime) AS file_id", "length AS file_size"
     )
+
+
+def _named(listing: DataFrame, location: str, order: str) -> DataFrame:
+    """Folders that a glob matches are part of a file's name."""
+    if order not in _SORT_KEYS:
+        raise ValueError(f"files are ordered by {' or '.join(_SORT_KEYS)}, not by {order}")
+    globbed = re.search(r"[*?\[{].*", str(location))
+    depth = 1 + (globbed[0].count("/") if globbed else 0)
+    name = f"url_decode(replace(substring_index(path, '/', -{depth}), '+', '%2B'))"
+    named = listing.withColumn("file_name", F.expr(name))
+    return named.withColumn("sort_key", F.expr(_SORT_KEYS[order]))

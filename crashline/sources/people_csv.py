@@ -2,27 +2,23 @@
 
 Spark's CSV reader binds all files to one header by position and cannot tell an empty field from a missing
 one, so the text is cut into records and fields with patterns instead. Quoted fields may hold commas,
-doubled quotes and line breaks; lines end in LF or CRLF; empty lines are skipped. A file is judged in the
-task that reads it, which needs no shuffle.
+doubled quotes and line breaks; lines end in LF or CRLF; empty lines are skipped.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashline.functions.literals import text_array
 from crashline.functions.parsing import form_date_sql
-from crashline.operators.ordered import OrderedGroups
-from crashline.operators.skew import join_lookup
 from crashline.schemas import PERSON_FIELDS
-from crashline.sinks.scratch import materialize
-from crashline.sources.exports import FILE_KEY, OK, file_key
+from crashline.sources.exports import FILE_COLUMNS, FILE_KEY, OK, of_formats
+from crashline.sources.pieces import cut_into_pieces
 
+FORMATS = ("csv",)
 LONG_ROW, BAD_DATE = "long_row", "bad_date"
 
 EXPECTED_HEADER = text_array(name.upper() for name in PERSON_FIELDS)
 
-_LINES_PER_RUN = 1024
-
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"\r?\n|\z"
@@ -30,26 +26,40 @@ _LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
 _RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
 
 
-def parse_people_files(files: DataFrame) -> DataFrame:
-    """One row per file with its `header`, data `records`, counts of `long_rows` and `bad_dates`, and `status`.
-
-    One row longer than the header, or one blank, missing or invalid CRASH_DATE, rejects a file. A header
-    without that column needs no dates. Columns of `files` other than the body are kept.
-    """
+def parse_people_files(exports: DataFrame) -> DataFrame:
+    """The exports in pieces of bounded size, each with its file's `header`, its `records` and their faults."""
+    pieces = cut_into_pieces(of_formats(exports, FORMATS), F.expr(rf"regexp_extract(body, r'{_RECORD}', 0) || '\r\n'"))
     lines = f"transform(regexp_extract_all(body, r'{_RECORD}', 0), line -> {_fields('line')})"
-    records = files.selectExpr("* EXCEPT (body)", f"{lines} AS lines").selectExpr(
+    records = pieces.selectExpr("* EXCEPT (body)", f"{lines} AS lines").selectExpr(
         "* EXCEPT (lines)",
         "coalesce(get(lines, 0), array()) AS header",
         "slice(lines, 2, array_size(lines)) AS records",
     )
     date = form_date_sql("get(record, date_at)")
-    faults = records.withColumn("date_at", F.expr(_position("'CRASH_DATE'"))).selectExpr(
+    return records.withColumn("date_at", F.expr(_position("'CRASH_DATE'"))).selectExpr(
         "* EXCEPT (date_at)",
+        "size(records) AS data_rows",
         f"{_count_records('array_size(record) > array_size(header)')} AS long_rows",
         f"if(date_at IS NULL, 0, {_count_records(f'{date} IS NULL')}) AS bad_dates",
     )
+
+
+def judge_people_files(pieces: DataFrame) -> DataFrame:
+    """One row per file with its `status` and its numbers of `pieces`, `data_rows`, `long_rows` and `bad_dates`.
+
+    One row longer than the header, or one blank, missing or invalid CRASH_DATE, rejects a file. A header
+    without that column needs no dates.
+    """
+    counts = (F.sum(name).alias(name) for name in ("data_rows", "long_rows", "bad_dates"))
+    files = pieces.groupBy(*FILE_COLUMNS, "header").agg(F.count("*").alias("pieces"), *counts)
     status = f"CASE WHEN long_rows > 0 THEN '{LONG_ROW}' WHEN bad_dates > 0 THEN '{BAD_DATE}' ELSE '{OK}' END"
-    return faults.withColumn("status", F.expr(status))
+    return files.withColumn("status", F.expr(status))
+
+
+def pieces_of(pieces: DataFrame, files: DataFrame) -> DataFrame:
+    """The pieces of some judged files. They are matched one by one, so a large file stays spread over the tasks."""
+    wanted = files.selectExpr(*FILE_KEY, "explode(sequence(0, pieces - 1)) AS piece")
+    return pieces.join(wanted, [*FILE_KEY, "piece"], "left_semi")
 
 
 def named_records(parsed: DataFrame) -> DataFrame:
@@ -69,32 +79,6 @@ def named_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def split_large_exports(spark: SparkSession, location: str) -> DataFrame:
-    """Exports of any size cut into small ones, as (file_id, file_name, body), each body with its file's header.
-
-    Spark splits the files at line ends, which may lie inside quotes. A line end closes a record only after an
-    even number of quotes, so a run of lines that starts after an odd number is joined to the run before it.
-    """
-    lines = spark.read.text(location, lineSep="\n").selectExpr(
-        *file_key(location), "value", "_metadata.file_block_start AS start", "monotonically_increasing_id() AS turn"
-    )
-    runs = lines.groupBy(*FILE_KEY, "start", F.expr(f"turn DIV {_LINES_PER_RUN} AS run")).agg(
-        F.expr(r"listagg(value, '\n') WITHIN GROUP (ORDER BY turn) AS text"),
-        F.expr("""sum(regexp_count(value, '"')) AS quotes"""),
-    )
-    runs, order = materialize(runs, "runs"), ["start", "run"]
-    counted = OrderedGroups(runs.drop("text"), order, FILE_KEY).running_sum("quotes_so_far", "quotes").rows()
-    starts_a_record = F.expr("int((quotes_so_far - quotes) % 2 = 0)")
-    numbered = OrderedGroups(counted, order, FILE_KEY).running_sum("piece", starts_a_record).rows()
-    pieces = runs.join(numbered, [*FILE_KEY, *order]).groupBy(*FILE_KEY, "piece").agg(
-        F.expr(r"listagg(text, '\n') WITHIN GROUP (ORDER BY start, run) || '\n' AS text")
-    )
-    headers = pieces.where("piece = 1").selectExpr(*FILE_KEY, f"regexp_extract(text, r'{_RECORD}', 0) AS header")
-    return join_lookup(pieces, materialize(headers, "headers"), FILE_KEY).selectExpr(
-        *FILE_KEY, r"if(piece = 1, text, header || '\n' || text) AS body"
-    )
-
-
 def _fields(record: str) -> str:
     """SQL for the fields in the text of a record."""
     unquoted = rf"""replace(regexp_replace(field, r'\A"({_INSIDE_QUOTES})"?', '$1'), '""', '"')"""

@@ -1,4 +1,4 @@
-"""The six input tables of a data folder, each read with its declared schema."""
+"""The input tables of a data folder, each read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ SCHEMAS = {
     "people_feed": schemas.PEOPLE_FEED,
     "crash_files": schemas.EXPORT_FILES,
     "people_files": schemas.EXPORT_FILES,
+    "export_blocks": schemas.EXPORT_BLOCKS,
 }
 
 

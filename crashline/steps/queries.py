@@ -4,16 +4,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from crashline.functions.injuries import GRADES, INJURY
 from crashline.functions.parsing import form_date, iso_date, readable_number
 from crashline.operators.keyed import first_per_key
 from crashline.operators.summaries import count_by, pivot_sum, with_frequency_rank
 from crashline.plans.cleaning import cleaned_column, incidents_to_store, read_incidents
 from crashline.plans.run import Warehouse, publish_to_database
-from crashline.reports.standard import ACTION, CAUSE, cause_counts
+from crashline.reports.standard import ACTION, CONDITION, cause_counts
 from crashline.schemas import CRASH_FIELDS, CRASH_ID, ROW_ID
 from crashline.sinks.database import Database
-from crashline.sources.crash_json import file_entries, parse_crash_files
+from crashline.sources.crash_json import read_crash_files
 from crashline.sources.feeds import entry_fault, name_positions
 from crashline.sources.people_csv import named_records, parse_people_files
 from crashline.sources.tables import read_crashes, read_landed, read_table, table_path
@@ -21,7 +20,7 @@ from crashline.sources.tables import read_crashes, read_landed, read_table, tabl
 
 def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every positional row of the accepted JSON exports, repeats included, with its file and place."""
-    entries = file_entries(parse_crash_files(read_table(spark, data_dir, "crash_files")))
+    _, entries = read_crash_files(read_table(spark, data_dir, "crash_files"))
     return entries.selectExpr("file_id", "position", "to_json(entry) AS entry")
 
 
@@ -68,18 +67,11 @@ def sink_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incidents by weather and lighting, as the relational database itself counts them after a load.
-
-    The lengths are grouped by too, because Derby ignores trailing spaces when it compares text.
-    """
+    """Incidents by weather and lighting, as the relational database itself counts them after a load."""
     database = Database.from_session(spark)
     incidents = incidents_to_store(*read_landed(spark, data_dir))
     table = publish_to_database(incidents, database, "trial_incidents").table
-    return database.query(
-        f"""SELECT weather_condition, lighting_condition, CAST(COUNT(*) AS BIGINT) AS num_crashes
-            FROM {table}
-            GROUP BY weather_condition, lighting_condition, LENGTH(weather_condition), LENGTH(lighting_condition)"""
-    )
+    return database.count_by(table, ["weather_condition", "lighting_condition"], "num_crashes")
 
 
 def join_left_crash_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +86,8 @@ def agg_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cases by cause as a wide table, with one column for each injury grade and 0 in empty cells."""
-    counts = count_by(read_incidents(spark, data_dir), [CAUSE, INJURY], "cases")
-    wide = pivot_sum(counts, CAUSE, INJURY, "cases", GRADES)
-    return wide.toDF(CAUSE, *(f"{grade.lower()}_cases" for grade in GRADES))
+    """Cases by action as a wide table, with a column for each physical condition that occurs and 0 in empty cells."""
+    return pivot_sum(cause_counts(read_incidents(spark, data_dir)), ACTION, CONDITION, "num_cases")
 
 
 def fn_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:

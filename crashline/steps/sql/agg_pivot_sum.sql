@@ -1,9 +1,2 @@
-SELECT prim_contributory_cause,
-       count(*) FILTER (injury_classification = 'NONE') AS none_cases,
-       count(*) FILTER (injury_classification = 'POSSIBLE') AS possible_cases,
-       count(*) FILTER (injury_classification = 'MINOR') AS minor_cases,
-       count(*) FILTER (injury_classification = 'SERIOUS') AS serious_cases,
-       count(*) FILTER (injury_classification = 'FATAL') AS fatal_cases
-FROM ${build_incidents}
-WHERE injury_classification IS NOT NULL
-GROUP BY ALL
+PIVOT (SELECT driver_action, physical_condition FROM ${build_incidents} WHERE injury_classification IS NOT NULL)
+ON physical_condition USING count(*) GROUP BY driver_action

@@ -1,6 +1,8 @@
 """Comparing a query's result with its SQL statement."""
 
 import math
+import re
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_plans(rows: DataFrame) -> list[str]:
+    """The part of the physical plan that lies below each of its shuffles."""
+    nodes = [(re.match(r"[ :+-]*", line).end(), line) for line in physical_plan(rows).splitlines()]
+
+    def below(top: int) -> str:
+        return "\n".join(line for _, line in takewhile(lambda node: node[0] > nodes[top][0], nodes[top + 1 :]))
+
+    return [below(number) for number, (depth, line) in enumerate(nodes) if line[depth:].startswith("Exchange")]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a plan with one scan and no shuffle takes from its files."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -1,16 +1,18 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from crashline.plans.cleaning import build_incidents, incidents_to_store, read_incidents
-from crashline.plans.incidents import IncidentsTable
+from crashline.plans.cleaning import build_incidents, clean_crashes, incidents_to_store, read_incidents
+from crashline.plans.incidents import IncidentsTable, join_settled
+from crashline.plans.layout import summarise_ids
 from crashline.plans.monthly import MonthlyIncidents
 from crashline.quality.cleaning_audits import validate
 from crashline.reports import standard
 from crashline.schemas import CLEAN_PEOPLE, INCIDENTS
 from crashline.sources.tables import read_landed
-from tests.comparing import assert_same_rows, physical_plan
-from tests.samples import crash, crash_delivery, frame, person, person_delivery, table, values
+from tests.comparing import assert_same_rows, physical_plan, rows_scanned, shuffled_plans
+from tests.samples import crash, crash_delivery, frame, person, person_delivery, table, values, write_tables
 
 
 def test_a_report_reads_only_its_columns_and_rows(spark, sample_dir, set_option):
@@ -53,6 +55,80 @@ def test_sql_runs_on_the_table_and_cannot_change_it(spark, warehouse):
         incidents.query(f"DROP TABLE {incidents.name}")
 
 
+def test_sql_takes_quoted_names_under_any_settings(spark, warehouse, awkward_dir, set_option):
+    set_option("spark.sql.ansi.enabled", "false")
+    incidents = warehouse.incidents
+    incidents.rebuild(*read_landed(spark, awkward_dir))
+    statement = """SELECT "AGE", "SEX", "INJURY_CLASSIFICATION", count(*) FROM traffic_incidents_table
+        WHERE "SEX" IN ('M', 'F') AND "AGE" != -1 GROUP BY ALL; -- as in the report"""
+    report = standard.age_sex_injury(incidents.read()).drop("age_label", "sort_pos")
+    assert_same_rows(incidents.query(statement).collect(), report.collect())
+    with pytest.raises(ValueError, match="one query"):
+        incidents.query("SELECT 1; SELECT 2")
+
+
+def test_a_script_is_split_outside_quotes_and_comments_and_every_result_is_stored(spark, warehouse, tmp_path):
+    warehouse.incidents.rebuild(table(spark, "crash_events", crash("1", "A")), table(spark, "crash_people"))
+    script = r"""/* it's; /* nested; */ */ SELECT 'a;''--\' AS "x;""y", 1 AS n, 2 AS N, NULL AS nothing;;
+        SELECT "SEX" -- don't; stop
+        FROM traffic_incidents_table WHERE false; -- the end;"""
+    results = warehouse.incidents.run_script(script, tmp_path)
+    assert results.read(1).first().asDict() == {'x;"y': "a;'--\\", "n": 1, "N_1": 2, "nothing": None}
+    assert results.read(2).columns == ["SEX"] and results.read(2).isEmpty()
+
+
+def test_settled_tables_are_joined_and_looked_up_without_a_shuffle(spark, warehouse, tmp_path, as_if_large):
+    ids, years = [f"c{number}" for number in range(30)], (2023, 2024)
+    crashes = [crash(f"{name}-{year}", name, f"{year}-06-01") for name in [*ids, "hot", None] for year in years]
+    people = [person(name, datetime(year, 6, 1)) for name in [*ids[5:], *["hot"] * 100, None] for year in years]
+    data_dir = write_tables(tmp_path, crash_events=crashes, crash_people=people)
+    landed_crashes, landed_people = read_landed(spark, data_dir)
+    warehouse.crashes.seed(landed_crashes)
+    warehouse.people.seed(landed_people)
+    warehouse.people.land_feed(table(spark, "people_feed", person_delivery(1, "c0"), person_delivery(2, "c9")))
+    stored = warehouse.crashes.by_crash_id(), warehouse.people.by_crash_id()
+
+    ordinary, others = join_settled(*stored)
+    lookup = summarise_ids(frame(spark, [("c9",), ("hot",)], "crash_record_id string"), *stored)
+    for result in (ordinary, lookup):
+        assert physical_plan(result).count("Bucketed: true") == 2
+        assert not any("Bucketed: true" in shuffle for shuffle in shuffled_plans(result))
+    assert values(lookup, "crash_record_id", "crash_rows", "people_rows") == [("c9", 2, 3), ("hot", 2, 200)]
+    assert set(values(others, "crash_record_id")) == {"c0", "c9", "hot", None}
+    expected = build_incidents(warehouse.crashes.rows(), warehouse.people.rows())
+    assert_same_rows(ordinary.union(others).collect(), expected.collect())
+
+    hot = warehouse.people.rows().where("crash_record_id = 'hot' AND year(crash_date) = 2024")
+    assert hot.selectExpr("input_file_name()").distinct().count() > 1
+    assert rows_scanned(clean_crashes(warehouse.crashes.rows())) == len(crashes) // 2
+
+
+def test_an_amendment_rewrites_only_its_month_and_scans_each_table_once(spark, warehouse, monkeypatch):
+    crashes, people, incidents = warehouse.crashes, warehouse.people, warehouse.incidents
+    months = {"1": ("A", 1), "2": ("B", 2), "3": ("A", 3), "4": (None, 4), "5": (None, 4), "6": ("C", 1)}
+    rows = (crash(row_id, crash_id, f"2024-0{month}-09") for row_id, (crash_id, month) in months.items())
+    crashes.seed(table(spark, "crash_events", *rows))
+    people.seed(table(spark, "crash_people", person("A"), person("A"), person("B"), person("C")))
+    incidents.refresh(crashes, people)
+    before = incidents.folder.latest().datasets
+
+    amendments = crash("1", "B", "2024-05-09"), crash("4", None, "2023-01-01")
+    crashes.merge_amendments(table(spark, "crash_feed", *(crash_delivery(*entry) for entry in enumerate(amendments))))
+    inputs, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        inputs.append(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    incidents.refresh(crashes, people)
+    assert_same_rows(incidents.read().collect(), build_incidents(crashes.rows(), people.rows()).collect())
+    after = incidents.folder.latest().datasets
+    assert {part for part in before if before[part] == after.get(part)} == {"matched_2024-02", "matched_2024-03"}
+    for landing in (crashes, people):
+        assert sum(landing.by_crash_id().settled.inputFiles()[0] in files for files in inputs) == 1
+
+
 def test_a_refresh_writes_only_what_changes(spark, warehouse, failing_commit):
     crashes, people, incidents = warehouse.crashes, warehouse.people, warehouse.incidents
 

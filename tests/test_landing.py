@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -57,23 +58,58 @@ def test_a_large_json_lines_file_keeps_its_order_across_tasks(spark, warehouse,
     for number, fault in enumerate(["[]", '["cut off"', '["a"] trailing', "{}"], start=3):
         (tmp_path / f"crashes_{number}.jsonl").write_text(f'["new"]\n{fault}')
     crashes = warehouse.crashes
-    assert crashes.land_large_files(str(tmp_path)) == Landed(deliveries=5, rows=70, skipped=230, rejected=4)
-    assert crashes.land_large_files(str(tmp_path)) == Landed(deliveries=0, rows=0)
+    assert crashes.land_files(read_exports(spark, tmp_path)) == Landed(deliveries=5, rows=70, skipped=230, rejected=4)
+    assert crashes.land_files(read_exports(spark, tmp_path)) == Landed(deliveries=0, rows=0)
     assert set(values(crashes.rows(), "row_id", "guid")) == {(f"r{number}", f"{number}.50") for number in range(70)}
 
 
 @pytest.mark.parametrize("remark", ['said "no", twice', 'many "lines"\r\n\n' * 12], ids=["one line", "many lines"])
 def test_a_large_csv_file_lands_like_a_small_one(spark, tmp_path, set_option, remark):
-    set_option("spark.sql.files.maxPartitionBytes", 1000)
     date = "1/2/2024 3:04:05 PM"
     lines = [[date, "", " a\\", remark], [date, remark], [], [date, "4", "", ""]]
     (tmp_path / "people_1.csv").write_text(csv_body([["CRASH_DATE", "SEAT_NO", "AGE", "REMARKS"], *lines * 30]))
     (tmp_path / "people_2.csv").write_text(csv_body([["CRASH_DATE", "AGE"], [date, "1"], [date, "2", ""]]))
     large, small = (Warehouse.temporary(spark).people for _ in range(2))
     small.land_files(read_exports(spark, tmp_path))
-    large.land_large_files(str(tmp_path))
+    set_option("spark.sql.files.maxPartitionBytes", 1000)
+    large.land_files(read_exports(spark, tmp_path))
     assert_same_rows(large.rows().collect(), small.rows().collect())
-    assert values(large.files(), "*") == [(1, "people_1.csv", "ok", 90), (2, "people_2.csv", "long_row", 2)]
+    judged = values(large.files(), "file_name", "status", "data_rows")
+    assert judged == [("people_1.csv", "ok", 90), ("people_2.csv", "long_row", 2)]
+
+
+def test_the_january_export_beats_the_february_one(spark, warehouse, tmp_path):
+    (tmp_path / "crashes_2024-02-01.json").write_text(json_body(crash("a", "february")))
+    (tmp_path / "crashes_2024-01-31.json").write_text(json_body(crash("a", "january")))
+    warehouse.crashes.land_files(read_exports(spark, tmp_path))
+    assert values(warehouse.crashes.rows(), "crash_record_id") == ["january"]
+
+
+def test_a_file_that_was_caught_half_copied_lands_once_it_is_whole(spark, warehouse, tmp_path):
+    body, outcomes = json_body(crash("a"), crash("b")), []
+    for size in (0, 20, len(body)):
+        (tmp_path / "crashes_7.json").write_text(body[:size])
+        os.utime(tmp_path / "crashes_7.json", (5, 5))
+        outcomes.append(warehouse.crashes.land_files(read_exports(spark, tmp_path)))
+    assert outcomes == [Landed(1, 0, rejected=1), Landed(1, 0, rejected=1), Landed(1, 2)]
+    assert warehouse.crashes.land_files(read_exports(spark, tmp_path)) == Landed(0, 0)
+
+
+def test_a_fresh_export_replaces_the_people_of_its_name_whole_or_not_at_all(spark, warehouse, tmp_path, failing_commit):
+    def export_again(text: str) -> list:
+        (tmp_path / "people.csv").write_text(text)
+        people.land_files(read_exports(spark, tmp_path), replace=True)
+        return values(people.rows(), "age")
+
+    people = warehouse.people
+    (tmp_path / "others.csv").write_text("AGE\n9")
+    assert export_again("AGE\n1\n2") == ["1", "2", "9"]
+    with failing_commit():
+        export_again("AGE\n1\n1\n3")
+    assert values(people.rows(), "age") == ["1", "2", "9"]
+    assert export_again("AGE\n1\n1\n3") == ["1", "1", "3", "9"]
+    assert export_again("AGE\n1,too long") == export_again("AGE") == ["1", "1", "3", "9"]
+    assert (people.compact().rows_before, people.compact().rows_before) == (6, 4)
 
 
 def test_a_stopped_crash_feed_lands_once_when_run_again(spark, warehouse, failing_commit):
@@ -125,7 +161,8 @@ def test_amendments_win_by_update_time_in_any_order_of_arrival(spark, warehouse,
     assert values(crashes.rows(), "row_id", "crash_record_id") == expected
     assert values(crashes.quarantine(), "reason") == ["null_row_id", "short_entry"]
 
-    assert crashes.compact() == 4
+    compacted = crashes.compact()
+    assert (compacted.rows_before, compacted.rows_after) == (6, 4)
     assert values(crashes.rows(), "row_id", "crash_record_id") == expected
     assert "Join" not in physical_plan(crashes.rows())
 
@@ -151,7 +188,7 @@ def test_adopted_files_stay_in_place_until_compaction(spark, warehouse, awkward_
     assert crashes.land_feed(feed) == Landed(deliveries=2, rows=1, skipped=1)
     assert any(awkward_dir in path for path in crashes.rows().inputFiles())
 
-    assert crashes.compact() == crashes.rows().count() == read_crashes(spark, awkward_dir).count() + 1
+    assert crashes.compact().rows_after == crashes.rows().count() == read_crashes(spark, awkward_dir).count() + 1
     assert not any(awkward_dir in path for path in crashes.rows().inputFiles())
     assert values(crashes.rows(after=1), "row_id") == ["new"]
 

@@ -120,7 +120,7 @@ def test_a_run_resumes_wherever_it_stopped(spark, settings, warehouse, failing_c
 
     assert load_incidents(spark, settings).rows_written == 6
     assert values(warehouse.incidents.read(), "crash_record_id") == list("AAABCE")
-    assert values(warehouse.people.files(), "file_id") == [10, 13]
+    assert values(warehouse.people.files(), "file_name") == ["people_10.csv", "people_13.csv"]
 
 
 def test_no_reports_are_written_from_an_empty_load(spark, settings, warehouse, tmp_path):

@@ -1,19 +1,34 @@
 """The export formats. The broken files are made up for these tests."""
 
+import codecs
 import csv
 import io
 import json
 import os
 from random import Random
 
+import pytest
+
 from crashline.schemas import PERSON_FIELDS
-from crashline.sources.crash_json import MAX_NESTING, parse_crash_files
-from crashline.sources.exports import read_exports
-from crashline.sources.people_csv import named_records, parse_people_files
+from crashline.sources.crash_json import read_crash_files
+from crashline.sources.exports import of_formats, read_exports
+from crashline.sources.people_csv import judge_people_files, named_records, parse_people_files
+from crashline.sources.pieces import BLOCK_BYTES, cut_into_pieces
 from tests.comparing import assert_same_rows
 from tests.samples import csv_body, export, table, values
 
 
+@pytest.fixture(params=[1 << 20, 7], ids=["whole", "in blocks"])
+def any_block_size(request, set_option):
+    set_option(BLOCK_BYTES, request.param)
+
+
+def entries_by_body(spark, bodies) -> dict:
+    _, entries = read_crash_files(files(spark, bodies))
+    rows = entries.orderBy("position").collect()
+    return {body: [row.entry for row in rows if row.file_id == file_id] for file_id, body in enumerate(bodies)}
+
+
 def files(spark, bodies):
     return table(spark, "crash_files", *(export(file_id, body) for file_id, body in enumerate(bodies)))
 
@@ -22,7 +37,7 @@ def by_body(parsed, bodies, column):
     return {list(bodies)[row.file_id]: row[column] for row in parsed.collect()}
 
 
-def test_json_status(spark):
+def test_json_status(spark, any_block_size):
     expected = {
         "ok": [
             '{"data": []}',
@@ -59,20 +74,20 @@ def test_json_status(spark):
         "bad_row": [f'{{"data": [["a"], {row}]}}' for row in ("[]", "null", "5", '""', '"[1]"', '{"a": 1}')],
     }
     statuses = {body: status for status, bodies in expected.items() for body in bodies}
-    parsed = parse_crash_files(files(spark, statuses))
-    assert by_body(parsed, statuses, "status") == statuses
-    assert parsed.where("status != 'ok' AND size(entries) > 0").isEmpty()
+    judged, entries = read_crash_files(files(spark, statuses))
+    assert by_body(judged, statuses, "status") == statuses
+    assert values(entries, "file_id", "entry") == [(1, ["a"]), (2, [None]), (3, ["the last key counts"])]
 
 
-def test_json_values_stay_as_written(spark):
+def test_json_values_stay_as_written(spark, any_block_size):
     written = ["0", "-0", "38.40", "1e3", "1E+400", "1" * 30, "true", "{}", "[]", "[1, [2.0]]", '{ "a" : "\\u00e9]" }']
     strings = {'""': "", '"null"': "null", '"\\u00e9\\n\\"[1.50"': 'é\n"[1.50', "null": None}
     texts = {text: text for text in written} | strings
     bodies = {f'{{"data": [["id",\n {text} ], [{text}]]}}': [["id", value], [value]] for text, value in texts.items()}
-    assert by_body(parse_crash_files(files(spark, bodies)), bodies, "entries") == bodies
+    assert entries_by_body(spark, bodies) == bodies
 
 
-def test_damaged_json_is_judged_like_a_strict_parser_does(spark):
+def test_damaged_json_is_judged_like_a_strict_parser_does(spark, any_block_size):
     def status(body):
         try:
             document = json.loads(body)
@@ -88,18 +103,41 @@ def test_damaged_json_is_judged_like_a_strict_parser_does(spark):
         place = random.randrange(len(intact))
         bodies.add(intact[:place] + random.choice(["", *'[]{}",: 1\\x']) + intact[place + random.randint(0, 2) :])
     statuses = {body: status(body) for body in bodies}
-    assert by_body(parse_crash_files(files(spark, statuses)), statuses, "status") == statuses
+    assert by_body(read_crash_files(files(spark, statuses))[0], statuses, "status") == statuses
 
 
-def test_large_and_deep_json(spark):
-    deep = "[" * (MAX_NESTING - 2) + "]" * (MAX_NESTING - 2)
+@pytest.mark.parametrize("depth", [200, 50_000])
+def test_large_and_deep_json(spark, depth):
+    deep = '{"in": [' * depth + "1.50" + "]}" * depth
     rows = [['\\"' * 100_000], *([str(number), "x"] for number in range(30_000))]
     body = json.dumps({"meta": [{"a": [1]}] * 20_000, "data": rows}).replace('["0", "x"]', f'["0", {deep}]')
+    body = body.replace('"meta"', f'"view": {deep}, "meta"')
     rows[1] = ["0", deep]
-    assert parse_crash_files(files(spark, [body])).first().entries == rows
+    assert list(entries_by_body(spark, [body, body.replace("1.50", "1.", 1)]).values()) == [rows, []]
+
 
+def test_only_the_last_data_list_counts_however_the_file_is_cut(spark, any_block_size):
+    lists = {name: json.dumps([[f"{name}{number}", "],["] for number in range(9)]) for name in "abcd"}
+    body = '{{"data": {a}, "before": {b}, "data": {c}, "after": {d}}}'.format(**lists)
+    _, entries = read_crash_files(files(spark, [body]))
+    assert values(entries, "position", "entry") == list(enumerate(json.loads(lists["c"])))
 
-def test_csv_survives_being_written_and_read(spark):
+
+def test_no_fault_makes_one_piece_of_the_rest_of_a_file(spark, set_option):
+    set_option(BLOCK_BYTES, 200)
+    rows, lines = ', ["row", 1]' * 500, '7,"two\nlines"\n' * 500
+    texts = {
+        "stray quote.csv": f"AGE,REMARKS\n1,5'10\" tall\n{lines}",
+        "lost quote.json": f'{{"data": [["a, 1]{rows}]}}',
+        "lost bracket.json": f'{{"data": [["a", 1{rows}]}}',
+        "no envelope.json": f'[[["a", 1]{rows}]]',
+    }
+    named = ({"file_id": 1, "file_name": name, "body": text} for name, text in texts.items())
+    pieces = cut_into_pieces(of_formats(table(spark, "crash_files", *named), ["json", "csv"])).collect()
+    assert {piece.file_name for piece in pieces} == set(texts) and max(len(piece.body) for piece in pieces) < 400
+
+
+def test_csv_survives_being_written_and_read(spark, any_block_size):
     random, names = Random(0), [name for name in PERSON_FIELDS if name != "crash_date"]
     pieces = ["", "a", " ", ",", '"', '""', "\n", "\r\n", "\\", "é"]
     bodies, expected = [], []
@@ -115,12 +153,22 @@ def test_csv_survives_being_written_and_read(spark):
     assert_same_rows(records.select("file_id", *names).collect(), expected)
 
 
-def test_csv_with_stray_quotes_and_long_fields(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 999])
+def test_csv_with_stray_quotes_and_long_fields(spark, set_option, block_bytes):
+    set_option(BLOCK_BYTES, block_bytes)
     body = '\n\nAGE,REMARKS\n1,5\'10" tall\n2,"half" quoted\n3,"' + 'a""\n' * 20_000 + '"\n4,no line end'
     records = named_records(parse_people_files(files(spark, [body])))
     assert values(records, "age", "remarks") == [tuple(line) for line in csv.reader(io.StringIO(body)) if line][1:]
 
 
+def test_malformed_csv_reads_the_same_wherever_it_is_cut(spark, set_option):
+    random = Random(1)
+    bodies = ["AGE,SEX\n" + "".join(random.choices([*'a,,"""\n\n\r', "\r\n"], k=60)) for _ in range(150)]
+    whole = named_records(parse_people_files(files(spark, bodies))).collect()
+    set_option(BLOCK_BYTES, 3)
+    assert_same_rows(named_records(parse_people_files(files(spark, bodies))).collect(), whole)
+
+
 def test_csv_header_names(spark):
     body = "SEAT_NO,AGE,sex,AGE,SEAT_NO,NOTE\n1,2,M,3,4"
     record = named_records(parse_people_files(files(spark, [body]))).first()
@@ -128,7 +176,7 @@ def test_csv_header_names(spark):
     assert record.extra_columns == {"SEAT_NO": "4", "sex": "M", "NOTE": None}
 
 
-def test_csv_status(spark):
+def test_csv_status(spark, any_block_size):
     statuses = {
         "": "ok",
         "AGE,CRASH_DATE": "ok",
@@ -138,19 +186,30 @@ def test_csv_status(spark):
         "AGE,CRASH_DATE\n5,1/2/2024 3:04:05 PM\n6,": "bad_date",
         "AGE,CRASH_DATE\n5": "bad_date",
     }
-    assert by_body(parse_people_files(files(spark, statuses)), statuses, "status") == statuses
-
-
-def test_a_folder_of_exports_is_ordered_by_number_or_else_by_time(spark, tmp_path):
-    (tmp_path / "2024_people_10.csv").write_text("\ufeffAGE\r\né", encoding="utf-8", newline="")
-    (tmp_path / "people_9.csv").write_text("AGE")
-    (tmp_path / "people.csv").write_text("SEX")
-    os.utime(tmp_path / "people.csv", (5, 5))
-    assert values(read_exports(spark, tmp_path), "file_id", "file_name", "body") == [
-        (9, "people_9.csv", "AGE"),
-        (10, "2024_people_10.csv", "AGE\r\né"),
-        (5_000_000, "people.csv", "SEX"),
-    ]
+    assert by_body(judge_people_files(parse_people_files(files(spark, statuses))), statuses, "status") == statuses
+
+
+def test_a_folder_of_exports_is_ordered_by_name_or_by_time(spark, tmp_path):
+    names = ["people_2024-01-31.csv", "people_2024-02-01.csv", "people_x9.csv", "people_x10.csv"]
+    for age, name in enumerate(names):
+        (tmp_path / name).write_text("AGE")
+        os.utime(tmp_path / name, (9 - age, 9 - age))
+    for order, expected in {"name": names, "time": names[::-1]}.items():
+        exports = read_exports(spark, tmp_path, order)
+        assert [name for *_, name in values(exports, "sort_key", "file_id", "file_name")] == expected
+
+
+def test_stored_files_are_read_to_the_byte(spark, tmp_path, set_option, any_block_size):
+    set_option("spark.sql.files.maxPartitionBytes", 16)
+    intact = '{"data": [["é"], ["]"], [[1]]]}'
+    mark = codecs.BOM_UTF8.decode()
+    texts = {"a [1].json": mark + intact, "b.json": f"{intact}]", "c.json": "[[1]]", "d.json": "", "e.json": mark}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    judged, entries = read_crash_files(read_exports(spark, tmp_path))
+    statuses = ["ok", "invalid_json", "no_data", "invalid_json", "invalid_json"]
+    assert values(judged, "file_name", "status") == list(zip(texts, statuses, strict=True))
+    assert values(entries, "position", "entry") == [(0, ["é"]), (1, ["]"]), (2, ["[1]"])]
 
 
 def test_exports_of_one_name_in_different_folders_are_different_deliveries(spark, tmp_path):
