@@ -5,48 +5,52 @@ from pyspark.sql import functions as F
 
 from crashline.functions.blanks import is_present
 from crashline.sinks.versioned import Draft
-from crashline.streaming.first_reports import take_first_reports
-from crashline.streaming.runner import LiveTable, net_totals
+from crashline.streaming.first_reports import first_reports
+from crashline.streaming.runner import LAST_BATCH, LiveTable
 
 _GAP = "INTERVAL 60 MINUTES"
-
-# A run enters the log with a change of 1, and again with -1 when it is merged into a longer one.
-_LOG = "street_name string, first_crash timestamp_ntz, last_crash timestamp_ntz, crashes bigint, change bigint"
+_RUNS = "street_name string, first_crash timestamp_ntz, last_crash timestamp_ntz, crashes bigint"
 
 
 class StreetBursts(LiveTable):
     """Follows the crash feed and keeps the runs of crashes on a street that are less than an hour apart.
 
-    Runs of a single crash are kept too, since a late report can join them into a burst at any time.
+    Runs of a single crash are kept too, since a late report can join them into a burst at any time. They are stored
+    by month and cut at its ends, so that a batch reads and rewrites only the months of its own crashes.
     """
 
     def read(self) -> DataFrame:
         """The runs of two crashes or more."""
-        return net_totals([self.folder.latest().read(_LOG, "runs").where("crashes > 1")], "change").drop("change")
+        version = self.folder.latest()
+        is_at_an_end = f"{_month(f'first_crash - {_GAP}')} != {_month(f'last_crash + {_GAP}')}"
+        runs = version.read(_RUNS, *version.datasets.keys() - {LAST_BATCH})
+        return runs.where(f"NOT ({is_at_an_end})").union(_merge_runs(runs.where(is_at_an_end))).where("crashes > 1")
+
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return first_reports(feed, ["street_name"]).where(is_present("street_name")).where("crash_date IS NOT NULL")
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        reports = take_first_reports(batch, draft, ["street_name"])
-        reports = reports.where(is_present("street_name")).where("crash_date IS NOT NULL")
         # Crashes within one hour of the clock are one run already. That leaves even the busiest street with
         # no more rows than there are hours.
-        singles = reports.selectExpr("*", "crash_date AS first_crash", "crash_date AS last_crash", "1L AS crashes")
+        singles = batch.selectExpr("*", "crash_date AS first_crash", "crash_date AS last_crash", "1L AS crashes")
         hours = _combine(singles, F.to_date("crash_date"), F.hour("crash_date"))
-        reach = reports.groupBy(F.col("street_name").alias("street")).agg(
-            F.expr(f"min(crash_date) - {_GAP} AS since"), F.expr(f"max(crash_date) + {_GAP} AS until")
-        )
-        in_reach = F.expr("street_name = street AND last_crash > since AND first_crash < until")
-        before = net_totals([draft.read(_LOG, "runs").join(reach, in_reach, "left_semi")], "change").drop("change")
-        after = _merge_runs(before.unionByName(hours))
-        changes = [before.selectExpr("*", "-1L AS change"), after.selectExpr("*", "1L AS change")]
-        draft.append("runs", net_totals(changes, "change"))
-
-
-def _merge_runs(runs: DataFrame) -> DataFrame:
-    along = Window.partitionBy("street_name").orderBy("first_crash")
+        months = [month for (month,) in batch.selectExpr(_month("crash_date")).distinct().collect()]
+        month = F.expr(_month("first_crash"))
+        runs = _merge_runs(draft.read(_RUNS, *months).union(hours), month)
+        draft.clear(*months)
+        draft.append_split(runs.withColumn("month", month).hint("rebalance", "month"), "month")
+
+
+def _month(time: str) -> str:
+    return f"left(string({time}), 7)"
+
+
+def _merge_runs(runs: DataFrame, *within: Column) -> DataFrame:
+    along = Window.partitionBy("street_name", *within).orderBy("first_crash")
     reached = F.max("last_crash").over(along.rowsBetween(Window.unboundedPreceding, -1))
     continues = (F.col("first_crash") < reached + F.expr(_GAP)).eqNullSafe(True)
     numbered = runs.withColumn("starts", ~continues).withColumn("run_no", F.count_if("starts").over(along))
-    return _combine(numbered, F.col("run_no"))
+    return _combine(numbered, *within, F.col("run_no"))
 
 
 def _combine(runs: DataFrame, *keys: Column) -> DataFrame:

@@ -1,13 +1,15 @@
 """Live counts of arriving people and crashes."""
 
+from collections.abc import Iterator
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crashline.functions.blanks import filled_text
 from crashline.functions.injuries import INJURY
-from crashline.operators.keyed import last_per_key
 from crashline.operators.summaries import count_by
 from crashline.plans.cleaning import DEFAULT_CUTOFF, clean_crashes, clean_people
 from crashline.plans.landing import IS_LATE
@@ -15,7 +17,7 @@ from crashline.schemas import CRASH_ID, ROW_ID
 from crashline.session import in_parallel
 from crashline.sinks.versioned import Draft
 from crashline.sources.feeds import amendment_fault, name_positions, revision, with_parsed_date
-from crashline.streaming.first_reports import take_first_reports
+from crashline.streaming.first_reports import first_reports
 from crashline.streaming.runner import LiveTable, net_totals
 
 CAUSE, SEVERITY = "prim_contributory_cause", "most_severe_injury"
@@ -37,9 +39,12 @@ class CauseReport(LiveTable):
     def read(self) -> DataFrame:
         return self.folder.latest().read(self._COUNTS, "counts")
 
+    def changes(self, feed: DataFrame) -> DataFrame:
+        return clean_people(with_parsed_date(feed), self._cutoff).select(CRASH_ID, INJURY)
+
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         # Counts are joined and multiplied, not rows, so an id with many people or crashes costs no more.
-        people = count_by(clean_people(with_parsed_date(batch), self._cutoff), [CRASH_ID, INJURY], "people")
+        people = count_by(batch, [CRASH_ID, INJURY], "people")
         wanted = self._causes.join(batch.select(CRASH_ID).distinct(), CRASH_ID, "left_semi")
         matched = people.join(count_by(wanted, [CRASH_ID, CAUSE], "crashes"), CRASH_ID, "left")
         arrivals = matched.selectExpr(CAUSE, INJURY, "people * coalesce(crashes, 1) AS num_cases")
@@ -64,39 +69,46 @@ class DailyEnvironment(LiveTable):
         """The reports that were not counted, with the `reason`: 'undated' or 'late'."""
         return self.folder.latest().read(self._SET_ASIDE, "set_aside")
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
+    def changes(self, feed: DataFrame) -> DataFrame:
         reason = F.expr(f"CASE WHEN crash_date IS NULL THEN 'undated' WHEN {IS_LATE} THEN 'late' END")
-        reports = take_first_reports(batch, draft, self._CONDITIONS).withColumn("reason", reason)
-        arrivals = reports.where("reason IS NULL").select(
+        return first_reports(feed, self._CONDITIONS).withColumn("reason", reason)
+
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        arrivals = batch.where("reason IS NULL").select(
             F.to_date("crash_date").alias("crash_day"), *map(filled_text, self._CONDITIONS), F.expr("1L AS crashes")
         )
         counts = net_totals([draft.read(self._COUNTS, "counts"), arrivals], "crashes")
         in_parallel(
             draft.spark,
             lambda: draft.replace("counts", counts),
-            lambda: draft.append("set_aside", reports.where("reason IS NOT NULL").drop("crash_date")),
+            lambda: draft.append("set_aside", batch.where("reason IS NOT NULL").drop("crash_date")),
         )
 
 
 class CurrentSeverity(LiveTable):
     """Follows the crash feed and counts crashes by the cause and severity of their latest version."""
 
-    _VERSIONS = f"row_id string, revision bigint, seq_no bigint, {CAUSE} string, {SEVERITY} string"
+    _VERSION = f"revision bigint, seq_no bigint, {CAUSE} string, {SEVERITY} string"
     _COUNTS = f"{CAUSE} string, {SEVERITY} string, crashes bigint"
-    _ORDER = ("revision", "seq_no")
 
     def read(self) -> DataFrame:
         return self.folder.latest().read(self._COUNTS, "counts")
 
+    def changes(self, feed: DataFrame) -> DataFrame:
+        entries = name_positions(feed.where(amendment_fault().isNull()), [ROW_ID, "updated_at", CAUSE, SEVERITY])
+        order = F.coalesce(revision(), F.lit(-1)).alias("revision"), "seq_no"
+        versions = entries.select(ROW_ID, *order, *map(filled_text, (CAUSE, SEVERITY))).groupBy(ROW_ID)
+        forever = GroupStateTimeout.NoTimeout
+        return versions.applyInPandasWithState(_moves, self._COUNTS, self._VERSION, "update", forever)
+
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        """Take the crashes that the batch mentions out of their groups, and put their latest versions in."""
-        entries = name_positions(batch.where(amendment_fault().isNull()), [ROW_ID, "updated_at", CAUSE, SEVERITY])
-        arrivals = entries.select(ROW_ID, revision().alias("revision"), "seq_no", *map(filled_text, (CAUSE, SEVERITY)))
-        known = draft.read(self._VERSIONS, "versions")
-        draft.append("versions", last_per_key(arrivals, [ROW_ID], self._ORDER))
-        arrivals = draft.added(self._VERSIONS, "versions")
-
-        before = last_per_key(known.join(arrivals, ROW_ID, "left_semi"), [ROW_ID], self._ORDER)
-        after = last_per_key(before.unionByName(arrivals), [ROW_ID], self._ORDER)
-        changes = [rows.selectExpr(CAUSE, SEVERITY, f"{sign}L AS crashes") for rows, sign in ((before, -1), (after, 1))]
-        draft.replace("counts", net_totals([draft.read(self._COUNTS, "counts"), *changes], "crashes"))
+        draft.replace("counts", net_totals([draft.read(self._COUNTS, "counts"), batch], "crashes"))
+
+
+def _moves(_: tuple, arrivals: Iterator[pd.DataFrame], current: GroupState) -> Iterator[pd.DataFrame]:
+    """If a later version of a crash has come, take the crash out of its group and put it into that version's."""
+    latest = max(tuple(version[1:]) for some in arrivals for version in some.to_numpy().tolist())
+    if not current.exists or latest > current.get:
+        leaving = [(*current.get[2:], -1)] if current.exists else []
+        current.update(latest)
+        yield pd.DataFrame([*leaving, (*latest[2:], 1)], columns=[CAUSE, SEVERITY, "crashes"])

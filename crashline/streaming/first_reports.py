@@ -3,25 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crashline.functions.parsing import iso_date
-from crashline.operators.keyed import first_per_key, not_stored
+from crashline.operators.keyed import first_per_key
 from crashline.schemas import ROW_ID
-from crashline.sinks.versioned import Draft
 from crashline.sources.feeds import entry_fault, name_positions
 
 
-def take_first_reports(batch: DataFrame, draft: Draft, fields: Sequence[str]) -> DataFrame:
-    """Remember and return the entries of a batch that are the first of their row_id.
+def first_reports(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The stream of those entries that are the first of their row_id. A batch reads the state of its own ids only.
 
     They come with the given `fields`, `crash_date` parsed, and its text as `raw_date`. `dropDuplicates` would
     not do here, as it keeps any one of the repeats within a batch rather than the lowest `seq_no`.
     """
     named = [ROW_ID, "crash_date", *fields]
-    entries = name_positions(batch.where(entry_fault().isNull()), named).select(*named, "seq_no", "received_at")
-    firsts = first_per_key(entries, [ROW_ID], ["seq_no"]).withColumnRenamed("crash_date", "raw_date")
-    firsts = firsts.withColumn("crash_date", iso_date("raw_date"))
-    if draft.folders("reports"):
-        firsts = not_stored(firsts, draft.read(firsts.schema, "reports"), [ROW_ID])
-    draft.append("reports", firsts)
-    return draft.added(firsts.schema, "reports")
+    entries = name_positions(feed.where(entry_fault().isNull()), named).select(*named, "seq_no", "received_at")
+    # In a stream this is the time of the micro-batch, and it stays the same when that batch is run again.
+    this_batch = F.current_timestamp()
+    firsts = first_per_key(entries.withColumn("batch", this_batch), [ROW_ID], ["batch", "seq_no"])
+    new = firsts.where(F.col("batch") == this_batch).drop("batch").withColumnRenamed("crash_date", "raw_date")
+    return new.withColumn("crash_date", iso_date("raw_date"))

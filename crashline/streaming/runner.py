@@ -1,8 +1,8 @@
 """Running a stream into stored tables so that every row takes effect exactly once.
 
 Reports come years late and repeats come at any time, so no watermark could end a job's state without changing
-its answer. The state is therefore kept in tables, and each micro-batch commits all of its outputs together.
-A batch that is repeated after a stop is recognised and skipped.
+its answer. What a job must remember of each crash is kept in RocksDB, where a micro-batch touches only its own keys.
+Its results are kept in tables, to which each batch commits once: one that is repeated after a stop is recognised.
 """
 
 from abc import ABC, abstractmethod
@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from crashline.session import settings
 from crashline.sinks.versioned import Draft, VersionedFolder
 
+LAST_BATCH = "last_batch"
+
+# These apply unless the session has its own choice.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_feed(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that are put into `inbox`, which is expected in the order of delivery."""
@@ -27,7 +38,8 @@ def follow(
 ) -> StreamingQuery:
     """Start applying micro-batches at an interval such as '1 minute'; without one, catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 class LiveTable(ABC):
@@ -37,7 +49,13 @@ class LiveTable(ABC):
         self.folder = VersionedFolder(spark, location)
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return follow(stream, self._apply_once, self.folder.root.path("_checkpoint"), every)
+        spark = stream.sparkSession
+        with settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
+            return follow(self.changes(stream), self._apply_once, self.folder.root.path("_checkpoint"), every)
+
+    @abstractmethod
+    def changes(self, feed: DataFrame) -> DataFrame:
+        """The stream of what the feed changes. It may keep state."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -45,12 +63,15 @@ class LiveTable(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        """Write what one micro-batch changes."""
+        """Write the effect of one micro-batch of changes."""
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         with self.folder.draft() as draft:
-            if batch_id > draft.notes.get("batch_id", -1):
-                self.apply(batch, draft)
+            if batch_id <= draft.notes.get("batch_id", -1):
+                # The state moves on only if the batch is run.
+                batch.write.format("noop").mode("append").save()
+            elif draft.replace(LAST_BATCH, batch):
+                self.apply(draft.read(batch.schema, LAST_BATCH), draft)
                 draft.notes["batch_id"] = batch_id
 
 

@@ -2,12 +2,14 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from crashline.schemas import CRASH_FEED
 from crashline.sources.exports import watch_exports
 from crashline.sources.tables import read_crashes, read_table
 from crashline.streaming.bursts import StreetBursts
 from crashline.streaming.counts import CauseReport, CurrentSeverity, DailyEnvironment
 from crashline.streaming.landing import follow_exports, follow_feed, follow_incidents
 from crashline.streaming.replay import replay
+from crashline.streaming.runner import watch_feed
 from tests.comparing import assert_matches_statement
 from tests.samples import crash, crash_delivery, json_body, table, values
 
@@ -75,8 +77,9 @@ def test_a_watched_folder_lands_each_record_once(spark, warehouse, tmp_path):
         for name, body in files.items():
             (tmp_path / name).write_text(body)
         follow_exports(watch_exports(spark, tmp_path), crashes).awaitTermination()
-    assert values(crashes.rows(), "crash_record_id", "file_id") == [("first", 1), ("second", 3)]
-    assert values(crashes.files(), "file_id", "status") == [(1, "ok"), (2, "invalid_json"), (3, "ok")]
+    landed = crashes.rows().join(crashes.files().where("status = 'ok'"), "file_id")
+    assert values(landed, "crash_record_id", "file_name") == [("first", "crashes_1.json"), ("second", "crashes_3.json")]
+    assert [status for _, status in values(crashes.files(), "file_name", "status")] == ["ok", "invalid_json", "ok"]
 
 
 def test_late_and_undated_reports_are_set_aside(spark, tmp_path):
@@ -107,3 +110,34 @@ def test_a_late_report_merges_bursts_that_are_exactly_an_hour_apart(spark, tmp_p
 
     replay([feed], "seq_no", start)
     assert [*sizes, values(live.read(), "crashes")] == [[], [2, 2], [5]]
+
+
+def test_a_burst_runs_on_across_the_end_of_a_month(spark, tmp_path):
+    times = ["2024-01-31T23:10:00", "2024-01-31T23:40:00", "2024-02-01T00:39:00", "2024-02-29T23:30:00"]
+    reports = [crash(time, crash_date=time, street_name="MAIN") for time in times]
+    live = StreetBursts(spark, tmp_path)
+    feed = table(spark, "crash_feed", *(crash_delivery(*report) for report in enumerate(reports)))
+    replay([feed], "seq_no", live.follow)
+    assert values(live.read(), "last_crash", "crashes") == [(datetime(2024, 2, 1, 0, 39), 3)]
+
+
+@pytest.mark.parametrize("job", [DailyEnvironment, StreetBursts, CurrentSeverity])
+def test_the_state_that_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path, set_option, job):
+    set_option("spark.sql.shuffle.partitions", 1)
+    live, inbox = job(spark, tmp_path / "live"), str(tmp_path / "inbox")
+
+    def deliver(numbers: range, year: int) -> tuple:
+        reports = (crash(f"r{no}", crash_date=f"{year}-{no % 3 + 1:02}-09", street_name=f"{no} ST") for no in numbers)
+        table(spark, "crash_feed", *map(crash_delivery, numbers, reports)).write.mode("append").parquet(inbox)
+        before = live.folder.latest().datasets
+        query = live.follow(watch_feed(spark, inbox, CRASH_FEED))
+        query.awaitTermination()
+        after = live.folder.latest().datasets
+        rewritten = {name for name in before if not set(before[name]) <= set(after.get(name, []))} - {"counts"}
+        return query.lastProgress["stateOperators"][0]["customMetrics"]["rocksdbGetCount"], rewritten
+
+    deliver(range(200), 2023)
+    after_a_short_history = deliver(range(200, 210), 2024)
+    deliver(range(210, 2010), 2022)
+    assert deliver(range(2010, 2020), 2025) == after_a_short_history
+    assert 0 < after_a_short_history[0] <= 30
