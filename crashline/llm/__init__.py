@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The helpers that run in Python workers travel with their tasks, so executors do not need the package itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

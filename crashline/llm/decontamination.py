@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashline.functions.batches import in_batches
 from crashline.llm.rows import spare_name
-from crashline.llm.workers import in_batches, merged_ranges, utf8, window_hashes, word_hashes
+from crashline.llm.workers import merged_ranges, utf8, window_hashes, word_hashes
 from crashline.sinks.scratch import materialize
 
 EDIT_RATE = 0.2
@@ -28,7 +29,7 @@ _LEAKS = "array<struct<item_id: bigint, edits: int, item_words: int, end_word: i
 _FILTER_BITS = 22
 
 # Kana and Chinese characters are written without spaces, so each is a word of its own.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 
 

@@ -8,9 +8,10 @@ won on their host.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashline.functions.batches import in_batches
 from crashline.llm.page_layout import PageLayout
 from crashline.llm.rows import spare_name, with_fields
-from crashline.llm.workers import in_batches, utf8
+from crashline.llm.workers import utf8
 from crashline.operators.lanes import GROUP_ROWS, Lanes
 from crashline.session import will_be_broadcast
 from crashline.sinks.scratch import materialize

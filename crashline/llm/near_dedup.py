@@ -20,9 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashline.functions.batches import in_batches
 from crashline.llm.rows import spare_name
 from crashline.llm.stars import connect_to_least
-from crashline.llm.workers import in_batches, utf8, window_hashes, word_hashes
+from crashline.llm.workers import utf8, window_hashes, word_hashes
 from crashline.operators.lanes import GROUP_ROWS, Lanes, with_group_totals
 from crashline.sinks.scratch import materialize, materialize_counted
 

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashline.functions.batches import in_batches
 from crashline.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from crashline.llm.rows import bounded_sample
 from crashline.llm.text import STOP_WORDS
-from crashline.llm.workers import in_batches, utf8, window_hashes, word_hashes
+from crashline.llm.workers import utf8, window_hashes, word_hashes
 
 MAX_TRAINING_ROWS = 100_000
 

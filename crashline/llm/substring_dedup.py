@@ -18,10 +18,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashline.functions.batches import in_batches
 from crashline.llm.chaining import collinear_chains, extend
 from crashline.llm.rows import document_key, with_findings
 from crashline.llm.text import covered_count, let, merge_spans, outside_spans, span, words
-from crashline.llm.workers import in_batches, merged_ranges, utf8, window_hashes, word_hashes
+from crashline.llm.workers import merged_ranges, utf8, window_hashes, word_hashes
 from crashline.operators.lanes import GROUP_ROWS, LANE, Lanes, with_group_totals
 from crashline.sinks.scratch import materialize, releasing_shuffles
 

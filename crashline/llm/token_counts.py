@@ -18,7 +18,8 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashline.llm.workers import in_batches, utf8
+from crashline.functions.batches import in_batches
+from crashline.llm.workers import utf8
 from crashline.sinks.versioned import VersionedFolder
 
 GROUP = ("source", "lang", "tokenizer")

@@ -1,31 +1,15 @@
 """Small helpers for the steps that run in Python workers."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def in_batches(function: Callable, returns: str, *columns: Column) -> Column:
-    """Apply a function of one row's values to Arrow batches. Spark broadcasts it with whatever it refers to."""
-    spark_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(spark_type)
-
-    def apply(batch: pa.Array) -> pa.Array:
-        rows = zip(*batch.flatten(), strict=True)
-        return pa.array([function(*(value.as_py() for value in row)) for row in rows], arrow_type)
-
-    arguments = F.struct(*(column.alias(f"argument_{number}") for number, column in enumerate(columns)))
-    return F.arrow_udf(apply, spark_type)(arguments)
-
-
 def utf8(name: str) -> Column:
     """A text column as bytes, with null as empty. `bytes.split` and `bytes.lower` only touch ASCII."""
     return F.coalesce(F.col(name), F.lit("")).cast("binary")

@@ -43,7 +43,7 @@ def test_random_texts_match_brute_force_over_several_blocks(spark):
     items = [chance.choices("abc", k=chance.randint(5, 24)) for _ in range(20)]
     texts = [chance.choices("abc", k=chance.randrange(80)) for _ in range(60)]
     distances = [[min(edit_distances(item, text, free_start=True)) for item in items] for text in texts]
-    expected = [[(item, edits) for item, edits in enumerate(row) if edits <= len(items[item]) // 5] for row in distances]
+    expected = [[(no, edits) for no, edits in enumerate(row) if edits <= len(items[no]) // 5] for row in distances]
     docs = documents(spark, *map(" ".join, texts))
     result = find_leaks(docs, benchmark(spark, *enumerate(map(" ".join, items))), block_words=120)
     assert [[leak[:2] for leak in leaks] for leaks in leaks_by_row(result)] == expected

@@ -70,7 +70,7 @@ def test_a_tie_goes_to_the_path_that_sorts_first(spark):
 
 def test_odd_rows(spark):
     long = prose(1, 200_000)
-    rows = [(None, None, None), (1, "nonsense", ""), *[(2, None, "<p>twice")] * 2, (3, "http://a.example", f"<p>{long}")]
+    rows = [{}, (1, "nonsense", ""), *[(2, None, "<p>twice")] * 2, (3, "http://a.example", f"<p>{long}")]
     result = extract_main_text(with_clashes(frame(spark, rows, SCHEMAS["pages"]), "text"))
     assert_clashes_survive(result)
     assert values(result, "page_id", "text") == [(1, ""), (2, "twice"), (2, "twice"), (3, long), (None, "")]

@@ -1,5 +1,4 @@
 import json
-import re
 from dataclasses import asdict
 
 import pytest
@@ -63,15 +62,16 @@ def test_odd_rows(spark):
     notice = "Released under the MIT License."
     docs = documents(spark, {}, (1, ""), *[(2, notice)] * 2, (3, f"{prose(1, 100_000)}\n{notice}"))
     docs = with_clashes(docs, "license")
-    rows = assert_clashes_survive(scan_licenses(docs, train_license_model(docs, max_background_rows=4)).orderBy("doc_id"))
+    model = train_license_model(docs, max_background_rows=4)
+    rows = assert_clashes_survive(scan_licenses(docs, model).orderBy("doc_id"))
     assert [row.license for row in rows] == ["none", "none", "mit", "mit", "mit"]
     assert scan_licenses(documents(spark), train_license_model(documents(spark))).isEmpty()
 
 
 def test_the_sample_agrees_with_a_search_for_its_notices(spark, sample_dir, model):
-    marks = {"MIT": "mit", "Apache": "apache", "GNU": "gpl", "BY-NC": "cc-by-nc", "reserved": "all-rights-reserved"}
+    marks = {"MIT L": "mit", "Apache": "apache", "GNU G": "gpl", "BY-NC": "cc-by-nc", "reserved": "all-rights-reserved"}
     expected = {
-        doc["doc_id"]: sorted({marks[mark] for mark in re.findall(r"MIT(?= L)|Apache|GNU(?= G)|BY-NC|reserved", doc["text"])})
+        doc["doc_id"]: sorted({family for mark, family in marks.items() if mark in doc["text"]})
         for doc in stored_rows(sample_dir, "documents")
     }
     scanned = scan_licenses(read_documents(spark, sample_dir), model)

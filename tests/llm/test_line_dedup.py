@@ -34,7 +34,8 @@ def test_random_texts_with_a_hot_window_match_brute_force(spark, as_if_large):
     chance = random.Random(6)
     pieces = ["a", "b", "c", "d", "e", "f", "", " ", "menu\nhome\nabout"]
     texts = ["\n".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(200)]
-    assert values(dedup_lines(documents(spark, *texts).repartition(3)), "doc_id", "text") == [*enumerate(brute_force(texts))]
+    result = dedup_lines(documents(spark, *texts).repartition(3))
+    assert values(result, "doc_id", "text") == [*enumerate(brute_force(texts))]
 
 
 def test_odd_rows(spark):

@@ -72,9 +72,8 @@ def test_stars_connect_paths_hubs_and_random_graphs(spark, as_if_large):
 
 def test_odd_rows(spark):
     long = prose(2, 100_000)
-    docs = documents(
-        spark, {}, (None, prose(1)), (1, ""), (2, " "), *[(3, prose(1))] * 2, (4, prose(1)), (5, long), (6, edited(long, 9))
-    )
+    short = [{}, (None, prose(1)), (1, ""), (2, " "), *[(3, prose(1))] * 2, (4, prose(1))]
+    docs = documents(spark, *short, (5, long), (6, edited(long, 9)))
     assert values(near_duplicate_components(with_clashes(docs, "kept")), "*") == [
         (1, 0, 1, True),
         (2, 0, 2, True),
@@ -89,7 +88,7 @@ def test_odd_rows(spark):
 
 
 def test_an_id_with_several_texts_joins_their_groups(spark):
-    docs = documents(spark, (1, prose(1)), (2, prose(2)), (3, edited(prose(1), 0)), (3, prose(2)), (3, None), (4, "own"))
+    docs = documents(spark, (1, prose(1)), (2, prose(2)), (3, edited(prose(1), 0)), (3, prose(2)), (3, None), (4, "x"))
     kept = assert_clashes_survive(drop_near_duplicates(with_clashes(docs)))
     assert sorted(row.doc_id for row in kept) == [1, 4]
 

@@ -14,7 +14,7 @@ def assert_sound_and_complete(texts: dict[int, str], rows: list, min_words: int)
     words, holders = {doc_id: text.encode().lower().split() for doc_id, text in texts.items()}, defaultdict(set)
     for row in rows:
         removed = {place for passage in row.passages for place in range(passage.start, passage.end)}
-        assert row.text.split() == [word for place, word in enumerate(texts[row.doc_id].split()) if place not in removed]
+        assert row.text.split() == [word for at, word in enumerate(texts[row.doc_id].split()) if at not in removed]
         assert row.removed_words == len(removed)
         for start, end, source_id, source_start, source_end, edits in row.passages:
             own, source = words[row.doc_id][start:end], words[source_id][source_start:source_end]
@@ -41,7 +41,8 @@ def test_the_first_chain_is_the_best_by_the_quadratic_recurrence():
         matches = sorted({(chance.randrange(100), chance.randrange(100)) for _ in range(40)})
         best = {}
         for x, y in matches:
-            best[x, y] = 30 + max([0, *(score - (x - a) - (y - b) for (a, b), score in best.items() if a < x and b < y)])
+            carried = [score - (x - a) - (y - b) for (a, b), score in best.items() if a < x and b < y]
+            best[x, y] = 30 + max([0, *carried])
         chains = list(collinear_chains(matches, reward=30))
         assert 30 * len(chains[0]) - sum(chains[0][-1]) + sum(chains[0][0]) == max(best.values())
         assert sorted(match for chain in chains for match in chain) == matches
