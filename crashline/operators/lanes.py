@@ -44,9 +44,9 @@ class Lanes:
         """Put each row into every lane of its key."""
         return self._with_lane_count(rows).withColumn(LANE, F.explode(F.sequence(F.lit(0), F.col(LANE) - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the counted rows to a table that has few rows per key. Both may be of any size."""
-        return self.deal(rows).join(self.copy(lookup).hint("merge"), [*self.keys, LANE], how).drop(LANE)
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", by: Column | None = None) -> DataFrame:
+        """Join the counted rows, dealt `by` a number, to a table that has few rows per key. Both may be of any size."""
+        return self.deal(rows, by).join(self.copy(lookup).hint("merge"), [*self.keys, LANE], how).drop(LANE)
 
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
         known = rows.join(F.broadcast(self._lanes), self._slot == F.col("_slot"), "left")

@@ -201,8 +201,9 @@ def _apply_changes(
     new_crashes, new_people = clean_crashes(new_crashes, cutoff), clean_people(new_people, cutoff)
 
     def touched(rows: DataFrame, by: DataFrame) -> DataFrame:
-        ids = by.select(any_id).union(amended.select(any_id))
-        return materialize(with_partner(rows.select("*", any_id), ids, "id").drop("id"), "touched")
+        # Against stored ids, adaptive execution splits a hot id by itself, with no scan to look for one.
+        ids = materialize(by.select(any_id).union(amended.select(any_id)).distinct(), "touched-ids")
+        return materialize(rows.select("*", any_id).join(ids, "id", "left_semi").drop("id"), "touched")
 
     def split_off_redone(rows: DataFrame) -> list[DataFrame]:
         keyed, redone = rows.select("*", id_and_month), amended.select(id_and_month)

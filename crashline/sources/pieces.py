@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashline.functions.batches import stream_through
+from crashline.operators.skew import join_lookup
 from crashline.sinks.scratch import LARGE_VALUES, materialize
 from crashline.sources.boundaries import SYNTAXES
 from crashline.sources.exports import FILE_COLUMNS, FILE_KEY
@@ -43,7 +44,10 @@ def cut_into_pieces(exports: DataFrame, header: Column | None = None) -> DataFra
     block_bytes = int(exports.sparkSession.conf.get(BLOCK_BYTES, str(1 << 20)))
     exports = exports.withColumn("file", F.struct(*FILE_COLUMNS))
     if "path" in exports.columns:
-        return _cut(_stored_parts(exports.select("path", "file")), block_bytes, header)
+        pieces = _cut(_stored_parts(exports), block_bytes, header).withColumnRenamed("file_name", "path")
+        # Of a file that has grown since it was listed, only the empty part matches. The next run takes it anew.
+        listed = join_lookup(pieces, exports.select("path", "file_size", "file"), ["path", "file_size"])
+        return listed.select("file.*", "piece", "body")
     absent = {"body": "string(NULL)", "text": "string(NULL)", "block_id": "0L"}
     exports = exports.withColumns({name: F.expr(absent[name]) for name in absent if name not in exports.columns})
     is_one_piece = (F.octet_length("body") <= block_bytes).eqNullSafe(True)
@@ -60,19 +64,20 @@ def _archived_parts(exports: DataFrame) -> DataFrame:
     )
 
 
-def _stored_parts(files: DataFrame) -> DataFrame:
-    """The same for listed files, which Spark's text reader splits among tasks. Each begins with an empty part."""
+def _stored_parts(listing: DataFrame) -> DataFrame:
+    """The same for listed files, which Spark's text reader splits among tasks. Here they go by their path."""
     paths = defaultdict(list)
-    for path, file in files.collect():
-        paths[SYNTAXES[file.format].separator].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)))
-    lines = files.selectExpr("path", "-1L AS start", "'' AS text")
-    for separator, alike in paths.items():
-        stored = files.sparkSession.read.text(alike, lineSep=separator)
-        line = F.concat("value", F.lit(separator))
-        lines = lines.union(stored.select("_metadata.file_path", "_metadata.file_block_start", line))
-    # The listing is no larger than Spark's own index of these files, and broadcasting it keeps the lines in order.
-    known = lines.join(F.broadcast(files), "path")
-    return known.selectExpr("file", "xxhash64(path, start) AS run", "start", "binary(text) AS text")
+    for path, file_format in listing.select("path", "format").collect():
+        paths[file_format].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(path)))
+    # Every file begins with an empty part, since one without lines gives no other.
+    parts = listing.selectExpr("path", "file_size", "format", "-1L AS start", "'' AS text")
+    for file_format, alike in paths.items():
+        separator = SYNTAXES[file_format].separator
+        place = "_metadata.file_path", "_metadata.file_size", F.lit(file_format), "_metadata.file_block_start"
+        lines = listing.sparkSession.read.text(alike, lineSep=separator)
+        parts = parts.union(lines.select(*place, F.concat("value", F.lit(separator))))
+    file = f"cast(struct('', 0, path, file_size, format) AS {_FILE}) AS file"
+    return parts.selectExpr(file, "xxhash64(path, start) AS run", "start", "binary(text) AS text")
 
 
 def _cut(parts: DataFrame, block_bytes: int, header: Column | None) -> DataFrame:
