@@ -74,11 +74,12 @@ def mix_sources(
     # Both the blocks of a source and the documents of a block number about the square root of the corpus.
     number = F.pmod(draw, F.lit(math.isqrt(docs.count()) + 1))
     block, size, end, visit = (spare_name(docs, name) for name in ("_block", "_size", "_end", "_visit"))
-    # Wrapped in a struct, a null source joins like any other.
-    origin = F.struct("source").alias("origin")
-    blocked = docs.withColumns({block: F.struct(origin, number.alias("number")), size: tokens})
+    # The key is plain text, so that the running sum and the join below share one shuffle of the documents.
+    blocked = docs.withColumns({block: F.concat_ws(":", number, "source"), size: tokens})
 
-    blocks = blocked.groupBy(F.col(block).alias("block")).agg(F.sum(size).alias("block_tokens"))
+    # Wrapped in a struct, a null source joins like any other.
+    keys = F.struct("source").alias("origin"), F.col(block).alias("block")
+    blocks = blocked.groupBy(*keys).agg(F.sum(size).alias("block_tokens"))
     visits = _block_visits(materialize(blocks, "mix-blocks"), target, seed)
     placed = blocked.withColumn(end, _running_sum(size, [F.col(block)], [draw]))
     used = placed.join(visits.select(F.col("block").alias(block), F.struct("*").alias(visit)).hint("merge"), block)
@@ -124,7 +125,6 @@ def _bisect(shares: DataFrame, too_flat: Column) -> tuple[float, float]:
 
 def _block_visits(blocks: DataFrame, target: MixTarget, seed: int) -> DataFrame:
     """A row for each block and epoch that begins within the source's quota, with the token offset where it does."""
-    blocks = blocks.withColumn("origin", F.col("block.origin"))
     weights = source_weights(blocks.groupBy("origin").agg(F.sum("block_tokens").alias("source_tokens")), target)
     epochs = weights.withColumn("epoch", F.explode(F.expr("sequence(0, int(quota div source_tokens))")))
     shuffled = [F.xxhash64(F.lit(seed), "block", "epoch"), F.col("block")]

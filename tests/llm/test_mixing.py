@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crashline.llm.mixing import MixTarget, mix_sources, source_weights
 from crashline.llm.queries import temperature_mix
+from tests.comparing import shuffled_plans
 from tests.llm.corpus import assert_clashes_survive, assert_no_python, documents, prose, stored_rows, with_clashes
 from tests.samples import frame, values
 
@@ -79,5 +80,6 @@ def test_token_counts_can_be_given(spark):
 def test_the_sample_mix_spends_its_budget(spark, sample_dir):
     mixed = temperature_mix(spark, sample_dir)
     assert_no_python(mixed)
+    assert sum("text#" in plan for plan in shuffled_plans(mixed)) == 1
     budget = sum(len(doc["text"].split()) for doc in stored_rows(sample_dir, "documents"))
     assert 0.97 * budget <= sum(values(mixed, "n_tokens")) <= budget
