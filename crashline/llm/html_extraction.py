@@ -1,10 +1,12 @@
 """The main text of web pages, by the consensus of each host.
 
 A single page can mislead: its comments or teasers may be longer than its article. But the pages of a site share a
-template. So each page votes for the path of its best container, and all pages are then read again by the paths that
-won on their host.
+template. So each page votes for the path of its best container, with and without its place among equal siblings,
+and all pages are then read again by the paths that won on their host.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +21,11 @@ from crashline.sinks.scratch import materialize
 _EXTRACTED = "text string, content_path string, by_consensus boolean"
 
 
-def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 3) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 6) -> DataFrame:
     """`pages` (url, html) with the main `text`, the `content_path` that it came from, and `by_consensus`.
 
-    A page is read by the first of its host's winning paths under which it has text, or else by its own best
-    container. Paths win by their votes, of which they need `min_votes`; a tie goes to the path that sorts first.
+    Of a page's containers with text, the one whose paths have the most votes on its host is read. A path needs
+    `min_votes` and must be among the host's first `paths_per_host`. In a tie, or without any, the page's scores decide.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     Character references are decoded, white space within a block becomes one space, and blocks are joined by \\n.
 
@@ -43,17 +45,20 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int
     return with_fields(informed.select("page.*", F.col("paths").alias(paths)), extracted).drop(paths)
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 3) -> DataFrame:
-    """For each `host`, its winning `paths` in order and its number of pages. Votes are summed before the shuffle."""
-    ballots = pages.select(host_of(F.col("url")).alias("host"), in_batches(_vote, "string", utf8("html")).alias("path"))
-    votes = ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))
-    votes = materialize(votes, "path-votes")
-    ranked = votes.where((F.col("host") != "") & F.col("path").isNotNull() & (F.col("votes") >= min_votes)).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
+def winning_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 6) -> DataFrame:
+    """For each `host`, its winning `paths` with their votes, and its number of pages."""
+    ballots = F.posexplode_outer(in_batches(_vote, "array<string>", utf8("html"))).alias("number", "path")
+    votes = (
+        pages.select(host_of(F.col("url")).alias("host"), ballots)
+        .groupBy("host", "path")
+        .agg(F.count("path").alias("votes"), F.expr("count_if(number IS NULL OR number = 0) AS pages"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "path")))["path"]
-    winners = ranked.where(F.col("rank") <= paths_per_host).groupBy("host").agg(in_order.alias("paths"))
-    return votes.groupBy("host").agg(F.sum("votes").alias(GROUP_ROWS)).join(winners, "host", "left")
+    votes = materialize(votes, "path-votes")
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
+    ranked = votes.where((F.col("host") != "") & (F.col("votes") >= max(min_votes, 1))).withColumn("rank", rank)
+    paths = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
+    winners = ranked.where(F.col("rank") <= paths_per_host).groupBy("host").agg(paths.alias("paths"))
+    return votes.groupBy("host").agg(F.sum("pages").alias(GROUP_ROWS)).join(winners, "host", "left")
 
 
 def host_of(url: Column) -> Column:
@@ -62,15 +67,14 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), pattern, 1)
 
 
-def _vote(html: bytes) -> str | None:
+def _vote(html: bytes) -> list[str] | None:
     best = PageLayout(html).best_container()
-    return best and best.path()
+    return best and best.paths()
 
 
-def _extract(html: bytes, paths: list[str] | None) -> tuple[str, str | None, bool]:
-    layout = PageLayout(html)
-    for path in paths or ():
-        if text := layout.text_of(layout.find(path)):
-            return text, path, True
-    best = layout.best_container()
-    return layout.text_of(best), best and best.path(), False
+def _extract(html: bytes, winners: list[dict] | None) -> tuple[str, str | None, bool]:
+    layout, votes = PageLayout(html), Counter()
+    for winner in winners or ():
+        votes.update({container: winner["votes"] for container in layout.find(winner["path"]) if container.score})
+    chosen = max(votes, key=lambda container: (votes[container], container.score)) if votes else layout.best_container()
+    return layout.text_of(chosen), chosen and chosen.paths()[0], bool(votes)

@@ -1,4 +1,4 @@
-"""One HTML page as blocks of text, each under a path of generalised containers such as `/div.page/article`."""
+"""One HTML page as blocks of text in a tree of containers, which have generalised paths like `/div.post-*/article`."""
 
 import re
 from collections import Counter
@@ -14,90 +14,87 @@ _INLINE = frozenset(
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_TEXT_LEVEL = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS_OPEN["tr"] = {"td", "th", "tr"}
-
-# Tags, and words of a class, id or role, that mark the furniture around an article, and those that mark an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
+_TEXT_LEVEL = _PARAGRAPHS | frozenset("blockquote caption dd dl dt figcaption figure li ol ul".split())
+_CELLS = {"td", "th"}
+_ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
+
+# Words of a tag, class, id or role that mark the furniture around an article, and those that mark an article.
+_FURNITURE = re.compile(
+    r"""advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|navig|newsletter|sidebar|sponsor|subscri
+    | \b(?:ads?|adbox|adslot|alert|announcement|aside|complementary|consent|contentinfo|copyright|dialog|disclaimer
+    |discussion|foot|form|gdpr|login|masthead|modal|nav|navbar|notices?|pagination|popup|promos?|recommended|related
+    |replies|reply|responses|share|sharing|side|signup|social|toolbar|topbar|trending|widget)\b""",
+    re.VERBOSE,
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
 # Classes that begin so describe a page's state or topic, not what the element is.
 _INCIDENTAL = ("has-", "is-", "no-", "with-", "category-", "tag-")
-
-_LETTERS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _SHARE_PASSED_UP = 0.7
-_ARTICLE_WEIGHT = 1.4
+_ARTICLE_WEIGHT = 1.3
+_HEADLINE_WEIGHT = 2
 _FURNITURE_WEIGHT = 0.001
+_MENU_LINK_SHARE = 0.75
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Container:
-    """All the elements of a page that have one generalised path."""
+    """A block element. Its `step` is its tag and classes with numbers left open; `place` counts equal siblings."""
 
+    tag: str = ""
     step: str = ""
+    place: int = 1
     parent: "Container | None" = None
-    is_text_level: bool = False
     is_furniture: bool = False
     is_article: bool = False
-    in_furniture: bool = False
     in_article: bool = False
-    children: dict = field(default_factory=dict)
-
-    def path(self) -> str:
-        steps, container = [], self
+    children: dict[str, list["Container"]] = field(default_factory=dict)
+    # These cover what lies below it too, except for furniture.
+    chars: int = 0
+    linked_chars: int = 0
+    links: int = 0
+    mass: float = 0
+    has_headline: bool = False
+    score: float = 0
+
+    def paths(self) -> list[str]:
+        """Its path, and the same with the place of each step, which tells apart containers without classes."""
+        line, container = [], self
         while container.parent:
-            steps.append(f"/{container.step}")
+            line.append(container)
             container = container.parent
-        return "".join(reversed(steps))
+        return ["".join(form.format(step.step, step.place) for step in reversed(line)) for form in ("/{}", "/{} {}")]
 
 
 class PageLayout(HTMLParser):
-    """Reads a page in one pass, in time that is linear in its size however deeply or badly it is nested."""
+    """Reads and scores a page in time that is linear in its size, however deeply or badly it is nested."""
 
     def __init__(self, html: bytes):
         super().__init__()
         self._containers = [Container()]
-        self._blocks: list[tuple[Container, str, int]] = []
+        self._blocks: list[tuple[Container, str]] = []
         self._open: list[tuple[str, Container, bool]] = [("", self._containers[0], False)]
-        self._open_blocks, self._open_tags = [""], Counter()
-        self._pending, self._linked = [], 0
+        self._open_tags, self._pending = Counter(), []
         self.feed(html.decode("utf-8-sig", errors="replace"))
         self.close()
         self._end_block()
+        self._score()
 
     def best_container(self) -> Container | None:
-        """The container with the most text outside links, where text counts less the deeper it lies below it.
-
-        Furniture passes nothing up. Something inside it can still win, since some sites wrap everything in a form,
-        but only if it is marked as an article.
-        """
-        mass = Counter()
-        for container, text, linked in self._blocks:
-            mass[container] += max(len(text) - linked, len(text) / 10)
-        best, best_score = None, 0
-        for container in reversed(self._containers):
-            if container.parent and not container.is_furniture:
-                mass[container.parent] += mass[container] * (1 if container.is_text_level else _SHARE_PASSED_UP)
-            weight = _ARTICLE_WEIGHT if container.is_article else 1
-            if container.in_furniture:
-                weight = _FURNITURE_WEIGHT if container.is_article and not container.is_furniture else 0
-            if not container.is_text_level and mass[container] * weight > best_score:
-                best, best_score = container, mass[container] * weight
-        return best
-
-    def find(self, path: str) -> Container | None:
-        container = self._containers[0]
-        for step in path.split("/")[1:]:
-            container = container and container.children.get(step)
-        return container
+        """The container with the highest score; if it is not marked as an article, its outermost mere wrapper."""
+        best = max(reversed(self._containers), key=lambda container: container.score)
+        while not best.is_article and best.parent and best.parent.parent and best.parent.chars == best.chars:
+            best = best.parent
+        return best if best.score else None
+
+    def find(self, path: str) -> list[Container]:
+        found = self._containers[:1]
+        for step, _, place in (part.partition(" ") for part in path.split("/")[1:]):
+            chosen = slice(int(place) - 1, int(place)) if place else slice(None)
+            found = [child for container in found for child in container.children.get(step, [])[chosen]]
+        return found
 
     def text_of(self, top: Container | None) -> str:
         """The blocks under a container, in page order, without the furniture in it."""
@@ -105,7 +102,7 @@ class PageLayout(HTMLParser):
         for container in self._containers[1:]:
             if container.parent in inside and not container.is_furniture:
                 inside.add(container)
-        return "\n".join(text for container, text, _ in self._blocks if container in inside)
+        return "\n".join(text for container, text in self._blocks if container in inside)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("br", "hr"):
@@ -115,15 +112,16 @@ class PageLayout(HTMLParser):
         is_block = tag not in _INLINE and tag not in _UNSEEN and not self._open_tags["svg"]
         if is_block:
             self._end_block()
-            while self._open_blocks[-1] == "p" or self._open_blocks[-1] in _ENDS_OPEN.get(tag, ()):
-                self.handle_endtag(self._open_blocks[-1])
+            while (innermost := self._open[-1][1].tag) == "p" or innermost in _ENDS_OPEN.get(tag, ()):
+                self.handle_endtag(innermost)
         _, container, hidden = self._open[-1]
-        names, hides = _describe(dict(attrs)) if attrs else ([], False)
+        labels, hides = _describe(dict(attrs)) if attrs else ([], False)
+        container.links += tag == "a"
         if is_block:
-            container = self._child(container, tag, names)
-        hidden = hidden or hides or tag in _UNSEEN or not (is_block or _FURNITURE_WORDS.isdisjoint(names))
-        self._open.append((tag, container, hidden))
-        self._open_blocks.append(tag if is_block else self._open_blocks[-1])
+            container = self._add_container(container, tag, labels)
+        elif labels and _FURNITURE.search(_words(labels)):
+            hides = True
+        self._open.append((tag, container, hidden or hides or tag in _UNSEEN))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,47 +130,77 @@ class PageLayout(HTMLParser):
             if self._open[-1][1] is not self._open[-2][1]:
                 self._end_block()
             self._open_tags[self._open.pop()[0]] -= 1
-            self._open_blocks.pop()
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        _, container, hidden = self._open[-1]
+        if not hidden:
             self._pending.append(data)
-            self._linked += len(data) if self._open_tags["a"] else 0
+            container.linked_chars += len(data.strip()) if self._open_tags["a"] else 0
 
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                self._blocks.append((self._open[-1][1], text, self._linked))
-            self._pending, self._linked = [], 0
-
-    def _child(self, parent: Container, tag: str, names: list[str]) -> Container:
-        step = ".".join([tag, *names])
-        if step not in parent.children:
-            marks = (_FURNITURE_TAGS & {tag}) | _FURNITURE_WORDS.intersection(names)
-            # Within an article, a header holds the headline and every further container is only a part.
-            is_furniture = bool(marks - {"header"} if parent.in_article else marks)
-            parent.children[step] = Container(
-                step,
-                parent,
-                is_text_level=tag in _TEXT_LEVEL or parent.in_article,
-                is_furniture=is_furniture,
-                is_article=not _ARTICLE_WORDS.isdisjoint([tag, *names]),
-                in_furniture=parent.in_furniture or is_furniture,
-                in_article=parent.in_article or tag == "article",
-            )
-            self._containers.append(parent.children[step])
-        return parent.children[step]
+                self._blocks.append((self._open[-1][1], text))
+                self._open[-1][1].chars += len(text)
+            self._pending = []
+
+    def _add_container(self, parent: Container, tag: str, labels: list[str]) -> Container:
+        step = ".".join([tag, *sorted({re.sub(r"[\d/]+", "*", label) for label in labels})])
+        words = f"{tag} {_words(labels)}" if labels else tag
+        siblings = parent.children.setdefault(step, [])
+        container = Container(tag, step, len(siblings) + 1, parent, in_article=parent.in_article or tag == "article")
+        if labels or tag not in _TEXT_LEVEL:
+            container.is_article = bool(_ARTICLE.search(words))
+            # An article's own header holds its headline.
+            is_page_header = "header" in words and not (parent.in_article or parent.is_article)
+            container.is_furniture = is_page_header or bool(_FURNITURE.search(words))
+        siblings.append(container)
+        self._containers.append(container)
+        return container
+
+    def _score(self) -> None:
+        """A container's mass is its text outside links, which counts less the deeper it lies; furniture passes none up.
+
+        Lists of links are furniture too. But what holds the headline and most of the text is not, whatever its name.
+        """
+        page_chars = sum(container.chars for container in self._containers)
+        for container in self._containers:
+            container.mass = max(container.chars - container.linked_chars, container.chars / 10)
+        headed = set()
+        for container in reversed(self._containers):
+            parent, is_headline = container.parent, container.tag == "h1" and container.chars > 0
+            if container in headed and container.chars > page_chars / 2 and container.tag != "header":
+                container.is_furniture = False
+            elif container.links > 1 and container.tag not in _PARAGRAPHS and container not in headed:
+                container.is_furniture |= container.linked_chars > _MENU_LINK_SHARE * container.chars
+            is_part = container.tag in _TEXT_LEVEL or container.tag == "header" or bool(parent and parent.in_article)
+            weight = _ARTICLE_WEIGHT**container.is_article * _HEADLINE_WEIGHT**container.has_headline
+            container.score = 0 if is_part or (parent and container.is_furniture) else container.mass * weight
+            if parent and not container.is_furniture:
+                parent.chars += container.chars
+                parent.linked_chars += container.linked_chars
+                parent.links += container.links
+                parent.mass += container.mass * (1 if is_part else _SHARE_PASSED_UP)
+                parent.has_headline |= bool(parent.parent) and is_part and (is_headline or container.has_headline)
+                headed.update([parent] if is_headline or container in headed else [])
+
+        # Within furniture only a marked article can win, as where a site wraps its whole page in a form.
+        furnished = set()
+        for container in self._containers[1:]:
+            if container.is_furniture or container.parent in furnished:
+                furnished.add(container)
+                container.score *= _FURNITURE_WEIGHT if container.is_article else 0
 
 
 def _describe(attributes: dict) -> tuple[list[str], bool]:
-    """The words of an element's classes, id and role, without the numbers that vary by page; and if it is hidden."""
+    """An element's classes, id and role; and whether it is hidden."""
     labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    names = {word.lower() for label in labels if not label.startswith(_INCIDENTAL) for word in _stable_words(label)}
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return sorted(names), hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    styled_away = bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return [label for label in labels if not label.startswith(_INCIDENTAL)], hidden or styled_away
 
 
-def _stable_words(label: str) -> list[str]:
-    """`post-123` and `post7` give `post`; a generated part such as `x9f3a` gives nothing."""
-    parts = (part.rstrip("0123456789") for part in re.split("[-_]", label))
-    return [word for part in parts if part.isalpha() for word in _LETTERS.findall(part)]
+def _words(labels: list[str]) -> str:
+    """`adSlot-2` gives "ad slot", whereas a generated name such as `x9ad3f` gives nothing."""
+    parts = (part.rstrip("0123456789") for label in labels for part in re.split("[-_]", label))
+    return " ".join(re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(filter(str.isalpha, parts)))).lower()

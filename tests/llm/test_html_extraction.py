@@ -25,6 +25,8 @@ PAGES = {
     f'<div><a href="/">{prose(1, 20)}</a></div><section><p>{prose(2, 20)}</p></section>': prose(2, 20),
     '<form><nav>menu</nav><div id="content"><p>kept</p></div></form>': "kept",
     "<nav>menu</nav><article></article><footer><p>small print</p></footer>": "",
+    f'<a href="#">Skip</a><div class="left-sidebar"><div><h1>Title</h1><p>{LONG}</div></div>': f"Title\n{LONG}",
+    f'<div><h1>Title</h1><div class="x9ad3f"><p>{LONG}</div><ul><li><a>one</a><li><a>two</a></ul>': f"Title\n{LONG}",
     "plain </b></div> text": "plain text",
     "<div>" * 20_000 + "deep": "deep",
 }
@@ -56,16 +58,22 @@ def test_the_host_outvotes_a_misleading_page(spark, request, sizing):
     ]
     result = values(extract_main_text(pages(spark, *rows)), "page_id", "text", "content_path", "by_consensus")
     assert len(result) == 23 and result[:4] == [
-        (0, "short story", "/div.wrap/div.text", True),
+        (0, "short story", "/div.wrap/div.text-*", True),
         (1, LONG, "/div.wrap/div.talk", False),
         (2, "another template", "/main", False),
-        (3, prose(0), "/div.wrap/div.text", True),
+        (3, prose(0), "/div.wrap/div.text-*", True),
     ]
 
 
-def test_a_tie_goes_to_the_path_that_sorts_first(spark):
+def test_places_tell_apart_the_cells_of_a_template_without_classes(spark):
+    texts = [("short story", LONG), *((prose(number), "nice") for number in range(3))]
+    rows = [("http://a.example", "<table><tr><td>about us<td>{}<td>{}</table>".format(*pair)) for pair in texts]
+    assert values(extract_main_text(pages(spark, *rows)), "text") == sorted(story for story, _ in texts)
+
+
+def test_in_a_tie_each_page_decides_for_itself(spark):
     rows = [("http://a.example", site_page(0, *texts)) for texts in [("story", LONG), (LONG, "chatter")] * 2]
-    assert set(values(extract_main_text(pages(spark, *rows)), "content_path")) == {"/div.wrap/div.talk"}
+    assert values(extract_main_text(pages(spark, *rows)), "text") == [LONG] * 4
 
 
 def test_odd_rows(spark):
