@@ -117,13 +117,15 @@ def near_duplicate_components(
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     members = materialize(_neighbourhoods(linkable, block_shingles), "neighbourhoods")
-    links = _link_tiles(_tiles_within_blocks(members), texts, minhash)
-    components = connect_to_least(links.union(_with_least_id(linkable.select("doc_id", "fingerprint"), "fingerprint")))
+    # The texts that have any neighbour are set aside, so that the corpus is shuffled only this once.
+    candidates = materialize(_with_texts(_tiles_within_blocks(members), texts), "candidates")
+    copies = _with_least_id(linkable.select("doc_id", "fingerprint"), "fingerprint")
+    components = connect_to_least(_link_tiles(candidates, minhash).union(copies))
 
     split = members.where("blocks > 1")
     if not split.isEmpty():
-        tiles = _tiles_across_blocks(_with_component(split, components), block_shingles)
-        links, found = materialize_counted(_link_tiles(tiles, texts, minhash), "late-links")
+        tiled = _with_texts(_tiles_across_blocks(_with_component(split, components), block_shingles), candidates)
+        links, found = materialize_counted(_link_tiles(tiled, minhash), "late-links")
         components = connect_to_least(components.union(links)) if found else components
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), components)
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -194,7 +196,13 @@ def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     return laid_out.select("doc_id", F.col("component_id").alias("node"), "leader", tiles.alias("tiles"))
 
 
-def _link_tiles(tiled: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    filled = texts.join(tiled.hint("merge"), "doc_id").selectExpr("leader", "explode(tiles) AS tile", "node", "text")
-    tiles = filled.groupBy("leader", "tile")
+def _with_texts(tiled: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each document's text with its `places` in neighbourhoods, of which it has at most one for each band."""
+    places = tiled.groupBy("doc_id", "node").agg(F.collect_list(F.struct("leader", "tiles")).alias("places"))
+    return texts.select("doc_id", "text").join(places.hint("merge"), "doc_id")
+
+
+def _link_tiles(placed: DataFrame, minhash: MinHash) -> DataFrame:
+    members = placed.select("node", "text", F.inline("places"))
+    tiles = members.select("leader", F.explode("tiles").alias("tile"), "node", "text").groupBy("leader", "tile")
     return tiles.applyInArrow(lambda tile: minhash.link(tile), "node bigint, component bigint")
