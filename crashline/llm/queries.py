@@ -67,9 +67,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one holds, and where they came from."""
-    return dedup_passages(read_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
-        "doc_id", "removed_words", "array_distinct(passages.source_doc_id) AS source_doc_ids", "passages", "text"
-    )
+    cut = dedup_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+    sources = "array_distinct(passages.source_doc_id) AS source_doc_ids"
+    return cut.selectExpr("doc_id", "removed_words > 0 AS has_repeats", "removed_words", sources, "passages", "text")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,12 @@ class PassageSearch:
         kmers = window_hashes(hashes, self.seed_words).view(np.int64)
         windows = sliding_window_view(kmers, self.window)
         starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows))).astype(np.int32)
-        return kmers[starts], starts
+        # In text that drones on, one seed recurs every few words. Once in each window is enough.
+        seeds, needed, last_kept = kmers[starts], np.ones(len(starts), bool), 0
+        for middle in (np.flatnonzero((seeds[:-2] == seeds[1:-1]) & (seeds[1:-1] == seeds[2:])) + 1).tolist():
+            last_kept = middle - 1 if needed[middle - 1] else last_kept
+            needed[middle] = starts[middle + 1] - starts[last_kept] > self.window
+        return seeds[needed], starts[needed]
 
     def regions(self, doc_id: int, starts: list[int], sources: list[int], source_starts: list[int]) -> list[tuple]:
         """Chain a document's matches, and group the chains by the stretch of it that their alignments may reach.

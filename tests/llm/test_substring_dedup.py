@@ -56,6 +56,11 @@ def test_an_alignment_crosses_edits_and_stops_where_the_texts_part():
     assert extend(words, source, (0, 0), -1, edit_cost=5) == (0, 0, 0)
 
 
+def test_droning_text_has_one_seed_in_each_window():
+    _, starts = PassageSearch().seeds(b"la " * 1000)
+    assert len(starts) < 70 and max(later - earlier for earlier, later in pairwise(starts)) <= 16
+
+
 def test_exact_and_fuzzy_passages_go_but_not_their_first_occurrence_or_shorter_ones(spark):
     passage = prose("shared", 120)
     fuzzy = edited(passage, 30, 60).replace(passage.split()[90], "two words")
@@ -87,23 +92,30 @@ def test_patchwork_texts_with_a_hot_passage(spark, as_if_large):
     assert_sound_and_complete(dict(enumerate(texts)), dedup_passages(documents(spark, *texts), search).collect(), 20)
 
 
+def test_of_a_copy_that_drones_on_less_than_a_passage_is_left(spark):
+    # All its seeds lead to the start of the source, from where the last few words are too short to align.
+    texts = ["la " * 300] * 2
+    rows = dedup_passages(documents(spark, *texts)).orderBy("doc_id").collect()
+    assert_sound_and_complete(dict(enumerate(texts)), rows, 50)
+    assert rows[0].removed_words == 0 and rows[1].removed_words > 250
+
+
 def test_odd_rows(spark):
-    long, droning = prose(2, 100_000), "la " * 300
+    long = prose(2, 100_000)
     docs = documents(
         spark,
         *({}, (None, prose(1)), (1, "")),
         *[(2, prose(1))] * 2,
         *[(3, prose(1))] * 2,
-        *((3, prose(3)), (3, "short"), (4, long), (5, edited(long, 500)), (6, droning), (7, droning)),
+        *((3, prose(3)), (3, "short"), (4, long), (5, edited(long, 500))),
     )
     result = dedup_passages(with_clashes(docs, "passages"))
     assert_clashes_survive(result)
     assert values(result.where("removed_words > 0"), "doc_id", "removed_words", "text") == [
         *[(3, 80, "")] * 2,
         (5, 100_000, ""),
-        (7, 300, ""),
     ]
-    assert result.count() == 13 and dedup_passages(documents(spark)).isEmpty()
+    assert result.count() == 11 and dedup_passages(documents(spark)).isEmpty()
 
 
 def test_the_sample_keeps_no_passage_twice(spark, sample_dir):
