@@ -39,7 +39,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int
     if will_be_broadcast(winners):
         informed = keyed.join(winners, "host", "left")
     else:
-        informed = Lanes(hosts, ["host"]).join(keyed, winners, "left")
+        informed = Lanes(hosts, ["host"]).join(keyed, winners, "left", by=F.xxhash64("page.url", "page.html"))
     paths = spare_name(pages, "_paths")
     extracted = in_batches(_extract, _EXTRACTED, utf8("html"), F.col(paths))
     return with_fields(informed.select("page.*", F.col("paths").alias(paths)), extracted).drop(paths)

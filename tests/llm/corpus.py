@@ -48,7 +48,9 @@ def documents(spark: SparkSession, *texts: str | tuple | dict | None) -> DataFra
 
 
 def with_clashes(rows: DataFrame, *result_names: str) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in (*WORKING_NAMES, *result_names)})
+    """Further columns with awkward names, and one of a type that Spark can neither hash nor sort."""
+    clashing = {name: F.lit("mine") for name in (*WORKING_NAMES, *result_names)}
+    return rows.withColumns(clashing | {"tags": F.expr("map('a', 1)")})
 
 
 def assert_clashes_survive(result: DataFrame) -> list:

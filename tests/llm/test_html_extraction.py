@@ -76,7 +76,7 @@ def test_in_a_tie_each_page_decides_for_itself(spark):
     assert values(extract_main_text(pages(spark, *rows)), "text") == [LONG] * 4
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, as_if_large):
     long = prose(1, 200_000)
     rows = [{}, (1, "nonsense", ""), *[(2, None, "<p>twice")] * 2, (3, "http://a.example", f"<p>{long}")]
     result = extract_main_text(with_clashes(frame(spark, rows, SCHEMAS["pages"]), "text"))
