@@ -20,7 +20,7 @@ from crashline.llm.quality_rules import keep_passing
 from crashline.llm.tables import read_documents, read_table
 from crashline.llm.text import WORD
 from crashline.session import start_session
-from crashline.sinks.scratch import materialize
+from crashline.sinks.scratch import materialize, releasing_shuffles
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +74,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from `documents`. Each stage is written to the shared folder and read back."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with releasing_shuffles(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
