@@ -29,11 +29,13 @@ class Lanes:
         self.keys = list(keys)
         self._slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
         per_lane = rows_per_task(counts.sparkSession)
-        self._lanes = (
+        hot = (
             counts.where(F.col(GROUP_ROWS) > per_lane)
             .groupBy(self._slot.alias("_slot"))
             .agg(F.ceil(F.max(GROUP_ROWS) / per_lane).alias(LANE))
         )
+        # Spark drops a join with an empty table. One unused slot keeps the plan the same with and without hot keys.
+        self._lanes = hot.union(counts.sparkSession.sql("SELECT -1L, 1L"))
 
     def deal(self, rows: DataFrame, by: Column | None = None) -> DataFrame:
         """Put each row into one lane of its key, chosen by the number `by`, or else by a hash of the row."""
