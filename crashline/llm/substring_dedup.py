@@ -123,15 +123,16 @@ class PassageSearch:
 
     def _follow(self, chain: dict, text: Excerpt, source: Excerpt, covered: np.ndarray) -> Iterator[tuple]:
         """Align outwards from each match that no alignment has passed yet, and mark the passages as `covered`."""
-        aligned_to = 0
+        aligned_to, diagonal = 0, None
         for start, source_start in zip(chain["starts"], chain["source_starts"], strict=True):
             at, source_at = match = start - text.start, source_start - source.start
+            is_passed = at < aligned_to and (covered[at] or source_at - at == diagonal)
             # A match lies outside the excerpts only if it came from another text under the same id.
-            if at < aligned_to or source_at >= len(source.words) or covered[at:][: self.seed_words + self.window].all():
+            if is_passed or source_at >= len(source.words) or covered[at:][: self.seed_words + self.window].all():
                 continue
             back, source_back, edits_back = extend(text.words, source.words, match, -1, 1 / self.edit_rate)
             on, source_on, edits_on = extend(text.words, source.words, match, 1, 1 / self.edit_rate)
-            aligned_to = at + on
+            aligned_to, diagonal = at + on, source_at - at
             if back + on >= self.min_words and not covered[at - back : at + on].all():
                 covered[at - back : at + on] = True
                 in_source = source.doc_id, source_start - source_back, source_start + source_on
