@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", ZONE)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
