@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashline.operators.lanes import GROUP_ROWS, Lanes
+from crashline.session import rows_per_task
 from crashline.sinks.scratch import materialize
 
 
@@ -25,22 +26,26 @@ def connect_to_least(links: DataFrame) -> DataFrame:
         edges = materialize(edges.distinct(), "star-edges")
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
         nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias(GROUP_ROWS))
-        nodes = materialize(nodes, "star-nodes")
-        if nodes.where((F.col("least") < F.col("node")) & (F.col(GROUP_ROWS) > 1)).isEmpty():
+        # Only a node that is neither a root nor a leaf changes any edge. Hubs are listed too, for their lanes.
+        is_between = (F.col("least") < F.col("node")) & (F.col(GROUP_ROWS) > 1)
+        is_hub = F.col(GROUP_ROWS) > rows_per_task(links.sparkSession)
+        nodes = materialize(nodes.where(is_between | is_hub), "star-nodes")
+        if nodes.where(is_between).isEmpty():
             return edges.toDF("node", "component")
         edges = star(edges, nodes)
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to the least node that it knows."""
-    return _with_least(edges.withColumnRenamed("low", "node"), nodes).selectExpr("high", "least AS low")
+    known = _with_least(edges.withColumnRenamed("low", "node"), nodes)
+    return known.selectExpr("high", "coalesce(least, node) AS low")
 
 
 def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node hands itself and its smaller neighbours to the least of them."""
     known = _with_least(edges.withColumnRenamed("high", "node"), nodes)
-    return known.selectExpr("if(low = least, node, low) AS high", "least AS low")
+    return known.selectExpr("if(least < low, low, node) AS high", "coalesce(least, low) AS low")
 
 
 def _with_least(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    return Lanes(nodes, ["node"]).join(edges, nodes.select("node", "least"))
+    return Lanes(nodes, ["node"]).join(edges, nodes.select("node", "least"), "left")
