@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Python objects take many times the room of Arrow values, so only the results of this much input are held at a time.
+_BYTES_AT_ONCE = 4 << 20
+
 
 def in_batches(function: Callable, returns: str, *columns: Column) -> Column:
     """Apply a function of one row's values. Spark broadcasts it with whatever it refers to."""
@@ -16,8 +19,9 @@ def in_batches(function: Callable, returns: str, *columns: Column) -> Column:
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:
-        rows = zip(*batch.flatten(), strict=True)
-        return pa.array([function(*(value.as_py() for value in row)) for row in rows], arrow_type)
+        results = (function(*(value.as_py() for value in row)) for row in zip(*batch.flatten(), strict=True))
+        at_once = len(batch) * _BYTES_AT_ONCE // (batch.nbytes + 1) + 1
+        return pa.concat_arrays([pa.array([], arrow_type), *_arrays(results, arrow_type, at_once)])
 
     arguments = F.struct(*(column.alias(f"argument_{number}") for number, column in enumerate(columns)))
     return F.arrow_udf(apply, spark_type)(arguments)
@@ -31,8 +35,11 @@ def stream_through(
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = iter(function(batches))
-        while some := list(islice(made, rows_at_once)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
+        return map(pa.RecordBatch.from_struct_array, _arrays(iter(function(batches)), arrow_type, rows_at_once))
 
     return rows.mapInArrow(apply, spark_type)
+
+
+def _arrays(values: Iterator, arrow_type: pa.DataType, size: int) -> Iterator[pa.Array]:
+    while some := list(islice(values, size)):
+        yield pa.array(some, arrow_type)
