@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashline.reports import standard
-from crashline.session import in_parallel
+from crashline.session import in_parallel, is_small
 from crashline.sinks.scratch import materialize
 from crashline.sinks.versioned import Draft, VersionedFolder
 
@@ -89,7 +89,11 @@ class ReportFolder:
             return dict(zip(chosen, counts, strict=True))
 
         def write_causes() -> dict[str, int]:
-            return write_each(of_causes, materialize(standard.cause_counts(incidents), "causes")) if of_causes else {}
+            if not of_causes:
+                return {}
+            causes = materialize(standard.cause_counts(incidents), "causes")
+            # Counts that fit into one task need no further shuffle.
+            return write_each(of_causes, causes.coalesce(1) if is_small(causes) else causes)
 
         with self.folder.draft() as draft:
             others = partial(write_each, [name for name in names if name not in of_causes], incidents)
