@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashline.functions.literals import distinct_names, text_array
 from crashline.operators.ordered import OrderedGroups
+from crashline.session import is_small
 from crashline.sinks.scratch import materialize
 
 
@@ -15,6 +16,24 @@ def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFr
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS {name}"))
 
 
+def count_by_each(rows: DataFrame, key_sets: Sequence[Sequence[str]], name: str) -> list[DataFrame]:
+    """`count_by` for each of several sets of keys, from one scan and one shuffle.
+
+    Counts that fit into one task come as one partition, so that grouping and ranking them needs no further shuffle.
+    """
+    keys = sorted({key for key_set in key_sets for key in key_set})
+    distinct_sets = sorted({tuple(sorted(key_set)) for key_set in key_sets})
+    grouped = rows.groupingSets(distinct_sets, *keys)
+    counts = materialize(grouped.agg(F.grouping_id().alias("_left_out"), F.count("*").alias(name)), "counts")
+    counts = counts.coalesce(1) if is_small(counts) else counts
+
+    def of(key_set: Sequence[str]) -> DataFrame:
+        left_out = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set)
+        return counts.where(f"_left_out = {left_out}").select(*key_set, name)
+
+    return [of(key_set) for key_set in key_sets]
+
+
 def count_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each value occurs in each of several text columns, as (column_name, value, row_count).
 

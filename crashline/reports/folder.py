@@ -7,9 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashline.functions.injuries import INJURY
+from crashline.operators.summaries import count_by_each
 from crashline.reports import standard
-from crashline.session import in_parallel, is_small
-from crashline.sinks.scratch import materialize
+from crashline.session import in_parallel
 from crashline.sinks.versioned import Draft, VersionedFolder
 
 
@@ -17,49 +18,56 @@ from crashline.sinks.versioned import Draft, VersionedFolder
 class Report:
     """How a report is computed and stored.
 
-    With `from_causes` it reads the cause counts instead of the incidents. With `by_sex` it is stored as one output
-    for each sex.
+    With `counted_by` it reads the counts by those columns instead of the incidents. With `by_sex` it is stored as one
+    output for each sex.
     """
 
     compute: Callable[[DataFrame], DataFrame]
     schema: str
-    from_causes: bool = False
+    counted_by: tuple[str, ...] = ()
     by_sex: bool = False
 
 
+_CAUSES = (standard.CAUSE, standard.ACTION, standard.CONDITION)
+
 REPORTS = {
-    "time_of_day": Report(standard.time_of_day, "crash_hour int, num_crashes bigint, sort_pos int"),
+    "time_of_day": Report(standard.time_of_day, "crash_hour int, num_crashes bigint, sort_pos int", ("crash_hour",)),
     "age_sex_injury": Report(
         standard.age_sex_injury,
         "age double, age_label string, sex string, injury_classification string, cases bigint, sort_pos int",
+        ("age", "sex", INJURY),
         by_sex=True,
     ),
     "safety_measures": Report(
         standard.safety_measures,
         "safety_equipment string, airbag_deployed string, injury_classification string, cases bigint, sort_pos int",
+        ("safety_equipment", "airbag_deployed", INJURY),
     ),
     "environment": Report(
         standard.environment,
         "weather_condition string, lighting_condition string, num_crashes bigint, sort_pos int",
+        ("weather_condition", "lighting_condition"),
     ),
     "crash_causes": Report(
         standard.crash_causes,
         "prim_contributory_cause string, driver_action string, physical_condition string, num_cases bigint, "
         "sort_pos int",
-        from_causes=True,
+        _CAUSES,
     ),
     "cause_frequency": Report(
         standard.cause_frequency,
         "prim_contributory_cause string, num_combinations bigint, num_cases bigint, sort_pos int",
-        from_causes=True,
+        _CAUSES,
     ),
     "action_condition_matrix": Report(
         standard.action_condition_matrix,
         "driver_action string, physical_condition string, num_cases bigint, row_pos int, column_pos int",
-        from_causes=True,
+        _CAUSES,
     ),
     "cell_phone": Report(
-        standard.cell_phone, "cell_phone_use string, num_cases bigint, sort_pos int, has_person boolean"
+        standard.cell_phone,
+        "cell_phone_use string, num_cases bigint, sort_pos int, has_person boolean",
+        ("cell_phone_use",),
     ),
     "geo_points": Report(standard.geo_points, "latitude double, longitude double, location string"),
 }
@@ -70,7 +78,7 @@ COUNTING_REPORTS = {
     "age_sex_injury": ("age", ["sex", "injury_classification"], "cases"),
     "safety_measures": ("NULL", ["safety_equipment", "airbag_deployed", "injury_classification"], "cases"),
     "environment": ("NULL", ["weather_condition", "lighting_condition"], "num_crashes"),
-    "crash_causes": ("NULL", [standard.CAUSE, standard.ACTION, standard.CONDITION], "num_cases"),
+    "crash_causes": ("NULL", _CAUSES, "num_cases"),
     "cell_phone": ("NULL", ["cell_phone_use"], "num_cases"),
 }
 
@@ -80,25 +88,14 @@ class ReportFolder:
         self.folder = VersionedFolder(spark, location)
 
     def write(self, incidents: DataFrame, names: Iterable[str] = REPORTS) -> dict[str, int]:
-        """Replace the named reports, by default all, and return their row counts."""
-        names = list(names)
-        of_causes = [name for name in names if REPORTS[name].from_causes]
-
-        def write_each(chosen: list[str], source: DataFrame) -> dict[str, int]:
-            counts = in_parallel(draft.spark, *(partial(_write, draft, name, source) for name in chosen))
-            return dict(zip(chosen, counts, strict=True))
-
-        def write_causes() -> dict[str, int]:
-            if not of_causes:
-                return {}
-            causes = materialize(standard.cause_counts(incidents), "causes")
-            # Counts that fit into one task need no further shuffle.
-            return write_each(of_causes, causes.coalesce(1) if is_small(causes) else causes)
-
+        """Replace the named reports, by default all, and return their row counts. One scan does all their counting."""
+        sources = dict.fromkeys(names, incidents)
+        if counting := [name for name in sources if REPORTS[name].counted_by]:
+            counts = count_by_each(incidents, [REPORTS[name].counted_by for name in counting], "num_cases")
+            sources.update(zip(counting, counts, strict=True))
         with self.folder.draft() as draft:
-            others = partial(write_each, [name for name in names if name not in of_causes], incidents)
-            first, second = in_parallel(draft.spark, write_causes, others)
-        return first | second
+            written = in_parallel(draft.spark, *(partial(_write, draft, *source) for source in sources.items()))
+        return dict(zip(sources, written, strict=True))
 
     def read(self, name: str, sexes: Iterable[str] = standard.SEXES) -> DataFrame:
         """A stored report. `sexes` picks among the outputs of one that is stored by sex."""

@@ -1,12 +1,14 @@
 """The nine standard reports, each a function of the incidents table or of its `cause_counts`.
 
 They count incident rows, not crashes: a crash with three people counts three times, and one with none once.
-Text compares exactly, and `sort_pos` is the order in which a chart shows the rows.
+Text compares exactly, and `sort_pos` is the order in which a chart shows the rows. In place of the incidents, a
+counting report also takes their `num_cases` by the columns that it reads.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashline.functions.blanks import NO_NUMBER, filled_number
@@ -23,7 +25,7 @@ CAUSE, ACTION, CONDITION = "prim_contributory_cause", "driver_action", "physical
 
 def time_of_day(incidents: DataFrame) -> DataFrame:
     """Incidents by the reported hour; -1 stands for a missing one."""
-    counts = count_by(incidents, [filled_number("crash_hour").alias("crash_hour")], "num_crashes")
+    counts = _cases_by(incidents, [filled_number("crash_hour").alias("crash_hour")], "num_crashes")
     return with_position(counts, ["crash_hour"], "sort_pos")
 
 
@@ -34,7 +36,7 @@ def of_known_age_and_sex(incidents: DataFrame) -> DataFrame:
 
 def age_sex_injury(incidents: DataFrame) -> DataFrame:
     """Cases by age, sex and injury, with the age also as an axis label such as '34.0'."""
-    counts = count_by(of_known_age_and_sex(incidents), ["age", "sex", INJURY], "cases")
+    counts = _cases_by(of_known_age_and_sex(incidents), ["age", "sex", INJURY], "cases")
     placed = with_position(counts, ["age", "sex"], "sort_pos")
     return placed.selectExpr("age", "string(age) AS age_label", "sex", INJURY, "cases", "sort_pos")
 
@@ -48,19 +50,19 @@ def age_axes(incidents: DataFrame) -> DataFrame:
 def safety_measures(incidents: DataFrame) -> DataFrame:
     """People by safety equipment, airbag deployment and injury."""
     measures = ["safety_equipment", "airbag_deployed"]
-    counts = count_by(incidents.where(has_person()), [*measures, INJURY], "cases")
+    counts = _cases_by(incidents.where(has_person()), [*measures, INJURY], "cases")
     return with_position(counts, measures, "sort_pos")
 
 
 def environment(incidents: DataFrame) -> DataFrame:
     """Incidents by weather and lighting."""
     conditions = ["weather_condition", "lighting_condition"]
-    return with_position(count_by(incidents, conditions, "num_crashes"), conditions, "sort_pos")
+    return with_position(_cases_by(incidents, conditions, "num_crashes"), conditions, "sort_pos")
 
 
 def cause_counts(incidents: DataFrame) -> DataFrame:
     """Cases by cause, action and physical condition, from which three of the reports are made."""
-    return count_by(incidents, [CAUSE, ACTION, CONDITION], "num_cases")
+    return _cases_by(incidents, [CAUSE, ACTION, CONDITION], "num_cases")
 
 
 def crash_causes(causes: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def cell_phone(incidents: DataFrame) -> DataFrame:
 
     Crashes without people come last, labelled 'Unknown'; `has_person` tells them from a recorded 'Unknown'.
     """
-    placed = with_position(count_by(incidents, ["cell_phone_use"], "num_cases"), ["cell_phone_use"], "sort_pos")
+    placed = with_position(_cases_by(incidents, ["cell_phone_use"], "num_cases"), ["cell_phone_use"], "sort_pos")
     flagged = placed.withColumn("has_person", F.col("cell_phone_use").isNotNull())
     return flagged.fillna("Unknown", ["cell_phone_use"])
 
@@ -102,3 +104,9 @@ def geo_points(incidents: DataFrame) -> DataFrame:
     if points.isEmpty():
         log.warning("there are no incidents to put on the map")
     return points
+
+
+def _cases_by(incidents: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
+    if "num_cases" in incidents.columns:
+        return incidents.groupBy(*keys).agg(F.sum("num_cases").alias(name))
+    return count_by(incidents, keys, name)

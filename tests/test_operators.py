@@ -14,7 +14,7 @@ from crashline.operators.ordered import OrderedGroups
 from crashline.operators.quantiles import distribution, median, percentile
 from crashline.operators.ranges import consecutive_ranges
 from crashline.operators.skew import join_lookup, left_join_children
-from crashline.operators.summaries import pivot_sum, with_position
+from crashline.operators.summaries import count_by, count_by_each, pivot_sum, with_position
 from crashline.operators.vicinity import Vicinity
 from tests.comparing import assert_same_rows, physical_plan
 from tests.samples import frame, values
@@ -198,3 +198,11 @@ def test_block_links_in_a_crowd_connect_what_all_pairs_do(crowd):
         for a, b in combinations_with_replacement(events, 2)
         if abs(events[a][2] - events[b][2]) <= HOUR // 2 and metres_between(events[a], events[b]) <= 100
     )
+
+
+def test_counts_from_one_scan_tell_null_keys_from_keys_left_out(spark):
+    rows = frame(spark, [("a", 1), ("a", None), (None, 1), (None, None), (None, None)], "x string, y int")
+    key_sets = [["x"], ["y", "x"], ["y"], ["x", "y"]]
+    for keys, counts in zip(key_sets, count_by_each(rows, key_sets, "n"), strict=True):
+        assert_same_rows(counts.collect(), count_by(rows, keys, "n").collect())
+    assert all(counts.isEmpty() for counts in count_by_each(rows.where("false"), key_sets, "n"))
