@@ -26,6 +26,7 @@ RATIOS = {
 COUNTS = tuple(dict.fromkeys(count for pair in RATIOS.values() for count in reversed(pair)))
 
 _REPEAT_WINDOW = 3
+_START_MASK = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
@@ -121,21 +122,39 @@ def _counts(text: Column, found: Column, lines: Column) -> Column:
 
 
 def _words_in_repeated_windows(found: Column) -> Column:
-    """How many words lie in a window that the text holds more than once. Sorting puts equal windows side by side."""
+    """How many words lie in a window that the text holds more than once.
 
-    def window(_: Column, start: Column) -> Column:
-        joined = F.concat_ws(" ", *(found[start + offset] for offset in range(_REPEAT_WINDOW)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    Sorting puts equal windows side by side. All are first sorted as numbers, with a hash in the upper half and the
+    start in the lower, so that only the few that share a hash have to be compared by their words.
+    """
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, i: Column) -> Column:
-            return (own["words"] == F.get(ordered, i - 1)["words"]) | (own["words"] == F.get(ordered, i + 1)["words"])
+    def words_from(start: Column) -> list[Column]:
+        return [found[start + offset] for offset in range(_REPEAT_WINDOW)]
+
+    def as_number(_: Column, start: Column) -> Column:
+        return F.xxhash64(*words_from(start)).bitwiseAND(~_START_MASK).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND(_START_MASK).cast("int")
+        return F.struct(F.concat_ws(" ", *words_from(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(F.lit(_REPEAT_WINDOW), start - F.get(starts, i - 1)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    windows = F.transform(F.slice(found, 1, F.greatest(F.size(found) - _REPEAT_WINDOW + 1, F.lit(0))), window)
-    return let(let(F.sort_array(windows), repeated_starts), covered)
+    numbers = F.transform(F.slice(found, 1, F.greatest(F.size(found) - _REPEAT_WINDOW + 1, F.lit(0))), as_number)
+    likely = _with_twins(numbers, lambda number: number.bitwiseAND(~_START_MASK))
+    repeated = _with_twins(F.transform(likely, as_words), lambda window: window["words"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. The key must be what they sort by first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return (key(own) == key(F.get(ordered, i - 1))) | (key(own) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), twins)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from crashline.llm.quality_rules import COUNTS, RATIOS, Rule, apply_rules, keep_passing, rules_from_table
 from crashline.llm.queries import rule_verdicts
@@ -36,6 +37,13 @@ def test_overlapping_repeats_count_each_word_once(spark):
     assert [count for _, count in values(judged, "doc_id", "n_repeat_words")] == [0, 4, 5, 6, 0, 0]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    hashed = spark.range(400_000).selectExpr("string(id) AS word", "xxhash64(string(id), 'b', 'c') >> 32 AS hash")
+    one, other = hashed.groupBy("hash").agg(F.collect_list("word").alias("all")).where("size(all) = 2").first()["all"]
+    judged = apply_rules(documents(spark, f"{one} b c {other} b c", f"{one} b c {other} b c x {one} b c"))
+    assert values(judged, "doc_id", "n_repeat_words") == [(0, 0), (1, 6)]
+
+
 def test_each_default_rule_rejects_its_kind_of_junk(spark):
     lines = [prose(seed, 10) for seed in range(10)]
     junk = {
