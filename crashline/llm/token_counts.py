@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
 from pathlib import Path
 
 import sentencepiece
@@ -27,12 +28,12 @@ TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens
 HISTORY = f"batch_id string, change string, {TOTALS}"
 
 # How byte-level BPE splits a text before it merges bytes. A file of ranks does not hold this.
-_BYTE_BPE_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_BPE_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
-# A piece of white space so long that matching it with the pattern above could overflow tiktoken's stack.
+# A run of white space also leaves its last character to whatever follows. Texts are cut there beforehand, because a
+# look-ahead in the pattern above would need tiktoken's slow, backtracking matcher, whose stack long runs overflow.
 _SPACE = r"[^\S\x1c-\x1f]"
-_LONG_GAP_CHARS = 100_000
-_LONG_GAP = re.compile(rf"(?<!{_SPACE})({_SPACE}{{{_LONG_GAP_CHARS},}})(?={_SPACE}|\Z)")
+_GAP = re.compile(f"{_SPACE}{_SPACE}+")
 
 
 class Tokenizer:
@@ -137,16 +138,11 @@ def _summed(changes: DataFrame, *keys: str) -> DataFrame:
 
 def _load_ranks(vocabulary: bytes) -> Callable[[str], int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-
-    def encoding(pieces: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=pieces, mergeable_ranks=ranks, special_tokens={})
-
-    splitting = encoding(_BYTE_BPE_PIECES)
+    encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_BPE_PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def count(text: str) -> int:
-        parts = _LONG_GAP.split(text) if len(text) >= _LONG_GAP_CHARS else [text]
-        in_gaps = sum(len(encoding(r"\s+").encode_ordinary(gap)) for gap in parts[1::2])
-        return in_gaps + sum(len(splitting.encode_to_numpy(part, disallowed_special=())) for part in parts[::2] if part)
+        cuts = [0, *(gap.end() - 1 for gap in _GAP.finditer(text) if gap.end() < len(text)), len(text)]
+        return sum(len(encoding.encode_ordinary(text[start:end])) for start, end in pairwise(cuts))
 
     return count
 

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -31,6 +32,14 @@ def test_two_libraries_agree_on_one_vocabulary():
     assert by_ranks("Hello world") == 2 and by_ranks(" " * 2_000_000 + "a") == 2_000_000
 
 
+def test_every_kind_of_gap_is_split_as_the_vocabulary_expects():
+    by_ranks, by_merges = (Tokenizer(name).load() for name in ("byte_bpe_50k.tiktoken", "byte_bpe_50k.json"))
+    chance, parts = random.Random(4), [*"   \n\n\t\r\x0b\x1c\x85\xa0 ​　", "the", "'s", "é", "42", "?"]
+    for _ in range(5000):
+        text = "".join(chance.choices(parts, k=chance.randrange(12)))
+        assert by_ranks(text) == by_merges(text), repr(text)
+
+
 def test_sentence_pieces_and_unknown_files():
     processor = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
     assert Tokenizer(vocabulary("piece_bpe_32k.model")).load()("Grüße, world") == len(processor.encode("Grüße, world"))
