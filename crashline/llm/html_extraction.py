@@ -26,6 +26,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int
 
     Of a page's containers with text, the one whose paths have the most votes on its host is read. A path needs
     `min_votes` and must be among the host's first `paths_per_host`. In a tie, or without any, the page's scores decide.
+    A headline right before that container, and equal siblings that continue an article's body, are read with it.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     Character references are decoded, white space within a block becomes one space, and blocks are joined by \\n.
 

@@ -14,7 +14,8 @@ _INLINE = frozenset(
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p", "pre"}
 _TEXT_LEVEL = _PARAGRAPHS | frozenset("blockquote caption dd dl dt figcaption figure li ol ul".split())
 _CELLS = {"td", "th"}
 _ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
@@ -28,6 +29,12 @@ _FURNITURE = re.compile(
     re.VERBOSE,
 )
 _ARTICLE = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
+_ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story) header\b")
+# Headings that open a page's reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 # Classes that begin so describe a page's state or topic, not what the element is.
 _INCIDENTAL = ("has-", "is-", "no-", "with-", "category-", "tag-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -35,18 +42,24 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _SHARE_PASSED_UP = 0.7
 _ARTICLE_WEIGHT = 1.3
 _HEADLINE_WEIGHT = 2
+_HEADED_ARTICLE_WEIGHT = 10
 _FURNITURE_WEIGHT = 0.001
 _MENU_LINK_SHARE = 0.75
+_BYLINE_CHARS = 40
 
 
 @dataclass(eq=False, slots=True)
 class Container:
-    """A block element. Its `step` is its tag and classes with numbers left open; `place` counts equal siblings."""
+    """A block element, which begins at the page's block number `start`.
+
+    Its `step` is its tag and classes with numbers left open; `place` counts the siblings with that step.
+    """
 
     tag: str = ""
     step: str = ""
     place: int = 1
     parent: "Container | None" = None
+    start: int = 0
     is_furniture: bool = False
     is_article: bool = False
     in_article: bool = False
@@ -67,6 +80,13 @@ class Container:
             container = container.parent
         return ["".join(form.format(step.step, step.place) for step in reversed(line)) for form in ("/{}", "/{} {}")]
 
+    def instalments(self) -> list["Container"]:
+        """Itself, or all its equal siblings where their class marks them as the body of an article that is cut up."""
+        if not self.is_article or self.tag == "article":
+            return [self]
+        equals = [other for other in self.parent.children[self.step] if other is self or not other.is_furniture]
+        return [self] if any(other.has_headline for other in equals) else equals
+
 
 class PageLayout(HTMLParser):
     """Reads and scores a page in time that is linear in its size, however deeply or badly it is nested."""
@@ -77,6 +97,7 @@ class PageLayout(HTMLParser):
         self._blocks: list[tuple[Container, str]] = []
         self._open: list[tuple[str, Container, bool]] = [("", self._containers[0], False)]
         self._open_tags, self._pending = Counter(), []
+        self._furnished: set[Container] = set()
         self.feed(html.decode("utf-8-sig", errors="replace"))
         self.close()
         self._end_block()
@@ -97,12 +118,15 @@ class PageLayout(HTMLParser):
         return found
 
     def text_of(self, top: Container | None) -> str:
-        """The blocks under a container, in page order, without the furniture in it."""
-        inside = {top}
+        """The blocks of the article in a container, in page order, from its headline on and without furniture."""
+        inside = set(top.instalments() if top else ())
         for container in self._containers[1:]:
             if container.parent in inside and not container.is_furniture:
                 inside.add(container)
-        return "\n".join(text for container, text in self._blocks if container in inside)
+        numbers = [number for number, (container, _) in enumerate(self._blocks) if container in inside]
+        if numbers and self._follows_its_headline(numbers[0]):
+            numbers.insert(0, numbers[0] - 1)
+        return "\n".join(self._blocks[number][1] for number in numbers)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("br", "hr"):
@@ -115,12 +139,12 @@ class PageLayout(HTMLParser):
             while (innermost := self._open[-1][1].tag) == "p" or innermost in _ENDS_OPEN.get(tag, ()):
                 self.handle_endtag(innermost)
         _, container, hidden = self._open[-1]
-        labels, hides = _describe(dict(attrs)) if attrs else ([], False)
+        labels, hides = _describe(tag, dict(attrs)) if attrs else ([], False)
         container.links += tag == "a"
         if is_block:
             container = self._add_container(container, tag, labels)
-        elif labels and _FURNITURE.search(_words(labels)):
-            hides = True
+        elif labels and not self._open_tags["pre"] and not self._open_tags["code"]:
+            hides |= bool(_FURNITURE.search(_words(labels)))
         self._open.append((tag, container, hidden or hides or tag in _UNSEEN))
         self._open_tags[tag] += 1
 
@@ -148,21 +172,53 @@ class PageLayout(HTMLParser):
         step = ".".join([tag, *sorted({re.sub(r"[\d/]+", "*", label) for label in labels})])
         words = f"{tag} {_words(labels)}" if labels else tag
         siblings = parent.children.setdefault(step, [])
-        container = Container(tag, step, len(siblings) + 1, parent, in_article=parent.in_article or tag == "article")
+        container = Container(tag, step, len(siblings) + 1, parent, len(self._blocks))
+        container.in_article = parent.in_article or tag == "article"
         if labels or tag not in _TEXT_LEVEL:
             container.is_article = bool(_ARTICLE.search(words))
             # An article's own header holds its headline.
-            is_page_header = "header" in words and not (parent.in_article or parent.is_article)
-            container.is_furniture = is_page_header or bool(_FURNITURE.search(words))
+            is_own_header = parent.in_article or parent.is_article or _ARTICLE_HEADER.search(words)
+            is_page_header = "header" in words and not is_own_header
+            # HTML marks a comment on an article as another article within it.
+            follows_story = parent.in_article and any(last.in_article for last, _ in self._blocks[-1:])
+            is_comment = tag == "article" and follows_story
+            container.is_furniture = is_page_header or is_comment or bool(_FURNITURE.search(words))
         siblings.append(container)
         self._containers.append(container)
         return container
 
+    def _follows_its_headline(self, number: int) -> bool:
+        """Whether a block is no heading itself, but comes right after one that is neither a link nor furniture."""
+        if number == 0 or self._blocks[number][0].tag in _HEADINGS:
+            return False
+        before = self._blocks[number - 1][0]
+        return before.tag in _HEADINGS and not before.linked_chars and before not in self._furnished
+
+    def _mark_comment_sections(self) -> None:
+        for number, (heading, text) in enumerate(self._blocks):
+            if heading.tag in _HEADINGS and heading.tag != "h1" and heading.parent.start == number:
+                heading.parent.is_furniture |= bool(_COMMENTS_HEADING.fullmatch(text))
+
+    def _thread_lengths(self) -> dict[Container, int]:
+        """For each post of a thread, how many posts it has. Posts are equal siblings with a byline and then prose."""
+        is_short = [line.tag not in _HEADINGS and len(text) <= _BYLINE_CHARS for line, text in self._blocks] + [False]
+        return {
+            post: len(posts)
+            for container in self._containers
+            for posts in container.children.values()
+            if len(posts) > 2 and posts[0].tag in ("article", "div", "li")
+            if all(is_short[post.start] for post in posts) and not all(is_short[post.start + 1] for post in posts[:-1])
+            for post in posts
+        }
+
     def _score(self) -> None:
         """A container's mass is its text outside links, which counts less the deeper it lies; furniture passes none up.
 
         Lists of links are furniture too. But what holds the headline and most of the text is not, whatever its name.
+        A whole thread of posts weighs only as much as an average one.
         """
+        self._mark_comment_sections()
+        thread_lengths = self._thread_lengths()
         page_chars = sum(container.chars for container in self._containers)
         for container in self._containers:
             container.mass = max(container.chars - container.linked_chars, container.chars / 10)
@@ -174,27 +230,28 @@ class PageLayout(HTMLParser):
             elif container.links > 1 and container.tag not in _PARAGRAPHS and container not in headed:
                 container.is_furniture |= container.linked_chars > _MENU_LINK_SHARE * container.chars
             is_part = container.tag in _TEXT_LEVEL or container.tag == "header" or bool(parent and parent.in_article)
-            weight = _ARTICLE_WEIGHT**container.is_article * _HEADLINE_WEIGHT**container.has_headline
+            headline_weight = _HEADED_ARTICLE_WEIGHT if container.tag == "article" else _HEADLINE_WEIGHT
+            weight = _ARTICLE_WEIGHT**container.is_article * headline_weight**container.has_headline
             container.score = 0 if is_part or (parent and container.is_furniture) else container.mass * weight
             if parent and not container.is_furniture:
                 parent.chars += container.chars
                 parent.linked_chars += container.linked_chars
                 parent.links += container.links
-                parent.mass += container.mass * (1 if is_part else _SHARE_PASSED_UP)
+                parent.mass += container.mass * (1 if is_part else _SHARE_PASSED_UP) / thread_lengths.get(container, 1)
                 parent.has_headline |= bool(parent.parent) and is_part and (is_headline or container.has_headline)
                 headed.update([parent] if is_headline or container in headed else [])
 
         # Within furniture only a marked article can win, as where a site wraps its whole page in a form.
-        furnished = set()
         for container in self._containers[1:]:
-            if container.is_furniture or container.parent in furnished:
-                furnished.add(container)
+            if container.is_furniture or container.parent in self._furnished:
+                self._furnished.add(container)
                 container.score *= _FURNITURE_WEIGHT if container.is_article else 0
 
 
-def _describe(attributes: dict) -> tuple[list[str], bool]:
-    """An element's classes, id and role; and whether it is hidden."""
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+def _describe(tag: str, attributes: dict) -> tuple[list[str], bool]:
+    """An element's labels, and whether it is hidden. The id of a heading is no label, as it only repeats its words."""
+    names = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
+    labels = " ".join(attributes.get(name) or "" for name in names).split()
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     styled_away = bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     return [label for label in labels if not label.startswith(_INCIDENTAL)], hidden or styled_away

@@ -11,6 +11,8 @@ from tests.llm.corpus import assert_clashes_survive, prose, stored_rows, with_cl
 from tests.samples import frame, values
 
 LONG = prose("furniture", 200)
+STORY = prose("story", 40)
+THREAD = "".join(f'<div class="d"><b>reader {number}</b><p>{prose(number, 40)}</div>' for number in range(6))
 
 # Made-up pages and their main texts.
 PAGES = {
@@ -27,6 +29,25 @@ PAGES = {
     "<nav>menu</nav><article></article><footer><p>small print</p></footer>": "",
     f'<a href="#">Skip</a><div class="left-sidebar"><div><h1>Title</h1><p>{LONG}</div></div>': f"Title\n{LONG}",
     f'<div><h1>Title</h1><div class="x9ad3f"><p>{LONG}</div><ul><li><a>one</a><li><a>two</a></ul>': f"Title\n{LONG}",
+    # A body that is cut up, and teasers that only look like one.
+    f'<div class="story">{LONG}</div><div class="ad">buy</div><div class="story">end</div><div>x': f"{LONG}\nend",
+    f'<div class="post"><h1>Title</h1><p>{STORY}</div><div class="post"><p>teaser</div>': f"Title\n{STORY}",
+    # Headlines outside the body, and the name of the site in their place.
+    f'<h1>Title</h1><div class="content"><p>{STORY}</div><div>small print</div>': f"Title\n{STORY}",
+    f'<div class="post-header"><h1>Title</h1></div><div class="post-body"><p>{STORY}': f"Title\n{STORY}",
+    f'<div class="post"><h2>Title</h2><div class="entry"><p>{STORY}': f"Title\n{STORY}",
+    f'<div><h1><a href="/">Site</a></h1></div><div><p>{STORY}': STORY,
+    f"<header><h1>Site</h1></header><div><p>{STORY}": STORY,
+    f"<div><h1>Site</h1></div><div><h2>Title</h2><p>{STORY}": f"Title\n{STORY}",
+    # Comments without a telling class.
+    f'<div><div class="b"><h1>Title</h1><p>{STORY}</div><div class="c">{THREAD}': f"Title\n{STORY}",
+    f"<main><article><h1>Title</h1><p>{STORY}</article><div><p>{LONG}<p>{LONG}": f"Title\n{STORY}",
+    f"<main><p>{STORY}</p><section><h3>2 Comments</h3><p>{LONG}<p>{LONG}": STORY,
+    f'<article><p>{STORY}<section><article>{LONG}</article></section><p itemprop="comment">nice': STORY,
+    # Parts of an article that only resemble furniture.
+    "<div><div>a<br>verse</div><div>in<br>three</div><div>short<br>parts</div>": "a\nverse\nin\nthree\nshort\nparts",
+    '<article><p>a<h2 id="related-work">Related work</h2><p>b<h2>Comments</h2><p>c': "a\nRelated work\nb\nComments\nc",
+    '<article><pre>x = 1 <span class="comment"># one</span></pre></article>': "x = 1 # one",
     "plain </b></div> text": "plain text",
     "<div>" * 20_000 + "deep": "deep",
 }
