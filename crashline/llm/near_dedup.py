@@ -24,13 +24,15 @@ from crashline.functions.batches import in_batches
 from crashline.llm.rows import spare_name
 from crashline.llm.stars import connect_to_least
 from crashline.llm.workers import utf8, window_hashes, word_hashes
-from crashline.operators.lanes import GROUP_ROWS, Lanes, with_group_totals
+from crashline.operators.lanes import GROUP_ROWS, LANE, Lanes, with_group_totals
 from crashline.sinks.scratch import materialize, materialize_counted
 
 BLOCK_SHINGLES = 1_000_000
 
 # What a document weighs in a block besides its shingles, which bounds the number of short documents in one.
 _DOCUMENT_WEIGHT = 500
+# A copy of a text counts as one shuffled row for each so much of its weight.
+_WEIGHT_PER_ROW = 150
 _SHINGLES_AT_ONCE = 512
 _SIGNATURE_SLACK_SIGMAS = 5
 
@@ -124,9 +126,13 @@ def near_duplicate_components(
 
     split = members.where("blocks > 1")
     if not split.isEmpty():
-        tiled = _with_texts(_tiles_across_blocks(_with_component(split, components), block_shingles), candidates)
-        links, found = materialize_counted(_link_tiles(tiled, minhash), "late-links")
-        components = connect_to_least(components.union(links)) if found else components
+        tiled = _tiles_across_blocks(_with_component(split, components), block_shingles)
+        tiled, undecided = materialize_counted(tiled, "late-tiles")
+        if undecided:
+            # Only leaders have further lanes, and their tile 0 lies in the first.
+            placed = _with_texts(tiled, candidates.where(F.col(LANE) == 0))
+            links, found = materialize_counted(_link_tiles(placed, minhash), "late-links")
+            components = connect_to_least(components.union(links)) if found else components
     labelled = _with_component(sketches.select("doc_id", "n_shingles"), components)
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -168,10 +174,9 @@ def _block(blocks: Column) -> Column:
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block. The leader is in all of them."""
     blocks = F.col("blocks")
-    tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1))
-    return members.select(
-        "doc_id", F.col("doc_id").alias("node"), "leader", tiles.otherwise(F.array(_block(blocks))).alias("tiles")
-    )
+    is_leader = F.col("doc_id") == F.col("leader")
+    tiles = F.when(is_leader, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    return members.select("doc_id", F.col("doc_id").alias("node"), "leader", "weight", tiles.alias("tiles"))
 
 
 def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -193,16 +198,22 @@ def _tiles_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_settled, loose).otherwise(blocks) - 1), own)
     tiles = F.transform(partners, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
     laid_out = Lanes(layouts, ["leader"]).join(members, layouts)
-    return laid_out.select("doc_id", F.col("component_id").alias("node"), "leader", tiles.alias("tiles"))
+    return laid_out.select("doc_id", F.col("component_id").alias("node"), "leader", "weight", tiles.alias("tiles"))
 
 
 def _with_texts(tiled: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's text with its `places` in neighbourhoods, of which it has at most one for each band."""
-    places = tiled.groupBy("doc_id", "node").agg(F.collect_list(F.struct("leader", "tiles")).alias("places"))
-    return texts.select("doc_id", "text").join(places.hint("merge"), "doc_id")
+    """Each document's text with its `places` in tiles.
+
+    The leader of a huge neighbourhood is needed in every block. Its places are dealt into lanes, so that no one task
+    has to make all those copies of its text.
+    """
+    further_copies = (F.size("tiles") - 1) * F.ceil(F.col("weight") / _WEIGHT_PER_ROW)
+    lanes = Lanes(tiled.withColumn(GROUP_ROWS, further_copies), ["doc_id"])
+    dealt = lanes.deal(tiled.select("doc_id", "node", "leader", F.explode("tiles").alias("tile")), by=F.col("tile"))
+    places = dealt.groupBy("doc_id", LANE).agg(F.collect_list(F.struct("leader", "tile", "node")).alias("places"))
+    return lanes.copy(texts.select("doc_id", "text")).join(places.hint("merge"), ["doc_id", LANE])
 
 
 def _link_tiles(placed: DataFrame, minhash: MinHash) -> DataFrame:
-    members = placed.select("node", "text", F.inline("places"))
-    tiles = members.select("leader", F.explode("tiles").alias("tile"), "node", "text").groupBy("leader", "tile")
+    tiles = placed.select(F.inline("places"), "text").groupBy("leader", "tile")
     return tiles.applyInArrow(lambda tile: minhash.link(tile), "node bigint, component bigint")

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from crashline.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicate_components
+from crashline.llm.near_dedup import MinHash, _with_texts, drop_near_duplicates, near_duplicate_components
 from crashline.llm.queries import near_duplicate_groups
 from crashline.llm.stars import connect_to_least
 from tests.llm.corpus import assert_clashes_survive, assert_matches_sql, documents, edited, prose, with_clashes
@@ -60,6 +60,20 @@ def test_a_crowd_that_fills_many_blocks_loses_no_link(spark, as_if_large):
     assert values(result, "doc_id", "component_id") == expected
 
 
+def test_a_text_that_many_tiles_need_is_spread_over_lanes(spark, as_if_large):
+    rows = [(1, 1, 1, 150, list(range(101))), (2, 2, 1, 150, [7])]
+    tiled = frame(spark, rows, "doc_id bigint, node bigint, leader bigint, weight bigint, tiles array<bigint>")
+    placed = _with_texts(tiled, documents(spark, (1, "leader"), (2, "member"), (3, "alone"))).collect()
+    copies = sorted((row.text, place.tile) for row in placed for place in row.places)
+    assert copies == [*(("leader", tile) for tile in range(101)), ("member", 7)]
+    assert max(len(row.places) for row in placed) <= 6
+
+
+def test_near_copies_that_fill_many_blocks_are_one_group(spark, as_if_large):
+    docs = documents(spark, *(edited(prose(1, 200), place) for place in range(40)))
+    assert values(near_duplicate_components(docs, block_shingles=2000), "component_id") == [0] * 40
+
+
 def test_stars_connect_paths_hubs_and_random_graphs(spark, as_if_large):
     chance = random.Random(3)
     path = chance.sample(range(-30, 0), 30)
