@@ -2,30 +2,34 @@
 
 A single page can mislead: its comments or teasers may be longer than its article. But the pages of a site share a
 template. So each page votes for the path of its best container, with and without its place among equal siblings,
-and all pages are then read again by the paths that won on their host.
+and then looks up the votes for the paths of its own containers. So a host may have any number of templates.
 """
 
-from collections import Counter
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashline.functions.batches import in_batches
 from crashline.llm.page_layout import PageLayout
 from crashline.llm.rows import spare_name, with_fields
 from crashline.llm.workers import utf8
-from crashline.operators.lanes import GROUP_ROWS, Lanes
+from crashline.operators.lanes import GROUP_ROWS, Lanes, with_group_totals
 from crashline.session import will_be_broadcast
-from crashline.sinks.scratch import materialize
+from crashline.sinks.scratch import materialize, releasing_shuffles
 
+_BALLOT = "best int, candidates array<struct<number: int, score: double, paths: array<binary>>>"
 _EXTRACTED = "text string, content_path string, by_consensus boolean"
 
+# Pages with the same host and html get the same verdict.
+_PAGE = ["host", "digest"]
+# The verdict on a page none of whose paths has enough votes.
+_ALONE = -1
+
 
-def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 6) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     """`pages` (url, html) with the main `text`, the `content_path` that it came from, and `by_consensus`.
 
-    Of a page's containers with text, the one whose paths have the most votes on its host is read. A path needs
-    `min_votes` and must be among the host's first `paths_per_host`. In a tie, or without any, the page's scores decide.
+    Of a page's containers with text, the one whose paths have the most votes on its host is read. Every path with
+    `min_votes` counts. In a tie, or without any, the page's scores decide.
     A headline right before that container, and equal siblings that continue an article's body, are read with it.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
     Character references are decoded, white space within a block becomes one space, and blocks are joined by \\n.
@@ -34,32 +38,42 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, paths_per_host: int
     at any length. A page whose url is null or has no host is judged alone. Each of repeated rows votes and is
     returned. Other columns pass through, unless they have the name of a result column. No rows give no rows.
     """
-    hosts = materialize(winning_paths(pages, min_votes, paths_per_host), "host-paths")
-    keyed = pages.select(host_of(F.col("url")).alias("host"), F.struct("*").alias("page"))
-    winners = hosts.select("host", "paths")
-    if will_be_broadcast(winners):
-        informed = keyed.join(winners, "host", "left")
+    digest = F.unhex(F.sha2(utf8("html"), 256))
+    keyed = pages.select(host_of(F.col("url")).alias("host"), digest.alias("digest"), F.struct("*").alias("page"))
+    with releasing_shuffles(pages.sparkSession):
+        ballots = materialize(_ballots(keyed), "ballots")
+        unconfirmed = materialize(_unconfirmed(ballots, min_votes), "verdicts")
+    verdicts = unconfirmed.drop(GROUP_ROWS)
+    if will_be_broadcast(verdicts):
+        informed = keyed.join(verdicts, _PAGE, "left")
     else:
-        informed = Lanes(hosts, ["host"]).join(keyed, winners, "left", by=F.xxhash64("page.url", "page.html"))
-    paths = spare_name(pages, "_paths")
-    extracted = in_batches(_extract, _EXTRACTED, utf8("html"), F.col(paths))
-    return with_fields(informed.select("page.*", F.col("paths").alias(paths)), extracted).drop(paths)
-
-
-def winning_paths(pages: DataFrame, min_votes: int = 2, paths_per_host: int = 6) -> DataFrame:
-    """For each `host`, its winning `paths` with their votes, and its number of pages."""
-    ballots = F.posexplode_outer(in_batches(_vote, "array<string>", utf8("html"))).alias("number", "path")
-    votes = (
-        pages.select(host_of(F.col("url")).alias("host"), ballots)
-        .groupBy("host", "path")
-        .agg(F.count("path").alias("votes"), F.expr("count_if(number IS NULL OR number = 0) AS pages"))
-    )
-    votes = materialize(votes, "path-votes")
-    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    ranked = votes.where((F.col("host") != "") & (F.col("votes") >= max(min_votes, 1))).withColumn("rank", rank)
-    paths = F.sort_array(F.collect_list(F.struct("votes", "path")), asc=False)
-    winners = ranked.where(F.col("rank") <= paths_per_host).groupBy("host").agg(paths.alias("paths"))
-    return votes.groupBy("host").agg(F.sum("pages").alias(GROUP_ROWS)).join(winners, "host", "left")
+        informed = Lanes(unconfirmed, _PAGE).join(keyed, verdicts, "left", by=F.xxhash64("page.url"))
+    verdict = spare_name(pages, "_verdict")
+    extracted = in_batches(_extract, _EXTRACTED, utf8("html"), F.col(verdict))
+    return with_fields(informed.select("page.*", F.col("verdict").alias(verdict)), extracted).drop(verdict)
+
+
+def _ballots(keyed: DataFrame) -> DataFrame:
+    """For each distinct page, its number of `copies`, its `candidates` and the number of the `best` of them."""
+    cast = keyed.select(*_PAGE, in_batches(_vote, _BALLOT, utf8("page.html")).alias("ballot"))
+    distinct = cast.groupBy(*_PAGE).agg(F.count("*").alias("copies"), F.first("ballot").alias("ballot"))
+    return distinct.select(*_PAGE, "copies", "ballot.*")
+
+
+def _unconfirmed(ballots: DataFrame, min_votes: int) -> DataFrame:
+    """The pages whose host does not confirm their own choice, with the number of the one to read as `verdict`.
+
+    Leaving out the others often makes the table small enough to broadcast, which saves shuffling the html.
+    """
+    candidates = ballots.where("host != ''").select(*_PAGE, "copies", "best", F.inline("candidates"))
+    paths = candidates.withColumn("path", F.explode("paths")).drop("paths")
+    votes = F.expr("sum(if(number = best, copies, 0)) AS votes")
+    backed = with_group_totals(paths, ["host", "path"], votes, having=f"votes >= {max(min_votes, 1)}")
+    totals = backed.repartition(*_PAGE).groupBy(*_PAGE, "number", "score").agg(F.sum("votes").alias("votes"))
+    chosen = totals.groupBy(*_PAGE).agg(F.expr("max_by(number, struct(votes, score, -number)) AS chosen"))
+    differing = ballots.join(chosen.hint("merge"), _PAGE, "left").where("NOT (chosen <=> best)")
+    verdict = F.coalesce("chosen", F.lit(_ALONE))
+    return differing.select(*_PAGE, F.col("copies").alias(GROUP_ROWS), verdict.alias("verdict"))
 
 
 def host_of(url: Column) -> Column:
@@ -68,14 +82,14 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), pattern, 1)
 
 
-def _vote(html: bytes) -> list[str] | None:
-    best = PageLayout(html).best_container()
-    return best and best.paths()
+def _vote(html: bytes) -> tuple[int | None, list[tuple]]:
+    layout = PageLayout(html)
+    best, candidates, digests = layout.best_container(), layout.candidates(), layout.path_digests()
+    listed = [(number, container.score, digests[container]) for number, container in enumerate(candidates)]
+    return best and candidates.index(best), listed
 
 
-def _extract(html: bytes, winners: list[dict] | None) -> tuple[str, str | None, bool]:
-    layout, votes = PageLayout(html), Counter()
-    for winner in winners or ():
-        votes.update({container: winner["votes"] for container in layout.find(winner["path"]) if container.score})
-    chosen = max(votes, key=lambda container: (votes[container], container.score)) if votes else layout.best_container()
-    return layout.text_of(chosen), chosen and chosen.paths()[0], bool(votes)
+def _extract(html: bytes, verdict: int | None) -> tuple[str, str | None, bool]:
+    layout = PageLayout(html)
+    chosen = layout.best_container() if verdict in (None, _ALONE) else layout.candidates()[verdict]
+    return layout.text_of(chosen), chosen and chosen.paths()[0], bool(chosen) and verdict != _ALONE

@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import xxhash
+
 # HTML elements by what they mean for the flow of text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -110,12 +112,20 @@ class PageLayout(HTMLParser):
             best = best.parent
         return best if best.score else None
 
-    def find(self, path: str) -> list[Container]:
-        found = self._containers[:1]
-        for step, _, place in (part.partition(" ") for part in path.split("/")[1:]):
-            chosen = slice(int(place) - 1, int(place)) if place else slice(None)
-            found = [child for container in found for child in container.children.get(step, [])[chosen]]
-        return found
+    def candidates(self) -> list[Container]:
+        """The containers that could hold the article, in page order."""
+        return [container for container in self._containers if container.score]
+
+    def path_digests(self) -> dict[Container, tuple[bytes, bytes]]:
+        """Hashes of each container's two `paths`. Unlike those, they do not grow with its depth."""
+        digests = {self._containers[0]: (b"general", b"placed")}
+        for container in self._containers[1:]:
+            (general, placed), step = digests[container.parent], container.step.encode()
+            digests[container] = (
+                xxhash.xxh3_128_digest(b"%b/%b" % (general, step)),
+                xxhash.xxh3_128_digest(b"%b/%b %d" % (placed, step, container.place)),
+            )
+        return digests
 
     def text_of(self, top: Container | None) -> str:
         """The blocks of the article in a container, in page order, from its headline on and without furniture."""

@@ -86,6 +86,23 @@ def test_the_host_outvotes_a_misleading_page(spark, request, sizing):
     ]
 
 
+@pytest.mark.parametrize("sizing", ["spark", "as_if_large"])
+def test_every_template_of_a_host_has_its_consensus(spark, request, sizing):
+    request.getfixturevalue(sizing)
+    rows, expected = [], []
+    for rank, template in enumerate("abcdefghijkl"):
+        for story, chatter in [("short story", LONG), *((prose(number), "nice") for number in range(rank + 2))]:
+            expected.append((len(rows), story, True))
+            rows.append((f"http://a.example/{len(rows)}", f'<div class="{template}">{site_page(0, story, chatter)}'))
+    assert values(extract_main_text(pages(spark, *rows)), "page_id", "text", "by_consensus") == expected
+
+
+def test_one_page_without_containers_is_no_consensus(spark):
+    rows = [("http://a.example", page) for page in ("plain text", f"<main>{STORY}</main><div>small print</div>")]
+    result = values(extract_main_text(pages(spark, *rows)), "page_id", "text", "by_consensus")
+    assert result == [(0, "plain text", False), (1, STORY, False)]
+
+
 def test_places_tell_apart_the_cells_of_a_template_without_classes(spark):
     texts = [("short story", LONG), *((prose(number), "nice") for number in range(3))]
     rows = [("http://a.example", "<table><tr><td>about us<td>{}<td>{}</table>".format(*pair)) for pair in texts]
