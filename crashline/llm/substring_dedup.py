@@ -36,6 +36,8 @@ _OUTCOME = f"struct<passages: array<{_PASSAGE}>, seeds: {_SEEDS}>"
 
 # An excerpt counts as one shuffled row for each so many words.
 _WORDS_PER_ROW = 150
+# A seed that keeps recurring is needed only once in so many words.
+_DRONE_GAP = 16
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,7 @@ class PassageSearch:
     min_words: int = 50
     edit_rate: float = 0.2
     seed_words: int = 8
-    window: int = 16
+    window: int = 4
 
     def __post_init__(self):
         if min(self.seed_words, self.window) < 1 or self.seed_words + self.window - 1 > self.min_words:
@@ -68,6 +70,11 @@ class PassageSearch:
         if not 0 < self.edit_rate <= 0.4:
             raise ValueError("edit_rate must be above 0 and at most 0.4")
 
+    @property
+    def _widest_gap(self) -> int:
+        """How far apart two neighbouring seeds can start."""
+        return max(self.window, min(_DRONE_GAP, self.min_words - self.seed_words + 1))
+
     def seeds(self, text: bytes) -> tuple | None:
         hashes = word_hashes(text.lower().split())
         if len(hashes) < self.min_words:
@@ -75,11 +82,11 @@ class PassageSearch:
         kmers = window_hashes(hashes, self.seed_words).view(np.int64)
         windows = sliding_window_view(kmers, self.window)
         starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows))).astype(np.int32)
-        # In text that drones on, one seed recurs every few words. Once in each window is enough.
+        # In text that drones on, one seed recurs every few words. Most of those repeats add nothing.
         seeds, needed, last_kept = kmers[starts], np.ones(len(starts), bool), 0
         for middle in (np.flatnonzero((seeds[:-2] == seeds[1:-1]) & (seeds[1:-1] == seeds[2:])) + 1).tolist():
             last_kept = middle - 1 if needed[middle - 1] else last_kept
-            needed[middle] = starts[middle + 1] - starts[last_kept] > self.window
+            needed[middle] = starts[middle + 1] - starts[last_kept] > self._widest_gap
         return seeds[needed], starts[needed]
 
     def regions(self, doc_id: int, starts: list[int], sources: list[int], source_starts: list[int]) -> list[tuple]:
@@ -128,7 +135,7 @@ class PassageSearch:
             at, source_at = match = start - text.start, source_start - source.start
             is_passed = at < aligned_to and (covered[at] or source_at - at == diagonal)
             # A match lies outside the excerpts only if it came from another text under the same id.
-            if is_passed or source_at >= len(source.words) or covered[at:][: self.seed_words + self.window].all():
+            if is_passed or source_at >= len(source.words) or covered[at:][: self.seed_words + self._widest_gap].all():
                 continue
             back, source_back, edits_back = extend(text.words, source.words, match, -1, 1 / self.edit_rate)
             on, source_on, edits_on = extend(text.words, source.words, match, 1, 1 / self.edit_rate)
@@ -142,13 +149,13 @@ class PassageSearch:
         return max(chain[0][side] - self.min_words, 0), chain[-1][side] + self.seed_words + self.min_words
 
     def _doubtful_runs(self, matched: np.ndarray, covered: np.ndarray) -> np.ndarray:
-        """Where the runs of `min_words` start that no passage touches although each of their windows has a match."""
+        """Where the runs of `min_words` start that no passage touches although they have matches all along."""
         if len(covered) < self.min_words:
             return np.empty(0, int)
         is_matched = np.zeros(len(covered) - self.seed_words + 1, bool)
         is_matched[matched[matched < len(is_matched)]] = True
-        windows_in_run = self.min_words - self.seed_words - self.window + 2
-        has_new_seed = _any_of_next(~_any_of_next(is_matched, self.window), windows_in_run)
+        windows_in_run = self.min_words - self.seed_words - self._widest_gap + 2
+        has_new_seed = _any_of_next(~_any_of_next(is_matched, self._widest_gap), windows_in_run)
         return np.flatnonzero(~has_new_seed & ~_any_of_next(covered, self.min_words))
 
 

@@ -77,6 +77,15 @@ def test_exact_and_fuzzy_passages_go_but_not_their_first_occurrence_or_shorter_o
     assert rows[1].text == f"{prose('a1', 40)}\n{prose('b1', 40)}"
 
 
+def test_heavily_edited_passages_go_if_eleven_words_in_a_row_are_unchanged(spark):
+    # Made-up passages of 100 words, 15 of them corrupted. Only words 45 to 55 are a run long enough for a seed.
+    places = [8, 14, 20, 26, 32, 38, 44, 56, 61, 66, 71, 76, 81, 86, 92]
+    passages = [prose(f"shared{number}", 100) for number in range(30)]
+    result = dedup_passages(documents(spark, *passages, *(edited(passage, *places) for passage in passages)))
+    found = [[tuple(passage) for passage in row.passages] for row in result.orderBy("doc_id").collect()]
+    assert found == [[]] * 30 + [[(0, 100, number, 0, 100, 15)] for number in range(30)]
+
+
 def test_a_passage_is_found_although_shorter_parts_of_it_own_all_its_seeds(spark):
     words = prose("shared", 70).split()
     parts = [f"{' '.join(words[start : start + 45])} {prose(start)}" for start in (0, 12, 25)]
