@@ -129,7 +129,7 @@ def near_duplicate_components(
         tiled = _tiles_across_blocks(_with_component(split, components), block_shingles)
         tiled, undecided = materialize_counted(tiled, "late-tiles")
         if undecided:
-            # Only leaders have further lanes, and their tile 0 lies in the first.
+            # Lane 0 holds each candidate's text once, whatever further lanes it has.
             placed = _with_texts(tiled, candidates.where(F.col(LANE) == 0))
             links, found = materialize_counted(_link_tiles(placed, minhash), "late-links")
             components = connect_to_least(components.union(links)) if found else components
@@ -205,11 +205,13 @@ def _with_texts(tiled: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's text with its `places` in tiles.
 
     The leader of a huge neighbourhood is needed in every block. Its places are dealt into lanes, so that no one task
-    has to make all those copies of its text.
+    has to make all those copies of its text. They are dealt in turn from lane 0, so every document has a row there,
+    even one that shares a leader's lanes by chance.
     """
     further_copies = (F.size("tiles") - 1) * F.ceil(F.col("weight") / _WEIGHT_PER_ROW)
     lanes = Lanes(tiled.withColumn(GROUP_ROWS, further_copies), ["doc_id"])
-    dealt = lanes.deal(tiled.select("doc_id", "node", "leader", F.explode("tiles").alias("tile")), by=F.col("tile"))
+    listed = tiled.select("doc_id", "node", "leader", F.posexplode("tiles").alias("turn", "tile"))
+    dealt = lanes.deal(listed, by=F.col("turn"))
     places = dealt.groupBy("doc_id", LANE).agg(F.collect_list(F.struct("leader", "tile", "node")).alias("places"))
     return lanes.copy(texts.select("doc_id", "text")).join(places.hint("merge"), ["doc_id", LANE])
 

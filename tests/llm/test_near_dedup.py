@@ -7,6 +7,7 @@ import pytest
 from crashline.llm.near_dedup import MinHash, _with_texts, drop_near_duplicates, near_duplicate_components
 from crashline.llm.queries import near_duplicate_groups
 from crashline.llm.stars import connect_to_least
+from crashline.operators.lanes import LANE
 from tests.llm.corpus import assert_clashes_survive, assert_matches_sql, documents, edited, prose, with_clashes
 from tests.samples import frame, values
 
@@ -60,6 +61,20 @@ def test_a_crowd_that_fills_many_blocks_loses_no_link(spark, as_if_large):
     assert values(result, "doc_id", "component_id") == expected
 
 
+def test_documents_in_the_slot_of_a_hot_leader_keep_their_links_across_blocks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("crashline.operators.lanes._SLOTS", 1)
+    chance, base = random.Random(10), prose(1, 120)
+    variants = [edited(base, *chance.sample(range(120), 4)) for _ in range(60)]
+    texts = variants + [edited(text, chance.randrange(120)) for text in variants]
+    # With a single bucket, two texts in different blocks meet only in the pass across blocks.
+    minhash = MinHash(bands=1, band_size=1)
+    texts = [text for text in texts if minhash.sketch(text.encode())[2] == minhash.sketch(base.encode())[2]]
+    expected = brute_force(texts)
+    assert 10 < len({component for _, component in expected}) < len(texts) - 10
+    result = near_duplicate_components(documents(spark, *texts), minhash, block_shingles=4000)
+    assert values(result, "doc_id", "component_id") == expected
+
+
 def test_a_text_that_many_tiles_need_is_spread_over_lanes(spark, as_if_large):
     rows = [(1, 1, 1, 150, list(range(101))), (2, 2, 1, 150, [7])]
     tiled = frame(spark, rows, "doc_id bigint, node bigint, leader bigint, weight bigint, tiles array<bigint>")
@@ -69,6 +84,14 @@ def test_a_text_that_many_tiles_need_is_spread_over_lanes(spark, as_if_large):
     assert max(len(row.places) for row in placed) <= 6
 
 
+def test_a_text_in_the_slot_of_a_hot_leader_is_in_the_first_lane_once(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("crashline.operators.lanes._SLOTS", 1)
+    rows = [(1, 1, 1, 150, list(range(101))), (2, 2, 1, 150, [7])]
+    tiled = frame(spark, rows, "doc_id bigint, node bigint, leader bigint, weight bigint, tiles array<bigint>")
+    placed = _with_texts(tiled, documents(spark, (1, "leader"), (2, "member")))
+    assert values(placed.where(placed[LANE] == 0), "text") == ["leader", "member"]
+
+
 def test_near_copies_that_fill_many_blocks_are_one_group(spark, as_if_large):
     docs = documents(spark, *(edited(prose(1, 200), place) for place in range(40)))
     assert values(near_duplicate_components(docs, block_shingles=2000), "component_id") == [0] * 40
