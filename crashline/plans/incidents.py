@@ -3,10 +3,12 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashline.operators.sieve import matching, sift
 from crashline.operators.skew import join_lookup, left_join_children, with_partner, without_partner
 from crashline.plans.cleaning import (
     DEFAULT_CUTOFF,
@@ -22,8 +24,9 @@ from crashline.plans.landing import CrashLanding, PeopleLanding
 from crashline.plans.layout import ByCrashId
 from crashline.plans.scripts import StoredResults, split_statements
 from crashline.schemas import CRASH_ID, INCIDENTS
-from crashline.session import in_parallel
+from crashline.session import held_setting, in_parallel, is_small
 from crashline.sinks.catalog import checked_name, publish_table
+from crashline.sinks.files import write_parquet
 from crashline.sinks.scratch import materialize, reusable
 from crashline.sinks.versioned import Draft, Version, VersionedFolder
 
@@ -175,9 +178,14 @@ def _month() -> Column:
     return F.expr("coalesce(left(string(crash_date), 7), 'undated')")
 
 
-def _store(draft: Draft, incidents: DataFrame) -> int:
+def _store(draft: Draft, incidents: DataFrame, gathered: bool = False) -> int:
+    """Add incidents to their months. Those that come from the months' own files are `gathered` and sorted already."""
     parts = incidents.withColumn("part", F.concat(F.when(has_person(), "matched_").otherwise("waiting_"), _month()))
-    return draft.append_split(parts.hint("rebalance", "part").sortWithinPartitions("part", CRASH_ID), "part")
+    write = partial(write_parquet, partition_by="part", compression="zstd")
+    if gathered:
+        with held_setting(draft.spark, "spark.sql.maxConcurrentOutputFileWriters", "64"):
+            return draft.append_split(parts, "part", write)
+    return draft.append_split(parts.hint("rebalance", "part").sortWithinPartitions("part", CRASH_ID), "part", write)
 
 
 def _apply_changes(
@@ -192,7 +200,7 @@ def _apply_changes(
 ) -> int:
     """Add the pairs that involve a new crash or person, and redo each amended crash id within its former month.
 
-    Each landing table is scanned once, for the ids that the changes touch. Other pairs of two old rows are not made
+    Each landing table is searched once, for the ids that the changes touch. Other pairs of two old rows are not made
     again, which matters because nearly every delivery touches the id that has the most people.
     """
     # Within a struct a null id equals another, so that an amended crash without an id is redone too.
@@ -203,7 +211,7 @@ def _apply_changes(
     def touched(rows: DataFrame, by: DataFrame) -> DataFrame:
         # Against stored ids, adaptive execution splits a hot id by itself, with no scan to look for one.
         ids = materialize(by.select(any_id).union(amended.select(any_id)).distinct(), "touched-ids")
-        return materialize(rows.select("*", any_id).join(ids, "id", "left_semi").drop("id"), "touched")
+        return materialize(matching(rows.select("*", any_id), ids).drop("id"), "touched")
 
     def split_off_redone(rows: DataFrame) -> list[DataFrame]:
         keyed, redone = rows.select("*", id_and_month), amended.select(id_and_month)
@@ -223,6 +231,10 @@ def _apply_changes(
     waiting = {f"waiting_{month}" for month, _ in months}
     matched = {f"matched_{month}" for month, is_amended in months if is_amended}
     still_waiting = without_partner(draft.read(INCIDENTS, *waiting), new_people, CRASH_ID)
-    unchanged, _ = split_off_redone(draft.read(INCIDENTS, *matched).union(still_waiting))
+    in_doubt, copied = draft.read(INCIDENTS, *matched), 0
     draft.clear(*waiting, *matched)
-    return _store(draft, in_full.unionByName(of_new_people).unionByName(unchanged))
+    if not is_small(in_doubt):
+        in_doubt, untouched = sift(in_doubt, amended.select(CRASH_ID))
+        copied = _store(draft, untouched, gathered=True)
+    unchanged, _ = split_off_redone(in_doubt.union(still_waiting))
+    return copied + _store(draft, in_full.unionByName(of_new_people).unionByName(unchanged))

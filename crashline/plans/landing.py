@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from crashline import schemas
 from crashline.operators.keyed import first_per_key, last_per_key, not_stored
+from crashline.operators.sieve import matching
 from crashline.plans.layout import StoredRows
 from crashline.schemas import CRASH_ID, ROW_ID
 from crashline.session import in_parallel, rows_per_task
@@ -169,6 +170,9 @@ class CrashLanding(LandingTable):
     def _without_superseded(self, rows: DataFrame, version: Version, after: int) -> DataFrame:
         return rows.join(self.amended(version, after), [ROW_ID, "landed_in"], "left_anti")
 
+    def _superseded_keys(self, version: Version, after: int) -> DataFrame:
+        return self.amended(version, after).select(ROW_ID, "landed_in")
+
     def _skip_repeats(self, draft: Draft, entries: DataFrame, order: list[str]) -> int:
         """Log all entries but the first of each new id. The wide entries later meet only that log, which is short."""
         ids = entries.select(ROW_ID, *order)
@@ -183,7 +187,7 @@ class CrashLanding(LandingTable):
         versions = versions.select(ROW_ID, revision().alias("revision"), "seq_no", "entry")
         described = F.struct(revision().alias("revision"), "seq_no", "landed_in", CRASH_ID, "crash_date")
         stored = self.rows(draft).select(ROW_ID, described.alias("stored"))
-        amended = stored.join(versions.select(ROW_ID).distinct(), ROW_ID, "left_semi")
+        amended = matching(stored, versions.select(ROW_ID).distinct())
         latest = last_per_key(versions, [ROW_ID], ["revision", "seq_no"])
         return latest.join(amended, ROW_ID, "left").where("(revision, seq_no) > (stored.revision, stored.seq_no)")
 
@@ -234,6 +238,9 @@ class PeopleLanding(LandingTable):
         replaced = version.read(_REPLACED, "superseded", after=after)
         return rows.join(replaced, F.expr("file_name = replaced_name AND landed_in < superseded_in"), "left_anti")
 
+    def _superseded_keys(self, version: Version, after: int) -> DataFrame:
+        return version.read(_REPLACED, "superseded", after=after).selectExpr("replaced_name AS file_name")
+
 
 def _not_skipped(draft: Draft, entries: DataFrame, origin: list[str]) -> DataFrame:
     return name_positions(entries.join(draft.added(_SKIPPED, "skipped"), origin, "left_anti"))

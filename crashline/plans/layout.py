@@ -15,15 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crashline.operators.sieve import sift
 from crashline.operators.skew import hot_key_test, own_lane
 from crashline.schemas import CRASH_ID, ROW_ID
-from crashline.session import shuffle_partitions
+from crashline.session import held_setting, shuffle_partitions, will_be_broadcast
 from crashline.sinks.buckets import read_bucketed, write_bucketed
 from crashline.sinks.files import Folder
 from crashline.sinks.versioned import Draft, Version, VersionedFolder
 
 _SETTLED, _LOOSE = "settled", "rows"
-_BLOOM_FILTER = {
+_FILE_OPTIONS = {
+    "compression": "zstd",
     f"parquet.bloom.filter.enabled#{CRASH_ID}": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
@@ -64,11 +66,11 @@ class StoredRows(ABC):
 
     def by_crash_id(self, version: Version | None = None) -> ByCrashId:
         version = version or self.folder.latest()
-        settled = version.read(self.schema)
+        settled, buckets = version.read(self.schema), version.notes.get("buckets")
         for folder in version.folders(_SETTLED):
-            path = version.root.path(folder)
-            settled = read_bucketed(self.spark, path, self.schema, CRASH_ID, version.notes["buckets"])
-        return ByCrashId(self._current(settled, version), self._current(self._stored(version, _LOOSE), version))
+            settled = read_bucketed(self.spark, version.root.path(folder), self.schema, CRASH_ID, buckets)
+        loose = self._stored(version, _LOOSE)
+        return ByCrashId(self._current(settled, version, buckets), self._current(loose, version))
 
     def find(self, *crash_ids: str) -> DataFrame:
         """The rows of a few crashes. The filter reaches the scan, which skips the buckets and data of other ids."""
@@ -86,14 +88,18 @@ class StoredRows(ABC):
             draft.notes["adopted"] = Folder(self.spark, location).location
 
     def compact(self) -> Compacted:
-        """Settle the rows of all deliveries together, without the superseded ones. The logs stay as they are."""
+        """Settle the rows of all deliveries together, without the superseded ones. The logs stay as they are.
+
+        Rows that have settled before are not shuffled again, unless the number of buckets changes.
+        """
         with self.folder.draft() as draft:
             before = self._stored(draft, _SETTLED, _LOOSE)
             rows = self._current(before, draft)
+            parts = self.by_crash_id(draft) if draft.notes.get("buckets") == shuffle_partitions(self.spark) else None
             draft.clear(_SETTLED, _LOOSE)
             draft.notes.pop("adopted", None)
             draft.notes["compacted_in"] = draft.number
-            rows_after = self._store(draft, rows, settle=True)
+            rows_after = self._settle(draft, rows, parts)
             after = self._stored(draft, _SETTLED, _LOOSE)
         return Compacted(len(before.inputFiles()), len(after.inputFiles()), before.count(), rows_after)
 
@@ -101,6 +107,10 @@ class StoredRows(ABC):
     def _without_superseded(self, rows: DataFrame, version: Version, after: int) -> DataFrame:
         """`rows` less those that the dataset "superseded" has withdrawn after an earlier version."""
 
+    @abstractmethod
+    def _superseded_keys(self, version: Version, after: int) -> DataFrame:
+        """The values, in some of the table's columns, of every row that `_without_superseded` takes away."""
+
     def _stored(self, version: Version, *datasets: str, after: int = 0) -> DataFrame:
         stored = version.read(self.schema, *datasets, after=after)
         if "adopted" not in version.notes:
@@ -108,11 +118,17 @@ class StoredRows(ABC):
         adopted = self.spark.read.schema(self.schema).parquet(version.notes["adopted"])
         return stored.union(adopted.withColumn("landed_in", F.expr("1L")))
 
-    def _current(self, rows: DataFrame, version: Version) -> DataFrame:
+    def _current(self, rows: DataFrame, version: Version, buckets: int | None = None) -> DataFrame:
+        """`rows` less the superseded ones. Only those in doubt are shuffled, and then go back into their `buckets`."""
         folded = version.notes.get("compacted_in", 0)
         if not version.folders("superseded", after=folded):
             return rows
-        return self._without_superseded(rows, version, folded).select(*self.schema.names)
+        keys = self._superseded_keys(version, folded)
+        if will_be_broadcast(keys):
+            return self._without_superseded(rows, version, folded).select(*self.schema.names)
+        in_doubt, standing = sift(rows, keys)
+        cleared = self._without_superseded(in_doubt, version, folded).select(*self.schema.names)
+        return _add_to_buckets(standing, cleared, buckets) if buckets else standing.union(cleared)
 
     @contextmanager
     def _first_draft(self) -> Iterator[Draft]:
@@ -133,18 +149,35 @@ class StoredRows(ABC):
         if not settle or draft.folders(_SETTLED):
             # Unlike a bucket, a rebalanced partition is split when one id fills it.
             clustered = rows.hint("rebalance", CRASH_ID).sortWithinPartitions(CRASH_ID)
-            return draft.append(_LOOSE, clustered, **_BLOOM_FILTER)
+            return draft.append(_LOOSE, clustered, **_FILE_OPTIONS)
+        return self._settle(draft, rows)
 
+    def _settle(self, draft: Draft, rows: DataFrame, parts: ByCrashId | None = None) -> int:
+        """Write rows into buckets, and null and hot ids beside them. `parts` are the same rows, as stored so far."""
         buckets = draft.notes["buckets"] = shuffle_partitions(self.spark)
         is_hot = hot_key_test(rows, F.col(CRASH_ID))
         is_loose = F.col(CRASH_ID).isNull() | (F.lit(False) if is_hot is None else is_hot)
-        dealt = rows.repartition(buckets, F.when(is_loose, own_lane(rows).cast("string")).otherwise(F.col(CRASH_ID)))
+        place = F.when(is_loose, own_lane(rows).cast("string")).otherwise(F.col(CRASH_ID))
         folders = {
             "dataset": F.when(is_loose, _LOOSE).otherwise(_SETTLED),
             "year": F.regexp_extract(F.col("crash_date").cast("string"), "^20[0-9][0-9]", 0),
         }
-        write = partial(write_bucketed, key=CRASH_ID, buckets=buckets, partition_by=list(folders), **_BLOOM_FILTER)
-        return draft.append_split(dealt.withColumns(folders), "dataset", write)
+        write = partial(write_bucketed, key=CRASH_ID, buckets=buckets, partition_by=list(folders), **_FILE_OPTIONS)
+
+        def append(dealt: DataFrame) -> int:
+            return draft.append_split(dealt.withColumns(folders), "dataset", write)
+
+        if parts is None:
+            return append(rows.repartition(buckets, place))
+        # Unless told to, Spark reads by bucket only for a join or a grouping.
+        with held_setting(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
+            settled = append(_add_to_buckets(parts.settled.where(~is_loose), parts.loose.where(~is_loose), buckets))
+        return settled + append(rows.where(is_loose).repartition(buckets, place))
+
+
+def _add_to_buckets(bucketed: DataFrame, others: DataFrame, buckets: int) -> DataFrame:
+    """A union with one partition for each bucket. Spark sees that the sides agree only if the shuffled one is first."""
+    return others.repartition(buckets, CRASH_ID).union(bucketed)
 
 
 def summarise_ids(requests: DataFrame, crashes: ByCrashId, people: ByCrashId) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashline.operators.ranges import consecutive_ranges
+from crashline.operators.sieve import sift
 from crashline.operators.skew import join_lookup
 from crashline.operators.summaries import count_by
 from crashline.plans import cleaning, run
@@ -23,7 +24,7 @@ from crashline.plans.run import RunSettings, RunStopped, Warehouse
 from crashline.schemas import CRASH_FIELDS, CRASH_ID, PERSON_FIELDS
 from crashline.session import in_parallel
 from crashline.sinks.database import Database
-from crashline.sinks.scratch import scratch_folder
+from crashline.sinks.scratch import materialize, scratch_folder
 from crashline.sources.tables import read_crashes, read_landed, read_people, read_table, table_path
 
 
@@ -102,7 +103,11 @@ def compact_landing(spark: SparkSession, data_dir: str, deliveries: int = 4) ->
         F.count("*").alias("incident_rows"), F.min("prim_contributory_cause").alias("published_cause")
     )
     counts = count_by(people.rows(), [CRASH_ID], "people_rows").join(published, CRASH_ID, "full")
-    found = join_lookup(crashes.rows(), counts, [CRASH_ID], "left").fillna(0, ["people_rows", "incident_rows"])
+    counts, stored = materialize(counts, "counts", compression="zstd"), crashes.by_crash_id()
+    of_loose_ids, _ = sift(counts, stored.loose.select(CRASH_ID))
+    settled = stored.settled.join(counts.hint("merge"), CRASH_ID, "left")
+    loose = join_lookup(stored.loose, of_loose_ids, [CRASH_ID], "left")
+    found = settled.unionByName(loose).fillna(0, ["people_rows", "incident_rows"])
     return found.select(*CRASH_FIELDS, "seq_no", *counts.columns[1:])
 
 

@@ -1,8 +1,10 @@
 """Starting a Spark session, and sizing and overlapping the work that runs in one."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,10 @@ ROWS_PER_TASK = "spark.crashline.rowsPerTask"
 _SHUFFLED_BYTES_PER_ROW = 1024
 _STORED_BYTES_PER_ROW = 64
 
+_held_lock = Lock()
+_held_settings: dict[tuple, ExitStack] = {}
+_holders: Counter[tuple] = Counter()
+
 
 def start_session(builder: SparkSession.Builder | None = None) -> SparkSession:
     """A session that builds plans quickly. Any other will do: no result depends on its zone or ANSI mode."""
@@ -36,6 +42,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def held_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Like `settings`, for a value that several threads may want at once. The last to leave puts the old one back."""
+    key = spark, name, value
+    with _held_lock:
+        if not _holders[key]:
+            _held_settings[key] = ExitStack()
+            _held_settings[key].enter_context(settings(spark, {name: value}))
+        _holders[key] += 1
+    try:
+        yield
+    finally:
+        with _held_lock:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                _held_settings.pop(key).close()
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a task may get before the key is split.
 

@@ -58,6 +58,24 @@ def rows_scanned(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows pass through the largest shuffle of a plan."""
+
+    def most(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return most(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return most(node.plan())
+        if node.nodeName() == "InMemoryTableScan":
+            return most(node.relation().cachedPlan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return max([own, *(most(children.apply(number)) for number in range(children.size()))])
+
+    rows.collect()
+    return most(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
