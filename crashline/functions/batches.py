@@ -1,18 +1,29 @@
 """Running small Python helpers over Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from crashline.session import held_setting
+
 # Python objects take many times the room of Arrow values, so only the results of this much input are held at a time.
 _BYTES_AT_ONCE = 4 << 20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block whose jobs hand Python a megabyte at a time, for rows as large as files.
+
+    Spark's own batches grow to 64 MB, and a worker holds several times that while it builds their results.
+    """
+    return held_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+
+
 def in_batches(function: Callable, returns: str, *columns: Column) -> Column:
     """Apply a function of one row's values. Spark broadcasts it with whatever it refers to."""
     spark_type = DataType.fromDDL(returns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashline import schemas
+from crashline.functions.batches import small_batches
 from crashline.operators.keyed import first_per_key, last_per_key, not_stored
 from crashline.operators.sieve import matching
 from crashline.plans.layout import StoredRows
@@ -128,7 +129,7 @@ class CrashLanding(LandingTable):
 
     def land_files(self, exports: DataFrame) -> Landed:
         """Land the JSON exports not seen before. The first record of an id wins, by file and then by place."""
-        with self.folder.draft() as draft:
+        with self.folder.draft() as draft, small_batches(exports.sparkSession):
             with _cached(crash_json.parse_crash_files(self.unseen_files(exports, draft))) as parts:
                 files, entries = crash_json.judge_crash_files(parts)
                 (seen, rejected, is_bulk), skipped = in_parallel(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashline.functions.batches import stream_through
+from crashline.functions.batches import small_batches, stream_through
 from crashline.operators.skew import join_lookup
 from crashline.sinks.scratch import LARGE_VALUES, materialize
 from crashline.sources.boundaries import SYNTAXES
@@ -82,7 +82,8 @@ def _stored_parts(listing: DataFrame) -> DataFrame:
 
 def _cut(parts: DataFrame, block_bytes: int, header: Column | None) -> DataFrame:
     blocks = stream_through(parts, lambda batches: _scanned_blocks(batches, block_bytes), _BLOCKS, rows_at_once=8)
-    blocks = materialize(blocks, "blocks", **LARGE_VALUES)
+    with small_batches(parts.sparkSession):
+        blocks = materialize(blocks, "blocks", **LARGE_VALUES)
     findings = blocks.drop("text").repartition("file").sortWithinPartitions(*_BLOCK_KEY)
     fragments = materialize(stream_through(findings, _all_fragments, _FRAGMENTS, rows_at_once=4096), "fragments")
     if header is not None:
