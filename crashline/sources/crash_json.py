@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashline.functions.batches import in_batches
+from crashline.functions.batches import in_batches, small_batches
 from crashline.sinks.scratch import LARGE_VALUES, materialize
 from crashline.sources.exports import FILE_COLUMNS, FILE_KEY, FILE_ORDER, OK, of_formats
 from crashline.sources.pieces import cut_into_pieces
@@ -29,11 +29,16 @@ _SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
 def read_crash_files(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What `judge_crash_files` gives, from parts that are stored for as long as the application runs."""
-    return judge_crash_files(materialize(parse_crash_files(exports), "crash-parts", **LARGE_VALUES))
+    with small_batches(exports.sparkSession):
+        parts = materialize(parse_crash_files(exports), "crash-parts", **LARGE_VALUES)
+    return judge_crash_files(parts)
 
 
 def parse_crash_files(exports: DataFrame) -> DataFrame:
-    """The exports in parts of bounded size, each with its rows. Cache or store them before `judge_crash_files`."""
+    """The exports in parts of bounded size, each with its rows.
+
+    Compute them within `small_batches`, and cache or store them before `judge_crash_files`.
+    """
     body = F.col("body").cast("binary")
     parts = in_batches(_parts, _PARTS, F.col("format"), F.col("piece") > 0, body)
     pieces = cut_into_pieces(of_formats(exports, FORMATS)).select(*FILE_COLUMNS, "piece", F.inline(parts))

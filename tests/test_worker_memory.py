@@ -42,3 +42,9 @@ def test_exports_land_in_small_batches(warehouse, many_exports, small_workers, s
     set_option("spark.sql.shuffle.partitions", 1)
     assert warehouse.crashes.land_files(many_exports).rows == 60
     assert set(values(warehouse.crashes.rows(), "location")) == {"x" * 100_000}
+
+
+def test_exports_are_read_in_small_batches(spark, many_exports, small_workers):
+    _, entries = read_crash_files(many_exports)
+    assert values(entries, "file_id", "position") == [(number, 0) for number in range(60)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
