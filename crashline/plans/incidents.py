@@ -1,6 +1,7 @@
 """The published incidents table, which every report reads."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,10 +19,9 @@ from crashline.plans.cleaning import (
     crash_passes,
     has_person,
     incidents_to_store,
-    person_passes,
 )
 from crashline.plans.landing import CrashLanding, PeopleLanding
-from crashline.plans.layout import ByCrashId
+from crashline.plans.layout import ByCrashId, compacted_in
 from crashline.plans.scripts import StoredResults, split_statements
 from crashline.schemas import CRASH_ID, INCIDENTS
 from crashline.session import held_setting, in_parallel, is_small
@@ -122,13 +122,15 @@ class IncidentsTable:
                 draft.clear(*draft.datasets)
                 written = _store(draft, landed_incidents(crashes, people, cutoff, (crash_version, people_version)))
             elif applied != landed:
+                new_crashes = clean_crashes(crashes.rows(crash_version, after=applied["crashes"]), cutoff)
+                new_people = clean_people(people.rows(people_version, after=applied["people"]), cutoff)
                 written = _apply_changes(
                     draft,
                     old_crashes=crashes.rows(crash_version).where(F.col("landed_in") <= applied["crashes"]),
-                    new_crashes=crashes.rows(crash_version, after=applied["crashes"]).where(crash_passes(cutoff)),
+                    new_crashes=_set_apart(new_crashes, crash_version, after=applied["crashes"]),
                     amended=crashes.amended(crash_version, after=applied["crashes"]).where(crash_passes(cutoff)),
                     old_people=people.rows(people_version).where(F.col("landed_in") <= applied["people"]),
-                    new_people=people.rows(people_version, after=applied["people"]).where(person_passes(cutoff)),
+                    new_people=_set_apart(new_people, people_version, after=applied["people"]),
                     cutoff=cutoff,
                 )
             draft.notes = {"basis": basis, "applied": landed}
@@ -188,6 +190,11 @@ def _store(draft: Draft, incidents: DataFrame, gathered: bool = False) -> int:
     return draft.append_split(parts.hint("rebalance", "part").sortWithinPartitions("part", CRASH_ID), "part", write)
 
 
+def _set_apart(new_rows: DataFrame, version: Version, after: int) -> DataFrame:
+    """Rows landed after a version, for repeated use. Once compacted, they take a scan of the whole table to find."""
+    return materialize(new_rows, "new-rows") if compacted_in(version) > after else new_rows
+
+
 def _apply_changes(
     draft: Draft,
     *,
@@ -201,28 +208,27 @@ def _apply_changes(
     """Add the pairs that involve a new crash or person, and redo each amended crash id within its former month.
 
     Each landing table is searched once, for the ids that the changes touch. Other pairs of two old rows are not made
-    again, which matters because nearly every delivery touches the id that has the most people.
+    again, which matters because nearly every delivery touches the id that has the most people. The new rows come
+    cleaned, the old ones as they were landed.
     """
     # Within a struct a null id equals another, so that an amended crash without an id is redone too.
     any_id, id_and_month = F.struct(CRASH_ID).alias("id"), F.struct(CRASH_ID, _month().alias("month")).alias("redone")
     amended = amended.select(CRASH_ID, cleaned_column("crash_date"))
-    new_crashes, new_people = clean_crashes(new_crashes, cutoff), clean_people(new_people, cutoff)
 
     def touched(rows: DataFrame, by: DataFrame) -> DataFrame:
         # Against stored ids, adaptive execution splits a hot id by itself, with no scan to look for one.
         ids = materialize(by.select(any_id).union(amended.select(any_id)).distinct(), "touched-ids")
         return materialize(matching(rows.select("*", any_id), ids).drop("id"), "touched")
 
-    def split_off_redone(rows: DataFrame) -> list[DataFrame]:
-        keyed, redone = rows.select("*", id_and_month), amended.select(id_and_month)
-        return [choose(keyed, redone, "redone").drop("redone") for choose in (without_partner, with_partner)]
+    def by_amendment(choose: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        return choose(rows.select("*", id_and_month), amended.select(id_and_month), "redone").drop("redone")
 
     old_crashes, old_people = in_parallel(
         draft.spark,
         lambda: touched(clean_crashes(old_crashes, cutoff), by=new_people),
         lambda: touched(clean_people(old_people, cutoff), by=new_crashes),
     )
-    standing, redone = split_off_redone(old_crashes)
+    standing, redone = by_amendment(without_partner, old_crashes), by_amendment(with_partner, old_crashes)
     in_full = left_join_children(new_crashes.union(redone), old_people.union(new_people), CRASH_ID)
     of_new_people = join_lookup(new_people, standing, [CRASH_ID])
 
@@ -236,5 +242,6 @@ def _apply_changes(
     if not is_small(in_doubt):
         in_doubt, untouched = sift(in_doubt, amended.select(CRASH_ID))
         copied = _store(draft, untouched, gathered=True)
-    unchanged, _ = split_off_redone(in_doubt.union(still_waiting))
+        in_doubt = materialize(in_doubt, "in-doubt")
+    unchanged = by_amendment(without_partner, in_doubt.union(still_waiting))
     return copied + _store(draft, in_full.unionByName(of_new_people).unionByName(unchanged))

@@ -94,14 +94,15 @@ class StoredRows(ABC):
         """
         with self.folder.draft() as draft:
             before = self._stored(draft, _SETTLED, _LOOSE)
-            rows = self._current(before, draft)
+            rows, has_superseded = self._current(before, draft), _has_superseded(draft)
             parts = self.by_crash_id(draft) if draft.notes.get("buckets") == shuffle_partitions(self.spark) else None
             draft.clear(_SETTLED, _LOOSE)
             draft.notes.pop("adopted", None)
             draft.notes["compacted_in"] = draft.number
-            rows_after = self._settle(draft, rows, parts)
+            rows_after = self._settle(draft, rows, _loose_test(before), parts)
             after = self._stored(draft, _SETTLED, _LOOSE)
-        return Compacted(len(before.inputFiles()), len(after.inputFiles()), before.count(), rows_after)
+        rows_before = before.count() if has_superseded else rows_after
+        return Compacted(len(before.inputFiles()), len(after.inputFiles()), rows_before, rows_after)
 
     @abstractmethod
     def _without_superseded(self, rows: DataFrame, version: Version, after: int) -> DataFrame:
@@ -120,9 +121,9 @@ class StoredRows(ABC):
 
     def _current(self, rows: DataFrame, version: Version, buckets: int | None = None) -> DataFrame:
         """`rows` less the superseded ones. Only those in doubt are shuffled, and then go back into their `buckets`."""
-        folded = version.notes.get("compacted_in", 0)
-        if not version.folders("superseded", after=folded):
+        if not _has_superseded(version):
             return rows
+        folded = compacted_in(version)
         keys = self._superseded_keys(version, folded)
         if will_be_broadcast(keys):
             return self._without_superseded(rows, version, folded).select(*self.schema.names)
@@ -150,14 +151,11 @@ class StoredRows(ABC):
             # Unlike a bucket, a rebalanced partition is split when one id fills it.
             clustered = rows.hint("rebalance", CRASH_ID).sortWithinPartitions(CRASH_ID)
             return draft.append(_LOOSE, clustered, **_FILE_OPTIONS)
-        return self._settle(draft, rows)
+        return self._settle(draft, rows, _loose_test(rows))
 
-    def _settle(self, draft: Draft, rows: DataFrame, parts: ByCrashId | None = None) -> int:
-        """Write rows into buckets, and null and hot ids beside them. `parts` are the same rows, as stored so far."""
+    def _settle(self, draft: Draft, rows: DataFrame, is_loose: Column, parts: ByCrashId | None = None) -> int:
+        """Write rows into buckets, and the loose ones beside them. `parts` are the same rows, as stored so far."""
         buckets = draft.notes["buckets"] = shuffle_partitions(self.spark)
-        is_hot = hot_key_test(rows, F.col(CRASH_ID))
-        is_loose = F.col(CRASH_ID).isNull() | (F.lit(False) if is_hot is None else is_hot)
-        place = F.when(is_loose, own_lane(rows).cast("string")).otherwise(F.col(CRASH_ID))
         folders = {
             "dataset": F.when(is_loose, _LOOSE).otherwise(_SETTLED),
             "year": F.regexp_extract(F.col("crash_date").cast("string"), "^20[0-9][0-9]", 0),
@@ -167,12 +165,31 @@ class StoredRows(ABC):
         def append(dealt: DataFrame) -> int:
             return draft.append_split(dealt.withColumns(folders), "dataset", write)
 
+        def deal(some: DataFrame) -> DataFrame:
+            return some.repartition(buckets, F.when(is_loose, own_lane(some).cast("string")).otherwise(F.col(CRASH_ID)))
+
         if parts is None:
-            return append(rows.repartition(buckets, place))
+            return append(deal(rows))
         # Unless told to, Spark reads by bucket only for a join or a grouping.
         with held_setting(self.spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"):
-            settled = append(_add_to_buckets(parts.settled.where(~is_loose), parts.loose.where(~is_loose), buckets))
-        return settled + append(rows.where(is_loose).repartition(buckets, place))
+            # An id that has become hot has few settled rows, so the task that reads their bucket writes them out.
+            merged = append(_add_to_buckets(parts.settled, parts.loose.where(~is_loose), buckets))
+        return merged + append(deal(parts.loose.where(is_loose)))
+
+
+def compacted_in(version: Version) -> int:
+    """The version that the table's last compaction made, or 0."""
+    return version.notes.get("compacted_in", 0)
+
+
+def _has_superseded(version: Version) -> bool:
+    return bool(version.folders("superseded", after=compacted_in(version)))
+
+
+def _loose_test(rows: DataFrame) -> Column:
+    """A condition for the null and hot ids. It only steers the layout, so superseded rows may be counted too."""
+    is_hot = hot_key_test(rows, F.col(CRASH_ID))
+    return F.col(CRASH_ID).isNull() | (F.lit(False) if is_hot is None else is_hot)
 
 
 def _add_to_buckets(bucketed: DataFrame, others: DataFrame, buckets: int) -> DataFrame:

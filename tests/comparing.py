@@ -2,12 +2,14 @@
 
 import math
 import re
+from collections.abc import Callable
 from itertools import takewhile
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from crashline.sinks.files import new_token
 from crashline.sources.tables import SCHEMAS, table_path
 from crashline.statements import statement
 
@@ -58,6 +60,22 @@ def rows_scanned(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the jobs of an action take from files. A cached batch of rows counts as one."""
+    context, tag = spark.sparkContext._jsc.sc(), new_token()
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker()
+    stages = {stage for job in jobs.getJobIdsForTag(tag) for stage in jobs.getJobInfo(job).get().stageIds()}
+    # A long session soon forgets the stages that were skipped, which read nothing.
+    known = (stage for stage in stages if jobs.getStageInfo(stage).isDefined())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 def rows_shuffled(rows: DataFrame) -> int:
     """How many rows pass through the largest shuffle of a plan."""
 

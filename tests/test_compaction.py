@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from crashline.operators import sieve
 from crashline.plans.cleaning import build_incidents
 from crashline.session import ROWS_PER_TASK, held_setting
-from tests.comparing import assert_same_rows, rows_shuffled
+from tests.comparing import assert_same_rows, rows_read, rows_shuffled
 from tests.samples import crash, crash_delivery, frame, person, person_delivery, table, values
 
 
@@ -49,6 +49,36 @@ def test_amending_compacting_and_refreshing_shuffle_only_what_changes(spark, war
     assert_same_rows(incidents.read().collect(), build_incidents(crashes.rows(), people.rows()).collect())
 
 
+def test_compacting_and_the_next_refresh_each_scan_the_people_twice(spark, warehouse, as_if_large, set_option):
+    set_option(ROWS_PER_TASK, 50)
+    crashes, people, incidents = warehouse.crashes, warehouse.people, warehouse.incidents
+    crashes.seed(table(spark, "crash_events", crash("r1", "c1"), crash("r2", "c2")))
+    stored = people.seed(table(spark, "crash_people", *(person(f"c{number}") for number in range(2000))))
+    incidents.refresh(crashes, people)
+    crashes.merge_amendments(table(spark, "crash_feed", crash_delivery(1, crash("r1", "c3"))))
+    people.land_feed(table(spark, "people_feed", *(person_delivery(number, f"c{number}") for number in range(10))))
+
+    assert stored < rows_read(spark, people.compact) < 2.5 * stored
+    assert stored < rows_read(spark, lambda: incidents.refresh(crashes, people)) < 2.5 * stored
+    assert values(incidents.read(), "crash_record_id") == ["c2", "c2", "c3", "c3"]
+
+
+def test_null_and_repeated_ids_survive_compaction_and_refresh(spark, warehouse, as_if_large):
+    crashes, people, incidents = warehouse.crashes, warehouse.people, warehouse.incidents
+    crashes.seed(table(spark, "crash_events", crash("r1", "a"), crash("r2", "a"), crash("r3"), crash("r4", "")))
+    people.seed(table(spark, "crash_people", *map(person, ["a", "a", None])))
+    incidents.refresh(crashes, people)
+    entries = crash("r1"), crash("r3", "a"), crash("r3", "a"), crash(None, "a"), [], None
+    crashes.merge_amendments(table(spark, "crash_feed", *(crash_delivery(*entry) for entry in enumerate(entries))))
+    people.land_feed(table(spark, "people_feed", *(person_delivery(*row) for row in enumerate([*"aaaaa", "", None]))))
+
+    reports = crashes.compact(), people.compact()
+    assert [(report.rows_before, report.rows_after) for report in reports] == [(6, 4), (10, 10)]
+    incidents.refresh(crashes, people)
+    assert Counter(values(incidents.read(), "crash_record_id")) == {"a": 14, "": 1, None: 1}
+    assert_same_rows(incidents.read().collect(), build_incidents(crashes.rows(), people.rows()).collect())
+
+
 @pytest.mark.parametrize("buckets", [2, 3])
 def test_compaction_moves_an_id_that_became_hot_out_of_the_buckets(spark, warehouse, as_if_large, set_option, buckets):
     people = warehouse.people
