@@ -137,7 +137,8 @@ class CrashLanding(LandingTable):
                     lambda: self._record_files(draft, files),
                     lambda: self._skip_repeats(draft, name_positions(entries, [ROW_ID]), [*FILE_ORDER, "position"]),
                 )
-                inserted = self._store(draft, _not_skipped(draft, entries, [*FILE_KEY, "position"]), settle=is_bulk)
+                new = _not_skipped(draft, entries, [*FILE_KEY, "position"])
+                inserted = self._store(draft, new, settle=is_bulk, ids=name_positions(entries, [CRASH_ID]))
         return self._report(Landed(seen, inserted, skipped, rejected))
 
     def land_feed(self, feed: DataFrame) -> Landed:

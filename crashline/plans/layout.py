@@ -138,8 +138,11 @@ class StoredRows(ABC):
                 raise ValueError(f"{self.folder.root.location} already holds a landing table")
             yield draft
 
-    def _store(self, draft: Draft, rows: DataFrame, settle: bool = False) -> int:
-        """Append rows sorted by crash id, with a Bloom filter on it. They settle only if no others have."""
+    def _store(self, draft: Draft, rows: DataFrame, settle: bool = False, ids: DataFrame | None = None) -> int:
+        """Append rows sorted by crash id, with a Bloom filter on it. They settle only if no others have.
+
+        For rows that are costly to compute, hot ids are looked for in `ids`, which has at least all of theirs.
+        """
         present = {"landed_in": draft.number} | {name: name for name in rows.columns}
         rows = rows.selectExpr(
             *(
@@ -151,7 +154,7 @@ class StoredRows(ABC):
             # Unlike a bucket, a rebalanced partition is split when one id fills it.
             clustered = rows.hint("rebalance", CRASH_ID).sortWithinPartitions(CRASH_ID)
             return draft.append(_LOOSE, clustered, **_FILE_OPTIONS)
-        return self._settle(draft, rows, _loose_test(rows))
+        return self._settle(draft, rows, _loose_test(rows if ids is None else ids))
 
     def _settle(self, draft: Draft, rows: DataFrame, is_loose: Column, parts: ByCrashId | None = None) -> int:
         """Write rows into buckets, and the loose ones beside them. `parts` are the same rows, as stored so far."""

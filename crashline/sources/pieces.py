@@ -51,9 +51,14 @@ def cut_into_pieces(exports: DataFrame, header: Column | None = None) -> DataFra
     absent = {"body": "string(NULL)", "text": "string(NULL)", "block_id": "0L"}
     exports = exports.withColumns({name: F.expr(absent[name]) for name in absent if name not in exports.columns})
     is_one_piece = (F.octet_length("body") <= block_bytes).eqNullSafe(True)
+    any_whole, any_to_cut, first_id = exports.agg(F.some(is_one_piece), F.some(~is_one_piece), F.min("file_id")).first()
+    # Unlike the join that leaves out the files seen before, this condition lets the scans skip their text.
+    exports = exports.where(F.col("file_id").isNull() | (F.col("file_id") >= first_id))
     whole = exports.where(is_one_piece).selectExpr("file.*", "0L AS piece", "body")
-    others = exports.where(~is_one_piece)
-    return whole if others.isEmpty() else whole.union(_cut(_archived_parts(others), block_bytes, header))
+    if not any_to_cut:
+        return whole
+    pieces = _cut(_archived_parts(exports.where(~is_one_piece)), block_bytes, header)
+    return whole.union(pieces) if any_whole else pieces
 
 
 def _archived_parts(exports: DataFrame) -> DataFrame:

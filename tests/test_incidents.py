@@ -4,14 +4,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from crashline.plans.cleaning import build_incidents, clean_crashes, incidents_to_store, read_incidents
-from crashline.plans.incidents import IncidentsTable, join_settled
+from crashline.plans.incidents import IncidentsTable, join_settled, landed_incidents
 from crashline.plans.layout import summarise_ids
 from crashline.plans.monthly import MonthlyIncidents
 from crashline.quality.cleaning_audits import validate
 from crashline.reports import standard
 from crashline.schemas import CLEAN_PEOPLE, INCIDENTS
+from crashline.session import ROWS_PER_TASK
 from crashline.sources.tables import read_landed
-from tests.comparing import assert_same_rows, physical_plan, rows_scanned, shuffled_plans
+from tests.comparing import assert_same_rows, physical_plan, rows_read, rows_scanned, shuffled_plans
 from tests.samples import crash, crash_delivery, frame, person, person_delivery, table, values, write_tables
 
 
@@ -103,6 +104,27 @@ def test_settled_tables_are_joined_and_looked_up_without_a_shuffle(spark, wareho
     assert rows_scanned(clean_crashes(warehouse.crashes.rows())) == len(crashes) // 2
 
 
+def test_loose_people_cause_no_second_scan_of_the_settled_ones(spark, warehouse, as_if_large, set_option):
+    set_option(ROWS_PER_TASK, 50)
+    crashes, people = warehouse.crashes, warehouse.people
+    crashes.seed(table(spark, "crash_events", crash("r"), *(crash(f"r{no}", f"c{no}") for no in range(10))))
+    stored = people.seed(table(spark, "crash_people", *(person(f"c{number}") for number in range(1000))))
+    people.land_feed(table(spark, "people_feed", person_delivery(1, "c1")))
+    assert stored <= rows_read(spark, lambda: landed_incidents(crashes, people).collect()) < 1.5 * stored
+
+
+def test_every_mix_of_settled_loose_repeated_and_null_ids_gives_the_plain_join(spark, warehouse, as_if_large):
+    crashes, people = warehouse.crashes, warehouse.people
+    ids = [2 * [None, "", *(f"c{number}" for number in range(16) if number >> place & 1)] for place in range(4)]
+    crashes.seed(table(spark, "crash_events", *(crash(f"r{number}", name) for number, name in enumerate(ids[0]))))
+    people.seed(table(spark, "crash_people", *map(person, ids[1])))
+    reports = (crash_delivery(number, crash(f"new{number}", name)) for number, name in enumerate(ids[2]))
+    crashes.land_feed(table(spark, "crash_feed", *reports))
+    people.land_feed(table(spark, "people_feed", *(person_delivery(*row, sex="F") for row in enumerate(ids[3]))))
+    expected = build_incidents(crashes.rows(), people.rows())
+    assert_same_rows(landed_incidents(crashes, people).collect(), expected.collect())
+
+
 def test_an_amendment_rewrites_only_its_month_and_scans_each_table_once(spark, warehouse, monkeypatch):
     crashes, people, incidents = warehouse.crashes, warehouse.people, warehouse.incidents
     months = {"1": ("A", 1), "2": ("B", 2), "3": ("A", 3), "4": (None, 4), "5": (None, 4), "6": ("C", 1)}

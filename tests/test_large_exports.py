@@ -18,10 +18,11 @@ from crashline.plans.queries import land_large_export, reload_fresh_exports
 from crashline.quality.queries import compare_export_versions
 from crashline.schemas import CRASH_FIELDS, CRASHES, PEOPLE, PERSON_FIELDS
 from crashline.session import ROWS_PER_TASK
-from crashline.sources.pieces import BLOCK_BYTES
+from crashline.sources.exports import of_formats, read_exports
+from crashline.sources.pieces import BLOCK_BYTES, cut_into_pieces
 from crashline.sources.tables import table_path
-from tests.comparing import assert_same_rows
-from tests.samples import frame, values
+from tests.comparing import assert_same_rows, rows_read
+from tests.samples import frame, table, values
 
 
 class Export(NamedTuple):
@@ -127,6 +128,29 @@ def test_each_export_is_compared_with_the_last_of_its_name(spark, sample_dir, ex
     assert_same_rows(compare_export_versions(spark, sample_dir).collect(), expected)
 
 
+def test_a_later_landing_scans_the_exports_that_it_has_seen_only_once(spark, warehouse, tmp_path):
+    archive = str(tmp_path / "exports.parquet")
+
+    def land(file_id: int, people: int) -> int:
+        file = {"file_id": file_id, "file_name": f"people_{file_id}", "format": "csv"}
+        lines = ["CRASH_RECORD_ID", *(f"c{number}" for number in range(people))]
+        blocks = (file | {"block_id": number, "text": f"{line}\n"} for number, line in enumerate(lines))
+        table(spark, "export_blocks", *blocks).write.mode("append").parquet(archive)
+        return rows_read(spark, lambda: warehouse.people.land_files(read_exports(spark, archive)))
+
+    land(1, people=1000)
+    assert land(2, people=3) < 1500
+    assert warehouse.people.rows().count() == 1003
+
+
+@pytest.mark.parametrize("file_ids", [(None, None, None), (None, 7, 7)])
+def test_exports_with_null_or_repeated_ids_or_no_text_are_all_cut(spark, file_ids):
+    rows = zip(file_ids, "abc", ["whole", None, None], [None, "block", ""], strict=True)
+    archive = frame(spark, list(rows), "file_id bigint, file_name string, body string, text string")
+    pieces = cut_into_pieces(of_formats(archive, ["csv"]))
+    assert values(pieces, "file_name", "body") == [("a", "whole"), ("b", "block"), ("c", "")]
+
+
 @pytest.mark.parametrize("query", [land_large_export, reload_fresh_exports, compare_export_versions])
 def test_no_exports_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
