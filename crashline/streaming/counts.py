stream_current_severity: less pandas work per crash

Symptom: Keeping the live counts took 15,262 CPU seconds per GB of feed.
Evidence: On 0.013 GB, 95 % of the CPU was Python in the stateful step, which built five pandas Series for each crash and inferred the columns and types of its result.
Fix: A version reaches Python as one JSON list instead of four columns, and the result frame has its columns and type given. The stored state keeps its schema.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1691 -> 1010 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7655 -> 3811 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1441 -> 1015 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,5 +1,6 @@
 """Live counts of arriving people and crashes."""
 
+import json
 from collections.abc import Iterator
 from datetime import date
 
@@ -22,6 +23,8 @@ from crashline.streaming.runner import LiveTable, net_totals
 
 CAUSE, SEVERITY = "prim_contributory_cause", "most_severe_injury"
 
+_MOVE_COLUMNS = pd.Index([CAUSE, SEVERITY, "crashes"])
+
 
 class CauseReport(LiveTable):
     """Follows the people feed and counts people by injury and by the cause of their crash in `crashes`.
@@ -96,8 +99,10 @@ class CurrentSeverity(LiveTable):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         entries = name_positions(feed.where(amendment_fault().isNull()), [ROW_ID, "updated_at", CAUSE, SEVERITY])
-        order = F.coalesce(revision(), F.lit(-1)).alias("revision"), "seq_no"
-        versions = entries.select(ROW_ID, *order, *map(filled_text, (CAUSE, SEVERITY))).groupBy(ROW_ID)
+        fields = F.coalesce(revision(), F.lit(-1)), F.col("seq_no"), *map(filled_text, (CAUSE, SEVERITY))
+        # Spark builds a pandas Series for each column of each crash, which costs far more than parsing a JSON list.
+        version = F.to_json(F.array(*(field.cast("variant") for field in fields)))
+        versions = entries.select(ROW_ID, version.alias("version")).groupBy(ROW_ID)
         forever = GroupStateTimeout.NoTimeout
         return versions.applyInPandasWithState(_moves, self._COUNTS, self._VERSION, "update", forever)
 
@@ -107,8 +112,9 @@ class CurrentSeverity(LiveTable):
 
 def _moves(_: tuple, arrivals: Iterator[pd.DataFrame], current: GroupState) -> Iterator[pd.DataFrame]:
     """If a later version of a crash has come, take the crash out of its group and put it into that version's."""
-    latest = max(tuple(version[1:]) for some in arrivals for version in some.to_numpy().tolist())
+    latest = max(tuple(json.loads(version)) for some in arrivals for _, version in some.to_numpy().tolist())
     if not current.exists or latest > current.get:
         leaving = [(*current.get[2:], -1)] if current.exists else []
         current.update(latest)
-        yield pd.DataFrame([*leaving, (*latest[2:], 1)], columns=[CAUSE, SEVERITY, "crashes"])
+        # With its columns and type given, pandas infers nothing for each crash.
+        yield pd.DataFrame([*leaving, (*latest[2:], 1)], columns=_MOVE_COLUMNS, dtype=object)

@@ -121,6 +121,36 @@ def test_a_burst_runs_on_across_the_end_of_a_month(spark, tmp_path):
     assert values(live.read(), "last_crash", "crashes") == [(datetime(2024, 2, 1, 0, 39), 3)]
 
 
+def test_python_gets_each_version_of_a_crash_as_one_column(spark, tmp_path):
+    changes = CurrentSeverity(spark, tmp_path / "live").changes(watch_feed(spark, tmp_path, CRASH_FEED))
+    assert list(changes._jdf.queryExecution().analyzed().child().schema().fieldNames()) == ["row_id", "version"]
+
+
+def test_odd_and_repeated_versions_count_under_their_exact_text(spark, tmp_path):
+    # Made up for the test: text that JSON has to escape.
+    odd = ' "a\\b",\n\0é🚗 '
+
+    def version(row_id, updated_at, cause, severity=None):
+        return crash(row_id, updated_at=updated_at, prim_contributory_cause=cause, most_severe_injury=severity)
+
+    entries = [
+        version("a", "9" * 18, odd, "null"),
+        version("b", "1", "amended"),
+        version("", None, "tied"),
+        version(None, "1", "no id"),
+        ["short"],
+        [],
+        None,
+        version("a", "9" * 17 + "8", "older"),
+        version("b", "2", "", "1.0"),
+        version("b", "2", "", "1.0"),
+        version("", "soon", None, ""),
+    ]
+    live = CurrentSeverity(spark, tmp_path)
+    replay([table(spark, "crash_feed", *(crash_delivery(*row) for row in enumerate(entries)))], "seq_no", live.follow)
+    assert values(live.read(), "*") == [(odd, "null", 1), ("No Data", "1.0", 1), ("No Data", "No Data", 1)]
+
+
 @pytest.mark.parametrize("job", [DailyEnvironment, StreetBursts, CurrentSeverity])
 def test_the_state_that_a_batch_reads_does_not_grow_with_the_history(spark, tmp_path, set_option, job):
     set_option("spark.sql.shuffle.partitions", 1)
